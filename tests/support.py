@@ -90,8 +90,8 @@ def typed_rows(closes, symbol="A", start=MIDNIGHT, step=60, **fields):
         {
             "symbol": symbol,
             "close": float(close),
-            "high": close + 1.0,
-            "low": close - 1.0,
+            "high": float(close + 1),
+            "low": float(close - 1),
             "volume": 10,
             "event_time": start + timedelta(seconds=number * step),
             **fields,

@@ -66,12 +66,12 @@ def _find_centres(points: DataFrame, states: int) -> list[Sequence[float]]:
         .select("features", "weight")
     )
     cells = materialize(cells, "state-cells")
-    if cells.isEmpty():
-        return [[0.0] * len(STATE_FEATURES)]
+    if len(few := cells.take(states + 1)) <= states:
+        return [cell.features.tolist() for cell in few] or [[0.0] * len(STATE_FEATURES)]
 
     @inheritable_thread_target(points.sparkSession)
     def fit(seed: int) -> KMeansModel:
-        options = {"weightCol": "weight", "maxIter": _MAX_ITERATIONS, "tol": 0.005}
+        options = {"weightCol": "weight", "maxIter": _MAX_ITERATIONS, "tol": 0.005, "solver": "row"}
         return KMeans(k=states, seed=seed, **options).fit(cells)
 
     with ThreadPoolExecutor(_RESTARTS) as pool:

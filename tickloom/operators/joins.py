@@ -30,9 +30,11 @@ def attach(
     facts = cut_lineage(facts)
     limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(_BROADCAST_ROWS)))
     if facts.count() <= limit:
-        return rows.join(F.broadcast(facts), list(keys), how)
-    if spread_by is None:
-        return rows.join(facts.hint("merge"), list(keys), how)
-    salted_facts = facts.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    salted_rows = rows.withColumn("salt", F.pmod(F.hash(spread_by), F.lit(_SALTS)))
-    return salted_rows.join(salted_facts.hint("merge"), [*keys, "salt"], how).drop("salt")
+        joined = rows.join(F.broadcast(facts), list(keys), how)
+    elif spread_by is None:
+        joined = rows.join(facts.hint("merge"), list(keys), how)
+    else:
+        salted = rows.withColumn("salt", F.pmod(F.hash(spread_by), F.lit(_SALTS)))
+        copies = facts.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+        joined = salted.join(copies.hint("merge"), [*keys, "salt"], how).drop("salt")
+    return joined.select(*dict.fromkeys(rows.columns + joined.columns))

@@ -24,6 +24,7 @@ SEGMENT_ROWS_SETTING = "spark.tickloom.segmentRows"
 _MIN_SEGMENT_ROWS = 20_000
 _MAX_SEGMENT_ROWS = 500_000
 _MIN_TASK_ROWS = 10_000
+_MIN_TASKS = 8
 
 
 def dated_quotes(quotes: DataFrame) -> DataFrame:
@@ -104,7 +105,7 @@ def _sizing(spark: SparkSession, total: int) -> tuple[int, int]:
     cores = spark.sparkContext.defaultParallelism
     fitting = min(max(total // (4 * cores), _MIN_SEGMENT_ROWS), _MAX_SEGMENT_ROWS)
     most_tasks = max(32 * cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    tasks = max(total // _MAX_SEGMENT_ROWS, min(total // _MIN_TASK_ROWS, cores), 1)
+    tasks = max(total // _MAX_SEGMENT_ROWS, min(total // _MIN_TASK_ROWS, cores), _MIN_TASKS)
     return int(spark.conf.get(SEGMENT_ROWS_SETTING, str(fitting))), min(tasks, most_tasks)
 
 
