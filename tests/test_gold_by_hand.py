@@ -148,7 +148,7 @@ def test_long_mean_equals_the_plain_one_even_after_an_outlier(spark, rows):
     series = spark.range(450).withColumns({"group": F.lit(0), "x": x})
     fast, plain = (
         series.select("id", mean(F.col("x"), rows, window).alias("mean"))
-        for mean in (rolling.long_rolling_mean, rolling.rolling_mean)
+        for mean in (rolling.dense_rolling_mean, rolling.rolling_mean)
     )
     assert_same_rows(fast, plain, 1e-13, 0)
 

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, data_files, records, run_sql
 from tickloom.operators.flatten import conform_types, nested_to_json
 from tickloom.plans import bronze, queries
+from tickloom.quality.storage import audited_compaction
+from tickloom.sources.datasets import load
+from tickloom.sources.files import FILE_FORMATS, write_files
 from tickloom.sources.service import poll_quotes
 from tickloom.sources.tables import SchemaConflict, read_table
 
@@ -71,13 +74,18 @@ def test_every_type_conforms_to_one_of_five(spark):
     ]
 
 
-def test_csv_and_json_files_change_no_value(spark, data_dir):
+def test_csv_and_json_files_change_no_value(spark, workspace, data_dir):
+    raw, table = load(spark, data_dir, "bronze_text_quotes"), workspace.table("bronze")
+    folders = {file_format: workspace.path(file_format) for file_format in FILE_FORMATS}
+    for file_format, folder in folders.items():
+        write_files(raw, folder, file_format)
+    bronze.ingest_files(spark, folders, raw.schema, table)
     expected = run_sql(
         "SELECT unnest(['csv', 'json']) AS file_format, loaded_at::DATE AS ingest_date, * "
         "FROM bronze_text_quotes",
         data_dir,
     )
-    assert_same_rows(queries.bronze_file_load(spark, data_dir), expected)
+    assert_same_rows(read_table(spark, table).select(expected.column_names), expected)
 
 
 def test_a_batch_that_does_not_fit_is_rejected_before_writing(spark, workspace):
@@ -103,8 +111,11 @@ def test_each_symbol_is_fetched_once_on_the_executors(spark):
     ]
 
 
-def test_compaction_keeps_the_rows_of_every_day(spark, odd_dir):
-    report = queries.bronze_compaction(spark, odd_dir).cache()
+def test_compaction_keeps_the_rows_of_every_day(spark, workspace, odd_dir):
+    table = workspace.table("bronze")
+    for part in load(spark, odd_dir, "bronze_quotes").randomSplit([1.0, 1.0], seed=1):
+        bronze.ingest_snapshots(part, table)
+    report = audited_compaction(spark, table).cache()
     expected = run_sql(
         "SELECT loaded_at::DATE AS ingest_date, count(*) AS stored_rows, "
         "count(DISTINCT bronze_quotes) AS distinct_rows FROM bronze_quotes GROUP BY ALL",

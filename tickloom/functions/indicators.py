@@ -34,11 +34,6 @@ def distance_pct(value: Column, base: Column) -> Column:
     return F.try_divide(value - base, base) * 100
 
 
-def z_score(value: Column, mean: Column, stddev: Column) -> Column:
-    """The distance from the mean in standard deviations; null where there is no spread."""
-    return F.try_divide(value - mean, stddev)
-
-
 def log_return(close: Column, previous: Column) -> Column:
     """The natural logarithm of the price ratio."""
     return F.ln(F.try_divide(close, previous))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import operator
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import Column
@@ -50,5 +51,8 @@ def round_metric(x: Column, decimals: int) -> Column:
 def fixed_point_text(x: Column, decimals: int) -> Column:
     """``x`` rounded and printed with exactly that many decimals; null unless it is finite."""
     # A decimal prints much faster than a format string, which is left for what it cannot hold.
-    as_decimal = round_metric(x, decimals).try_cast(f"decimal(38, {decimals})").cast("string")
-    return F.when(is_finite(x), F.coalesce(as_decimal, F.format_string(f"%.{decimals}f", x)))
+    scaled = x * 10.0**decimals
+    units = (scaled + F.signum(x) * _HALF).cast("bigint")
+    text = (units * F.lit(Decimal(1).scaleb(-decimals))).cast("string")
+    huge = F.format_string(f"%.{decimals}f", x)
+    return F.when(F.abs(scaled) < _WHOLE, text).when(is_finite(x), huge)

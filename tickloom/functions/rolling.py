@@ -8,12 +8,24 @@ to the last bit wherever the series was cut.
 from __future__ import annotations
 
 import math
-import operator
-from functools import reduce
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
+# Up to this length, adding up a frame is cheaper than putting it together from shorter sums.
+_SHORT_FRAME_ROWS = 32
+
+
+class FrameSums(NamedTuple):
+    """Sums over a frame of each value's distance ``d`` from the current value."""
+
+    distances: Column
+    squares: Column
+    # The sum of ``d`` times the number of rows by which the value lies back.
+    by_age: Column
+
 
 def last_rows(window: WindowSpec, rows: int) -> WindowSpec:
     """The frame of the last ``rows`` rows."""
@@ -35,23 +47,53 @@ def rolling_mean(x: Column, rows: int, window: WindowSpec) -> Column:
     return F.avg(x).over(last_rows(window, rows))
 
 
-def long_rolling_mean(x: Column, rows: int, window: WindowSpec) -> Column:
+def frame_size(rows: int, window: WindowSpec) -> Column:
+    """How many rows the frame holds."""
+    return F.least(F.row_number().over(window), F.lit(rows))
+
+
+def dense_rolling_mean(x: Column, rows: int, window: WindowSpec) -> Column:
     """``rolling_mean`` of a column without nulls, at a cost of about 2 * sqrt(rows) a row.
 
     Spark adds up a sliding frame again for every row. Adding a few lagged short sums is much
     cheaper and, unlike a difference of running totals, loses no precision after an outlier.
     """
-    stride = max(range(1, math.isqrt(2 * rows) + 1), key=lambda size: (rows % size == 0, size))
-    if stride * stride * 4 < rows:
-        stride = math.isqrt(rows)
-    strides, rest = divmod(rows, stride)
+    return mean_of_sums(short_sums(x, rows, window), rows, window)
+
+
+def short_sums(x: Column, rows: int, window: WindowSpec) -> list[Column]:
+    """The first step of ``dense_rolling_mean``: sums over one stride and over any remainder."""
+    stride = _stride(rows)
+    return [F.sum(x).over(last_rows(window, size)) for size in (stride, rows % stride) if size]
 
-    short_sum = F.sum(x).over(last_rows(window, stride))
-    parts = [F.lag(short_sum, step * stride, 0.0).over(window) for step in range(strides)]
-    if rest:
-        oldest = F.sum(x).over(last_rows(window, rest))
-        parts.append(F.lag(oldest, strides * stride, 0.0).over(window))
-    return reduce(operator.add, parts) / F.least(F.row_number().over(window), F.lit(rows))
+
+def mean_of_sums(sums: Sequence[Column], rows: int, window: WindowSpec) -> Column:
+    """The second step, which can share its pass over the rows with other windows."""
+    stride = _stride(rows)
+    older = (
+        F.lag(sums[0] if age + stride <= rows else sums[1], age, 0.0).over(window)
+        for age in range(stride, rows, stride)
+    )
+    return sum(older, sums[0]) / frame_size(rows, window)
+
+
+def distances_back(x: Column, rows: int, window: WindowSpec) -> list[Column]:
+    """How far each earlier value of the frame lies above the current one; 0 where there is none."""
+    return [F.coalesce(F.lag(x, age).over(window) - x, F.lit(0.0)) for age in range(1, rows)]
+
+
+def frame_sums(distances: Sequence[Column]) -> FrameSums:
+    """The sums of ``distances_back`` that give a frame's mean, variance and trend at once.
+
+    They compile to plain arithmetic, which costs a third of what the sliding aggregates do.
+    Measuring from a value inside the frame keeps them precise, and exactly 0 on a flat frame.
+    """
+    zero = F.lit(0.0)
+    return FrameSums(
+        sum(distances, zero),
+        sum((d * d for d in distances), zero),
+        sum((d * float(age) for age, d in enumerate(distances, 1)), zero),
+    )
 
 
 def rolling_stddev(x: Column, rows: int, window: WindowSpec) -> Column:
@@ -82,3 +124,11 @@ def rolling_correlation(x: Column, y: Column, rows: int, window: WindowSpec) ->
         rolling_variance(F.when(paired, x), rows, window),
         rolling_variance(F.when(paired, y), rows, window),
     )
+
+
+def _stride(rows: int) -> int:
+    """The length of the short sums: near the best, and if possible without a remainder."""
+    if rows <= _SHORT_FRAME_ROWS:
+        return rows
+    root = math.isqrt(rows)
+    return max(range(root, 2 * root), key=lambda size: (rows % size == 0, size))

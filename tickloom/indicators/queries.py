@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tickloom.functions.labels import SUMMARY_TEMPLATE, format_text
 from tickloom.indicators import elapsed, smoothed
 from tickloom.indicators.rolling import quote_indicators, with_daily_vwap
 from tickloom.operators.series import price_series
@@ -103,8 +101,7 @@ def trend_regime(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-line Portuguese summary of the indicators, which serves as prompt text."""
-    summary = format_text(SUMMARY_TEMPLATE).alias("llm_summary")
-    return quote_indicators(history(spark, data_dir)).select("symbol", "event_time", summary)
+    return _indicators(spark, data_dir, "llm_summary")
 
 
 def exponential_macd(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,4 +122,4 @@ def time_window_averages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _indicators(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     rows = quote_indicators(history(spark, data_dir))
-    return rows.select("symbol", "event_time", *map(F.expr, columns))
+    return rows.selectExpr("symbol", "event_time", *columns)

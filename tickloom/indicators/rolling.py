@@ -11,13 +11,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions import indicators as formulas
-from tickloom.functions.labels import decision_signal, trend_regime
+from tickloom.functions.labels import SUMMARY_TEMPLATE, decision_signal, format_text, trend_regime
 from tickloom.functions.rolling import (
-    long_rolling_mean,
+    dense_rolling_mean,
+    distances_back,
+    frame_size,
+    frame_sums,
+    mean_of_sums,
     pearson,
-    rolling_covariance,
     rolling_mean,
-    rolling_stddev,
+    short_sums,
     so_far,
 )
 from tickloom.operators.series import own_rows, price_series, segment_window, split_series
@@ -35,7 +38,7 @@ def indicator_segments(
     """``quote_indicators`` with the context rows still in, for windows over the indicators.
 
     The indicators are right on each segment's own rows, on the row before them and on the
-    ``lookahead`` rows after them, except that the first has no ``row_index``.
+    ``lookahead`` rows after them; ``row_index`` and ``vwap`` only on the own rows.
     """
     segments = split_series(price_series(quotes), settings.lookback + 1, lookahead)
     return with_indicators(segments, settings)
@@ -69,12 +72,20 @@ def with_vwap_of(series: DataFrame, volume: Column, value: Column, *keys: str) -
 def _stages(settings: IndicatorSettings) -> tuple[dict[str, Column], ...]:
     """Groups of columns, each computed from the groups before it."""
     c, window, band_rows = F.col, segment_window(), settings.band_rows
-    close, previous, mean = c("close"), c("prev_close"), c("sma_band")
+    close, previous, mean, size = c("close"), c("prev_close"), c("sma_band"), c("band_size")
 
-    neighbours = {
+    back = {f"back_{age}": x for age, x in enumerate(distances_back(close, band_rows, window), 1)}
+    short = {f"sum_{n}": x for n, x in enumerate(short_sums(close, settings.long_rows, window))}
+    price_frames = {
         "prev_close": F.lag(close).over(window),
-        "position": F.row_number().over(window),
         "row_index": c("segment") + F.count_if("own").over(so_far(window)),
+        "band_size": frame_size(band_rows, window).cast("double"),
+        "sma_fast": dense_rolling_mean(close, settings.fast_rows, window),
+        "sma_slow": dense_rolling_mean(close, settings.slow_rows, window),
+        "sma_band": dense_rolling_mean(close, band_rows, window),
+        "avg_volume": rolling_mean(c("volume"), band_rows, window),
+        **back,
+        **short,
     }
 
     gain, loss = formulas.gain_loss(close, previous)
@@ -83,56 +94,55 @@ def _stages(settings: IndicatorSettings) -> tuple[dict[str, Column], ...]:
         "loss": loss,
         "true_range": formulas.true_range(c("high"), c("low"), previous),
         "log_return": formulas.log_return(close, previous),
-        "band_size": F.least(c("position"), F.lit(band_rows)),
+        "macd_line": c("sma_fast") - c("sma_slow"),
+        "relative_volume": F.try_divide("volume", "avg_volume"),
+        "index_variance": formulas.position_variance(size),
+        **frame_sums([c(name) for name in back])._asdict(),
     }
 
-    frames = {
-        "sma_fast": rolling_mean(close, settings.fast_rows, window),
-        "sma_slow": rolling_mean(close, settings.slow_rows, window),
-        "sma_band": rolling_mean(close, band_rows, window),
-        "stddev": rolling_stddev(close, band_rows, window),
-        "covariance": rolling_covariance(c("position"), close, band_rows, window),
-        "avg_volume": rolling_mean(c("volume"), band_rows, window),
-        "avg_gain": rolling_mean(c("gain"), settings.rsi_rows, window),
-        "avg_loss": rolling_mean(c("loss"), settings.rsi_rows, window),
-        "atr": rolling_mean(c("true_range"), settings.atr_rows, window),
-        "index_variance": formulas.position_variance(c("band_size")),
+    spread = c("squares") - c("distances") * c("distances") / size
+    covariance = (c("distances") * (size - 1) / 2 - c("by_age")) / size
+    moments = {
+        "stddev": F.sqrt(F.try_divide(spread, size - 1)),
+        "covariance": covariance,
+        "slope": F.try_divide(covariance, "index_variance"),
+        "correlation": pearson(covariance, c("index_variance"), spread / size),
     }
 
     lower_band, upper_band = formulas.envelope(mean, c("stddev"), settings.band_deviations)
-    stop_long, stop_short = formulas.envelope(close, c("atr"), settings.stop_ranges)
-    price_variance = c("stddev") * c("stddev") * (c("band_size") - 1) / c("band_size")
+    r_squared = c("correlation") * c("correlation")
     levels = {
-        "rsi": formulas.relative_strength_index(c("avg_gain"), c("avg_loss")),
-        "macd_line": c("sma_fast") - c("sma_slow"),
         "lower_band": lower_band,
         "upper_band": upper_band,
         "bandwidth": 2 * settings.band_deviations * c("stddev") / mean,
-        "z_score": formulas.z_score(close, mean, c("stddev")),
-        "stop_long": stop_long,
-        "stop_short": stop_short,
-        "relative_volume": F.try_divide("volume", "avg_volume"),
-        "slope": F.try_divide("covariance", "index_variance"),
-        "correlation": pearson(c("covariance"), c("index_variance"), price_variance),
+        "z_score": F.try_divide(0.0 - c("distances") / size, "stddev"),
+        "r_squared": r_squared,
+        "regime": trend_regime(c("slope"), r_squared, settings),
+        "intercept": formulas.trend_value(mean, c("slope"), size, -c("row_index")),
+        "projection": formulas.trend_value(mean, c("slope"), size, 1),
     }
 
-    second_frames = {
-        "macd_signal": rolling_mean(c("macd_line"), settings.signal_rows, window),
-        "sma_long": long_rolling_mean(close, settings.long_rows, window),
+    step_frames = {
+        "avg_gain": dense_rolling_mean(c("gain"), settings.rsi_rows, window),
+        "avg_loss": dense_rolling_mean(c("loss"), settings.rsi_rows, window),
+        "atr": rolling_mean(c("true_range"), settings.atr_rows, window),
+        "macd_signal": dense_rolling_mean(c("macd_line"), settings.signal_rows, window),
+        "sma_long": mean_of_sums([c(name) for name in short], settings.long_rows, window),
     }
 
+    stop_long, stop_short = formulas.envelope(close, c("atr"), settings.stop_ranges)
     readings = {
+        "rsi": formulas.relative_strength_index(c("avg_gain"), c("avg_loss")),
         "macd_hist": c("macd_line") - c("macd_signal"),
         "dist_long_pct": formulas.distance_pct(close, c("sma_long")),
-        "r_squared": c("correlation") * c("correlation"),
-        "intercept": formulas.trend_value(mean, c("slope"), c("band_size"), -c("row_index")),
-        "projection": formulas.trend_value(mean, c("slope"), c("band_size"), 1),
+        "stop_long": stop_long,
+        "stop_short": stop_short,
     }
 
     labels = {
         "decision_signal": decision_signal(
             close, c("bandwidth"), c("rsi"), c("z_score"), c("macd_hist"), c("slope"), settings
         ),
-        "regime": trend_regime(c("slope"), c("r_squared"), settings),
+        "llm_summary": format_text(SUMMARY_TEMPLATE),
     }
-    return neighbours, steps, frames, levels, second_frames, readings, labels
+    return price_frames, steps, moments, levels, step_frames, readings, labels

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.indicators import log_return
-from tickloom.functions.rolling import long_rolling_mean
+from tickloom.functions.rolling import dense_rolling_mean
 from tickloom.models.examples import Evaluation, evaluate, in_split, with_outcome
 from tickloom.operators.series import price_series, segment_window, split_series
 from tickloom.scratch import materialize
@@ -32,7 +32,7 @@ def forecast_intervals(quotes: DataFrame, folder: str, rows_ahead: int = 20) ->
     band = F.floor(F.log2("volatility")).cast("int")
     banded = (
         segments.withColumn("move", move)
-        .withColumn("volatility", long_rolling_mean(F.col("move"), _VOLATILITY_ROWS, window))
+        .withColumn("volatility", dense_rolling_mean(F.col("move"), _VOLATILITY_ROWS, window))
         .withColumn("band", F.least(F.greatest(band, F.lit(_LOWEST_BAND)), F.lit(_HIGHEST_BAND)))
     )
     columns = ("symbol", "event_time", "split", "close", "future_close")

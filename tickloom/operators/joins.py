@@ -20,16 +20,18 @@ def attach(
     keys: Sequence[str],
     how: str = "inner",
     spread_by: Column | None = None,
+    at_most: int | None = None,
 ) -> DataFrame:
-    """Join narrow ``facts`` to ``rows``; the facts are computed and counted right away.
+    """Join narrow ``facts`` to ``rows``, by a broadcast only if their number allows it.
 
-    They are broadcast only if the count allows it, and otherwise both sides are shuffled. Where
-    one key may hold many rows, ``spread_by`` names a value that varies among them, and the
-    shuffle is salted with it.
+    The facts are computed and counted right away, unless they are known to be ``at_most`` so
+    many. Beyond the limit both sides are shuffled. Where one key may hold many rows,
+    ``spread_by`` names a value that varies among them, and the shuffle is salted with it.
     """
-    facts = cut_lineage(facts)
-    limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(_BROADCAST_ROWS)))
-    if facts.count() <= limit:
+    if at_most is None:
+        facts = cut_lineage(facts)
+        at_most = facts.count()
+    if at_most <= int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(_BROADCAST_ROWS))):
         joined = rows.join(F.broadcast(facts), list(keys), how)
     elif spread_by is None:
         joined = rows.join(facts.hint("merge"), list(keys), how)
@@ -37,4 +39,4 @@ def attach(
         salted = rows.withColumn("salt", F.pmod(F.hash(spread_by), F.lit(_SALTS)))
         copies = facts.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
         joined = salted.join(copies.hint("merge"), [*keys, "salt"], how).drop("salt")
-    return joined.select(*dict.fromkeys(rows.columns + joined.columns))
+    return joined.selectExpr(*dict.fromkeys(rows.columns + joined.columns))

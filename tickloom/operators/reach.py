@@ -6,6 +6,7 @@ a year. Counting each symbol's quotes per day turns that reach into whole days.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -14,70 +15,129 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import on_days
 from tickloom.functions.rolling import before, so_far
 from tickloom.operators.joins import attach
-from tickloom.operators.series import with_day_offsets
+from tickloom.operators.series import MAX_LISTED_SYMBOLS, with_offsets
 from tickloom.scratch import cut_lineage
 
 SYMBOL_DAY = ["symbol", "event_date"]
 
+# A symbol that is quoted at least hourly fills the longest default frame within this many days.
+NEAR_DAYS = 9
+
 
 class Scope:
     """The stale (symbol, day) pairs, and the earlier ones needed to recompute them."""
 
     def __init__(self, pairs: DataFrame):
         self._pairs = cut_lineage(pairs)
-        self._days = dict(self._pairs.groupBy("event_date").agg(F.max("stale")).collect())
-        self.stale_days = sorted(day for day, stale in self._days.items() if stale)
+        days = self._pairs.groupBy("event_date", "stale").count().collect()
+        self._size = sum(day["count"] for day in days)
+        self._days = {day.event_date for day in days}
+        self._all_stale = all(day.stale for day in days)
+        self.stale_days = sorted(day.event_date for day in days if day.stale)
 
     def inputs(self, series: DataFrame) -> DataFrame:
         """The rows of ``series`` to compute from; other days' partitions are not read."""
-        nearby = series.where(on_days("event_date", self._days))
-        return attach(nearby, self._pairs, SYMBOL_DAY, "semi")
+        return self._joined(series.where(on_days("event_date", self._days)), self._pairs, "semi")
 
-    def stale(self, rows: DataFrame) -> DataFrame:
-        """The rows of the stale pairs."""
-        return attach(rows, self._pairs.where("stale"), SYMBOL_DAY, "semi")
+    def stale(self, results: DataFrame) -> DataFrame:
+        """Of the results computed from ``inputs``, those of the stale pairs."""
+        if self._all_stale:
+            return results
+        return self._joined(results, self._pairs.where("stale"), "semi")
 
     def unaffected(self, rows: DataFrame) -> DataFrame:
-        """The rows of all other pairs."""
-        return attach(rows, self._pairs.where("stale"), SYMBOL_DAY, "anti")
+        """The rows of all pairs that are not stale."""
+        return self._joined(rows, self._pairs.where("stale"), "anti")
 
+    def _joined(self, rows: DataFrame, pairs: DataFrame, how: str) -> DataFrame:
+        return attach(rows, pairs, SYMBOL_DAY, how, at_most=self._size)
 
-def scope_of_days(series: DataFrame, first_day: date, last_day: date, lookback: int) -> Scope:
-    """A range of days, whose rows each depend on the ``lookback`` rows before them."""
-    day = F.col("event_date")
-    counts = series.where(day <= last_day).groupBy(*SYMBOL_DAY).count()
-    ledger = with_day_offsets(counts).withColumn("stale", day >= first_day)
-    return Scope(_with_lookback(ledger, lookback))
+
+def scope_of_days(series: DataFrame, days: Collection[date], lookback: int) -> Scope:
+    """Whole days, whose rows each depend on the ``lookback`` rows before them."""
+    earlier = series.where(F.col("event_date") <= max(days, default=date.min))
+    ledger = with_offsets(earlier.groupBy(*SYMBOL_DAY).count(), "event_date")
+    return Scope(_with_lookback(ledger.withColumn("stale", on_days("event_date", days)), lookback))
 
 
-def scope_of_changes(series: DataFrame, changes: DataFrame, reach: int) -> Scope:
+def scope_of_changes(
+    series: DataFrame, changes: DataFrame, reach: int, stored_days: Collection[date | None] = ()
+) -> Scope:
     """What ``changes`` make stale if each affects its own day and the next ``reach`` rows.
 
-    ``series`` already holds the changes, and a row depends on the ``reach`` rows before it.
+    ``series`` already holds the changes, and a row depends on the ``reach`` rows before it. Given
+    the ``stored_days`` by which it is partitioned, days far from any change are read only for the
+    symbols that are quoted too rarely to do without them.
     """
-    last_changes = (
-        changes.where(F.col("event_time").isNotNull())
-        .groupBy(*SYMBOL_DAY)
-        .agg(F.max("event_time").alias("last_change"))
-    )
+    changes = changes.where(F.col("event_time").isNotNull())
     if reach == 0:
-        return Scope(last_changes.select(*SYMBOL_DAY, F.lit(True).alias("stale")))
+        return Scope(changes.select(*SYMBOL_DAY).distinct().withColumn("stale", F.lit(True)))
 
-    up_to_change = F.count_if(F.col("event_time") <= F.col("last_change")).alias("up_to_change")
-    counts = (
-        attach(series, last_changes, SYMBOL_DAY, "left")
-        .groupBy(*SYMBOL_DAY)
-        .agg(F.count("*").alias("count"), up_to_change)
-        # A change can also take the only usable quote of a day out of the series.
-        .join(last_changes, SYMBOL_DAY, "full")
-        .fillna(0, ["count", "up_to_change"])
-    )
     changed = F.col("last_change").isNotNull()
     last_row_reached = F.when(changed, F.col("rows_before") + F.col("up_to_change") + reach)
     earlier_days = before(Window.partitionBy("symbol").orderBy("event_date"))
     reached = F.max(last_row_reached).over(earlier_days) > F.col("rows_before")
-    ledger = with_day_offsets(counts).withColumn("stale", changed | reached.eqNullSafe(True))
-    return Scope(_with_lookback(ledger, reach))
+    ledger = with_offsets(_counts_around(series, changes, reach, stored_days), "event_date")
+    stale = changed | reached.eqNullSafe(True)
+    return Scope(_with_lookback(ledger.withColumn("stale", stale), reach))
+
+
+def _counts_around(
+    series: DataFrame, changes: DataFrame, reach: int, stored_days: Collection[date | None]
+) -> DataFrame:
+    """Quotes per symbol and day, at least as far as ``reach`` quotes around every changed day."""
+    last_changes = cut_lineage(
+        changes.groupBy(*SYMBOL_DAY).agg(F.max("event_time").alias("last_change"))
+    )
+    pairs_by_day = dict(last_changes.groupBy("event_date").count().collect())
+    far = _far_days(stored_days, pairs_by_day)
+    is_far = on_days("event_date", far)
+
+    time = F.col("event_time")
+    pairs = sum(pairs_by_day.values())
+    counts = (
+        attach(series.where(~is_far), last_changes, SYMBOL_DAY, "left", at_most=pairs)
+        # A change can also take the only usable quote of a day out of the series.
+        .unionByName(last_changes, allowMissingColumns=True)
+        .groupBy(*SYMBOL_DAY, "last_change")
+        .agg(
+            F.count(time).alias("count"),
+            F.count_if(time <= F.col("last_change")).alias("up_to_change"),
+        )
+    )
+    if not far:
+        return counts
+
+    counts = cut_lineage(counts)
+    sparse = [row.symbol for row in _sparse_symbols(counts, reach, far).take(MAX_LISTED_SYMBOLS)]
+    wanted = is_far & F.col("symbol").isin(sparse) if len(sparse) < MAX_LISTED_SYMBOLS else is_far
+    far_counts = series.where(wanted).groupBy(*SYMBOL_DAY).count()
+    return counts.unionByName(far_counts, allowMissingColumns=True)
+
+
+def _far_days(stored: Collection[date | None], changed: Collection[date]) -> list[date]:
+    """The stored days that are not near a changed one, unless too few to be worth sparing."""
+    steps = range(-NEAR_DAYS, NEAR_DAYS + 1)
+    near = {day.toordinal() + step for day in changed for step in steps}
+    far = [day for day in stored if day and day.toordinal() not in near]
+    return far if 2 * len(far) > len(stored) else []
+
+
+def _sparse_symbols(counts: DataFrame, reach: int, far: Collection[date]) -> DataFrame:
+    """The symbols with a changed day from which ``reach`` quotes may extend into a far day."""
+    day = F.col("event_date")
+    by_day = Window.partitionBy("symbol").orderBy(F.unix_date(day))
+    behind, ahead = (
+        F.coalesce(F.sum("count").over(by_day.rangeBetween(first, last)), F.lit(0))
+        for first, last in ((-NEAR_DAYS, -1), (1, NEAR_DAYS))
+    )
+    extends = (behind < reach) & (day > min(far)) | (ahead < reach) & (day < max(far))
+    return (
+        counts.withColumn("extends", extends)
+        .where(F.col("extends") & F.col("last_change").isNotNull())
+        .select("symbol")
+        .distinct()
+    )
 
 
 def _with_lookback(ledger: DataFrame, lookback: int) -> DataFrame:

@@ -1,7 +1,7 @@
 """Price series, and cutting long ones into segments that separate tasks can process.
 
 A window partitioned by symbol puts a symbol's whole history into one task. ``split_series`` cuts
-long histories at day boundaries instead, and copies the neighbouring days that a frame can reach
+long histories at day boundaries instead, and copies the neighbouring hours that a frame can reach
 into each segment as context. Windows over ``segment_window`` then give the segment's own rows
 exactly the values they have in the uncut series, and the quotes are still shuffled only once.
 
@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import utc_date
+from tickloom.functions.clock import DAY, HOUR, period_number, utc_date
 from tickloom.functions.numbers import INFINITY
 from tickloom.functions.rolling import so_far
 from tickloom.operators.joins import attach
@@ -26,6 +26,9 @@ _MAX_SEGMENT_ROWS = 500_000
 _MIN_TASK_ROWS = 10_000
 _MIN_TASKS = 8
 
+# Fewer symbols than this are named in a filter, which the scan can use; with more, all are read.
+MAX_LISTED_SYMBOLS = 500
+
 
 def dated_quotes(quotes: DataFrame) -> DataFrame:
     """The typed quotes that have a time, with their UTC day as ``event_date``."""
@@ -52,7 +55,7 @@ def own_rows(segments: DataFrame) -> DataFrame:
 
 def as_one_segment(series: DataFrame) -> DataFrame:
     """Treat every series as a single segment, for input that is known to be short."""
-    return series.withColumns(_uncut())
+    return series.withColumns({"segment": F.lit(0).cast("bigint"), "own": F.lit(True)})
 
 
 def is_cut(segments: DataFrame) -> bool:
@@ -73,66 +76,83 @@ def split_series(
     false on context rows. If any series is cut, ``continued`` marks the segments that have a
     later one. ``enrich`` may add columns before the shuffle, without being run for the count.
     """
-    sizes = series.groupBy("symbol").count().agg(F.sum("count"), F.max("count")).first()
-    total, longest = (size or 0 for size in sizes)
+    # The first row is the grand total, and the longest series follow.
+    by_length = series.rollup("symbol").count().orderBy(F.desc("count"), "symbol")
+    (_, total), *longest = by_length.take(MAX_LISTED_SYMBOLS + 1) or [(None, 0)]
     segment_rows, tasks = _sizing(series.sparkSession, total)
-    if longest <= segment_rows:
+    long_symbols = [symbol for symbol, length in longest if length > segment_rows]
+    if not long_symbols:
         return as_one_segment(enrich(series).repartition(tasks, "symbol"))
 
-    routes = _routes(series, segment_rows, lookback, lookahead)
-    defaults = {**_uncut(), "continued": F.lit(False)}
+    all_listed = len(long_symbols) < MAX_LISTED_SYMBOLS
+    candidates = series.where(F.col("symbol").isin(long_symbols)) if all_listed else series
+    bounds = _segment_bounds(candidates, segment_rows, lookback, lookahead)
+    hour = period_number("event_time", HOUR)
+    rows = enrich(series)
     return (
-        attach(enrich(series), routes, ["symbol", "event_date"], "left")
-        .withColumns({name: F.coalesce(name, value) for name, value in defaults.items()})
+        attach(rows, bounds, ["symbol"], "left", spread_by=hour)
+        .where(F.col("segment").isNull() | hour.between(F.col("read_from"), F.col("read_to")))
+        .withColumn("own", hour.between(F.col("own_from"), F.col("own_to")))
+        .selectExpr(*rows.columns, "segment", "own", "continued")
+        .fillna({"segment": 0, "own": True, "continued": False})
         .repartition(tasks, "symbol", "segment")
     )
 
 
-def with_day_offsets(day_counts: DataFrame) -> DataFrame:
-    """Add ``rows_before`` and ``rows_through``, the symbol's rows before and up to each day."""
-    through = F.sum("count").over(so_far(Window.partitionBy("symbol").orderBy("event_date")))
-    return day_counts.withColumn("rows_through", through).withColumn(
+def with_offsets(counts: DataFrame, period: str) -> DataFrame:
+    """Add ``rows_before`` and ``rows_through``, the symbol's rows before and up to each period."""
+    through = F.sum("count").over(so_far(Window.partitionBy("symbol").orderBy(period)))
+    return counts.withColumn("rows_through", through).withColumn(
         "rows_before", F.col("rows_through") - F.col("count")
     )
 
 
-def _uncut() -> dict[str, Column]:
-    return {"segment": F.lit(0).cast("bigint"), "own": F.lit(True)}
-
-
 def _sizing(spark: SparkSession, total: int) -> tuple[int, int]:
-    """Rows per segment and number of tasks, so that every core gets several segments."""
+    """Rows per segment and number of tasks: given enough rows, several of each per core."""
     cores = spark.sparkContext.defaultParallelism
-    fitting = min(max(total // (4 * cores), _MIN_SEGMENT_ROWS), _MAX_SEGMENT_ROWS)
+    fitting = min(max(total // (16 * cores), _MIN_SEGMENT_ROWS), _MAX_SEGMENT_ROWS)
+    one_wave = max(min(total // _MIN_TASK_ROWS, cores), _MIN_TASKS)
     most_tasks = max(32 * cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    tasks = max(total // _MAX_SEGMENT_ROWS, min(total // _MIN_TASK_ROWS, cores), _MIN_TASKS)
-    return int(spark.conf.get(SEGMENT_ROWS_SETTING, str(fitting))), min(tasks, most_tasks)
+    tasks = min(max(total // (4 * fitting), one_wave), most_tasks)
+    return int(spark.conf.get(SEGMENT_ROWS_SETTING, str(fitting))), tasks
 
 
-def _routes(series: DataFrame, segment_rows: int, lookback: int, lookahead: int) -> DataFrame:
-    """For each day of a long series, the segment that owns it and those that need it as context."""
-    per_symbol = Window.partitionBy("symbol")
-    per_segment = Window.partitionBy("symbol", F.floor(F.col("rows_before") / segment_rows))
-    bounds = F.struct(
-        F.min("rows_before").over(per_segment).alias("start"),
-        F.max("rows_through").over(per_segment).alias("end"),
-    )
-    days = (
-        with_day_offsets(series.groupBy("symbol", "event_date").count())
-        .withColumn("length", F.sum("count").over(per_symbol))
+def _segment_bounds(
+    series: DataFrame, segment_rows: int, lookback: int, lookahead: int
+) -> DataFrame:
+    """One row per segment of a long series: the hours that it owns, and those that it reads."""
+    per_symbol, hour = Window.partitionBy("symbol"), F.col("hour")
+    in_order = per_symbol.orderBy(hour)
+    per_day = Window.partitionBy("symbol", F.floor(hour * HOUR / DAY))
+    # A frame that reaches beyond an hour's first or last row needs the neighbouring hour too.
+    behind = per_symbol.orderBy("rows_before").rangeBetween(1 - lookback, 0)
+    ahead = per_symbol.orderBy("rows_through").rangeBetween(0, lookahead - 1)
+    counts = series.groupBy("symbol", period_number("event_time", HOUR).alias("hour")).count()
+    return (
+        with_offsets(counts, "hour")
+        .withColumns(
+            {
+                "previous": F.coalesce(F.lag(hour).over(in_order), hour),
+                "next": F.coalesce(F.lead(hour).over(in_order), hour),
+                "length": F.sum("count").over(per_symbol),
+            }
+        )
         .where(F.col("length") > segment_rows)
-        .withColumn("home", bounds)
-        .withColumn("segments", F.collect_set("home").over(per_symbol))
-    )
-    reaching = F.filter(
-        "segments",
-        lambda segment: (F.col("rows_through") > segment["start"] - lookback)
-        & (F.col("rows_before") < segment["end"] + lookahead),
-    )
-    return days.withColumn("target", F.explode(reaching)).select(
-        "symbol",
-        "event_date",
-        F.col("target.start").alias("segment"),
-        (F.col("target.start") == F.col("home.start")).alias("own"),
-        (F.col("target.end") < F.col("length")).alias("continued"),
+        .withColumns(
+            {
+                "part": F.floor(F.min("rows_before").over(per_day) / segment_rows),
+                "read_from": F.min("previous").over(behind) if lookback else hour,
+                "read_to": F.max("next").over(ahead) if lookahead else hour,
+            }
+        )
+        .groupBy("symbol", "part")
+        .agg(
+            F.min("rows_before").alias("segment"),
+            F.min("read_from").alias("read_from"),
+            F.min(hour).alias("own_from"),
+            F.max(hour).alias("own_to"),
+            F.max("read_to").alias("read_to"),
+            (F.max("rows_through") < F.max("length")).alias("continued"),
+        )
+        .drop("part")
     )

@@ -7,7 +7,7 @@ import math
 import re
 import zlib
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Hashable, Mapping
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
@@ -17,11 +17,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickloom.functions.clock import utc_date
-from tickloom.operators.flatten import conform_types
+from tickloom.operators.flatten import conform_types, quoted
 from tickloom.schema import VENDOR_FIELDS
 from tickloom.scratch import scratch_folder
 from tickloom.sources.files import read_files
-from tickloom.sources.payloads import KINDS_OF_TYPE, NULL, flat_type, screen_payloads
+from tickloom.sources.payloads import (
+    KINDS_OF_TYPE,
+    NULL,
+    accepted_payloads,
+    flat_type,
+    screen_payloads,
+    typed_values,
+)
 from tickloom.sources.tables import Layout, Table, distinct_days, sql_text
 
 log = logging.getLogger(__name__)
@@ -47,6 +54,9 @@ MAX_FIELDS = 10_000
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
+# For each key in lower case, its spellings and the kinds of value seen under each.
+Fields = Mapping[str, Mapping[str, set[str]]]
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -63,41 +73,22 @@ def ingest_payloads(payloads: DataFrame, table: str, batch_id: int | None = None
     A new key adds a column of the type that fits its values; stored columns never change. With
     a ``batch_id``, repeating an interrupted batch stores no payload twice.
     """
-    bronze = Table(payloads.sparkSession, table, BRONZE)
-    stored_types = dict(bronze.read().dtypes) if bronze.exists() else {}
-    accepted = (
-        screen_payloads(payloads)
-        .where(F.col("reason").isNull())
-        .select("poll_id", "polled_symbol", "polled_at", "fields", "kinds")
-        .persist()
-    )
-    try:
-        kinds_by_field = _discover(accepted)
-        rows = _flatten(accepted, kinds_by_field, stored_types)
-        if batch_id is None:
-            written = bronze.append(rows)
-        else:
-            written = bronze.append_once(rows, ["poll_id"], batch_id)
-    finally:
-        accepted.unpersist()
-
-    new_fields = sorted(name for name in kinds_by_field if column_name(name) not in stored_types)
-    field_count = len(stored_types.keys() - set(BOOKKEEPING)) + len(new_fields)
-    log.info("%s: %d rows written, %d new fields", table, written, len(new_fields))
-    return LoadReport(written, tuple(new_fields), field_count)
+    accepted = accepted_payloads(payloads)
+    return _append(accepted, _discover(accepted, F.lit(True)).get(True, {}), table, batch_id)
 
 
 def ingest_day_by_day(payloads: DataFrame, table: str) -> dict[date, LoadReport]:
     """Load a backlog as one batch per UTC day of ``polled_at``, oldest first."""
-    spark = payloads.sparkSession
+    day = F.col("ingest_date")
     dated = payloads.withColumn("ingest_date", utc_date("polled_at"))
+    fields_by_day = _discover(accepted_payloads(dated), day)
     # Sorting the backlog into days once spares every batch a scan of all the others.
-    with scratch_folder(spark, "backlog") as folder:
+    with scratch_folder(payloads.sparkSession, "backlog") as folder:
         dated.write.partitionBy("ingest_date").parquet(folder)
-        backlog = spark.read.schema(dated.schema).parquet(folder)
+        backlog = payloads.sparkSession.read.schema(dated.schema).parquet(folder)
         reports = {
-            day: ingest_payloads(backlog.where(F.col("ingest_date") == day), table)
-            for day in sorted(distinct_days(backlog, "ingest_date"))
+            x: _append(accepted_payloads(backlog.where(day == x)), fields_by_day.get(x, {}), table)
+            for x in sorted(distinct_days(backlog, "ingest_date"))
         }
     if not reports:
         ingest_payloads(payloads, table)
@@ -155,14 +146,13 @@ def compact(spark: SparkSession, table: str, target_bytes: int = TARGET_FILE_BYT
             shards[day] = (total, wanted)
             total += wanted
 
-    def assign_files(rows: DataFrame) -> DataFrame:
+    if shards:
         entries = ", ".join(f"DATE '{day}', array{span}" for day, span in shards.items())
         span = F.expr(f"map({entries})[ingest_date]")
         # A row's place in its old file spreads even exact copies evenly, and is stable on retry.
         place = F.hash("_metadata.file_path", "_metadata.row_index")
-        return rows.withColumn("_file", span[0] + F.pmod(place, span[1]))
-
-    bronze.rewrite_days(list(shards), assign_files, lambda rows: rows.repartitionById(total, "_file"))
+        rows = bronze.read_days(shards).withColumn("_file", span[0] + F.pmod(place, span[1]))
+        bronze.rewrite_days(rows, arrange=lambda saved: saved.repartitionById(total, "_file"))
     return list(shards)
 
 
@@ -174,31 +164,44 @@ def column_name(field: str) -> str:
     return f"key_{safe[:64]}_{zlib.crc32(field.encode()):08x}"
 
 
-def _discover(accepted: DataFrame) -> dict[str, dict[str, set[str]]]:
-    """For each field of a batch, its spellings and the kinds of value seen under each."""
+def _discover(accepted: DataFrame, batch: Column) -> dict[Hashable, Fields]:
+    """The fields of each value of ``batch``. Only keys and kinds leave the executors."""
     per_key = (
-        accepted.select(F.explode("kinds").alias("key", "kind"))
+        accepted.select(batch.alias("batch"), F.explode("kinds").alias("key", "kind"))
         .distinct()
         .groupBy("key")
-        .agg(F.collect_set("kind"))
-        .limit(MAX_FIELDS + 1)
-        .collect()
+        .agg(F.collect_list(F.struct("batch", "kind")))
+        .take(MAX_FIELDS + 1)
     )
     if len(per_key) > MAX_FIELDS:
-        raise ValueError(f"the batch has more than {MAX_FIELDS} distinct keys")
-    fields = defaultdict(dict)
-    for key, kinds in sorted(per_key):
-        fields[key.lower()][key] = set(kinds) - {NULL}
-    return fields
-
-
-def _flatten(
-    accepted: DataFrame,
-    kinds_by_field: Mapping[str, Mapping[str, set[str]]],
-    stored_types: Mapping[str, str],
-) -> DataFrame:
-    columns, unfit = [], {}
-    for field, spellings in kinds_by_field.items():
+        raise ValueError(f"the payloads have more than {MAX_FIELDS} distinct keys")
+    found = defaultdict(lambda: defaultdict(lambda: defaultdict(set)))
+    for key, sightings in sorted(per_key):
+        for seen_in, kind in sightings:
+            found[seen_in][key.lower()][key] |= {kind} - {NULL}
+    return found
+
+
+def _append(
+    accepted: DataFrame, fields: Fields, table: str, batch_id: int | None = None
+) -> LoadReport:
+    bronze = Table(accepted.sparkSession, table, BRONZE)
+    stored_types = dict(bronze.read().dtypes) if bronze.exists() else {}
+    rows = _flatten(accepted, fields, stored_types)
+    if batch_id is None:
+        written = bronze.append(rows)
+    else:
+        written = bronze.append_once(rows, ["poll_id"], batch_id)
+
+    new_fields = sorted(name for name in fields if column_name(name) not in stored_types)
+    field_count = len(stored_types.keys() - set(BOOKKEEPING)) + len(new_fields)
+    log.info("%s: %d rows written, %d new fields", table, written, len(new_fields))
+    return LoadReport(written, tuple(new_fields), field_count)
+
+
+def _flatten(accepted: DataFrame, fields: Fields, stored_types: Mapping[str, str]) -> DataFrame:
+    columns, read_as, unfit = [], {}, {}
+    for field, spellings in fields.items():
         name, declared = column_name(field), _DECLARED_KEYS.get(field)
         column_type = (
             stored_types.get(name)
@@ -208,23 +211,22 @@ def _flatten(
         candidates = []
         for key, kinds in spellings.items():
             fitting = _fitting_kinds(kinds, column_type) if declared in (None, key) else set()
-            if kinds - fitting or len(spellings) > 1:
-                # Where several spellings share a column, each one's value is also kept by name.
-                unfit[key] = kinds - fitting if key == declared or len(spellings) == 1 else kinds
+            # Where several spellings share a column, each one's value is also kept by name.
+            unfit[key] = kinds - fitting if key == declared or len(spellings) == 1 else kinds
             if fitting:
-                value = f"CAST(fields[{sql_text(key)}] AS {column_type})"
-                guard = _has_kind(key, fitting)
-                candidates.append(value if fitting == kinds else f"if({guard}, {value}, NULL)")
-        columns.append(f"coalesce({', '.join([*candidates, f'CAST(NULL AS {column_type})'])}) {name}")
-
-    return accepted.select(
-        "poll_id",
-        "polled_symbol",
-        "polled_at",
-        _unfit_values(unfit).alias("unfit_values"),
-        *map(F.expr, columns),
-        utc_date("polled_at").alias("ingest_date"),
-    )
+                value = f"value_{len(read_as)}"
+                guarded = f"if({_has_kind(key, fitting)}, try_cast({value} AS {column_type}), NULL)"
+                candidates.append(value if fitting == kinds else guarded)
+                read_as[key] = column_type if fitting == kinds else "string"
+        candidates.append(f"CAST(NULL AS {column_type})")
+        columns.append(f"coalesce({', '.join(candidates)}) AS {quoted(name)}")
+
+    if read_as:
+        names = [f"value_{number}" for number in range(len(read_as))]
+        accepted = accepted.select("*", typed_values(list(read_as), list(read_as.values()), names))
+    return accepted.selectExpr(
+        "poll_id", "polled_symbol", "polled_at", f"{_as_json(unfit)} AS unfit_values", *columns
+    ).withColumn("ingest_date", utc_date("polled_at"))
 
 
 def _fitting_kinds(kinds: set[str], column_type: str) -> set[str]:
@@ -235,13 +237,11 @@ def _has_kind(key: str, kinds: set[str]) -> str:
     return f"kinds[{sql_text(key)}] IN ({', '.join(map(sql_text, sorted(kinds)))})"
 
 
-def _unfit_values(unfit: Mapping[str, set[str]]) -> Column:
-    entries = [
-        f"{sql_text(key)}, if({_has_kind(key, kinds)}, fields[{sql_text(key)}], NULL)"
-        for key, kinds in unfit.items()
-        if kinds
-    ]
-    if not entries:
-        return F.lit(None).cast("string")
-    present = F.map_filter(F.expr(f"map({', '.join(entries)})"), lambda _, x: x.isNotNull())
-    return F.nullif(F.to_json(present), F.lit("{}"))
+def _as_json(kinds_by_key: Mapping[str, set[str]]) -> str:
+    """A JSON object of the fields whose value is of one of the listed kinds; null if none is."""
+    tests = {key: _has_kind(key, kinds) for key, kinds in kinds_by_key.items() if kinds}
+    if not tests:
+        return "CAST(NULL AS string)"
+    listed = " OR ".join(f"k = {sql_text(key)} AND {test}" for key, test in tests.items())
+    fields = f"map_filter(from_json(document, 'map<string, variant>'), (k, v) -> {listed})"
+    return f"if({' OR '.join(tests.values())}, to_json({fields}), NULL)"

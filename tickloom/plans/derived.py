@@ -1,29 +1,52 @@
-"""Keeping a table that is computed from stored quotes up to date as those quotes change."""
+"""Keeping a table that is computed from stored quotes up to date as those quotes change.
+
+Such a table is given by a function ``derive`` of quotes. Its rows have a ``symbol`` and an
+``event_date``, and depend only on that symbol's quotes of that day and on the ``reach`` quotes of
+its price series before them.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
+from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tickloom.operators.reach import scope_of_changes
+from tickloom.functions.clock import on_days
+from tickloom.operators.reach import scope_of_changes, scope_of_days
+from tickloom.operators.series import dated_quotes, price_series
 from tickloom.sources.tables import Table
 
+Derive = Callable[[DataFrame], DataFrame]
+
+
+def derive_days(quotes: DataFrame, days: Collection[date], derive: Derive, reach: int) -> DataFrame:
+    """The rows that ``derive(quotes)`` has on ``days``, computed from just the quotes they need."""
+    quotes, wanted = dated_quotes(quotes), on_days("event_date", days)
+    if not reach:
+        return derive(quotes.where(wanted))
+    return derive(scope_of_days(price_series(quotes), days, reach).inputs(quotes)).where(wanted)
+
 
 def refresh_derived(
-    table: Table,
-    series: DataFrame,
-    changes: DataFrame,
-    derive: Callable[[DataFrame], DataFrame],
-    reach: int = 0,
+    table: Table, source: Table, changes: DataFrame, derive: Derive, reach: int = 0
 ) -> None:
-    """Make ``table`` equal to ``derive(series)`` again after ``changes`` went into ``series``.
+    """Make ``table`` equal to ``derive`` of ``source`` again after ``changes`` went into that.
 
-    ``derive`` returns rows with a ``symbol`` and an ``event_date`` that depend only on that
-    symbol's quotes of that day and the ``reach`` quotes before them. Only the pairs that a change
-    reaches are recomputed; the other symbols' rows on the rewritten days are carried over.
+    Only the (symbol, day) pairs that a change reaches are recomputed, and the other symbols' rows
+    on those days are carried over. Days that a stopped run was replacing are recomputed in full.
     """
-    scope = scope_of_changes(series, changes, reach)
-    fresh = scope.stale(derive(scope.inputs(series)))
-    table.create_if_absent(fresh.schema)
-    table.rewrite_days(scope.stale_days, lambda stored: scope.unaffected(stored).unionByName(fresh))
+    quotes = source.read()
+    if damaged := table.damaged_days():
+        with table.at_risk(damaged):
+            table.replace_days(derive_days(quotes, damaged, derive, reach), damaged)
+
+    scope = scope_of_changes(price_series(quotes), changes, reach, source.days())
+    if table.exists() and not scope.stale_days:
+        return
+    rows = scope.stale(derive(scope.inputs(quotes)))
+    table.create_if_absent(rows.schema)
+    if stored_days := table.days().intersection(scope.stale_days):
+        rows = rows.unionByName(scope.unaffected(table.read_days(stored_days)))
+    with table.at_risk(scope.stale_days):
+        table.replace_days(rows, scope.stale_days)

@@ -3,17 +3,15 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.labels import SUMMARY_TEMPLATE, format_text
 from tickloom.functions.numbers import round_metric
 from tickloom.indicators.rolling import quote_indicators
-from tickloom.operators.reach import scope_of_days
-from tickloom.operators.series import price_series
-from tickloom.plans.derived import refresh_derived
+from tickloom.plans.derived import derive_days, refresh_derived
+from tickloom.plans.silver import SILVER
 from tickloom.settings import DEFAULT_SETTINGS, IndicatorSettings
 from tickloom.sources.tables import Layout, Table, read_table
 
@@ -73,10 +71,10 @@ def backfill_gold(
     settings: IndicatorSettings = DEFAULT_SETTINGS,
 ) -> int:
     """Replace a range of days, both ends included, by the rows that a full rebuild would give."""
-    series = price_series(read_table(spark, source))
-    needed = scope_of_days(series, first_day, last_day, settings.lookback).inputs(series)
-    rows = gold_features(needed, settings).where(F.col("event_date") >= first_day)
     days = [first_day + timedelta(offset) for offset in range((last_day - first_day).days + 1)]
+    rows = derive_days(
+        read_table(spark, source), days, partial(gold_features, settings=settings), settings.lookback
+    )
     return Table(spark, target, GOLD).replace_days(rows, days)
 
 
@@ -85,13 +83,9 @@ def refresh_gold(
 ) -> None:
     """Recompute the symbols and days of ``target`` that changed rows of ``source`` can reach."""
     spark = changes.sparkSession
-    refresh_derived(
-        Table(spark, target, GOLD),
-        price_series(read_table(spark, source)),
-        changes,
-        lambda series: gold_features(series, settings),
-        settings.lookback,
-    )
+    silver, gold = Table(spark, source, SILVER), Table(spark, target, GOLD)
+    features = partial(gold_features, settings=settings)
+    refresh_derived(gold, silver, changes, features, settings.lookback)
 
 
 @cache
@@ -101,5 +95,5 @@ def _published() -> tuple[Column, ...]:
         F.col("symbol"),
         *(round_metric(F.col(source), places).alias(name) for name, source, places in METRICS),
         F.col("decision_signal"),
-        format_text(SUMMARY_TEMPLATE).alias("llm_summary"),
+        F.col("llm_summary"),
     )

@@ -22,8 +22,7 @@ SILVER = Layout(
 
 # A quote whose time is unusable has no event_time. Its raw time is stored as `unparsed_time`,
 # which tells such quotes apart when later versions of them are merged in.
-_KEY = ("symbol", "event_time", "unparsed_time")
-_MERGE = "tickloom.merge"
+_KEY = ("event_time", "symbol", "unparsed_time", "event_date")
 
 
 def typed_quotes(bronze: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -108,49 +107,45 @@ def merge_quotes(
     stored, with an ``outcome`` of 'inserted' or 'updated'. If the run stops before it returns,
     the next merge into the table calls it with those rows again.
     """
-    updates = best_versions(quotes)
+    updates = as_stored(quotes)
     silver = Table(quotes.sparkSession, target, SILVER)
     silver.create_if_absent(updates.schema)
-    silver.recover()
 
-    def apply(changes: DataFrame) -> None:
-        days = distinct_days(changes, "event_date")
-        silver.rewrite_days(days, lambda stored: with_changes(stored, changes))
+    def report(merged: DataFrame) -> None:
         if on_change:
-            on_change(changes)
+            on_change(merged.where(is_change()))
 
-    silver.resume(_MERGE, lambda changes, _: apply(changes))
-    stored = silver.read_days(distinct_days(as_stored(quotes), "event_date"))
-    silver.journaled(_MERGE, winning_updates(stored, updates), apply, {})
+    silver.recover(then=report)
+    stored_days = silver.days()
+    stored = silver.read_days(stored_days and distinct_days(updates, "event_date"))
+    silver.rewrite_days(merged_quotes(stored, updates), is_change(), then=report)
 
 
-def winning_updates(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    """The ``best_versions`` rows that are new or beat the stored row, with their ``outcome``."""
-    version = F.struct(*_ranking(updates), F.lit(True).alias("present"))
-    rivals = _keys_of(stored, version.alias("stored_version"))
-    outcome = F.when(F.col("stored_version").isNull(), "inserted").when(
-        version > F.col("stored_version"), "updated"
+def merged_quotes(stored: DataFrame, updates: DataFrame) -> DataFrame:
+    """The best version of each quote in two tables of ``as_stored`` rows, with its ``outcome``.
+
+    That is 'inserted', 'updated' or 'unchanged'. Each task passes on only its best version of a
+    quote, so any number of resends is harmless.
+    """
+    ranking = _ranking(updates)
+    versions = stored.withColumn("is_stored", F.lit(True)).unionByName(
+        updates.withColumn("is_stored", F.lit(False))
     )
+    outcome = "CASE WHEN best.is_stored THEN 'unchanged' WHEN known THEN 'updated' ELSE 'inserted' END"
     return (
-        updates.join(rivals, _same_quote(), "left")
-        .select(*updates.columns, outcome.alias("outcome"))
-        .where(F.col("outcome").isNotNull())
+        versions.groupBy(*_KEY)
+        .agg(F.max(F.struct(*ranking, "is_stored")).alias("best"), F.max("is_stored").alias("known"))
+        .selectExpr(
+            *(f"best.{name}" if name in ranking else name for name in updates.columns),
+            f"{outcome} AS outcome",
+        )
     )
 
 
-def with_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """``stored`` with the rows of ``winning_updates`` put in."""
-    kept = stored.join(_keys_of(changes), _same_quote(), "anti")
-    return kept.unionByName(changes.select(*stored.columns))
+def is_change() -> Column:
+    """Whether a row of ``merged_quotes`` differs from what was stored."""
+    return F.col("outcome") != "unchanged"
 
 
 def _ranking(quotes: DataFrame) -> list[str]:
     return [name for name in VERSION_RANKING if name in quotes.columns]
-
-
-def _keys_of(rows: DataFrame, *extra: Column) -> DataFrame:
-    return rows.select(*(F.col(name).alias(f"other_{name}") for name in _KEY), *extra)
-
-
-def _same_quote() -> list[Column]:
-    return [F.col(name).eqNullSafe(F.col(f"other_{name}")) for name in _KEY]

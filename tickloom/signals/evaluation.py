@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.indicators import distance_pct, log_return
 from tickloom.functions.labels import BUY, SELL, price_sign
-from tickloom.functions.rolling import before, long_rolling_mean, so_far
+from tickloom.functions.rolling import before, dense_rolling_mean, so_far
 from tickloom.indicators.rolling import indicator_segments, quote_indicators
 from tickloom.operators.series import own_rows, price_series, segment_window, split_series
 from tickloom.settings import DEFAULT_SETTINGS, IndicatorSettings
@@ -127,7 +127,7 @@ def average_length_sweep(
     window, close = segment_window(), F.col("close")
     lengths = {*fast_rows, *slow_rows}
     pairs = {f"{fast}_{slow}": (fast, slow) for fast, slow in product(fast_rows, slow_rows)}
-    means = {f"mean_{rows}": long_rolling_mean(close, rows, window) for rows in lengths}
+    means = {f"mean_{rows}": dense_rolling_mean(close, rows, window) for rows in lengths}
     held = {
         f"held_{pair}": price_sign(F.col(f"mean_{fast}") - F.col(f"mean_{slow}"), close) > 0
         for pair, (fast, slow) in pairs.items()

@@ -20,7 +20,7 @@ from tickloom.operators.series import (
     segment_window,
     split_series,
 )
-from tickloom.plans.silver import as_stored, best_versions, winning_updates, with_changes
+from tickloom.plans.silver import as_stored, is_change, merged_quotes
 from tickloom.scratch import materialize
 from tickloom.settings import DEFAULT_SETTINGS, IndicatorSettings
 
@@ -176,15 +176,16 @@ def signal_revisions(
 
     Only the days within the signal's reach of a winning update are labelled, before and after.
     """
-    stored = as_stored(quotes)
-    changes = materialize(winning_updates(stored, best_versions(updates)), "changes")
-    merged = price_series(with_changes(stored, changes))
+    stored, updates = as_stored(quotes), as_stored(updates)
+    key = ["symbol", "event_time"]
+    contested = stored.join(updates.select(*key).distinct(), key, "semi")
+    changes = materialize(merged_quotes(contested, updates).where(is_change()), "changes")
+    merged = price_series(stored.join(changes, key, "anti").unionByName(changes.drop("outcome")))
     scope = scope_of_changes(merged, changes, settings.signal_lookback)
 
     def labelled(series: DataFrame, version: str) -> DataFrame:
         return scope.stale(quote_indicators(scope.inputs(series), settings)).select(
-            "symbol",
-            "event_time",
+            *key,
             F.col("decision_signal").alias(f"{version}_signal"),
             F.col("close").alias(f"{version}_close"),
         )
@@ -192,8 +193,8 @@ def signal_revisions(
     repriced = F.col("old_close") != F.col("new_close")
     return (
         labelled(price_series(stored), "old")
-        .join(labelled(merged, "new"), ["symbol", "event_time"])
+        .join(labelled(merged, "new"), key)
         .where(F.col("old_signal") != F.col("new_signal"))
-        .select("symbol", "event_time", "old_signal", "new_signal", "old_close", "new_close")
+        .select(*key, "old_signal", "new_signal", "old_close", "new_close")
         .withColumn("cause", F.when(repriced, "own_price").otherwise("earlier_quote"))
     )

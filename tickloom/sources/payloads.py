@@ -1,18 +1,21 @@
 """Parsing the quote service's JSON answers, whose keys are open-ended.
 
-Payloads are parsed once, in the JVM, into Spark's variant type. It keeps the difference between
-``12``, ``12.0`` and ``"12"``, which decides whether a value fits its column.
+Everything runs in the JVM. A first reading finds the kind of every value through Spark's variant
+type, which tells ``12``, ``12.0`` and ``"12"`` apart and so decides whether a value fits its
+column. The values then come from a typed reading, which is far cheaper than casting variants.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection
+import uuid
+from collections.abc import Collection, Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.schema import VENDOR_FIELDS
+from tickloom.operators.flatten import quoted
+from tickloom.schema import RAW_COLUMNS, VENDOR_FIELDS
 
 # The kinds of JSON value, as the first three letters of their variant type. An integer literal
 # within 64 bits is a BIGINT; every other number is a DECIMAL or a DOUBLE.
@@ -30,6 +33,11 @@ KINDS_OF_TYPE = {
 }
 
 _BLANK = r"\A[ \t\r\n]*\z"
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "broken",
+}
 
 
 def flat_type(kinds: Collection[str]) -> str:
@@ -40,27 +48,24 @@ def flat_type(kinds: Collection[str]) -> str:
 
 
 def parse_payloads(payloads: DataFrame) -> DataFrame:
-    """Add ``fields`` and ``kinds``, which map each top-level key to its value and its kind.
+    """Add ``kinds``, the kind of each top-level key's value, and the ``document`` to read them from.
 
     Both are null unless ``payload`` is exactly one JSON object. Of a repeated key the last value
     counts, for which this turns on the session's ``spark.sql.variant.allowDuplicateKeys``.
     """
     payloads.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # The parser ignores whatever follows the first value. So the payload is parsed as the first
-    # element of an array, and is whole only if the second element turns out to be its checksum.
-    checksum = F.xxhash64("payload")
-    wrapped = F.concat(F.lit("["), "payload", F.lit(","), checksum.cast("string"), F.lit("]"))
-    fields = F.when(
-        F.try_variant_get("parsed", "$[1]", "bigint") == checksum,
-        F.try_variant_get("parsed", "$[0]", "map<string, variant>"),
-    )
-    kinds = F.transform_values("fields", lambda _, value: F.schema_of_variant(value).substr(1, 3))
-    return (
-        payloads.withColumn("parsed", _once(F.try_parse_json(wrapped)))
-        .withColumn("fields", _once(fields))
-        .withColumn("kinds", _once(kinds))
-        .drop("parsed")
-    )
+    return _on_all_cores(payloads).select("*", _reading().alias("kinds", "document"))
+
+
+def typed_values(keys: Sequence[str], types: Sequence[str], names: Sequence[str]) -> Column:
+    """Generate the columns ``names`` from the values of ``keys``, which must fit ``types``.
+
+    Any value fits 'string', where all but text is given as JSON.
+    """
+    schema = ", ".join(f"{quoted(key)} {value_type}" for key, value_type in zip(keys, types))
+    # No key may be taken for the column in which Spark reports broken records.
+    values = F.from_json("document", schema, {"columnNameOfCorruptRecord": uuid.uuid4().hex})
+    return F.inline(F.array(values)).alias(*names)
 
 
 def screen_payloads(payloads: DataFrame) -> DataFrame:
@@ -73,6 +78,17 @@ def screen_payloads(payloads: DataFrame) -> DataFrame:
     return parse_payloads(payloads).withColumn("bad_field", bad_field).withColumn("reason", reason)
 
 
+def accepted_payloads(payloads: DataFrame) -> DataFrame:
+    """The parsed payloads that bronze can take."""
+    return screen_payloads(payloads).where(F.col("reason").isNull())
+
+
+def vendor_fields(payloads: DataFrame) -> DataFrame:
+    """The vendor's fields of the accepted payloads, as bronze stores them."""
+    keys, types, _ = zip(*VENDOR_FIELDS)
+    return accepted_payloads(payloads).select(typed_values(keys, types, RAW_COLUMNS))
+
+
 def infer_fields(payloads: DataFrame) -> DataFrame:
     """Every top-level key of the payloads that are JSON objects, with the type that holds it."""
     kind = F.col("kind")
@@ -95,6 +111,43 @@ def infer_fields(payloads: DataFrame) -> DataFrame:
     )
 
 
+def _on_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread input that has few splits, since parsing it costs much more than shuffling it."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+
+
+@cache
+def _reading() -> Column:
+    """A generator, because the optimizer would copy a plain expression into every later filter."""
+    # The parser ignores whatever follows the first value. So the payload is parsed between two
+    # markers that it cannot contain, and is whole only if it turns out to be all that parts them.
+    checksum = F.xxhash64("payload").cast("string")
+    marker = F.concat(F.lit('{"'), checksum, F.lit('":null}'))
+    parts = F.concat(F.lit('{"parts":['), F.concat_ws(",", marker, "payload", marker), F.lit("]}"))
+    parsed = F.from_json(parts, "parts array<map<string, variant>>, broken string", _STRICT_JSON)
+
+    def kind(_: Column, value: Column) -> Column:
+        return F.coalesce(F.schema_of_variant(value).substr(1, 3), F.lit(NULL))
+
+    def described(fields: Column, document: Column) -> Column:
+        return F.struct(F.transform_values(fields, kind).alias("kinds"), document.alias("document"))
+
+    def read(wrapper: Column) -> Column:
+        first, fields, last = (F.get(wrapper["parts"], index) for index in range(3))
+        marked = F.map_contains_key(first, checksum) & F.map_contains_key(last, checksum)
+        repeats = F.size(F.array_distinct(F.map_keys(fields))) < F.size(fields)
+        # A repeated key takes the slower parser, which keeps only its last value.
+        settled = F.try_parse_json("payload")
+        without_repeats = described(settled.try_cast("map<string, variant>"), F.to_json(settled))
+        return F.when(
+            wrapper["broken"].isNull() & marked,
+            F.when(repeats, without_repeats).otherwise(described(fields, F.col("payload"))),
+        )
+
+    return F.inline(F.transform(F.array(parsed), read))
+
+
 @cache
 def _screening() -> tuple[Column, Column]:
     mistyped = (
@@ -109,8 +162,3 @@ def _screening() -> tuple[Column, Column]:
         .when(F.col("bad_field").isNotNull(), "mistyped")
     )
     return F.coalesce(*mistyped), reason
-
-
-def _once(value: Column) -> Column:
-    """``value`` as a generated column, which the optimizer cannot copy into every later filter."""
-    return F.explode(F.array(value))

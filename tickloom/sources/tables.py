@@ -8,11 +8,13 @@ time, which is why ``rewrite_days`` first saves the new contents where a later r
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
+from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,6 +26,7 @@ Day = date | None
 
 _REWRITE = "tickloom.rewrite"
 _APPEND = "tickloom.append"
+_AT_RISK = "tickloom.atRisk"
 _UNDATED_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # The stored types that can hold every value of another type.
@@ -120,7 +123,7 @@ class Table:
         count, written = self._write(self._clustered(rows), overwrite=True)
         if self.layout.day_column:
             self._drop_days(self.days() - written)
-        self._unset_property(_REWRITE)
+        self._unset_properties(_REWRITE, _AT_RISK)
         return count
 
     def replace_days(self, rows: DataFrame, days: Collection[Day]) -> int:
@@ -131,50 +134,56 @@ class Table:
 
     def rewrite_days(
         self,
-        days: Collection[Day],
-        rewrite: Callable[[DataFrame], DataFrame],
+        rows: DataFrame,
+        changed: Column | None = None,
         arrange: Callable[[DataFrame], DataFrame] | None = None,
+        then: Callable[[DataFrame], object] | None = None,
     ) -> None:
-        """Replace ``days`` by ``rewrite`` of their stored rows, without risking those rows.
+        """Replace whole days by ``rows`` that were computed from them, without risking those days.
 
-        ``arrange`` may take over the distribution of the new rows among files.
+        Only the days with a ``changed`` row are written. ``arrange`` may take over the
+        distribution of the rows among files. ``then`` gets the saved rows once they are in the
+        table; until it returns, the rewrite counts as unfinished.
         """
-        self.recover()
-        if not days:
-            return
-        arrange = arrange or self._clustered
-        rows = rewrite(self.read_days(days))
-        if self.days().isdisjoint(days):
-            self._publish(arrange(rows), days)
-            return
-        details = {"days": [day and day.isoformat() for day in days]}
-        self.journaled(_REWRITE, rows, lambda saved: self._publish(arrange(saved), days), details)
-
-    def recover(self) -> None:
-        """Finish a rewrite that an earlier run began."""
-
-        def publish(rows: DataFrame, details: dict) -> None:
-            days = [text and date.fromisoformat(text) for text in details["days"]]
-            self._publish(self._clustered(rows), days)
-
-        self.resume(_REWRITE, publish)
-
-    def journaled(
-        self, step: str, rows: DataFrame, apply: Callable[[DataFrame], object], details: dict
-    ) -> None:
-        """Save ``rows`` and ``apply`` them. Until that succeeds, ``resume`` finds them again."""
+        seen = Observation()
         with scratch_folder(self.spark, "journal") as folder:
-            saved = stage(rows, folder)
-            self._set_property(step, {"folder": folder.rpartition("/")[2], **details})
-            apply(saved)
-            self._unset_property(step)
-
-    def resume(self, step: str, apply: Callable[[DataFrame, dict], object]) -> None:
-        """Apply the rows of a ``journaled`` step again, if it was left unfinished."""
-        if details := self._property(step):
-            folder = f"{shared_folder(self.spark)}/{details['folder']}"
-            apply(self.spark.read.parquet(folder), details)
-            self._unset_property(step)
+            saved = stage(rows.observe(seen, self._days_seen(changed)), folder)
+            days = _unboxed(seen)
+            self._set_property(_REWRITE, {"folder": folder.rpartition("/")[2], "days": days})
+            self._finish_rewrite(saved, days, arrange or self._clustered, then)
+
+    def recover(self, then: Callable[[DataFrame], object] | None = None) -> None:
+        """Finish the ``rewrite_days`` that an earlier run left unfinished, if there is one."""
+        if details := self._property(_REWRITE):
+            saved = self.spark.read.parquet(f"{shared_folder(self.spark)}/{details['folder']}")
+            self._finish_rewrite(saved, _parsed_days(details["days"]), self._clustered, then)
+
+    @contextmanager
+    def at_risk(self, days: Collection[Day]) -> Iterator[None]:
+        """Count ``days`` as ``damaged_days`` unless the block succeeds.
+
+        For a table that can be computed again, this is cheaper than the copy of ``rewrite_days``.
+        """
+        self._set_property(_AT_RISK, list(days))
+        yield
+        self._unset_properties(_AT_RISK)
+
+    def damaged_days(self) -> list[Day]:
+        """The days whose replacement was begun ``at_risk`` and not finished."""
+        return _parsed_days(self.exists() and self._property(_AT_RISK) or [])
+
+    def _finish_rewrite(
+        self,
+        saved: DataFrame,
+        days: Collection[Day],
+        arrange: Callable[[DataFrame], DataFrame],
+        then: Callable[[DataFrame], object] | None,
+    ) -> None:
+        if days:
+            self._publish(arrange(saved.where(on_days(self.layout.day_column, days))), days)
+        if then:
+            then(saved)
+        self._unset_properties(_REWRITE)
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Bring each day's rows together; Spark splits large days and packs small ones."""
@@ -196,12 +205,16 @@ class Table:
             for f in self.spark.table(self.name).schema
         ]
         seen = Observation()
-        rows = rows.selectExpr(*columns).observe(
-            seen, F.count("*").alias("rows"), F.collect_set(F.array(day or F.lit(0))).alias("days")
-        )
-        order = [name for name in (day, *self.layout.cluster_by) if name]
-        (rows.sortWithinPartitions(*order) if order else rows).write.insertInto(self.name, overwrite)
-        return seen.get["rows"], {boxed[0] for boxed in seen.get["days"]}
+        rows = rows.selectExpr(*columns).observe(seen, F.count("*").alias("rows"), self._days_seen())
+        if order := [name for name in (day, *self.layout.cluster_by) if name]:
+            rows = rows.sortWithinPartitions(*order)
+        rows.write.insertInto(self.name, overwrite)
+        return seen.get["rows"], set(_unboxed(seen))
+
+    def _days_seen(self, where: Column | None = None) -> Column:
+        """A metric of the days that pass by, each in an array so that a null day counts too."""
+        boxed = F.array(self.layout.day_column or F.lit(None).cast("date"))
+        return F.collect_set(boxed if where is None else F.when(where, boxed)).alias("days")
 
     def _grow_to(self, schema: T.StructType) -> None:
         stored = {field.name.lower(): field.dataType for field in self.read().schema}
@@ -225,16 +238,26 @@ class Table:
         if specs := ", ".join(f"PARTITION ({self.layout.day_column} = {x})" for x in values):
             self._sql("ALTER TABLE {} DROP IF EXISTS", specs)
 
-    def _property(self, key: str):
+    def _property(self, key: str) -> Any:
         text = dict(self._sql("SHOW TBLPROPERTIES {}").collect()).get(key)
         return None if text is None else json.loads(text)
 
-    def _set_property(self, key: str, value) -> None:
-        self._sql("ALTER TABLE {} SET TBLPROPERTIES", f"('{key}' = {sql_text(json.dumps(value))})")
+    def _set_property(self, key: str, value: Any) -> None:
+        text = sql_text(json.dumps(value, default=date.isoformat))
+        self._sql("ALTER TABLE {} SET TBLPROPERTIES", f"('{key}' = {text})")
 
-    def _unset_property(self, key: str) -> None:
-        self._sql("ALTER TABLE {} UNSET TBLPROPERTIES IF EXISTS", f"('{key}')")
+    def _unset_properties(self, *keys: str) -> None:
+        listed = ", ".join(map(sql_text, keys))
+        self._sql("ALTER TABLE {} UNSET TBLPROPERTIES IF EXISTS", f"({listed})")
 
     def _sql(self, command: str, *clauses: str) -> DataFrame:
         statement = command.format(f"IDENTIFIER({sql_text(self.name)})")
         return self.spark.sql(" ".join([statement, *clauses]))
+
+
+def _unboxed(seen: Observation) -> list[Day]:
+    return [boxed[0] for boxed in seen.get["days"]]
+
+
+def _parsed_days(texts: Sequence[str | None]) -> list[Day]:
+    return [text and date.fromisoformat(text) for text in texts]

@@ -80,8 +80,8 @@ def start_feed_sessions(
         points = {"session_start": time, "session_end": time, "quotes": F.lit(1)}
         return join_stretches(quotes.withColumns(points), SYMBOL_DAY, max_gap)
 
-    def revise(quotes: DataFrame, changes: DataFrame) -> None:
-        spark = quotes.sparkSession
+    def revise(quotes: Table, changes: DataFrame) -> None:
+        spark = quotes.spark
         days = Table(spark, f"{target}_days", DAY_SESSIONS)
         refresh_derived(days, quotes, changes, within_days)
         Table(spark, target, SESSIONS).replace(join_stretches(days.read(), ["symbol"], max_gap))

@@ -10,6 +10,7 @@ from tickloom.plans.bronze import ingest_payloads
 from tickloom.plans.refresh import incremental_refresh
 from tickloom.plans.silver import merge_quotes, timed_quotes, valid_quotes
 from tickloom.settings import DEFAULT_SETTINGS, IndicatorSettings
+from tickloom.sources.payloads import vendor_fields
 from tickloom.sources.service import Fetch, poll_quotes
 from tickloom.streaming.runner import EVERY_MINUTE, start
 
@@ -50,6 +51,28 @@ def start_refresh(
     return start(valid_quotes(raw), refresh, checkpoint, every)
 
 
+def start_all_layers(
+    payloads: DataFrame,
+    bronze: str,
+    silver: str,
+    gold: str,
+    checkpoint: str,
+    every: str | None = EVERY_MINUTE,
+    settings: IndicatorSettings = DEFAULT_SETTINGS,
+) -> StreamingQuery:
+    """Take a stream of payloads through all three layers.
+
+    After each batch the tables are as a ``full_refresh`` would leave them, but the work grows with
+    the batch and the days that it reaches instead of with the whole history.
+    """
+
+    def refresh(batch: DataFrame, number: int) -> None:
+        ingest_payloads(batch, bronze, number)
+        incremental_refresh(valid_quotes(vendor_fields(batch)), silver, gold, settings)
+
+    return start(payloads, refresh, checkpoint, every)
+
+
 def start_polling(
     symbols: DataFrame, fetch: Fetch, landing: str, checkpoint: str, every: str = EVERY_MINUTE
 ) -> StreamingQuery:

@@ -14,12 +14,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.clock import HOUR, utc_date
 from tickloom.market.resampling import bars
-from tickloom.operators.series import price_series
 from tickloom.plans.derived import refresh_derived
-from tickloom.plans.silver import merge_quotes, timed_quotes
+from tickloom.plans.silver import SILVER, merge_quotes, timed_quotes
 from tickloom.settings import DEFAULT_SETTINGS, IndicatorSettings
 from tickloom.signals.events import signal_alerts
-from tickloom.sources.tables import Layout, Table, read_table
+from tickloom.sources.tables import Layout, Table
 from tickloom.streaming.runner import EVERY_MINUTE, start
 
 LATEST = Layout("Each symbol's newest valid quote.", day_column=None, cluster_by=("symbol",))
@@ -59,8 +58,8 @@ def start_hourly_bars(
     def hourly(quotes: DataFrame) -> DataFrame:
         return bars(quotes.drop("volume"), HOUR).withColumn("event_date", utc_date("bar_start"))
 
-    def revise(quotes: DataFrame, changes: DataFrame) -> None:
-        refresh_derived(Table(quotes.sparkSession, target, BARS), quotes, changes, hourly)
+    def revise(quotes: Table, changes: DataFrame) -> None:
+        refresh_derived(Table(quotes.spark, target, BARS), quotes, changes, hourly)
 
     return follow_quotes(raw, ["close", "volume"], target, revise, checkpoint, every)
 
@@ -79,9 +78,9 @@ def start_signal_alerts(
         unknown = F.lit(None).cast("double")
         return signal_alerts(series.withColumns({"high": unknown, "low": unknown}), settings)
 
-    def revise(quotes: DataFrame, changes: DataFrame) -> None:
-        table = Table(quotes.sparkSession, target, ALERTS)
-        refresh_derived(table, price_series(quotes), changes, alerts, settings.signal_lookback + 1)
+    def revise(quotes: Table, changes: DataFrame) -> None:
+        table = Table(quotes.spark, target, ALERTS)
+        refresh_derived(table, quotes, changes, alerts, settings.signal_lookback + 1)
 
     return follow_quotes(raw, ["close", "volume"], target, revise, checkpoint, every)
 
@@ -90,16 +89,15 @@ def follow_quotes(
     raw: DataFrame,
     values: Sequence[str],
     target: str,
-    revise: Callable[[DataFrame, DataFrame], object],
+    revise: Callable[[Table, DataFrame], object],
     checkpoint: str,
     every: str | None,
 ) -> StreamingQuery:
-    """Merge ``values`` of each batch's quotes, then ``revise(all quotes, changed quotes)``."""
-    store = f"{target}_quotes"
+    """Merge ``values`` of each batch's quotes, then ``revise(stored quotes, changed quotes)``."""
 
     def write(batch: DataFrame, _: int) -> None:
-        spark = batch.sparkSession
-        merge_quotes(batch, store, lambda changes: revise(read_table(spark, store), changes))
+        store = Table(batch.sparkSession, f"{target}_quotes", SILVER)
+        merge_quotes(batch, store.name, lambda changes: revise(store, changes))
 
     quotes = timed_quotes(raw).select("symbol", "raw_time", "event_time", *values)
     return start(quotes, write, checkpoint, every)
