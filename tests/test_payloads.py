@@ -13,7 +13,7 @@ from tickloom.plans import bronze, queries
 from tickloom.plans.definitions import GOLD_FROM_BRONZE
 from tickloom.schema import PAYLOAD_SCHEMA, VENDOR_FIELDS
 from tickloom.sources.tables import read_table
-from tickloom.streaming.queries import stream_bronze_ingest
+from tickloom.streaming.queries import stream_bronze_ingest, stream_full_refresh
 
 
 def polls(data_dir):
@@ -134,11 +134,12 @@ def test_each_load_reports_its_rows_and_new_fields(spark, odd_dir):
     assert sorted(queries.bronze_schema_growth(spark, odd_dir).collect()) == expected
 
 
-def test_full_refresh_gives_the_gold_of_the_accepted_payloads(spark, odd_dir, tmp_path):
+@pytest.mark.parametrize("refresh", [queries.full_refresh, stream_full_refresh])
+def test_full_refresh_gives_the_gold_of_the_accepted_payloads(spark, odd_dir, tmp_path, refresh):
     rows = [{**row, "loaded_at": MIDNIGHT} for row in expected_bronze(odd_dir)]
     schema = pq.read_schema(f"{odd_dir}/quote_updates.parquet")
     pq.write_table(pa.Table.from_pylist(rows, schema), tmp_path / "bronze_quotes.parquet")
-    assert_same_rows(queries.full_refresh(spark, odd_dir), run_sql(GOLD_FROM_BRONZE, tmp_path))
+    assert_same_rows(refresh(spark, odd_dir), run_sql(GOLD_FROM_BRONZE, tmp_path))
 
 
 def test_columns_are_added_without_rewriting_and_never_retyped(spark, workspace):

@@ -35,6 +35,13 @@ def test_a_busy_symbol_is_spread_over_bounded_segments(spark):
     assert max(total for _, _, total, _ in sizes) <= 100 + 3 * 48
 
 
+def test_context_is_only_the_hours_that_a_frame_reaches(spark):
+    series = price_series(typed_frame(spark, typed_rows([1] * 3 * 1440)))
+    with setting(spark, SEGMENT_ROWS_SETTING, "1000"):
+        context = split_series(series, lookback=61, lookahead=60).where("NOT own")
+    assert sorted(context.groupBy("segment").count().collect()) == [(0, 60), (1440, 180), (2880, 120)]
+
+
 def test_gold_is_the_same_to_the_bit_however_it_is_cut_or_ordered(spark, odd_dir):
     quotes = history(spark, odd_dir)
     whole = gold_features(quotes)
@@ -57,6 +64,13 @@ def test_gold_shuffles_and_sorts_once_and_stays_in_the_jvm(spark, sample_dir, ca
     assert not re.search("Python|Arrow|Pandas|SinglePartition", plan)
 
 
+def test_the_code_generated_for_gold_is_short_enough_for_the_jvm_to_compile(spark, odd_dir, capsys):
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        layers.gold_features(spark, odd_dir).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8000
+
+
 def test_a_single_indicator_reads_and_computes_only_what_it_needs(spark, sample_dir, capsys):
     plan = plan_of(indicators.log_returns(spark, sample_dir), capsys)
     assert "struct<symbol:string,close:double,event_time:timestamp>" in plan

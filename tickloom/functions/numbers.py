@@ -51,8 +51,7 @@ def round_metric(x: Column, decimals: int) -> Column:
 def fixed_point_text(x: Column, decimals: int) -> Column:
     """``x`` rounded and printed with exactly that many decimals; null unless it is finite."""
     # A decimal prints much faster than a format string, which is left for what it cannot hold.
-    scaled = x * 10.0**decimals
-    units = (scaled + F.signum(x) * _HALF).cast("bigint")
-    text = (units * F.lit(Decimal(1).scaleb(-decimals))).cast("string")
-    huge = F.format_string(f"%.{decimals}f", x)
-    return F.when(F.abs(scaled) < _WHOLE, text).when(is_finite(x), huge)
+    units = (x * 10.0**decimals + F.signum(x) * _HALF).try_cast("bigint")
+    exact = units * F.lit(Decimal(1).scaleb(-decimals)) if decimals else units
+    huge = F.when(is_finite(x), F.format_string(f"%.{decimals}f", x))
+    return F.coalesce(exact.cast("string"), huge)

@@ -77,15 +77,20 @@ def mean_of_sums(sums: Sequence[Column], rows: int, window: WindowSpec) -> Colum
     return sum(older, sums[0]) / frame_size(rows, window)
 
 
-def distances_back(x: Column, rows: int, window: WindowSpec) -> list[Column]:
-    """How far each earlier value of the frame lies above the current one; 0 where there is none."""
-    return [F.coalesce(F.lag(x, age).over(window) - x, F.lit(0.0)) for age in range(1, rows)]
+def frame_values(x: Column, rows: int, window: WindowSpec) -> Column:
+    """The frame's values as an array, newest first."""
+    return F.reverse(F.collect_list(x).over(last_rows(window, rows)))
+
+
+def distances_back(values: Column, x: Column, rows: int) -> list[Column]:
+    """How far each earlier one of the ``frame_values`` lies above ``x``; 0 where there is none."""
+    return [F.coalesce(F.get(values, age) - x, F.lit(0.0)) for age in range(1, rows)]
 
 
 def frame_sums(distances: Sequence[Column]) -> FrameSums:
     """The sums of ``distances_back`` that give a frame's mean, variance and trend at once.
 
-    They compile to plain arithmetic, which costs a third of what the sliding aggregates do.
+    They compile to plain arithmetic, which is much cheaper than three sliding aggregates.
     Measuring from a value inside the frame keeps them precise, and exactly 0 on a flat frame.
     """
     zero = F.lit(0.0)

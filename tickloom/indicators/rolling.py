@@ -17,6 +17,7 @@ from tickloom.functions.rolling import (
     distances_back,
     frame_size,
     frame_sums,
+    frame_values,
     mean_of_sums,
     pearson,
     rolling_mean,
@@ -74,7 +75,6 @@ def _stages(settings: IndicatorSettings) -> tuple[dict[str, Column], ...]:
     c, window, band_rows = F.col, segment_window(), settings.band_rows
     close, previous, mean, size = c("close"), c("prev_close"), c("sma_band"), c("band_size")
 
-    back = {f"back_{age}": x for age, x in enumerate(distances_back(close, band_rows, window), 1)}
     short = {f"sum_{n}": x for n, x in enumerate(short_sums(close, settings.long_rows, window))}
     price_frames = {
         "prev_close": F.lag(close).over(window),
@@ -84,10 +84,13 @@ def _stages(settings: IndicatorSettings) -> tuple[dict[str, Column], ...]:
         "sma_slow": dense_rolling_mean(close, settings.slow_rows, window),
         "sma_band": dense_rolling_mean(close, band_rows, window),
         "avg_volume": rolling_mean(c("volume"), band_rows, window),
-        **back,
+        "band_closes": frame_values(close, band_rows, window),
         **short,
     }
 
+    distances = distances_back(c("band_closes"), close, band_rows)
+    back = {f"back_{age}": x for age, x in enumerate(distances, 1)}
+
     gain, loss = formulas.gain_loss(close, previous)
     steps = {
         "gain": gain,
@@ -145,4 +148,4 @@ def _stages(settings: IndicatorSettings) -> tuple[dict[str, Column], ...]:
         ),
         "llm_summary": format_text(SUMMARY_TEMPLATE),
     }
-    return price_frames, steps, moments, levels, step_frames, readings, labels
+    return price_frames, back, steps, moments, levels, step_frames, readings, labels

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import on_days
 from tickloom.functions.rolling import before, so_far
 from tickloom.operators.joins import attach
-from tickloom.operators.series import MAX_LISTED_SYMBOLS, with_offsets
+from tickloom.operators.series import MAX_LISTED_SYMBOLS, price_series, with_offsets
 from tickloom.scratch import cut_lineage
 
 SYMBOL_DAY = ["symbol", "event_date"]
@@ -53,21 +53,21 @@ class Scope:
         return attach(rows, pairs, SYMBOL_DAY, how, at_most=self._size)
 
 
-def scope_of_days(series: DataFrame, days: Collection[date], lookback: int) -> Scope:
+def scope_of_days(quotes: DataFrame, days: Collection[date], lookback: int) -> Scope:
     """Whole days, whose rows each depend on the ``lookback`` rows before them."""
-    earlier = series.where(F.col("event_date") <= max(days, default=date.min))
+    earlier = price_series(quotes).where(F.col("event_date") <= max(days, default=date.min))
     ledger = with_offsets(earlier.groupBy(*SYMBOL_DAY).count(), "event_date")
     return Scope(_with_lookback(ledger.withColumn("stale", on_days("event_date", days)), lookback))
 
 
 def scope_of_changes(
-    series: DataFrame, changes: DataFrame, reach: int, stored_days: Collection[date | None] = ()
+    quotes: DataFrame, changes: DataFrame, reach: int, stored_days: Collection[date | None] = ()
 ) -> Scope:
     """What ``changes`` make stale if each affects its own day and the next ``reach`` rows.
 
-    ``series`` already holds the changes, and a row depends on the ``reach`` rows before it. Given
-    the ``stored_days`` by which it is partitioned, days far from any change are read only for the
-    symbols that are quoted too rarely to do without them.
+    ``quotes`` already hold the changes, and a row depends on the ``reach`` rows before it. Given
+    the ``stored_days`` by which they are partitioned, days far from any change are read only for
+    the symbols that are quoted too rarely to do without them.
     """
     changes = changes.where(F.col("event_time").isNotNull())
     if reach == 0:
@@ -77,9 +77,10 @@ def scope_of_changes(
     last_row_reached = F.when(changed, F.col("rows_before") + F.col("up_to_change") + reach)
     earlier_days = before(Window.partitionBy("symbol").orderBy("event_date"))
     reached = F.max(last_row_reached).over(earlier_days) > F.col("rows_before")
-    ledger = with_offsets(_counts_around(series, changes, reach, stored_days), "event_date")
+    counts = _counts_around(price_series(quotes), changes, reach, stored_days)
     stale = changed | reached.eqNullSafe(True)
-    return Scope(_with_lookback(ledger.withColumn("stale", stale), reach))
+    ledger = with_offsets(counts, "event_date").withColumn("stale", stale)
+    return Scope(_with_lookback(ledger, reach))
 
 
 def _counts_around(

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from tickloom.functions.clock import on_days
 from tickloom.operators.reach import scope_of_changes, scope_of_days
-from tickloom.operators.series import dated_quotes, price_series
+from tickloom.operators.series import dated_quotes
 from tickloom.sources.tables import Table
 
 Derive = Callable[[DataFrame], DataFrame]
@@ -25,7 +25,7 @@ def derive_days(quotes: DataFrame, days: Collection[date], derive: Derive, reach
     quotes, wanted = dated_quotes(quotes), on_days("event_date", days)
     if not reach:
         return derive(quotes.where(wanted))
-    return derive(scope_of_days(price_series(quotes), days, reach).inputs(quotes)).where(wanted)
+    return derive(scope_of_days(quotes, days, reach).inputs(quotes)).where(wanted)
 
 
 def refresh_derived(
@@ -41,7 +41,7 @@ def refresh_derived(
         with table.at_risk(damaged):
             table.replace_days(derive_days(quotes, damaged, derive, reach), damaged)
 
-    scope = scope_of_changes(price_series(quotes), changes, reach, source.days())
+    scope = scope_of_changes(quotes, changes, reach, source.days())
     if table.exists() and not scope.stale_days:
         return
     rows = scope.stale(derive(scope.inputs(quotes)))

@@ -180,7 +180,7 @@ def signal_revisions(
     key = ["symbol", "event_time"]
     contested = stored.join(updates.select(*key).distinct(), key, "semi")
     changes = materialize(merged_quotes(contested, updates).where(is_change()), "changes")
-    merged = price_series(stored.join(changes, key, "anti").unionByName(changes.drop("outcome")))
+    merged = stored.join(changes, key, "anti").unionByName(changes.drop("outcome"))
     scope = scope_of_changes(merged, changes, settings.signal_lookback)
 
     def labelled(series: DataFrame, version: str) -> DataFrame:
@@ -192,7 +192,7 @@ def signal_revisions(
 
     repriced = F.col("old_close") != F.col("new_close")
     return (
-        labelled(price_series(stored), "old")
+        labelled(stored, "old")
         .join(labelled(merged, "new"), key)
         .where(F.col("old_signal") != F.col("new_signal"))
         .select(*key, "old_signal", "new_signal", "old_close", "new_close")

@@ -47,6 +47,18 @@ def stream_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replayed(workspace, raw, "loaded_at", start).select(*GOLD_COLUMNS)
 
 
+def stream_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold after the payloads have been streamed through bronze and silver."""
+    workspace = Workspace(spark)
+    bronze, silver = workspace.table("bronze"), workspace.table("silver")
+
+    def start(stream: DataFrame, gold: str, checkpoint: str, every: None) -> StreamingQuery:
+        return layers.start_all_layers(stream, bronze, silver, gold, checkpoint, every)
+
+    payloads = datasets.payloads(spark, data_dir)
+    return _replayed(workspace, payloads, "polled_at", start).select(*GOLD_COLUMNS)
+
+
 def stream_live_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indicators that were emitted as the history arrived in time order."""
     columns = ("symbol", "event_time", "close", "high", "low", "volume")
