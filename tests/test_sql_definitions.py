@@ -44,6 +44,7 @@ BATCH_QUERIES = {
     indicators.trend_regime: indicator_sql.TREND_REGIME,
     indicators.market_summary: indicator_sql.MARKET_SUMMARY,
     indicators.time_window_averages: indicator_sql.TIME_WINDOW_AVERAGES,
+    indicators.price_volume_correlation: indicator_sql.PRICE_VOLUME_CORRELATION,
     signals.latest_signal_board: signal_sql.LATEST_SIGNAL_BOARD,
     signals.signal_episodes: signal_sql.SIGNAL_EPISODES,
     signals.signal_transitions: signal_sql.SIGNAL_TRANSITIONS,

@@ -18,7 +18,7 @@ from tests.support import (
 )
 from tickloom.plans import bronze, gold, refresh, silver
 from tickloom.schema import PAYLOAD_SCHEMA
-from tickloom.sources.tables import Table, read_table
+from tickloom.sources.tables import SchemaConflict, Table, read_table
 from tickloom.streaming import layers, live, views
 from tickloom.streaming.runner import replay
 
@@ -95,7 +95,6 @@ def test_layers_are_partitioned_sorted_and_described(spark, workspace, stored):
 
 def test_a_rebuild_leaves_no_stale_rows(spark, workspace):
     table = workspace.table("silver")
-    spark.range(3).write.saveAsTable(table)
     first = [raw_row("A", 0, 1), raw_row("A", DAY, 1), raw_row("A", 10**15, 1)]
     for number, rows in enumerate([first, [raw_row("B", DAY, 2)], []]):
         source = workspace.view(raw_frame(spark, rows), f"bronze{number}")
@@ -103,6 +102,22 @@ def test_a_rebuild_leaves_no_stale_rows(spark, workspace):
         assert read_table(spark, table).count() == len(data_files(workspace, "silver")) == len(rows)
 
 
+def test_a_rebuild_leaves_an_unrelated_table_alone(spark, workspace):
+    table = workspace.table("customers")
+    spark.range(3).write.saveAsTable(table)
+    with pytest.raises(SchemaConflict):
+        silver.rebuild_silver(spark, workspace.view(raw_frame(spark, RAW[:1]), "bronze"), table)
+    assert read_table(spark, table).count() == 3
+
+
+def test_a_merge_keeps_the_other_days_of_a_table_that_was_made_elsewhere(spark, workspace):
+    table = workspace.table("silver")
+    rows = silver.silver_quotes(raw_frame(spark, [raw_row("A", 0, 1), raw_row("A", DAY, 2)]))
+    rows.write.partitionBy("event_date").saveAsTable(table)
+    silver.merge_quotes(silver.valid_quotes(raw_frame(spark, [raw_row("A", DAY, 3, 11)])), table)
+    assert sorted(row.close for row in read_table(spark, table).collect()) == [1, 3]
+
+
 def test_a_failing_silver_job_leaves_both_layers_as_they_were(spark, workspace, stored):
     failing = raw_frame(spark, RAW).withColumn("marketcap", F.raise_error("unreadable").cast("long"))
     with pytest.raises(Exception, match="unreadable"):

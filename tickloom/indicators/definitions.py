@@ -152,3 +152,21 @@ TIME_WINDOW_AVERAGES = f"""
         min(close) OVER (t RANGE 86399 PRECEDING) AS low_24h
     FROM series WINDOW t AS (PARTITION BY symbol ORDER BY epoch(event_time)::BIGINT)
 """
+
+PRICE_VOLUME_CORRELATION = f"""
+    {WITH_SERIES}, logs AS (
+        SELECT *, ln(CASE WHEN volume > 0 THEN volume END) AS log_volume FROM series
+    ), changes AS (
+        SELECT symbol, event_time, log_volume - lag(log_volume) OVER w AS y,
+            CASE WHEN y IS NOT NULL THEN log_return END AS x
+        FROM logs {BY_SYMBOL}
+    ), frames AS (
+        SELECT *, list(x) OVER {_frame(20)} AS xs, list(y) OVER {_frame(20)} AS ys,
+            covar_pop(x, y) OVER {_frame(20)} AS covariance
+        FROM changes {BY_SYMBOL}
+    )
+    SELECT symbol, event_time,
+        list_stddev_samp(xs) AS price_volatility, list_stddev_samp(ys) AS volume_volatility,
+        covariance, covariance / nullif(sqrt(list_var_pop(xs) * list_var_pop(ys)), 0) AS correlation
+    FROM frames
+"""

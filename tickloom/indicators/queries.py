@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.indicators import elapsed, smoothed
+from tickloom.indicators import confirmation, elapsed, smoothed
 from tickloom.indicators.rolling import quote_indicators, with_daily_vwap
 from tickloom.operators.series import price_series
 from tickloom.sources.datasets import history
@@ -120,6 +120,11 @@ def time_window_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     return elapsed.time_window_averages(history(spark, data_dir))
 
 
+def price_volume_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether volume has lately been rising with the price or against it."""
+    return confirmation.price_volume_correlation(history(spark, data_dir))
+
+
 def _indicators(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     rows = quote_indicators(history(spark, data_dir))
     return rows.selectExpr("symbol", "event_time", *columns)

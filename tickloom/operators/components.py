@@ -15,6 +15,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
     In every step each node takes the name of its neighbour with the lowest hash, which shrinks
     the graph by a constant share. Even a chain therefore needs a logarithmic number of steps.
+    The first step goes by the names themselves, which settles a star around its least node.
     """
     labels = nodes.select("node", F.col("node").alias("component"))
     for step in count():
@@ -23,11 +24,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             return labels
 
         ends = F.array("a", "b")
+        rank = F.xxhash64("near", F.lit(step)) if step else F.lit(0)
         names = cut_lineage(
             edges.withColumn("old", F.explode(ends))
             .withColumn("near", F.explode(ends))
             .groupBy("old")
-            .agg(F.min(F.struct(F.xxhash64("near", F.lit(step)), "near"))["near"].alias("new"))
+            .agg(F.min(F.struct(rank, "near"))["near"].alias("new"))
         )
         labels = cut_lineage(_renamed(labels, "component", names))
         edges = _renamed(_renamed(edges, "a", names), "b", names)

@@ -77,7 +77,8 @@ def split_series(
     later one. ``enrich`` may add columns before the shuffle, without being run for the count.
     """
     # The first row is the grand total, and the longest series follow.
-    by_length = series.rollup("symbol").count().orderBy(F.desc("count"), "symbol")
+    lengths = series.groupBy("symbol").count().rollup("symbol").agg(F.sum("count").alias("length"))
+    by_length = lengths.orderBy(F.desc("length"), "symbol")
     (_, total), *longest = by_length.take(MAX_LISTED_SYMBOLS + 1) or [(None, 0)]
     segment_rows, tasks = _sizing(series.sparkSession, total)
     long_symbols = [symbol for symbol, length in longest if length > segment_rows]

@@ -93,26 +93,22 @@ def cast_failures(text_bronze: DataFrame) -> DataFrame:
 def version_conflicts(bronze: DataFrame) -> DataFrame:
     """The quotes whose copies disagree; ``volume_tie`` marks those that volume cannot settle."""
     quote = ["symbol", "raw_time"]
-    top = F.max(F.struct("volume", "versions"))
+    # The top volume is tied if its highest-numbered version is not also its lowest-numbered.
+    highest = F.max(F.struct("volume", "number"))["number"]
+    lowest = -F.max(F.struct("volume", (-F.col("number")).alias("number")))["number"]
     return (
         valid_quotes(bronze)
         .groupBy(*quote, *VERSION_RANKING)
         .count()
-        .groupBy(*quote, "volume")
+        .withColumn("number", F.monotonically_increasing_id())
+        .groupBy(*quote)
         .agg(
             F.sum("count").alias("copies"),
             F.count("*").alias("versions"),
             F.min("close").alias("min_price"),
             F.max("close").alias("max_price"),
-        )
-        .groupBy(*quote)
-        .agg(
-            F.sum("copies").alias("copies"),
-            F.sum("versions").alias("versions"),
-            F.min("min_price").alias("min_price"),
-            F.max("max_price").alias("max_price"),
-            top["volume"].alias("top_volume"),
-            (top["versions"] > 1).alias("volume_tie"),
+            F.max("volume").alias("top_volume"),
+            (highest != lowest).alias("volume_tie"),
         )
         .where(F.col("versions") > 1)
         .withColumnRenamed("raw_time", "regularmarkettime")

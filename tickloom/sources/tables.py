@@ -39,7 +39,7 @@ _WIDER_TYPES = {
 
 
 class SchemaConflict(ValueError):
-    """A batch has a column whose values the stored column cannot hold."""
+    """The stored table cannot hold the rows that are to be written."""
 
 
 @dataclass(frozen=True)
@@ -94,7 +94,7 @@ class Table:
         self._sql(
             "CREATE TABLE IF NOT EXISTS {}",
             f"({schema.toNullable().toDDL()}) USING parquet",
-            f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({day})" if day else "",
+            f"PARTITIONED BY ({day})" if day else "",
             f"COMMENT {sql_text(self.layout.description)}",
         )
 
@@ -115,9 +115,12 @@ class Table:
         return self.append(rows)
 
     def replace(self, rows: DataFrame) -> int:
-        """Make ``rows`` the whole table and return how many there are."""
-        if self.exists() and not self._can_overwrite_in_place(rows):
-            self._sql("DROP TABLE {}")
+        """Make ``rows`` the whole table and return how many there are.
+
+        A table of another shape is refused, so that a mistaken name cannot destroy other data.
+        """
+        if self.exists() and not self._has_shape_of(rows):
+            raise SchemaConflict(f"{self.name} has other columns or partitions than its new rows")
         self.create_if_absent(rows.schema)
         self._sql("COMMENT ON TABLE {} IS", sql_text(self.layout.description))
         count, written = self._write(self._clustered(rows), overwrite=True)
@@ -198,11 +201,14 @@ class Table:
     def _write(self, rows: DataFrame, overwrite: bool) -> tuple[int, set[Day]]:
         """Insert rows by column name, and return their number and their days."""
         day = self.layout.day_column
+        if day and overwrite:
+            # Without this option, which a table made elsewhere lacks, Spark empties every day.
+            self._sql("ALTER TABLE {} SET SERDEPROPERTIES (partitionOverwriteMode = 'dynamic')")
         given = {name.lower() for name in rows.columns}
         columns = [
             f"CAST({quoted(f.name) if f.name.lower() in given else 'NULL'}"
             f" AS {f.dataType.simpleString()}) AS {quoted(f.name)}"
-            for f in self.spark.table(self.name).schema
+            for f in self.read().schema
         ]
         seen = Observation()
         rows = rows.selectExpr(*columns).observe(seen, F.count("*").alias("rows"), self._days_seen())
@@ -226,7 +232,7 @@ class Table:
         if new := [field for field in schema if field.name.lower() not in stored]:
             self._sql("ALTER TABLE {} ADD COLUMNS", f"({T.StructType(new).toNullable().toDDL()})")
 
-    def _can_overwrite_in_place(self, rows: DataFrame) -> bool:
+    def _has_shape_of(self, rows: DataFrame) -> bool:
         """Whether the stored table has the columns of ``rows`` and this layout's partitions."""
         if set(self.read().dtypes) != set(rows.dtypes):
             return False
