@@ -12,6 +12,7 @@ from tests.support import MIDNIGHT, assert_same_rows, data_files, records, run_s
 from tickloom.plans import bronze, queries
 from tickloom.plans.definitions import GOLD_FROM_BRONZE
 from tickloom.schema import PAYLOAD_SCHEMA, VENDOR_FIELDS
+from tickloom.sources.columns import MAX_FIELDS
 from tickloom.sources.tables import read_table
 from tickloom.streaming.queries import stream_bronze_ingest, stream_full_refresh
 
@@ -171,7 +172,7 @@ def test_a_repeated_stream_batch_stores_only_what_is_missing(spark, workspace):
 
 
 def test_a_batch_that_uses_data_as_keys_fails_before_writing(spark, workspace):
-    flood = batch(spark, {f"id{number}": 1 for number in range(bronze.MAX_FIELDS + 1)})
+    flood = batch(spark, {f"id{number}": 1 for number in range(MAX_FIELDS + 1)})
     with pytest.raises(ValueError, match="distinct keys"):
         bronze.ingest_payloads(flood, workspace.table("bronze"))
     assert not spark.catalog.tableExists(workspace.table("bronze"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, data_files, records, run_sql
 from tickloom.operators.flatten import conform_types, nested_to_json
-from tickloom.plans import bronze, queries
+from tickloom.plans import bronze, compaction, queries
 from tickloom.quality.storage import audited_compaction
 from tickloom.sources.datasets import load
 from tickloom.sources.files import FILE_FORMATS, write_files
@@ -136,7 +136,7 @@ def test_compaction_aims_at_the_file_size_and_skips_compact_days(spark, workspac
     before = data_files(workspace, "bronze")
     target = sum(path.stat().st_size for path in before["1970-01-01"]) // 2 + 1
 
-    assert bronze.compact(spark, table, target) == [date(1970, 1, 1)]
+    assert compaction.compact(spark, table, target) == [date(1970, 1, 1)]
     after = data_files(workspace, "bronze")
     assert len(after["1970-01-01"]) == 2
     assert after["1970-01-02"] == before["1970-01-02"]

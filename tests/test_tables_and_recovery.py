@@ -16,7 +16,7 @@ from tests.support import (
     typed_frame,
     typed_rows,
 )
-from tickloom.plans import bronze, gold, refresh, silver
+from tickloom.plans import bronze, compaction, gold, refresh, silver
 from tickloom.schema import PAYLOAD_SCHEMA
 from tickloom.sources.tables import SchemaConflict, Table, read_table
 from tickloom.streaming import layers, live, views
@@ -177,9 +177,9 @@ def test_a_stopped_compaction_loses_and_doubles_nothing(spark, workspace, monkey
         bronze.ingest_snapshots(rows, table)
     stop_while_committing(monkeypatch, "bronze")
     with pytest.raises(Stopped):
-        bronze.compact(spark, table)
+        compaction.compact(spark, table)
     bronze.ingest_snapshots(rows, table)
-    bronze.compact(spark, table)
+    compaction.compact(spark, table)
     assert_same_rows(read_table(spark, table).drop("ingest_date"), records(rows) * 3)
     assert len(data_files(workspace, "bronze")["2024-01-01"]) == 1
 

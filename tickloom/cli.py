@@ -12,7 +12,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.catalog import all_queries
-from tickloom.plans import bronze as bronze_jobs
+from tickloom.plans import compaction
+from tickloom.plans.bronze import quarantine_payloads
 from tickloom.plans.gold import backfill_gold
 from tickloom.plans.refresh import full_refresh, incremental_refresh, rebuild_layers
 from tickloom.plans.silver import valid_quotes
@@ -66,12 +67,12 @@ def backfill(spark: SparkSession, silver: str, gold: str, first_day: date, last_
 
 def quarantine(spark: SparkSession, payloads: str, table: str) -> None:
     """Set aside the payloads that bronze cannot take, with the reason."""
-    print(bronze_jobs.quarantine_payloads(_payloads(spark, payloads), table), "rejected payloads")
+    print(quarantine_payloads(_payloads(spark, payloads), table), "rejected payloads")
 
 
 def compact(spark: SparkSession, bronze: str, target_mb: int = 128) -> None:
     """Merge bronze's small files."""
-    print(len(bronze_jobs.compact(spark, bronze, target_mb * 2**20)), "days compacted")
+    print(len(compaction.compact(spark, bronze, target_mb * 2**20)), "days compacted")
 
 
 def query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> None:

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import DAY, HOUR, period_number, utc_date
@@ -25,14 +25,17 @@ _MIN_SEGMENT_ROWS = 20_000
 _MAX_SEGMENT_ROWS = 500_000
 _MIN_TASK_ROWS = 10_000
 _MIN_TASKS = 8
+# A quote is matched only with the segments that read from its span of time, so the cost of
+# placing it does not grow with the length of its series.
+_SPAN_HOURS = 32 * 24
 
 # Fewer symbols than this are named in a filter, which the scan can use; with more, all are read.
 MAX_LISTED_SYMBOLS = 500
 
 
 def dated_quotes(quotes: DataFrame) -> DataFrame:
-    """The typed quotes that have a time, with their UTC day as ``event_date``."""
-    dated = quotes.where(F.col("event_time").isNotNull())
+    """The typed quotes that have a symbol and a time, with their UTC day as ``event_date``."""
+    dated = quotes.where(F.col("symbol").isNotNull() & F.col("event_time").isNotNull())
     if "event_date" in quotes.columns:
         return dated
     return dated.withColumn("event_date", utc_date("event_time"))
@@ -76,22 +79,19 @@ def split_series(
     false on context rows. If any series is cut, ``continued`` marks the segments that have a
     later one. ``enrich`` may add columns before the shuffle, without being run for the count.
     """
-    # The first row is the grand total, and the longest series follow.
-    lengths = series.groupBy("symbol").count().rollup("symbol").agg(F.sum("count").alias("length"))
-    by_length = lengths.orderBy(F.desc("length"), "symbol")
-    (_, total), *longest = by_length.take(MAX_LISTED_SYMBOLS + 1) or [(None, 0)]
+    total, longest = _lengths(series)
     segment_rows, tasks = _sizing(series.sparkSession, total)
-    long_symbols = [symbol for symbol, length in longest if length > segment_rows]
+    long_symbols = [symbol for symbol, length in longest.items() if length > segment_rows]
     if not long_symbols:
         return as_one_segment(enrich(series).repartition(tasks, "symbol"))
 
     all_listed = len(long_symbols) < MAX_LISTED_SYMBOLS
     candidates = series.where(F.col("symbol").isin(long_symbols)) if all_listed else series
-    bounds = _segment_bounds(candidates, segment_rows, lookback, lookahead)
+    bounds = _by_span(_segment_bounds(candidates, segment_rows, lookback, lookahead))
     hour = period_number("event_time", HOUR)
     rows = enrich(series)
     return (
-        attach(rows, bounds, ["symbol"], "left", spread_by=hour)
+        attach(rows.withColumn("span", _span(hour)), bounds, ["symbol", "span"], "left")
         .where(F.col("segment").isNull() | hour.between(F.col("read_from"), F.col("read_to")))
         .withColumn("own", hour.between(F.col("own_from"), F.col("own_to")))
         .selectExpr(*rows.columns, "segment", "own", "continued")
@@ -108,6 +108,14 @@ def with_offsets(counts: DataFrame, period: str) -> DataFrame:
     )
 
 
+def _lengths(series: DataFrame) -> tuple[int, dict[str, int]]:
+    """The number of all rows, and those of the ``MAX_LISTED_SYMBOLS`` longest series."""
+    seen = Observation()
+    lengths = series.groupBy("symbol").count().observe(seen, F.sum("count").alias("total"))
+    longest = dict(lengths.orderBy(F.desc("count")).take(MAX_LISTED_SYMBOLS))
+    return seen.get["total"] if longest else 0, longest
+
+
 def _sizing(spark: SparkSession, total: int) -> tuple[int, int]:
     """Rows per segment and number of tasks: given enough rows, several of each per core."""
     cores = spark.sparkContext.defaultParallelism
@@ -154,6 +162,19 @@ def _segment_bounds(
             F.max(hour).alias("own_to"),
             F.max("read_to").alias("read_to"),
             (F.max("rows_through") < F.max("length")).alias("continued"),
+            F.collect_set(_span(hour)).alias("spans"),
         )
         .drop("part")
     )
+
+
+def _by_span(bounds: DataFrame) -> DataFrame:
+    """Repeat each segment for every ``span`` that it reads quotes from, leaving out empty ones."""
+    occupied = F.flatten(F.collect_list("spans").over(Window.partitionBy("symbol")))
+    first, last = _span(F.col("read_from")), _span(F.col("read_to"))
+    read = F.array_distinct(F.filter("spans", lambda span: span.between(first, last)))
+    return bounds.withColumn("spans", occupied).withColumn("span", F.explode(read)).drop("spans")
+
+
+def _span(hour: Column) -> Column:
+    return F.floor(hour / _SPAN_HOURS)

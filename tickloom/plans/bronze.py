@@ -3,60 +3,35 @@
 from __future__ import annotations
 
 import logging
-import math
-import re
-import zlib
-from collections import defaultdict
-from collections.abc import Hashable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickloom.functions.clock import utc_date
-from tickloom.operators.flatten import conform_types, quoted
-from tickloom.schema import VENDOR_FIELDS
-from tickloom.scratch import scratch_folder
-from tickloom.sources.files import read_files
-from tickloom.sources.payloads import (
-    KINDS_OF_TYPE,
-    NULL,
-    accepted_payloads,
-    flat_type,
-    screen_payloads,
-    typed_values,
+from tickloom.operators.flatten import conform_types
+from tickloom.scratch import cached, scratch_folder
+from tickloom.sources.columns import (
+    BOOKKEEPING,
+    Fields,
+    as_columns,
+    column_name,
+    discover_fields,
+    discover_fields_by,
 )
-from tickloom.sources.tables import Layout, Table, distinct_days, sql_text
+from tickloom.sources.files import read_files
+from tickloom.sources.payloads import accepted_payloads, screen_payloads
+from tickloom.sources.tables import Layout, Table, distinct_days
 
 log = logging.getLogger(__name__)
 
 BRONZE = Layout("Raw quotes as they were loaded, never updated.", "ingest_date")
 QUARANTINE = Layout("Answers of the quote service that bronze could not take.", "ingest_date")
 
-# Columns that describe the load. `unfit_values` is a JSON object of the values that their own
-# column cannot hold, such as text under a key that was numeric when its column was added.
-BOOKKEEPING = ("poll_id", "polled_symbol", "polled_at", "unfit_values", "ingest_date")
-
-# Keys whose type is known in advance. Their columns take only this exact spelling.
-DECLARED_TYPES = {
-    **{field.key: field.type for field in VENDOR_FIELDS},
-    "tradeable": "boolean",
-    "tags": "string",
-    "meta": "string",
-}
-_DECLARED_KEYS = {key.lower(): key for key in DECLARED_TYPES}
-
-# More keys than this means that the service is sending data as keys, and the load fails.
-MAX_FIELDS = 10_000
-
-TARGET_FILE_BYTES = 128 * 1024 * 1024
-
-# For each key in lower case, its spellings and the kinds of value seen under each.
-Fields = Mapping[str, Mapping[str, set[str]]]
-
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -73,26 +48,31 @@ def ingest_payloads(payloads: DataFrame, table: str, batch_id: int | None = None
     A new key adds a column of the type that fits its values; stored columns never change. With
     a ``batch_id``, repeating an interrupted batch stores no payload twice.
     """
-    accepted = accepted_payloads(payloads)
-    return _append(accepted, _discover(accepted, F.lit(True)).get(True, {}), table, batch_id)
+    with cached(accepted_payloads(payloads)) as accepted:
+        return ingest_accepted(accepted, table, batch_id)
+
+
+def ingest_accepted(accepted: DataFrame, table: str, batch_id: int | None = None) -> LoadReport:
+    """``ingest_payloads`` for payloads that are already screened. It reads them twice."""
+    return _append(accepted, discover_fields(accepted), table, batch_id)
 
 
 def ingest_day_by_day(payloads: DataFrame, table: str) -> dict[date, LoadReport]:
     """Load a backlog as one batch per UTC day of ``polled_at``, oldest first."""
-    day = F.col("ingest_date")
+    spark, day = payloads.sparkSession, F.col("ingest_date")
     dated = payloads.withColumn("ingest_date", utc_date("polled_at"))
-    fields_by_day = _discover(accepted_payloads(dated), day)
-    # Sorting the backlog into days once spares every batch a scan of all the others.
-    with scratch_folder(payloads.sparkSession, "backlog") as folder:
-        dated.write.partitionBy("ingest_date").parquet(folder)
-        backlog = payloads.sparkSession.read.schema(dated.schema).parquet(folder)
-        reports = {
-            x: _append(accepted_payloads(backlog.where(day == x)), fields_by_day.get(x, {}), table)
-            for x in sorted(distinct_days(backlog, "ingest_date"))
-        }
-    if not reports:
+    days = sorted(distinct_days(dated, "ingest_date"))
+    if not days:
         ingest_payloads(payloads, table)
-    return reports
+        return {}
+
+    # Screening the backlog and sorting it into days once spares every batch a scan of the others.
+    with scratch_folder(spark, "backlog") as folder:
+        accepted = accepted_payloads(dated)
+        accepted.write.partitionBy("ingest_date").parquet(folder)
+        backlog = spark.read.schema(accepted.schema).parquet(folder)
+        fields = discover_fields_by(backlog, day)
+        return {x: _append(backlog.where(day == x), fields.get(x, {}), table) for x in days}
 
 
 def ingest_snapshots(snapshots: DataFrame, table: str, load_time: str = "loaded_at") -> int:
@@ -123,71 +103,12 @@ def quarantine_payloads(payloads: DataFrame, table: str) -> int:
     return Table(payloads.sparkSession, table, QUARANTINE).append(rejected)
 
 
-def file_statistics(spark: SparkSession, table: str) -> DataFrame:
-    """The number of data ``files`` and their ``bytes`` for each load day."""
-    return (
-        Table(spark, table, BRONZE)
-        .read()
-        .select("ingest_date", "_metadata.file_path", "_metadata.file_size")
-        .distinct()
-        .groupBy("ingest_date")
-        .agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
-    )
-
-
-def compact(spark: SparkSession, table: str, target_bytes: int = TARGET_FILE_BYTES) -> list[date]:
-    """Rewrite the days that have more files than their size calls for, and return those days."""
-    bronze = Table(spark, table, BRONZE)
-    bronze.recover()
-    shards, total = {}, 0
-    for day, files, size in sorted(file_statistics(spark, table).collect()):
-        wanted = math.ceil(size / target_bytes)
-        if files > wanted:
-            shards[day] = (total, wanted)
-            total += wanted
-
-    if shards:
-        entries = ", ".join(f"DATE '{day}', array{span}" for day, span in shards.items())
-        span = F.expr(f"map({entries})[ingest_date]")
-        # A row's place in its old file spreads even exact copies evenly, and is stable on retry.
-        place = F.hash("_metadata.file_path", "_metadata.row_index")
-        rows = bronze.read_days(shards).withColumn("_file", span[0] + F.pmod(place, span[1]))
-        bronze.rewrite_days(rows, arrange=lambda saved: saved.repartitionById(total, "_file"))
-    return list(shards)
-
-
-def column_name(field: str) -> str:
-    """The column of a lower-case key: the key itself, unless a catalog could not take it."""
-    safe = re.sub(r"[^a-z0-9_]", "_", field)
-    if safe == field and field and not field.startswith("_") and field not in BOOKKEEPING:
-        return field
-    return f"key_{safe[:64]}_{zlib.crc32(field.encode()):08x}"
-
-
-def _discover(accepted: DataFrame, batch: Column) -> dict[Hashable, Fields]:
-    """The fields of each value of ``batch``. Only keys and kinds leave the executors."""
-    per_key = (
-        accepted.select(batch.alias("batch"), F.explode("kinds").alias("key", "kind"))
-        .distinct()
-        .groupBy("key")
-        .agg(F.collect_list(F.struct("batch", "kind")))
-        .take(MAX_FIELDS + 1)
-    )
-    if len(per_key) > MAX_FIELDS:
-        raise ValueError(f"the payloads have more than {MAX_FIELDS} distinct keys")
-    found = defaultdict(lambda: defaultdict(lambda: defaultdict(set)))
-    for key, sightings in sorted(per_key):
-        for seen_in, kind in sightings:
-            found[seen_in][key.lower()][key] |= {kind} - {NULL}
-    return found
-
-
 def _append(
     accepted: DataFrame, fields: Fields, table: str, batch_id: int | None = None
 ) -> LoadReport:
     bronze = Table(accepted.sparkSession, table, BRONZE)
     stored_types = dict(bronze.read().dtypes) if bronze.exists() else {}
-    rows = _flatten(accepted, fields, stored_types)
+    rows = as_columns(accepted, fields, stored_types)
     if batch_id is None:
         written = bronze.append(rows)
     else:
@@ -197,51 +118,3 @@ def _append(
     field_count = len(stored_types.keys() - set(BOOKKEEPING)) + len(new_fields)
     log.info("%s: %d rows written, %d new fields", table, written, len(new_fields))
     return LoadReport(written, tuple(new_fields), field_count)
-
-
-def _flatten(accepted: DataFrame, fields: Fields, stored_types: Mapping[str, str]) -> DataFrame:
-    columns, read_as, unfit = [], {}, {}
-    for field, spellings in fields.items():
-        name, declared = column_name(field), _DECLARED_KEYS.get(field)
-        column_type = (
-            stored_types.get(name)
-            or DECLARED_TYPES.get(declared)
-            or flat_type(set().union(*spellings.values()))
-        )
-        candidates = []
-        for key, kinds in spellings.items():
-            fitting = _fitting_kinds(kinds, column_type) if declared in (None, key) else set()
-            # Where several spellings share a column, each one's value is also kept by name.
-            unfit[key] = kinds - fitting if key == declared or len(spellings) == 1 else kinds
-            if fitting:
-                value = f"value_{len(read_as)}"
-                guarded = f"if({_has_kind(key, fitting)}, try_cast({value} AS {column_type}), NULL)"
-                candidates.append(value if fitting == kinds else guarded)
-                read_as[key] = column_type if fitting == kinds else "string"
-        candidates.append(f"CAST(NULL AS {column_type})")
-        columns.append(f"coalesce({', '.join(candidates)}) AS {quoted(name)}")
-
-    if read_as:
-        names = [f"value_{number}" for number in range(len(read_as))]
-        accepted = accepted.select("*", typed_values(list(read_as), list(read_as.values()), names))
-    return accepted.selectExpr(
-        "poll_id", "polled_symbol", "polled_at", f"{_as_json(unfit)} AS unfit_values", *columns
-    ).withColumn("ingest_date", utc_date("polled_at"))
-
-
-def _fitting_kinds(kinds: set[str], column_type: str) -> set[str]:
-    return kinds if column_type == "string" else kinds & set(KINDS_OF_TYPE.get(column_type, ()))
-
-
-def _has_kind(key: str, kinds: set[str]) -> str:
-    return f"kinds[{sql_text(key)}] IN ({', '.join(map(sql_text, sorted(kinds)))})"
-
-
-def _as_json(kinds_by_key: Mapping[str, set[str]]) -> str:
-    """A JSON object of the fields whose value is of one of the listed kinds; null if none is."""
-    tests = {key: _has_kind(key, kinds) for key, kinds in kinds_by_key.items() if kinds}
-    if not tests:
-        return "CAST(NULL AS string)"
-    listed = " OR ".join(f"k = {sql_text(key)} AND {test}" for key, test in tests.items())
-    fields = f"map_filter(from_json(document, 'map<string, variant>'), (k, v) -> {listed})"
-    return f"if({' OR '.join(tests.values())}, to_json({fields}), NULL)"

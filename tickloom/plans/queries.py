@@ -17,6 +17,7 @@ from tickloom.plans import bronze, gold, refresh, silver
 from tickloom.schema import SILVER_COLUMNS
 from tickloom.scratch import new_folder
 from tickloom.sources import datasets
+from tickloom.sources.columns import DECLARED_TYPES
 from tickloom.sources.payloads import infer_fields
 from tickloom.sources.service import RecordedService, poll_quotes
 from tickloom.sources.tables import Layout, Table, read_table
@@ -187,7 +188,7 @@ def declared_fields(stored: DataFrame) -> DataFrame:
         (F.col(key.lower()) if key.lower() in stored.columns else F.lit(None))
         .cast(column_type)
         .alias(key.lower())
-        for key, column_type in bronze.DECLARED_TYPES.items()
+        for key, column_type in DECLARED_TYPES.items()
     )
     return stored.select("poll_id", "ingest_date", *fields)
 

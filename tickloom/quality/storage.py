@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.plans.bronze import TARGET_FILE_BYTES, compact, file_statistics
+from tickloom.plans.compaction import TARGET_FILE_BYTES, compact, file_statistics
 from tickloom.scratch import cut_lineage
 from tickloom.sources.tables import read_table
 

@@ -38,6 +38,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors during the block. What a lost one held is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def stage(rows: DataFrame, folder: str) -> DataFrame:
     """Compute ``rows`` once into a new folder and return them as read from there."""
     rows.write.parquet(folder)

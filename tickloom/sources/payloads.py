@@ -48,7 +48,7 @@ def flat_type(kinds: Collection[str]) -> str:
 
 
 def parse_payloads(payloads: DataFrame) -> DataFrame:
-    """Add ``kinds``, the kind of each top-level key's value, and the ``document`` to read them from.
+    """Add ``kinds``, the kind of each top-level key's value, and the ``document`` that has them.
 
     Both are null unless ``payload`` is exactly one JSON object. Of a repeated key the last value
     counts, for which this turns on the session's ``spark.sql.variant.allowDuplicateKeys``.
@@ -79,14 +79,15 @@ def screen_payloads(payloads: DataFrame) -> DataFrame:
 
 
 def accepted_payloads(payloads: DataFrame) -> DataFrame:
-    """The parsed payloads that bronze can take."""
-    return screen_payloads(payloads).where(F.col("reason").isNull())
+    """The payloads that bronze can take, each as its ``kinds`` and ``document``."""
+    accepted = screen_payloads(payloads).where(F.col("reason").isNull())
+    return accepted.drop("payload", "reason", "bad_field")
 
 
-def vendor_fields(payloads: DataFrame) -> DataFrame:
-    """The vendor's fields of the accepted payloads, as bronze stores them."""
+def vendor_fields(accepted: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The vendor's fields of ``accepted_payloads``, as bronze stores them."""
     keys, types, _ = zip(*VENDOR_FIELDS)
-    return accepted_payloads(payloads).select(typed_values(keys, types, RAW_COLUMNS))
+    return accepted.select(*keep, typed_values(keys, types, RAW_COLUMNS))
 
 
 def infer_fields(payloads: DataFrame) -> DataFrame:

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.plans.bronze import ingest_payloads
+from tickloom.plans.bronze import ingest_accepted, ingest_payloads
 from tickloom.plans.refresh import incremental_refresh
 from tickloom.plans.silver import merge_quotes, timed_quotes, valid_quotes
+from tickloom.scratch import cached
 from tickloom.settings import DEFAULT_SETTINGS, IndicatorSettings
-from tickloom.sources.payloads import vendor_fields
+from tickloom.sources.payloads import accepted_payloads, vendor_fields
 from tickloom.sources.service import Fetch, poll_quotes
 from tickloom.streaming.runner import EVERY_MINUTE, start
 
@@ -67,8 +68,9 @@ def start_all_layers(
     """
 
     def refresh(batch: DataFrame, number: int) -> None:
-        ingest_payloads(batch, bronze, number)
-        incremental_refresh(valid_quotes(vendor_fields(batch)), silver, gold, settings)
+        with cached(accepted_payloads(batch)) as accepted:
+            ingest_accepted(accepted, bronze, number)
+            incremental_refresh(valid_quotes(vendor_fields(accepted)), silver, gold, settings)
 
     return start(payloads, refresh, checkpoint, every)
 

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -40,14 +40,19 @@ def replay(
     Each batch lands as Parquet files in the new ``folder``. ``catch_up`` is then called with the
     stream of those files and its checkpoint, so every batch after the first is also a restart.
     """
-    time = F.col(time_column)
-    shares = [number / batches for number in range(1, batches)]
-    cuts = rows.agg(F.percentile_approx(F.unix_micros(time), shares, 100)).first()[0] if shares else []
-    bounds = [None, *(F.timestamp_micros(F.lit(cut)) for cut in sorted(set(cuts or []))), None]
-    landing = f"{folder}/landing"
-    for low, high in pairwise(bounds):
-        batch = rows if low is None else rows.where(time > low)
-        batch = batch if high is None else batch.where(time.isNull() | (time <= high))
+    spark, landing = rows.sparkSession, f"{folder}/landing"
+    for batch in _in_time_order(rows, F.col(time_column), batches):
         batch.write.mode("append").parquet(landing)
-        stream = rows.sparkSession.readStream.schema(rows.schema).parquet(landing)
+        stream = spark.readStream.schema(rows.schema).parquet(landing)
         catch_up(stream, f"{folder}/checkpoint").awaitTermination()
+
+
+def _in_time_order(rows: DataFrame, time: Column, batches: int) -> Iterator[DataFrame]:
+    """Split ``rows`` at estimated quantiles of ``time``; those without a time come first."""
+    cuts = []
+    if shares := [number / batches for number in range(1, batches)]:
+        cuts = rows.agg(F.percentile_approx(F.unix_micros(time), shares, 100)).first()[0] or []
+    bounds = [None, *(F.timestamp_micros(F.lit(cut)) for cut in sorted(set(cuts))), None]
+    for low, high in pairwise(bounds):
+        batch = rows if low is None else rows.where(time > low)
+        yield batch if high is None else batch.where(time.isNull() | (time <= high))
