@@ -52,6 +52,11 @@ def test_a_day_of_batch_jobs(spark, workspace, capsys):
     run("rebuild", bronze=bronze, silver=silver, gold=gold)
     assert closes(spark, gold) == [10, 11]
 
+    run("verify", silver=silver, gold=gold)
+    with pytest.raises(SystemExit, match="out of date"):
+        run("verify", silver=silver, gold=copy)
+    assert "2024-01-01: 0 missing, 0 surplus and 1 changed rows" in capsys.readouterr().out
+
 
 def test_following_a_folder_loads_each_file_once(spark, workspace):
     tables = {name: workspace.table(name) for name in ("bronze", "silver", "gold")}
@@ -69,6 +74,13 @@ def test_a_query_is_run_by_name(spark, workspace, odd_dir):
     assert_same_rows(stored, all_queries()["daily_vwap"](spark, odd_dir))
 
 
+def test_every_query_is_listed_with_its_purpose(capsys):
+    run("queries")
+    listed = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
+    assert listed.keys() == all_queries().keys()
+    assert all(purpose.endswith(".") for purpose in listed.values())
+
+
 @pytest.mark.parametrize("arguments", [[], ["compact"], ["query", "--name=x", "--data-dir=y"]])
 def test_wrong_arguments_stop_before_any_job(arguments):
     with pytest.raises(SystemExit):

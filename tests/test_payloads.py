@@ -1,7 +1,7 @@
 """Loading JSON payloads, checked against Python's own JSON parser."""
 
 import json
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import timedelta
 
 import pyarrow as pa
@@ -9,8 +9,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import MIDNIGHT, assert_same_rows, data_files, records, run_sql
+from tickloom.functions.clock import FIRST_SECOND, LAST_SECOND
 from tickloom.plans import bronze, queries
 from tickloom.plans.definitions import GOLD_FROM_BRONZE
+from tickloom.quality.queries import poll_outcomes
 from tickloom.schema import PAYLOAD_SCHEMA, VENDOR_FIELDS
 from tickloom.sources.columns import MAX_FIELDS
 from tickloom.sources.tables import read_table
@@ -124,6 +126,27 @@ def test_inferred_fields(spark, data_dir):
     assert_same_rows(queries.snapshot_schema_inference(spark, data_dir), expected)
 
 
+def test_every_poll_has_one_outcome(spark, data_dir):
+    counts, seen = defaultdict(Counter), set()
+    for poll in polls(data_dir):
+        key = poll["polled_symbol"], poll["polled_at"].date()
+        answer = parse(poll["payload"]) or {}
+        symbol, price, time = map(answer.get, ("symbol", "regularMarketPrice", "regularMarketTime"))
+        if verdict(poll["payload"])[0]:
+            outcome = "rejected"
+        elif None in (symbol, price, time) or price <= 0 or not FIRST_SECOND <= time <= LAST_SECOND:
+            outcome = "unusable"
+        elif symbol != poll["polled_symbol"]:
+            outcome = "other_symbol"
+        else:
+            outcome = "repeats" if (key, time) in seen else "quotes"
+            seen.add((key, time))
+        counts[key].update(["polls", outcome])
+    names = ("polls", "rejected", "unusable", "other_symbol", "quotes", "repeats")
+    expected = [(*key, *(count[name] for name in names)) for key, count in counts.items()]
+    assert sorted(poll_outcomes(spark, data_dir).collect()) == sorted(expected)
+
+
 def test_each_load_reports_its_rows_and_new_fields(spark, odd_dir):
     known, total, expected = set(), 0, []
     for day in sorted({poll["polled_at"].date() for poll in polls(odd_dir)}):

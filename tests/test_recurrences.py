@@ -11,7 +11,7 @@ from tickloom.indicators import queries as indicators
 from tickloom.indicators.definitions import WITH_INDICATORS
 from tickloom.operators.scan import first_at_or_below
 from tickloom.signals import queries as signals
-from tickloom.signals.stops import TrailingStops
+from tickloom.signals.trailing import TrailingStops
 
 
 def all_series(data_dir):

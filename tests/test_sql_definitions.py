@@ -74,6 +74,9 @@ BATCH_QUERIES = {
     quality.feed_lateness: quality_sql.FEED_LATENESS,
     quality.quote_range_checks: quality_sql.QUOTE_RANGE_CHECKS,
     quality.feed_gaps: quality_sql.FEED_GAPS,
+    quality.frozen_price_runs: quality_sql.FROZEN_PRICE_RUNS,
+    quality.symbol_spelling_variants: quality_sql.SYMBOL_SPELLING_VARIANTS,
+    quality.stale_gold_days: quality_sql.STALE_GOLD_DAYS,
 }
 
 STREAMS = {
@@ -99,7 +102,8 @@ def test_stream_ends_like_its_batch_definition(spark, odd_dir, query):
 
 
 @pytest.mark.parametrize(
-    "query", [layers.gold_date_backfill, market.beta_to_leader, quality.feed_gaps, signals.stop_loss_hits]
+    "query",
+    [layers.gold_date_backfill, market.beta_to_leader, quality.feed_gaps, signals.stop_loss_hits],
 )
 def test_same_result_when_nothing_fits_a_broadcast(
     spark, odd_dir, short_segments, no_broadcast, query

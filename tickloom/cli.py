@@ -17,8 +17,10 @@ from tickloom.plans.bronze import quarantine_payloads
 from tickloom.plans.gold import backfill_gold
 from tickloom.plans.refresh import full_refresh, incremental_refresh, rebuild_layers
 from tickloom.plans.silver import valid_quotes
+from tickloom.quality.storage import stale_gold_days
 from tickloom.schema import PAYLOAD_SCHEMA
 from tickloom.session import build_session
+from tickloom.sources.tables import read_table
 from tickloom.streaming import layers
 from tickloom.streaming.runner import EVERY_MINUTE
 
@@ -65,6 +67,16 @@ def backfill(spark: SparkSession, silver: str, gold: str, first_day: date, last_
     print(backfill_gold(spark, silver, gold, first_day, last_day), "gold rows")
 
 
+def verify(spark: SparkSession, silver: str, gold: str) -> None:
+    """Compare gold with a rebuild from silver, and fail if any day needs a backfill."""
+    days = sorted(stale_gold_days(read_table(spark, silver), read_table(spark, gold)).collect())
+    for day in days:
+        print("{}: {} missing, {} surplus and {} changed rows".format(*day))
+    if days:
+        raise SystemExit(f"{gold} is out of date")
+    print(gold, "is up to date")
+
+
 def quarantine(spark: SparkSession, payloads: str, table: str) -> None:
     """Set aside the payloads that bronze cannot take, with the reason."""
     print(quarantine_payloads(_payloads(spark, payloads), table), "rejected payloads")
@@ -84,8 +96,15 @@ def query(spark: SparkSession, name: str, data_dir: str, output: str | None = No
         rows.show(truncate=False)
 
 
-# A command's options are its function's parameters.
-_COMMANDS = (poll, refresh, follow, rebuild, merge, backfill, quarantine, compact, query)
+def queries() -> None:
+    """List the ready-made queries with their purposes."""
+    for name, function in all_queries().items():
+        print(f"{name}: {inspect.getdoc(function)}")
+
+
+# A command's options are its function's parameters, apart from the session.
+_JOBS = (poll, refresh, follow, rebuild, merge, backfill, verify, quarantine, compact, query)
+_COMMANDS = (*_JOBS, queries)
 _OPTIONS = {
     "symbols": {"help": "text file with one symbol per line"},
     "fetch": {"help": "module:function that returns the JSON answer for a symbol"},
@@ -112,7 +131,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("tickloom").setLevel(logging.INFO)
     command = options.pop("command")
-    command(SparkSession.getActiveSession() or build_session(), **options)
+    if command in _JOBS:
+        options["spark"] = SparkSession.getActiveSession() or build_session()
+    command(**options)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -122,8 +143,7 @@ def _parser() -> argparse.ArgumentParser:
         summary = inspect.getdoc(command)
         options = commands.add_parser(command.__name__, help=summary, description=summary)
         options.set_defaults(command=command)
-        _, *parameters = inspect.signature(command).parameters.values()
-        for parameter in parameters:
+        for parameter in list(inspect.signature(command).parameters.values())[1:]:
             required = parameter.default is parameter.empty
             options.add_argument(
                 "--" + parameter.name.replace("_", "-"),

@@ -1,7 +1,7 @@
 """The audits in plain DuckDB SQL, which the tests compare against."""
 
 from tickloom.indicators.definitions import BY_SYMBOL, WITH_SERIES, utc_day
-from tickloom.plans.definitions import parsed, typed_of
+from tickloom.plans.definitions import GOLD, GOLD_AFTER_MERGE, parsed, typed_of
 from tickloom.schema import VENDOR_FIELDS, VERSION_RANKING
 
 WITH_TYPED = f"""
@@ -103,7 +103,8 @@ QUOTE_RANGE_CHECKS = """
             if(volume < 0, 'negative_volume', NULL),
             if(high_52w < low_52w, 'year_range_inverted', NULL),
             if(close * circulating_supply > 0
-                AND abs(market_cap - close * circulating_supply) > 0.05 * (close * circulating_supply),
+                AND abs(market_cap - close * circulating_supply)
+                    > 0.05 * (close * circulating_supply),
                 'market_cap_mismatch', NULL),
             if(high + low + volume IS NULL, 'missing_input', NULL)
         ]) AS check_name
@@ -124,3 +125,38 @@ FEED_GAPS = f"""
     SELECT symbol, gap_start, gap_end, gap_seconds, usual_seconds, log_return
     FROM steps JOIN usual USING (symbol) WHERE gap_seconds > greatest(60, 2 * usual_seconds)
 """
+
+FROZEN_PRICE_RUNS = f"""
+    {WITH_SERIES}, marked AS (
+        SELECT *, lead(log_return) OVER w AS next_return,
+            row_index - row_number() OVER (PARTITION BY symbol, close ORDER BY event_time) AS run
+        FROM series {BY_SYMBOL}
+    )
+    SELECT symbol, min(event_time) AS start_time, max(event_time) AS end_time, count(*) AS quotes,
+        close, count(DISTINCT volume) > 1 AS volume_moved,
+        last(next_return ORDER BY event_time) AS exit_return
+    FROM marked GROUP BY symbol, close, run HAVING count(*) >= 20
+"""
+
+SYMBOL_SPELLING_VARIANTS = r"""
+    WITH spellings AS (
+        SELECT symbol, count(*) AS quotes,
+            min(event_time) AS first_time, max(event_time) AS last_time,
+            symbol.regexp_replace('[\s\pZ]', '', 'g').regexp_replace('[\p{Pd}−]', '-', 'g') AS plain
+        FROM quote_history WHERE event_time IS NOT NULL GROUP BY symbol
+    )
+    SELECT symbol, first(symbol) OVER ranked AS usual_symbol,
+        quotes, first(quotes) OVER ranked AS usual_quotes, first_time, last_time
+    FROM spellings WINDOW ranked AS (PARTITION BY upper(plain) ORDER BY quotes DESC, symbol)
+    QUALIFY symbol <> usual_symbol
+"""
+
+STALE_GOLD_DAYS = f"""
+    SELECT {utc_day("coalesce(was.event_time, due.event_time)")} AS event_date,
+        count(*) FILTER (was.symbol IS NULL) AS missing_rows,
+        count(*) FILTER (due.symbol IS NULL) AS surplus_rows,
+        count(*) FILTER (was.symbol = due.symbol) AS changed_rows
+    FROM ({GOLD}) AS was FULL JOIN ({GOLD_AFTER_MERGE}) AS due
+        ON was.symbol = due.symbol AND was.event_time = due.event_time
+    WHERE was IS DISTINCT FROM due GROUP BY ALL
+"""

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.quality import raw, stored
-from tickloom.sources.datasets import history, load, raw_quotes
+from tickloom.plans.gold import gold_features
+from tickloom.plans.silver import as_stored, merged_quotes, timed_quotes
+from tickloom.quality import polls, raw, storage, stored
+from tickloom.scratch import materialize
+from tickloom.sources.datasets import history, load, payloads, raw_quotes
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,3 +49,25 @@ def quote_range_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outages that row-counted indicators pass over silently."""
     return stored.feed_gaps(history(spark, data_dir))
+
+
+def frozen_price_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of unchanged price, in which the signals describe the feed, not the market."""
+    return stored.frozen_prices(history(spark, data_dir))
+
+
+def symbol_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spellings that split one asset's history into several series."""
+    return stored.spelling_variants(history(spark, data_dir))
+
+
+def poll_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each symbol's polls brought a new quote, and what became of the others."""
+    return polls.poll_outcomes(payloads(spark, data_dir))
+
+
+def stale_gold_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days of the history's gold that are out of date once silver has taken the updates."""
+    quotes, updates = history(spark, data_dir), timed_quotes(load(spark, data_dir, "quote_updates"))
+    silver = materialize(merged_quotes(as_stored(quotes), as_stored(updates)), "merged")
+    return storage.stale_gold_days(silver, gold_features(quotes))

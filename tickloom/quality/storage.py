@@ -1,4 +1,4 @@
-"""Evidence that maintenance of bronze's files left its rows alone."""
+"""Evidence that stored tables hold what they should."""
 
 from __future__ import annotations
 
@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.plans.compaction import TARGET_FILE_BYTES, compact, file_statistics
+from tickloom.plans.gold import GOLD_COLUMNS, gold_features
 from tickloom.scratch import cut_lineage
+from tickloom.settings import DEFAULT_SETTINGS, IndicatorSettings
 from tickloom.sources.tables import read_table
 
 
@@ -29,3 +31,27 @@ def audited_compaction(
         .join(before, "ingest_date")
         .join(files("files_after"), "ingest_date")
     )
+
+
+def stale_gold_days(
+    silver: DataFrame, gold: DataFrame, settings: IndicatorSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """The days on which stored gold differs from a rebuild, and so needs a backfill.
+
+    Rows are compared by a 64-bit hash of their values, so only keys and hashes are shuffled.
+    """
+    key = ["event_date", "symbol", "event_time"]
+    values = [F.col(name) for name in GOLD_COLUMNS if name not in key]
+    # The hash skips nulls, so it is told where they are.
+    fingerprint = F.xxhash64(*values, *(value.isNull() for value in values))
+    rebuilt = gold_features(silver, settings).select(*key, fingerprint.alias("rebuilt"))
+    return (
+        rebuilt.join(gold.select(*key, fingerprint.alias("stored")), key, "full")
+        .where(~F.col("rebuilt").eqNullSafe(F.col("stored")))
+        .groupBy("event_date")
+        .agg(
+            F.count_if(F.col("stored").isNull()).alias("missing_rows"),
+            F.count_if(F.col("rebuilt").isNull()).alias("surplus_rows"),
+            F.count_if(F.col("rebuilt") != F.col("stored")).alias("changed_rows"),
+        )
+    )

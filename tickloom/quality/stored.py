@@ -10,6 +10,7 @@ from tickloom.functions.indicators import log_return
 from tickloom.functions.numbers import finite_or_null
 from tickloom.operators.joins import attach
 from tickloom.operators.ranks import lowest_share
+from tickloom.operators.runs import runs
 from tickloom.operators.series import (
     dated_quotes,
     own_rows,
@@ -17,6 +18,11 @@ from tickloom.operators.series import (
     segment_window,
     split_series,
 )
+from tickloom.settings import DEFAULT_SETTINGS
+
+# Unicode's spaces, and its dashes with the minus sign.
+_SPACES = r"[\s\p{Z}]"
+_DASHES = r"[\p{Pd}\x{2212}]"
 
 
 def range_checks(quotes: DataFrame, cap_tolerance: float = 0.05) -> DataFrame:
@@ -47,7 +53,10 @@ def range_checks(quotes: DataFrame, cap_tolerance: float = 0.05) -> DataFrame:
 def feed_gaps(quotes: DataFrame, min_seconds: int = 60, usual_steps: float = 2) -> DataFrame:
     """The outages in each series: steps over ``min_seconds`` and well over its median step."""
     window = segment_window()
-    previous = {"gap_start": F.lag("event_time").over(window), "before": F.lag("close").over(window)}
+    previous = {
+        "gap_start": F.lag("event_time").over(window),
+        "before": F.lag("close").over(window),
+    }
     steps = own_rows(split_series(price_series(quotes), lookback=1).withColumns(previous)).select(
         "symbol",
         "gap_start",
@@ -64,3 +73,54 @@ def feed_gaps(quotes: DataFrame, min_seconds: int = 60, usual_steps: float = 2)
         .where(F.col("gap_seconds") > usual_steps * F.col("usual_seconds"))
         .select("symbol", "gap_start", "gap_end", "gap_seconds", "usual_seconds", "log_return")
     )
+
+
+def frozen_prices(quotes: DataFrame, min_quotes: int = DEFAULT_SETTINGS.band_rows) -> DataFrame:
+    """The runs of at least ``min_quotes`` equal prices, which gold reads as a calm market.
+
+    If no ``volume_moved`` either, the feed was probably stuck; otherwise the price may be pegged.
+    ``exit_return`` is the log return that ended the run, null while it lasts.
+    """
+    volume = F.col("volume").cast("double")
+    rows = split_series(price_series(quotes)).withColumns({"volume": volume, "negated": -volume})
+    volume_moved = F.col("min_volume") < -F.col("min_negated")
+    return (
+        runs(rows, "close", lowest=["volume", "negated"])
+        .where(F.col("quotes") >= min_quotes)
+        .select(
+            "symbol",
+            "start_time",
+            "end_time",
+            "quotes",
+            "close",
+            volume_moved.eqNullSafe(True).alias("volume_moved"),
+            log_return(F.col("following.close"), F.col("close")).alias("exit_return"),
+        )
+    )
+
+
+def spelling_variants(quotes: DataFrame) -> DataFrame:
+    """The symbols that differ from a more quoted one only in case, spaces or kind of dash.
+
+    Symbols compare exactly, so each variant takes quotes out of the ``usual_symbol``'s frames.
+    """
+    plain = F.upper(F.regexp_replace(F.regexp_replace("symbol", _SPACES, ""), _DASHES, "-"))
+    spellings = (
+        dated_quotes(quotes)
+        .groupBy("symbol")
+        .agg(
+            F.count("*").alias("quotes"),
+            F.min("event_time").alias("first_time"),
+            F.max("event_time").alias("last_time"),
+        )
+        .withColumn("plain", plain)
+    )
+    usual = spellings.groupBy("plain").agg(
+        F.min(F.struct(-F.col("quotes"), "symbol"))["symbol"].alias("usual_symbol"),
+        F.max("quotes").alias("usual_quotes"),
+    )
+    return (
+        spellings.join(usual, "plain")
+        .where(F.col("symbol") != F.col("usual_symbol"))
+        .select("symbol", "usual_symbol", "quotes", "usual_quotes", "first_time", "last_time")
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.plans.silver import timed_quotes
-from tickloom.signals import evaluation, events, stops
+from tickloom.signals import evaluation, events, stops, trailing
 from tickloom.sources.datasets import history, load
 
 
@@ -72,4 +72,4 @@ def stop_loss_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trailing_stop_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trades that buy signals and a trailing stop would have made."""
-    return stops.trailing_stop_trades(history(spark, data_dir))
+    return trailing.trailing_stop_trades(history(spark, data_dir))

@@ -2,26 +2,16 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.indicators import log_return
-from tickloom.functions.labels import BUY
-from tickloom.functions.numbers import TOLERANCE, finite_or_null, is_finite
+from tickloom.functions.numbers import TOLERANCE, is_finite
 from tickloom.functions.rolling import before, so_far
 from tickloom.indicators.rolling import with_indicators
 from tickloom.operators.joins import attach
-from tickloom.operators.scan import (
-    Arrays,
-    first_at_or_below,
-    in_time_order,
-    scan_series,
-    with_symbol,
-)
+from tickloom.operators.scan import first_at_or_below, in_time_order, with_symbol
 from tickloom.operators.series import is_cut, own_rows, price_series, split_series
 from tickloom.scratch import materialize
 from tickloom.settings import DEFAULT_SETTINGS, IndicatorSettings
@@ -155,120 +145,3 @@ def _with_later_hits(entries: DataFrame, series: DataFrame) -> DataFrame:
         .select(*unresolved.columns, "hit.*")
     )
     return entries.where(F.col("hit_row").isNotNull()).unionByName(resolved)
-
-
-def trailing_stop_trades(
-    quotes: DataFrame, settings: IndicatorSettings = DEFAULT_SETTINGS
-) -> DataFrame:
-    """Long trades that a buy signal opens and a stop that only rises ends, one at a time."""
-
-    def with_stops(segments: DataFrame) -> DataFrame:
-        stop = finite_or_null(F.col("stop_long"))
-        opens = (F.col("decision_signal") == BUY) & stop.isNotNull()
-        return with_indicators(segments, settings).withColumns({"stop": stop, "opens": opens})
-
-    segments = split_series(price_series(quotes), settings.lookback)
-    return scan_series(segments, TrailingStops(), with_stops).select(
-        "symbol",
-        F.timestamp_seconds("entry_second").alias("entry_time"),
-        "entry_close",
-        F.timestamp_seconds("exit_second").alias("exit_time"),
-        "exit_close",
-        "final_stop",
-        log_return(F.col("exit_close"), F.col("entry_close")).alias("log_return"),
-    )
-
-
-class TrailingStops:
-    """The state is the open trade, as (entry second, entry price, stop), or ``None``.
-
-    What a segment leaves open depends only on the row at which the incoming trade ends, and that
-    is a step function of the incoming stop. A segment's summary lists those steps.
-    """
-
-    inputs = ("close", "stop", "opens")
-    outputs = (
-        "entry_second double, entry_close double, final_stop double, "
-        "exit_second double, exit_close double"
-    )
-
-    def run(self, state: tuple | None, rows: Arrays, last: bool) -> Arrays:
-        path, trades, row = _Path.of(rows), [], 0
-        while state or path.next_entry[row] < path.length:
-            if state:
-                end = min(np.argmax(np.append(path.level <= state[2], True)), path.end[0])
-            else:
-                row = path.next_entry[row]
-                state, end = path.trade_from(row, row), path.end[row]
-            trade = (*state[:2], path.stop[row:end].max(initial=state[2]))
-            if end == path.length:
-                trades += [(*trade, np.nan, np.nan)] if last else []
-                break
-            trades.append((*trade, path.second[end], path.close[end]))
-            state, row = None, end + 1
-        names = ("entry_second", "entry_close", "final_stop", "exit_second", "exit_close")
-        return dict(zip(names, np.array(trades, dtype=float).reshape(-1, len(names)).T))
-
-    def summarize(self, rows: Arrays) -> tuple:
-        path = _Path.of(rows)
-        # The entry of the trade that is left open by a trader who is next able to enter at a row.
-        left_open = {path.length: None}
-        for entry in np.flatnonzero(rows["opens"])[::-1]:
-            end = path.end[entry]
-            left_open[entry] = entry if end == path.length else left_open[path.next_entry[end + 1]]
-        trades = {
-            entry: None if entry is None else path.trade_from(entry, path.length)
-            for entry in set(left_open.values())
-        }
-
-        def outcome(free_from: int) -> tuple | None:
-            return trades[left_open[path.next_entry[free_from]]]
-
-        forced_end = path.end[0]
-        lows = np.minimum.accumulate(path.level[:forced_end])
-        steps = []
-        for row in np.flatnonzero(np.diff(lows, prepend=np.inf) < 0):
-            if steps and steps[-1][1] == outcome(row + 1):
-                steps.pop()
-            steps.append((lows[row], outcome(row + 1)))
-        if forced_end < path.length:
-            steps.append((-np.inf, outcome(forced_end + 1)))
-        return outcome(0), steps, path.stop.max()
-
-    def advance(self, state: tuple | None, summary: tuple) -> tuple | None:
-        when_free, steps, highest_stop = summary
-        if state is None:
-            return when_free
-        still_open = (*state[:2], max(state[2], highest_stop))
-        return next((outcome for low, outcome in steps if low <= state[2]), still_open)
-
-
-class _Path(NamedTuple):
-    """A segment's prices, with where a trade would open and end from each row."""
-
-    length: int
-    second: np.ndarray
-    close: np.ndarray
-    level: np.ndarray
-    stop: np.ndarray
-    end: np.ndarray
-    next_entry: np.ndarray
-
-    @classmethod
-    def of(cls, rows: Arrays) -> _Path:
-        length, close = len(rows["close"]), rows["close"]
-        index = np.arange(length)
-        level = close - TOLERANCE * close
-        stop = np.where(np.isnan(rows["stop"]), -np.inf, rows["stop"])
-        # A trade ends as soon as any stop that it has seen is hit.
-        end = _least_from_here(first_at_or_below(level, index + 1, stop))
-        next_entry = _least_from_here(np.append(np.where(rows["opens"], index, length), length))
-        return cls(length, rows["second"], close, level, stop, end, next_entry)
-
-    def trade_from(self, entry: int, until: int) -> tuple:
-        stop = self.stop[entry:until].max(initial=self.stop[entry])
-        return self.second[entry], self.close[entry], stop
-
-
-def _least_from_here(values: np.ndarray) -> np.ndarray:
-    return np.minimum.accumulate(values[::-1])[::-1]

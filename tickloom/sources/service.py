@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import zlib
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -40,6 +41,23 @@ def poll_quotes(
     )
 
 
+def forgiving(fetch: Fetch, attempts: int = 2) -> Fetch:
+    """A ``fetch`` that tries again and then answers null, so one symbol cannot stop a poll.
+
+    The failure stays visible, because a null answer is quarantined as empty.
+    """
+
+    def attempt(symbol: str) -> str | None:
+        for _ in range(attempts):
+            try:
+                return fetch(symbol)
+            except Exception:
+                logging.getLogger(__name__).warning("fetching %r failed", symbol, exc_info=True)
+        return None
+
+    return attempt
+
+
 @dataclass
 class RecordedService:
     """A ``fetch`` that answers from a recording, for tests and offline runs.

@@ -12,12 +12,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tickloom.functions.clock import on_days, period_start, seconds_between, utc_date
 from tickloom.functions.rolling import so_far
 from tickloom.operators.reach import SYMBOL_DAY
-from tickloom.plans.derived import refresh_derived
-from tickloom.plans.silver import is_valid, typed_quotes
+from tickloom.plans.derived import log_and_refresh
+from tickloom.plans.silver import is_valid, timed_quotes, typed_quotes
 from tickloom.quality.raw import LATE_SECONDS
 from tickloom.sources.tables import Layout, Table, distinct_days
 from tickloom.streaming.runner import EVERY_MINUTE, start
-from tickloom.streaming.views import follow_quotes
 
 PANES = Layout("Row counts per batch, quarter of an hour and symbol.", "ingest_date")
 HEALTH = Layout("Invalid and late rows over a sliding hour.", "ingest_date", ("window_start",))
@@ -48,7 +47,8 @@ def start_feed_health(
         counts = (
             batch.groupBy("pane", "symbol")
             .agg(F.count("*").alias("rows"), F.count_if("late").alias("late_rows"))
-            .withColumns({"batch_id": F.lit(batch_id).cast("bigint"), "ingest_date": utc_date("pane")})
+            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            .withColumn("ingest_date", utc_date("pane"))
         )
         panes.append_once(counts, ["batch_id", "pane", "symbol"], batch_id)
 
@@ -71,22 +71,22 @@ def start_feed_sessions(
 ) -> StreamingQuery:
     """Keep each symbol's stretches of quotes that are at most ``max_gap`` seconds apart.
 
-    Stretches are found within each day that a batch changes, and kept in ``<target>_days``.
+    Stretches are found within each day that a batch touches, and kept in ``<target>_days``.
     Joining those few across midnight gives the sessions.
     """
 
     def within_days(quotes: DataFrame) -> DataFrame:
         time = F.col("event_time")
         points = {"session_start": time, "session_end": time, "quotes": F.lit(1)}
-        return join_stretches(quotes.withColumns(points), SYMBOL_DAY, max_gap)
+        return join_stretches(quotes.distinct().withColumns(points), SYMBOL_DAY, max_gap)
 
-    def revise(quotes: Table, changes: DataFrame) -> None:
-        spark = quotes.spark
+    def write(batch: DataFrame, _: int) -> None:
+        spark = batch.sparkSession
         days = Table(spark, f"{target}_days", DAY_SESSIONS)
-        refresh_derived(days, quotes, changes, within_days)
+        log_and_refresh(batch, f"{target}_quotes", days, within_days)
         Table(spark, target, SESSIONS).replace(join_stretches(days.read(), ["symbol"], max_gap))
 
-    return follow_quotes(raw, [], target, revise, checkpoint, every)
+    return start(timed_quotes(raw).select("symbol", "event_time"), write, checkpoint, every)
 
 
 def join_stretches(stretches: DataFrame, keys: Sequence[str], max_gap: int) -> DataFrame:
@@ -108,13 +108,14 @@ def join_stretches(stretches: DataFrame, keys: Sequence[str], max_gap: int) -> D
 
 def _windows(panes: DataFrame) -> DataFrame:
     window = F.window("pane", f"{_WINDOW_MINUTES} minutes", f"{_SLIDE_MINUTES} minutes")
+    invalid = F.when(F.col("symbol").isNull(), F.col("rows")).otherwise(0)
     return (
         panes.groupBy(window["start"].alias("window_start"), "symbol")
         .agg(F.sum("rows").alias("rows"), F.sum("late_rows").alias("late_rows"))
         .groupBy("window_start")
         .agg(
             F.sum("rows").alias("loaded_rows"),
-            F.sum(F.when(F.col("symbol").isNull(), F.col("rows")).otherwise(0)).alias("invalid_rows"),
+            F.sum(invalid).alias("invalid_rows"),
             F.sum("late_rows").alias("late_rows"),
             F.count("symbol").alias("symbols"),
         )

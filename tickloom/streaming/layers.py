@@ -12,7 +12,7 @@ from tickloom.plans.silver import merge_quotes, timed_quotes, valid_quotes
 from tickloom.scratch import cached
 from tickloom.settings import DEFAULT_SETTINGS, IndicatorSettings
 from tickloom.sources.payloads import accepted_payloads, vendor_fields
-from tickloom.sources.service import Fetch, poll_quotes
+from tickloom.sources.service import Fetch, forgiving, poll_quotes
 from tickloom.streaming.runner import EVERY_MINUTE, start
 
 
@@ -80,13 +80,14 @@ def start_polling(
 ) -> StreamingQuery:
     """Poll all ``symbols`` at an interval, and land the answers as Parquet files of payloads.
 
-    Polls that were missed are not made up for. ``start_ingest`` can follow the landing folder.
+    Polls that were missed are not made up for, and a symbol whose fetch fails twice gets a null
+    answer. ``start_ingest`` can follow the landing folder.
     """
     clock = symbols.sparkSession.readStream.format("rate-micro-batch").option("rowsPerBatch", 1)
 
     def poll(tick: DataFrame, _: int) -> None:
         now = F.current_timestamp()
-        poll_quotes(symbols, fetch).select(
+        poll_quotes(symbols, forgiving(fetch)).select(
             F.xxhash64("symbol", now).alias("poll_id"),
             F.col("symbol").alias("polled_symbol"),
             now.alias("polled_at"),

@@ -20,7 +20,7 @@ from tickloom.settings import DEFAULT_SETTINGS, IndicatorSettings
 from tickloom.sources.tables import Layout, Table
 from tickloom.streaming.runner import EVERY_MINUTE, start
 
-LIVE = Layout("Unrounded indicators, appended as quotes arrive.", cluster_by=("symbol", "event_time"))
+LIVE = Layout("Unrounded indicators of arriving quotes.", cluster_by=("symbol", "event_time"))
 MEMORY = Layout("The recent quotes that the live indicators continue from.", day_column=None)
 
 LIVE_COLUMNS = (

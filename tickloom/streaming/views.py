@@ -1,20 +1,19 @@
 """Streams that keep small live tables about the quotes, revised by late quotes and corrections.
 
-Where a replaced version must leave no trace, the stream also keeps the winning version of every
-quote, with just the columns that it needs, in a table named after the target plus ``_quotes``.
+Where a replaced version must leave no trace, the stream also keeps the quotes, with just the
+columns that it needs, in a table named after the target plus ``_quotes``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.clock import HOUR, utc_date
 from tickloom.market.resampling import bars
-from tickloom.plans.derived import refresh_derived
+from tickloom.operators.dedup import best_row
+from tickloom.plans.derived import log_and_refresh, refresh_derived
 from tickloom.plans.silver import SILVER, merge_quotes, timed_quotes
 from tickloom.settings import DEFAULT_SETTINGS, IndicatorSettings
 from tickloom.signals.events import signal_alerts
@@ -55,13 +54,15 @@ def start_hourly_bars(
 ) -> StreamingQuery:
     """Keep hourly bars of the winning versions of the quotes."""
 
-    def hourly(quotes: DataFrame) -> DataFrame:
-        return bars(quotes.drop("volume"), HOUR).withColumn("event_date", utc_date("bar_start"))
+    def hourly(versions: DataFrame) -> DataFrame:
+        winners = best_row(versions, ["event_time", "symbol"], ["volume", "close"])
+        return bars(winners.drop("volume"), HOUR).withColumn("event_date", utc_date("bar_start"))
 
-    def revise(quotes: Table, changes: DataFrame) -> None:
-        refresh_derived(Table(quotes.spark, target, BARS), quotes, changes, hourly)
+    def write(batch: DataFrame, _: int) -> None:
+        log_and_refresh(batch, f"{target}_quotes", Table(batch.sparkSession, target, BARS), hourly)
 
-    return follow_quotes(raw, ["close", "volume"], target, revise, checkpoint, every)
+    versions = timed_quotes(raw).select("symbol", "event_time", "close", "volume")
+    return start(versions, write, checkpoint, every)
 
 
 def start_signal_alerts(
@@ -72,32 +73,21 @@ def start_signal_alerts(
     settings: IndicatorSettings = DEFAULT_SETTINGS,
 ) -> StreamingQuery:
     """Keep the standing overbought and oversold alerts, withdrawing those that are overturned."""
+    reach = settings.signal_lookback + 1
 
-    def alerts(series: DataFrame) -> DataFrame:
+    def alerts_of(series: DataFrame) -> DataFrame:
         # The signal does not depend on the day's range, so that is not stored.
         unknown = F.lit(None).cast("double")
         return signal_alerts(series.withColumns({"high": unknown, "low": unknown}), settings)
 
-    def revise(quotes: Table, changes: DataFrame) -> None:
-        table = Table(quotes.spark, target, ALERTS)
-        refresh_derived(table, quotes, changes, alerts, settings.signal_lookback + 1)
-
-    return follow_quotes(raw, ["close", "volume"], target, revise, checkpoint, every)
-
-
-def follow_quotes(
-    raw: DataFrame,
-    values: Sequence[str],
-    target: str,
-    revise: Callable[[Table, DataFrame], object],
-    checkpoint: str,
-    every: str | None,
-) -> StreamingQuery:
-    """Merge ``values`` of each batch's quotes, then ``revise(stored quotes, changed quotes)``."""
-
     def write(batch: DataFrame, _: int) -> None:
-        store = Table(batch.sparkSession, f"{target}_quotes", SILVER)
-        merge_quotes(batch, store.name, lambda changes: revise(store, changes))
+        quotes = Table(batch.sparkSession, f"{target}_quotes", SILVER)
+        alerts = Table(batch.sparkSession, target, ALERTS)
+        merge_quotes(
+            batch,
+            quotes.name,
+            lambda changes: refresh_derived(alerts, quotes, changes, alerts_of, reach),
+        )
 
-    quotes = timed_quotes(raw).select("symbol", "raw_time", "event_time", *values)
-    return start(quotes, write, checkpoint, every)
+    versions = timed_quotes(raw).select("symbol", "raw_time", "event_time", "close", "volume")
+    return start(versions, write, checkpoint, every)
