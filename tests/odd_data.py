@@ -19,7 +19,8 @@ _TIME = pa.timestamp("us", "UTC")
 
 ODD_NUMBER_TEXTS = [
     *("", " ", "n/a", "NaN", "nan", "Infinity", "-inf", "+INF", "1d", "2f", "0x1p3", "7\n", "\t7"),
-    *(" 12 ", "+5", "007", "1e3", "1E-2", ".5", "5.", ".", "1,000", "1,5", "$3", "4%", "12.7", "-0"),
+    *(" 12 ", "+5", "007", "1e3", "1E-2", ".5", "5.", ".", "1,000", "1,5"),
+    *("$3", "4%", "12.7", "-0"),
     *("9223372036854775807", "9223372036854775808", "١٢", "1_000", "--1", "1e", "e5", None),
 ]
 
@@ -95,7 +96,8 @@ def _quotes(rng):
 
     hourly = list(range(END - 7 * DAY, END + DAY, 3600))
     dense = sorted(rng.sample(range(END - 8 * DAY, END + DAY // 2, 60), 900))
-    sparse = [0, 59, *range(END - 201 * DAY, END - 199 * DAY, 7200), *range(END - 2 * DAY, END, 7200)]
+    long_ago = range(END - 201 * DAY, END - 199 * DAY, 7200)
+    sparse = [0, 59, *long_ago, *range(END - 2 * DAY, END, 7200)]
     twin = walk(3.0, hourly, 0.01, 1.0)
     series = {
         "BUSY": walk(100.0, dense, 0.02),
@@ -163,7 +165,8 @@ def _raw_log(rng, quotes):
 
 
 def _text_log(rng, raw):
-    prose = [None, "", " padded ", 'a "quoted", text', "two\nlines\r\n", "\r", "#", "\\", '\\"', "币", '"']
+    prose = [None, "", " padded ", 'a "quoted", text', "two\nlines\r\n"]
+    prose += ["\r", "#", "\\", '\\"', "币", '"']
     for row in map(_as_raw, raw[:600]):
         texts = {name: x if x is None else str(x) for name, x in row.items()}
         for name in [field.raw_name for field in VENDOR_FIELDS[1:]]:

@@ -101,7 +101,8 @@ def typed_rows(closes, symbol="A", start=MIDNIGHT, step=60, **fields):
 
 
 def typed_frame(spark, rows):
-    return spark.createDataFrame([[row.get(x) for x in SILVER_COLUMNS] for row in rows], SILVER_SCHEMA)
+    values = [[row.get(name) for name in SILVER_COLUMNS] for row in rows]
+    return spark.createDataFrame(values, SILVER_SCHEMA)
 
 
 def raw_row(symbol, second, price, volume=10):

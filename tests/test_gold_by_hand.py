@@ -70,7 +70,12 @@ def test_every_metric_of_three_quotes_across_midnight(gold):
 @pytest.mark.parametrize(
     "symbol, row, signal, values",
     [
-        ("flat", 30, labels.COMPRESSED, {"alpha_rsi": 50, "risk_z_score": None, "llm_summary": None}),
+        (
+            "flat",
+            30,
+            labels.COMPRESSED,
+            {"alpha_rsi": 50, "risk_z_score": None, "llm_summary": None},
+        ),
         ("rise", 20, labels.BUY, {"alpha_rsi": 50, "alpha_macd": 4, "alpha_macd_signal": 2}),
         ("rise", 250, labels.NEUTRAL, {"dist_ma200_pct": 39.72, "ml_proj_linear_t1": 351}),
         ("fall", 20, labels.SELL, {"alpha_rsi": 0, "risk_volatility_compression": 0.0608}),

@@ -150,8 +150,8 @@ def test_autoregression_is_each_symbols_least_squares_fit(spark, data_dir):
 
 def test_states_are_a_good_k_means_solution(spark, data_dir, tmp_path):
     columns = "symbol, event_time, rsi, z_score, r_squared, ln(bandwidth)"
-    rows = run_sql(f"{WITH_INDICATORS} SELECT {columns} FROM indicators WHERE bandwidth > 0", data_dir)
-    x = by_key(rows).iloc[:, 2:].to_numpy()
+    sql = f"{WITH_INDICATORS} SELECT {columns} FROM indicators WHERE bandwidth > 0"
+    x = by_key(run_sql(sql, data_dir)).iloc[:, 2:].to_numpy()
     x = (x - x.mean(axis=0)) / x.std(axis=0)
     found = by_key(states.market_states(history(spark, data_dir), str(tmp_path)).toArrow())
 
@@ -168,7 +168,8 @@ def test_states_are_a_good_k_means_solution(spark, data_dir, tmp_path):
 
     state = found["state_id"].to_numpy()
     assert set(state) == set(range(6))
-    np.testing.assert_allclose(found["distance"], distances(state)[np.arange(len(x)), state], atol=1e-6)
+    to_own_state = distances(state)[np.arange(len(x)), state]
+    np.testing.assert_allclose(found["distance"], to_own_state, atol=1e-6)
     assert (distances(state).argmin(axis=1) == state).mean() >= 0.98
     assert (found["distance"] ** 2).sum() <= 1.1 * min(map(converged_cost, range(10)))
 
@@ -240,5 +241,5 @@ def test_distinct_count_estimates(spark, data_dir):
         GROUP BY grain, start
     """
     found = records(approx_distinct_quotes(spark, data_dir))
-    found = [{**row, "symbols": float(row["symbols"]), "quotes": float(row["quotes"])} for row in found]
+    found = [row | {name: float(row[name]) for name in ("symbols", "quotes")} for row in found]
     assert_same_rows(found, run_sql(exact, data_dir), relative=0.03, absolute=1)

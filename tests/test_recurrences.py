@@ -15,7 +15,8 @@ from tickloom.signals.trailing import TrailingStops
 
 
 def all_series(data_dir):
-    return series_by_symbol(run_sql(f"{WITH_INDICATORS} SELECT * FROM indicators", data_dir)).values()
+    rows = run_sql(f"{WITH_INDICATORS} SELECT * FROM indicators", data_dir)
+    return series_by_symbol(rows).values()
 
 
 def finite(value):

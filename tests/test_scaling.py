@@ -3,13 +3,14 @@
 import math
 import random
 import re
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, run_sql, setting, typed_frame, typed_rows
+from tests.support import MIDNIGHT, assert_same_rows, run_sql, setting, typed_frame, typed_rows
 from tickloom.indicators import queries as indicators
-from tickloom.market import correlation, definitions
+from tickloom.market import correlation, definitions, risk
 from tickloom.operators.components import connected_components
 from tickloom.operators.ranks import lowest_share
 from tickloom.operators.series import SEGMENT_ROWS_SETTING, is_cut, price_series, split_series
@@ -39,7 +40,8 @@ def test_context_is_only_the_hours_that_a_frame_reaches(spark):
     series = price_series(typed_frame(spark, typed_rows([1] * 3 * 1440)))
     with setting(spark, SEGMENT_ROWS_SETTING, "1000"):
         context = split_series(series, lookback=61, lookahead=60).where("NOT own")
-    assert sorted(context.groupBy("segment").count().collect()) == [(0, 60), (1440, 180), (2880, 120)]
+    sizes = context.groupBy("segment").count().collect()
+    assert sorted(sizes) == [(0, 60), (1440, 180), (2880, 120)]
 
 
 def test_gold_is_the_same_to_the_bit_however_it_is_cut_or_ordered(spark, odd_dir):
@@ -50,6 +52,14 @@ def test_gold_is_the_same_to_the_bit_however_it_is_cut_or_ordered(spark, odd_dir
     assert_same_rows(cut, whole, 0, 0)
 
 
+def test_frames_reach_across_years_of_silence(spark):
+    starts = [MIDNIGHT + timedelta(days=days) for days in (-30000, -700, -33, 0, 31, 64, 9000)]
+    rows = [row for x in starts for row in typed_rows(range(1, 60), start=x, step=5 * 3600)]
+    whole = gold_features(typed_frame(spark, rows))
+    with setting(spark, SEGMENT_ROWS_SETTING, "25"):
+        assert_same_rows(gold_features(typed_frame(spark, rows)), whole, 0, 0)
+
+
 def test_later_quotes_and_other_symbols_change_nothing(spark, odd_dir):
     part = (F.col("symbol") == "BUSY") & (F.col("event_time") < "2025-02-26 12:00:00Z")
     quotes = history(spark, odd_dir)
@@ -77,6 +87,12 @@ def test_a_single_indicator_reads_and_computes_only_what_it_needs(spark, sample_
     assert plan.count("- Window ") == 1 and "avg(" not in plan
 
 
+def test_the_risk_profile_shuffles_the_quotes_once_for_both_its_parts(spark, odd_dir, capsys):
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        plan = plan_of(risk.risk_profile(history(spark, odd_dir)), capsys)
+    assert plan.count("FileScan") == 1
+
+
 def test_duplicates_are_thinned_out_before_the_shuffle(spark, sample_dir, capsys):
     plan = plan_of(layers.dedup_best_row(spark, sample_dir), capsys)
     assert re.search(r"Exchange .*WindowGroupLimit .*Partial", plan, re.DOTALL)
@@ -96,7 +112,8 @@ def test_lowest_share_is_exact(spark, one_in):
     for name, values in groups.items():
         lowest = sorted(values)[: math.ceil(len(values) / one_in)]
         expected.append({"name": name, "highest": lowest[-1], "mean": sum(lowest) / len(lowest)})
-    found = lowest_share(spark.createDataFrame(rows, "name string, x double"), ["name"], "x", one_in)
+    frame = spark.createDataFrame(rows, "name string, x double")
+    found = lowest_share(frame, ["name"], "x", one_in)
     assert_same_rows(found, expected, 1e-12, 0)
 
 

@@ -14,7 +14,7 @@ from tickloom.plans import bronze, compaction, queries
 from tickloom.quality.storage import audited_compaction
 from tickloom.sources.datasets import load
 from tickloom.sources.files import FILE_FORMATS, write_files
-from tickloom.sources.service import poll_quotes
+from tickloom.sources.service import forgiving, poll_quotes
 from tickloom.sources.tables import SchemaConflict, read_table
 
 NESTED = ("tags", "meta", "venues")
@@ -60,7 +60,8 @@ def test_nulls_survive_at_every_depth(spark):
 
 def test_every_type_conforms_to_one_of_five(spark):
     row = (1, 0.1, Decimal("0.00000001"), date(999, 1, 2), datetime(2024, 1, 1, 5), b"\xff", None)
-    schema = "a tinyint not null, b float, c decimal(12, 10), d date, e timestamp_ntz, f binary, g void"
+    schema = "a tinyint not null, b float, c decimal(12, 10), d date, "
+    schema += "e timestamp_ntz, f binary, g void"
     conformed = conform_types(spark.createDataFrame([row], schema))
     assert all(field.nullable for field in conformed.schema)
     assert list(records(conformed)[0].values()) == [
@@ -102,7 +103,7 @@ def test_each_symbol_is_fetched_once_on_the_executors(spark):
     def fetch(symbol):
         return None if symbol == "" else f"<{symbol}>"
 
-    symbols = spark.createDataFrame([(x,) for x in ["A", "A", "a", "A ", "", None]], "symbol string")
+    symbols = spark.createDataFrame(zip(["A", "A", "a", "A ", "", None]), "symbol string")
     assert sorted(poll_quotes(symbols, fetch, tasks=3).collect()) == [
         ("", None),
         ("A", "<A>"),
@@ -111,6 +112,20 @@ def test_each_symbol_is_fetched_once_on_the_executors(spark):
     ]
 
 
+@pytest.mark.parametrize("failures, answer", [(0, "{}"), (1, "{}"), (2, None)])
+def test_a_failed_fetch_is_tried_once_more(failures, answer):
+    calls = []
+
+    def fetch(symbol):
+        calls.append(symbol)
+        if len(calls) <= failures:
+            raise TimeoutError
+        return "{}"
+
+    assert forgiving(fetch)("A") == answer
+    assert len(calls) == min(failures + 1, 2)
+
+
 def test_compaction_keeps_the_rows_of_every_day(spark, workspace, odd_dir):
     table = workspace.table("bronze")
     for part in load(spark, odd_dir, "bronze_quotes").randomSplit([1.0, 1.0], seed=1):
@@ -128,7 +143,8 @@ def test_compaction_keeps_the_rows_of_every_day(spark, workspace, odd_dir):
 def test_compaction_aims_at_the_file_size_and_skips_compact_days(spark, workspace):
     table = workspace.table("bronze")
     rows = spark.range(4000).select(
-        F.sha1(F.col("id").cast("string")).alias("text"), F.timestamp_seconds("id").alias("loaded_at")
+        F.sha1(F.col("id").cast("string")).alias("text"),
+        F.timestamp_seconds("id").alias("loaded_at"),
     )
     for _ in range(6):
         bronze.ingest_snapshots(rows, table)

@@ -53,9 +53,10 @@ class Layers:
         self.raw += rows
         quotes = silver.valid_quotes(raw_frame(self.spark, rows))
         refresh.incremental_refresh(quotes, self.silver, self.gold)
+        after = {name: data_files(self.workspace, name) for name in before}
         return [
-            sorted(day[-2:] for day, now in data_files(self.workspace, x).items() if now != old.get(day))
-            for x, old in before.items()
+            sorted(day[-2:] for day, now in after[name].items() if now != old.get(day))
+            for name, old in before.items()
         ]
 
     def assert_like_a_rebuild(self):
@@ -119,7 +120,8 @@ def test_a_merge_keeps_the_other_days_of_a_table_that_was_made_elsewhere(spark,
 
 
 def test_a_failing_silver_job_leaves_both_layers_as_they_were(spark, workspace, stored):
-    failing = raw_frame(spark, RAW).withColumn("marketcap", F.raise_error("unreadable").cast("long"))
+    unreadable = F.raise_error("unreadable").cast("long")
+    failing = raw_frame(spark, RAW).withColumn("marketcap", unreadable)
     with pytest.raises(Exception, match="unreadable"):
         source = workspace.view(failing, "failing")
         refresh.rebuild_layers(spark, source, stored.silver, stored.gold, retry_delay=0)
@@ -140,7 +142,8 @@ def test_a_full_refresh_retries_a_stage_once_and_can_be_repeated(spark, workspac
         return rebuild_gold(*arguments)
 
     monkeypatch.setattr(refresh, "rebuild_gold", flaky)
-    for batch, report in [(payloads.limit(0), (0, 0, 0)), (payloads, (1, 1, 1)), (payloads, (1, 1, 1))]:
+    runs = [(payloads.limit(0), (0, 0, 0)), (payloads, (1, 1, 1)), (payloads, (1, 1, 1))]
+    for batch, report in runs:
         assert refresh.full_refresh(batch, *tables, retry_delay=0) == refresh.RefreshReport(*report)
     with pytest.raises(AnalysisException):
         refresh.rebuild_layers(spark, workspace.table("absent"), *tables[1:], retry_delay=0)
@@ -162,6 +165,13 @@ def test_quotes_without_a_usable_time_or_price_are_merged_too(stored):
     stored.assert_like_a_rebuild()
 
 
+def test_a_merge_keeps_all_imported_quotes_that_have_no_time(spark, workspace):
+    table = workspace.table("silver")
+    silver.import_silver(typed_frame(spark, typed_rows([1, 2], event_time=None)), table)
+    silver.merge_quotes(silver.valid_quotes(raw_frame(spark, [raw_row("A", 10**15, 3)])), table)
+    assert sorted(row.close for row in read_table(spark, table).collect()) == [1, 2, 3]
+
+
 @pytest.mark.parametrize("table", ["silver", "gold"])
 def test_the_next_merge_finishes_one_that_was_stopped(stored, monkeypatch, table):
     stop_while_committing(monkeypatch, table)
@@ -186,7 +196,8 @@ def test_a_stopped_compaction_loses_and_doubles_nothing(spark, workspace, monkey
 
 def test_backfills_replace_exactly_their_days(spark, workspace, stored):
     table = workspace.table("backfilled")
-    leftover = read_table(spark, stored.gold).limit(1).withColumn("event_date", F.lit(date(2024, 1, 9)))
+    any_row = read_table(spark, stored.gold).limit(1)
+    leftover = any_row.withColumn("event_date", F.lit(date(2024, 1, 9)))
     Table(spark, table, gold.GOLD).replace(leftover)
     for first, last in [(6, 9), (4, 5), (20, 21)]:
         gold.backfill_gold(spark, stored.silver, table, date(2024, 1, first), date(2024, 1, last))
@@ -218,6 +229,21 @@ def test_a_restarted_stream_repeats_its_batch_without_harm(spark, workspace, mon
     assert_same_rows(read_table(spark, tables[1]), expected, 0, 0)
 
 
+def test_bars_survive_a_stop_without_rewriting_any_quote(spark, workspace, monkeypatch):
+    first = raw_frame(spark, [raw_row("A", 0, 5), raw_row("A", 60, 90), raw_row("B", 0, 1)])
+    second = raw_frame(spark, [raw_row("A", 60, 6, volume=11), raw_row("A", 120, 4)])
+    feed(spark, workspace, views.start_hourly_bars, first)
+    logged = data_files(workspace, "result_quotes")["2024-01-01"]
+    stop_while_committing(monkeypatch, "result")
+    with pytest.raises(StreamingQueryException):
+        feed(spark, workspace, views.start_hourly_bars, second)
+    feed(spark, workspace, views.start_hourly_bars, second.limit(0))
+
+    bars = read_table(spark, workspace.table("result")).drop("bar_start", "event_date")
+    assert sorted(bars.collect()) == [("A", 5, 6, 4, 4, 3), ("B", 1, 1, 1, 1, 1)]
+    assert logged < data_files(workspace, "result_quotes")["2024-01-01"]
+
+
 def test_an_alert_is_withdrawn_when_its_quote_is_corrected(spark, workspace):
     crash = [raw_row("A", n * 60, 70 if n == 19 else 100) for n in range(20)]
     feed(spark, workspace, views.start_signal_alerts, raw_frame(spark, crash))
@@ -238,7 +264,8 @@ def test_live_indicators_survive_a_stop_and_remember_a_bounded_past(spark, works
 
     whole = gold.quote_indicators(typed_frame(spark, rows))
     expected = whole.withColumnRenamed("dist_long_pct", "dist_ma200_pct").select(*live.LIVE_COLUMNS)
-    assert_same_rows(read_table(spark, workspace.table("result")).drop("event_date"), expected, 0, 0)
+    emitted = read_table(spark, workspace.table("result")).drop("event_date")
+    assert_same_rows(emitted, expected, 0, 0)
     assert read_table(spark, workspace.table("result_memory_1")).count() == 199
 
     with pytest.raises(StreamingQueryException, match="arrived after a later one"):

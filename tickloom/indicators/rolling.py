@@ -28,7 +28,9 @@ from tickloom.operators.series import own_rows, price_series, segment_window, sp
 from tickloom.settings import DEFAULT_SETTINGS, IndicatorSettings
 
 
-def quote_indicators(quotes: DataFrame, settings: IndicatorSettings = DEFAULT_SETTINGS) -> DataFrame:
+def quote_indicators(
+    quotes: DataFrame, settings: IndicatorSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Every quote with a time and a usable price, with all of its unrounded indicators."""
     return own_rows(indicator_segments(quotes, settings))
 
@@ -45,7 +47,9 @@ def indicator_segments(
     return with_indicators(segments, settings)
 
 
-def with_indicators(segments: DataFrame, settings: IndicatorSettings = DEFAULT_SETTINGS) -> DataFrame:
+def with_indicators(
+    segments: DataFrame, settings: IndicatorSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Add the indicators to split series that have close, high, low and volume."""
     for stage in _stages(settings):
         segments = segments.withColumns(stage)

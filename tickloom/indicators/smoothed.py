@@ -16,7 +16,9 @@ from tickloom.operators.series import price_series, split_series
 from tickloom.settings import DEFAULT_SETTINGS, IndicatorSettings
 
 
-def exponential_macd(quotes: DataFrame, settings: IndicatorSettings = DEFAULT_SETTINGS) -> DataFrame:
+def exponential_macd(
+    quotes: DataFrame, settings: IndicatorSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Exponential averages of the price over each whole series, and the MACD built on them."""
     lengths = (settings.fast_rows, settings.slow_rows, settings.long_rows, settings.signal_rows)
     recurrence = ExponentialAverages(*(2 / (rows + 1) for rows in lengths))
@@ -33,7 +35,9 @@ def exponential_macd(quotes: DataFrame, settings: IndicatorSettings = DEFAULT_SE
     )
 
 
-def smoothed_rsi_atr(quotes: DataFrame, settings: IndicatorSettings = DEFAULT_SETTINGS) -> DataFrame:
+def smoothed_rsi_atr(
+    quotes: DataFrame, settings: IndicatorSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """RSI and ATR with Wilder's smoothing. As in gold, RSI is 50 until a series first falls."""
 
     def with_moves(segments: DataFrame) -> DataFrame:
@@ -133,7 +137,8 @@ class WilderAverages:
         for name, weight in self._weights().items():
             finite = rows[name][np.isfinite(rows[name])]
             first = finite[0] if len(finite) else np.nan
-            effects.append((first, (1 - weight) ** len(finite), smooth(rows[name], weight, 0.0)[-1]))
+            from_zero = smooth(rows[name], weight, 0.0)[-1]
+            effects.append((first, (1 - weight) ** len(finite), from_zero))
         return np.array(effects).T, bool((rows["loss"] > 0).any())
 
     def advance(self, state: tuple | None, summary: tuple) -> tuple:

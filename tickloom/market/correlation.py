@@ -25,6 +25,8 @@ from tickloom.scratch import cut_lineage, materialize
 MIN_COMMON_HOURS = 24
 BLOCK_SYMBOLS = 1024
 
+# Blocks of symbols with long histories are made smaller, so that a task's memory stays bounded.
+_BLOCK_RETURNS = 8_000_000
 _MAX_TASKS = 20_000
 _HOURS_PER_PRODUCT = 1024
 # Where centring leaves less than this share of the sum of squares, sums lose too many digits.
@@ -101,9 +103,8 @@ def correlated_groups(
         return parts
 
     returns = hourly_returns(quotes)
-    edges = cut_lineage(
-        _per_tile(returns, local_groups, "a string, b string, links bigint", min_hours, block_symbols)
-    )
+    schema = "a string, b string, links bigint"
+    edges = cut_lineage(_per_tile(returns, local_groups, schema, min_hours, block_symbols))
     members = connected_components(returns.select(F.col("symbol").alias("node")), edges)
     groups = members.groupBy("component").agg(
         F.min("node").alias("group_symbol"), F.count("*").alias("group_size")
@@ -118,7 +119,7 @@ def correlated_groups(
 
 
 def hourly_returns(quotes: DataFrame) -> DataFrame:
-    """One stored row per symbol, with the ``hours`` that follow a priced hour and their ``returns``.
+    """One stored row per symbol: the ``hours`` that follow a priced hour and their ``returns``.
 
     However often a symbol is quoted, its arrays grow by at most 8,784 entries a year.
     """
@@ -133,7 +134,7 @@ def hourly_returns(quotes: DataFrame) -> DataFrame:
         .withColumn("entry", entry)
         .groupBy("symbol")
         .agg(F.collect_list("entry").alias("entries"))
-        .select("symbol", F.col("entries.hour").alias("hours"), F.col("entries.change").alias("returns")),
+        .selectExpr("symbol", "entries.hour AS hours", "entries.change AS returns"),
         "hourly-returns",
     )
 
@@ -147,7 +148,8 @@ def _per_tile(
 ) -> DataFrame:
     """Apply ``report`` to the correlations of every two blocks, each block with itself included."""
     comparable = returns.where(F.size("hours") >= min_hours)
-    blocks = max(math.ceil(comparable.count() / block_symbols), 1)
+    symbols, entries = comparable.agg(F.count("*"), F.sum(F.size("hours"))).first()
+    blocks = math.ceil(max(symbols / block_symbols, (entries or 0) / _BLOCK_RETURNS, 1))
 
     def compare(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("symbol")

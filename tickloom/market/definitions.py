@@ -4,7 +4,8 @@ from tickloom.indicators.definitions import BY_SYMBOL, WITH_SERIES, utc_day
 
 _WITH_DATED = f"""
     WITH dated AS (
-        SELECT *, {utc_day("event_time")} AS event_date FROM quote_history WHERE event_time IS NOT NULL
+        SELECT *, {utc_day("event_time")} AS event_date
+        FROM quote_history WHERE event_time IS NOT NULL
     )
 """
 _LAST_OF_DAY = "QUALIFY event_time = max(event_time) OVER (PARTITION BY symbol, event_date)"
@@ -22,7 +23,8 @@ PRICE_BARS = f"""
 HOURLY_FILLED_PRICES = f"""
     {WITH_SERIES}, grid AS (
         SELECT symbol, to_timestamp(3600 * unnest(generate_series(
-            ceil(min(epoch(event_time)) / 3600)::BIGINT, floor(max(epoch(event_time)) / 3600)::BIGINT
+            ceil(min(epoch(event_time)) / 3600)::BIGINT,
+            floor(max(epoch(event_time)) / 3600)::BIGINT
         ))) AS grid_time
         FROM series GROUP BY symbol
     )
@@ -58,7 +60,8 @@ YEARLY_RANGE_POSITION = f"""
 DAILY_TOP_MOVERS = f"""
     {_WITH_DATED}, closing AS (SELECT * FROM dated WHERE isfinite(change_pct) {_LAST_OF_DAY})
     SELECT event_date, if(change_pct > 0, 'gainer', 'loser') AS side,
-        row_number() OVER (PARTITION BY event_date, change_pct > 0 ORDER BY -abs(change_pct), symbol)
+        row_number()
+            OVER (PARTITION BY event_date, change_pct > 0 ORDER BY -abs(change_pct), symbol)
             AS place,
         symbol, change_pct, close, volume
     FROM closing WHERE change_pct <> 0 QUALIFY place <= 10
@@ -101,7 +104,9 @@ SYMBOL_RISK_PROFILE = f"""
 BETA_TO_LEADER = f"""
     {WITH_SERIES}, leader AS (
         SELECT event_time, close AS price, symbol AS name FROM series
-        WHERE symbol = (SELECT symbol FROM series GROUP BY symbol ORDER BY -count(*), symbol LIMIT 1)
+        WHERE symbol = (
+            SELECT symbol FROM series GROUP BY symbol ORDER BY -count(*), symbol LIMIT 1
+        )
     ), pairs AS (
         SELECT symbol, ln(price / lag(price) OVER w) AS x,
             CASE WHEN lag(price) OVER w IS NOT NULL THEN log_return END AS y

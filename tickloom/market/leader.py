@@ -56,13 +56,14 @@ def prices_as_of(series: DataFrame, symbol: str | None, last_day: date | None) -
     """
     is_wanted = F.col("symbol") == F.lit(symbol)
     next_day = F.lead("event_date").over(Window.partitionBy("symbol").orderBy("event_date"))
+    opened_days = F.sequence(F.date_add("event_date", 1), "until")
     openings = (
         series.where(is_wanted)
         .groupBy("symbol", "event_date")
         .agg(F.max_by("close", "event_time").alias("price"))
         .withColumn("until", F.coalesce(next_day, F.lit(last_day)))
         .where(F.col("until") > F.col("event_date"))
-        .select(F.explode(F.sequence(F.date_add("event_date", 1), "until")).alias("event_date"), "price")
+        .select(F.explode(opened_days).alias("event_date"), "price")
     )
     instants = series.groupBy("event_date", "event_time").agg(
         F.max(F.when(is_wanted, F.col("close"))).alias("price")

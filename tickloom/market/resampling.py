@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import DAY, HOUR, period_start
@@ -34,10 +34,11 @@ def price_bars(quotes: DataFrame, lengths: Sequence[int] = (300, HOUR, DAY)) ->
         raise ValueError("every bar length must be a multiple of the shortest")
     base = bars(price_series(quotes), shortest)
     columns = ["symbol", "bar_seconds", *base.columns[1:]]
+    longer_start = period_start("time", F.col("bar_seconds"))
     rolled_up = (
         base.withColumnRenamed("bar_start", "time")
         .withColumn("bar_seconds", F.explode(F.lit(longer).cast("array<int>")))
-        .groupBy("symbol", "bar_seconds", period_start("time", F.col("bar_seconds")).alias("bar_start"))
+        .groupBy("symbol", "bar_seconds", longer_start.alias("bar_start"))
         .agg(
             F.min_by("bar_open", "time").alias("bar_open"),
             F.max("bar_high").alias("bar_high"),
@@ -73,6 +74,6 @@ def filled_prices(quotes: DataFrame, step: int = HOUR, max_age: int = DAY) -> Da
     )
 
 
-def _latest_known(volume: str, time: str):
+def _latest_known(volume: str, time: str) -> Column:
     """Volume is a day-level figure, so a bar shows its latest value instead of a sum."""
     return F.max_by(volume, F.when(F.col(volume).isNotNull(), F.col(time))).alias("last_volume")

@@ -12,7 +12,7 @@ from tickloom.scratch import materialize
 # The watched columns, each with the name of its glitch.
 WATCHED = {"close": "price_spike", "volume": "volume_spike"}
 
-# A symbol's normal move is this percentile of its absolute log changes, which glitches barely shift.
+# A symbol's normal move is this percentile of its absolute log changes; glitches barely shift it.
 _NORMAL_PERCENTILE = 0.8
 _SKETCH_ACCURACY = 200
 # A short history leans on the market's normal move, which counts as this many of its own quotes.
@@ -62,11 +62,9 @@ def quote_anomalies(quotes: DataFrame, min_score: float = 8.0) -> DataFrame:
 
 def normal_moves(moves: DataFrame) -> DataFrame:
     """Each symbol's normal absolute log change, per kind of glitch."""
+    normal = F.percentile_approx(F.abs("jump_in"), _NORMAL_PERCENTILE, _SKETCH_ACCURACY)
     own = materialize(
-        moves.groupBy("symbol", "anomaly").agg(
-            F.count("*").alias("moves"),
-            F.percentile_approx(F.abs("jump_in"), _NORMAL_PERCENTILE, _SKETCH_ACCURACY).alias("own"),
-        ),
+        moves.groupBy("symbol", "anomaly").agg(F.count("*").alias("moves"), normal.alias("own")),
         "normal-moves",
     )
     market = own.groupBy("anomaly").agg(F.percentile_approx("own", 0.5).alias("market"))

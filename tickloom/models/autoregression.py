@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from itertools import combinations_with_replacement
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.indicators import log_return
@@ -43,7 +43,7 @@ def symbol_autoregression(quotes: DataFrame, lags: int = 3, min_examples: int =
         .where(F.col("examples") >= min_examples)
     )
 
-    def cell(i: int, j: int):
+    def cell(i: int, j: int) -> Column:
         return F.col(f"c{i}_{j}")
 
     # Gaussian elimination on the covariances. A vanishing pivot turns null, and with it the fit.
@@ -52,7 +52,9 @@ def symbol_autoregression(quotes: DataFrame, lags: int = 3, min_examples: int =
     for k in range(lags):
         fit = fit.withColumn(f"c{k}_{k}", F.when(cell(k, k) > F.col(f"floor{k}"), cell(k, k)))
         reduced = {
-            f"c{i}_{j}": cell(i, j) - cell(k, i) * cell(k, j) / cell(k, k) for i, j in cells if i > k
+            f"c{i}_{j}": cell(i, j) - cell(k, i) * cell(k, j) / cell(k, k)
+            for i, j in cells
+            if i > k
         }
         fit = fit.withColumns(reduced)
     weights = [F.col(f"lag_{i + 1}") for i in range(lags)]

@@ -40,7 +40,8 @@ def silver_of(raw: str, text: bool = False) -> str:
     """The best valid version of each symbol and raw time."""
     return f"""(
         SELECT {_COLUMNS} FROM {typed_of(raw, text)} WHERE is_valid
-        QUALIFY row_number() OVER (PARTITION BY symbol, regularmarkettime ORDER BY {_BEST_FIRST}) = 1
+        QUALIFY row_number()
+            OVER (PARTITION BY symbol, regularmarkettime ORDER BY {_BEST_FIRST}) = 1
     )"""
 
 
@@ -90,7 +91,8 @@ VALID_QUOTES = f"SELECT {_COLUMNS} FROM {typed_of('bronze_quotes')} WHERE is_val
 SILVER = f"SELECT * FROM {silver_of('bronze_quotes')}"
 SILVER_FROM_TEXT = f"SELECT * FROM {silver_of('bronze_text_quotes', text=True)}"
 PRICE_SERIES = f"""
-    SELECT symbol, event_time, event_date, close, high, low, volume FROM {series_of("quote_history")}
+    SELECT symbol, event_time, event_date, close, high, low, volume
+    FROM {series_of("quote_history")}
 """
 
 GOLD = gold_of("quote_history")

@@ -72,9 +72,8 @@ def backfill_gold(
 ) -> int:
     """Replace a range of days, both ends included, by the rows that a full rebuild would give."""
     days = [first_day + timedelta(offset) for offset in range((last_day - first_day).days + 1)]
-    rows = derive_days(
-        read_table(spark, source), days, partial(gold_features, settings=settings), settings.lookback
-    )
+    features = partial(gold_features, settings=settings)
+    rows = derive_days(read_table(spark, source), days, features, settings.lookback)
     return Table(spark, target, GOLD).replace_days(rows, days)
 
 

@@ -65,9 +65,12 @@ def timed_quotes(bronze: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def as_stored(quotes: DataFrame) -> DataFrame:
     """Typed quotes with the two extra columns of a silver table."""
-    raw_time = F.col("raw_time") if "raw_time" in quotes.columns else F.lit(None)
+    columns = [name for name in SILVER_COLUMNS if name in quotes.columns]
+    # Imported quotes have lost their raw time, so those without a time differ by their values.
+    lost_time = F.concat(F.lit("unknown "), F.hex(F.xxhash64(*columns)))
+    raw_time = F.col("raw_time") if "raw_time" in quotes.columns else lost_time
     return quotes.select(
-        *(name for name in SILVER_COLUMNS if name in quotes.columns),
+        *columns,
         F.when(F.col("event_time").isNull(), raw_time.cast("string")).alias("unparsed_time"),
         utc_date("event_time").alias("event_date"),
     )
@@ -131,10 +134,11 @@ def merged_quotes(stored: DataFrame, updates: DataFrame) -> DataFrame:
     versions = stored.withColumn("is_stored", F.lit(True)).unionByName(
         updates.withColumn("is_stored", F.lit(False))
     )
-    outcome = "CASE WHEN best.is_stored THEN 'unchanged' WHEN known THEN 'updated' ELSE 'inserted' END"
+    best = F.max(F.struct(*ranking, "is_stored"))
+    outcome = "if(best.is_stored, 'unchanged', if(known, 'updated', 'inserted'))"
     return (
         versions.groupBy(*_KEY)
-        .agg(F.max(F.struct(*ranking, "is_stored")).alias("best"), F.max("is_stored").alias("known"))
+        .agg(best.alias("best"), F.max("is_stored").alias("known"))
         .selectExpr(
             *(f"best.{name}" if name in ranking else name for name in updates.columns),
             f"{outcome} AS outcome",

@@ -57,8 +57,8 @@ def cast_failures(text_bronze: DataFrame) -> DataFrame:
 
     def outcome(name: str, field_type: str) -> Column:
         parse = parse_bigint if field_type == "bigint" else parse_double
-        number = parse(F.col(name)).cast("double")
-        return F.struct(F.lit(name).alias("field_name"), F.col(name).alias("text"), number.alias("number"))
+        number = parse(F.col(name)).cast("double").alias("number")
+        return F.struct(F.lit(name).alias("field_name"), F.col(name).alias("text"), number)
 
     fields = F.array(*(outcome(field.raw_name, field.type) for field in VENDOR_FIELDS[1:]))
     text, number = F.col("text"), F.col("number")
@@ -123,7 +123,8 @@ def version_history(bronze: DataFrame) -> DataFrame:
     def improvements(rows: DataFrame, *keys: Column) -> DataFrame:
         order = [F.col("known_from"), F.desc_nulls_last("volume"), F.desc("close")]
         best = F.max(version).over(before(Window.partitionBy(*quote, *keys).orderBy(*order)))
-        return rows.withColumn("best", best).where(F.col("best").isNull() | (version > F.col("best")))
+        improves = F.col("best").isNull() | (version > F.col("best"))
+        return rows.withColumn("best", best).where(improves)
 
     first_loads = (
         timed_quotes(bronze, keep=["loaded_at"])

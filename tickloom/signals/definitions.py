@@ -16,7 +16,8 @@ LATEST_SIGNAL_BOARD = f"""
 
 SIGNAL_EPISODES = f"""
     {WITH_INDICATORS}, numbered AS (
-        SELECT *, row_index - row_number() OVER (PARTITION BY symbol, decision_signal ORDER BY event_time)
+        SELECT *, row_index
+            - row_number() OVER (PARTITION BY symbol, decision_signal ORDER BY event_time)
             AS episode
         FROM indicators
     )
@@ -40,7 +41,8 @@ SIGNAL_TRANSITIONS = f"""
 
 MACD_CROSSOVERS = f"""
     {WITH_INDICATORS}
-    SELECT symbol, event_time, if(macd_hist > 0, 'bullish', 'bearish') AS direction, close, macd_line
+    SELECT symbol, event_time, if(macd_hist > 0, 'bullish', 'bearish') AS direction,
+        close, macd_line
     FROM indicators WHERE abs(macd_hist) > 1e-9 * close {BY_SYMBOL}
     QUALIFY sign(macd_hist) <> lag(sign(macd_hist)) OVER w
 """
@@ -64,7 +66,8 @@ GOLDEN_DEATH_CROSSES = f"""
     SELECT symbol, event_time, if(avg_50d > avg_200d, 'golden', 'death') AS cross_type,
         close, avg_50d, avg_200d
     FROM quote_history
-    WHERE event_time IS NOT NULL AND isfinite(avg_50d) AND isfinite(avg_200d) AND avg_50d <> avg_200d
+    WHERE event_time IS NOT NULL AND isfinite(avg_50d) AND isfinite(avg_200d)
+        AND avg_50d <> avg_200d
     {BY_SYMBOL}
     QUALIFY (avg_50d > avg_200d) <> lag(avg_50d > avg_200d) OVER w
 """
@@ -82,7 +85,8 @@ SIGNAL_FORWARD_RETURNS = f"""
     {WITH_INDICATORS}, outcomes AS (
         SELECT decision_signal, close, unnest([1, 5, 20]) AS horizon, unnest(later) AS later_close
         FROM (
-            SELECT *, [lead(close, 1) OVER w, lead(close, 5) OVER w, lead(close, 20) OVER w] AS later
+            SELECT *,
+                [lead(close, 1) OVER w, lead(close, 5) OVER w, lead(close, 20) OVER w] AS later
             FROM indicators {BY_SYMBOL}
         )
     )
@@ -105,7 +109,8 @@ SIGNAL_BACKTEST = f"""
         arg_max(position, event_time) AS end_position,
         sum(held * change) AS strategy_return,
         sum(change) AS hold_return,
-        sum(sum(held * change)) OVER (PARTITION BY symbol ORDER BY event_date) AS cum_strategy_return
+        sum(sum(held * change)) OVER (PARTITION BY symbol ORDER BY event_date)
+            AS cum_strategy_return
     FROM earnings GROUP BY symbol, event_date
 """
 
@@ -116,7 +121,8 @@ PROJECTION_ACCURACY = f"""
             (close / lead(close) OVER w - 1) * 100 AS naive_error
         FROM indicators {BY_SYMBOL}
     )
-    SELECT symbol, regime, count(*) AS forecasts, avg(error) AS bias_pct, avg(abs(error)) AS mae_pct,
+    SELECT symbol, regime, count(*) AS forecasts,
+        avg(error) AS bias_pct, avg(abs(error)) AS mae_pct,
         sqrt(avg(error * error)) AS rmse_pct, avg(abs(naive_error)) AS naive_mae_pct
     FROM errors WHERE error IS NOT NULL GROUP BY ALL
 """

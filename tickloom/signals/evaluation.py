@@ -97,7 +97,7 @@ def signal_backtest(quotes: DataFrame, settings: IndicatorSettings = DEFAULT_SET
 def projection_accuracy(
     quotes: DataFrame, settings: IndicatorSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Percent errors of the one-step projection, and of assuming no change, per symbol and regime."""
+    """Per symbol and regime, percent errors of the projection and of assuming no change."""
     segments = indicator_segments(quotes, settings, lookahead=1)
     actual = F.col("next_close")
     error = distance_pct(F.col("projection"), actual)

@@ -100,9 +100,7 @@ def infer_fields(payloads: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("payloads"), F.min("polled_at").alias("first_seen"))
     )
     present = F.when(kind != NULL, kind)
-    fitting = (
-        F.when(F.every(present.isin(*own)), name) for name, own in KINDS_OF_TYPE.items()
-    )
+    fitting = (F.when(F.every(present.isin(*own)), name) for name, own in KINDS_OF_TYPE.items())
     return per_kind.groupBy("field_name").agg(
         F.coalesce(*fitting, F.lit("string")).alias("field_type"),
         F.some(kind.isin(OBJECT, ARRAY)).alias("nested"),

@@ -210,8 +210,8 @@ class Table:
             f" AS {f.dataType.simpleString()}) AS {quoted(f.name)}"
             for f in self.read().schema
         ]
-        seen = Observation()
-        rows = rows.selectExpr(*columns).observe(seen, F.count("*").alias("rows"), self._days_seen())
+        seen, count = Observation(), F.count("*").alias("rows")
+        rows = rows.selectExpr(*columns).observe(seen, count, self._days_seen())
         if order := [name for name in (day, *self.layout.cluster_by) if name]:
             rows = rows.sortWithinPartitions(*order)
         rows.write.insertInto(self.name, overwrite)
