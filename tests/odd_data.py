@@ -45,6 +45,11 @@ ODD_PAYLOADS = [
     '{"regularMarketPrice": true}',
     '{"regularMarketPrice": "first", "regularMarketPrice": 2, "meta": {"a": 1, "a": null}}',
     '{"regularMarketPrice": 2, "regularMarketPrice": "last"}',
+    '{"marketCap": {"a": [1]}, "symbol": "A", "marketCap": 3, "symbol": null, "tags": []}',
+    '{"marketCap": 1e30, "marketCap": 99999999999999999999, "marketCap": 4, "symbol": "B"}',
+    '{"tradeable": true, "tradeable": "no", "tier": 1, "tier": 2}',
+    '{"symbol": "A"}, {"0": null}] {',
+    '{"symbol": "A", "tags": [1',
     '{"Symbol": "other", "regularmarketprice": "other", "TAGS": [1], "symbol": null}',
     '{"\\u0073ymbol": "\\u00e9\\"\\\\", "tags": ["币", null, {"k": [1.5, null]}], "meta": "plain"}',
     '{"tradeable": "yes", "poll_id": 7, "ingest_date": "x", "": 1, "a.b": 2, "it\'s `odd`": 3}',

@@ -103,7 +103,14 @@ def test_stream_ends_like_its_batch_definition(spark, odd_dir, query):
 
 @pytest.mark.parametrize(
     "query",
-    [layers.gold_date_backfill, market.beta_to_leader, quality.feed_gaps, signals.stop_loss_hits],
+    [
+        layers.gold_date_backfill,
+        layers.silver_upsert,
+        market.beta_to_leader,
+        quality.feed_gaps,
+        signals.signal_revisions,
+        signals.stop_loss_hits,
+    ],
 )
 def test_same_result_when_nothing_fits_a_broadcast(
     spark, odd_dir, short_segments, no_broadcast, query

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.scratch import cut_lineage
@@ -14,6 +14,11 @@ _BROADCAST_ROWS = 500_000
 _SALTS = 64
 
 
+def fits_broadcast(spark: SparkSession, count: int) -> bool:
+    """Whether that many narrow rows may be sent to every executor."""
+    return count <= int(spark.conf.get(BROADCAST_ROWS_SETTING, str(_BROADCAST_ROWS)))
+
+
 def attach(
     rows: DataFrame,
     facts: DataFrame,
@@ -31,7 +36,7 @@ def attach(
     if at_most is None:
         facts = cut_lineage(facts)
         at_most = facts.count()
-    if at_most <= int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(_BROADCAST_ROWS))):
+    if fits_broadcast(rows.sparkSession, at_most):
         joined = rows.join(F.broadcast(facts), list(keys), how)
     elif spread_by is None:
         joined = rows.join(facts.hint("merge"), list(keys), how)

@@ -11,8 +11,9 @@ from tickloom.functions.casts import safe_cast
 from tickloom.functions.clock import epoch_to_timestamp, utc_date
 from tickloom.functions.numbers import is_positive
 from tickloom.operators.dedup import best_row
+from tickloom.operators.joins import fits_broadcast
 from tickloom.schema import SILVER_COLUMNS, VALUE_FIELDS, VERSION_RANKING
-from tickloom.sources.tables import Layout, Table, distinct_days, read_table
+from tickloom.sources.tables import Layout, Table, read_table
 
 SILVER = Layout(
     "Valid, typed quotes: the highest-volume version of each symbol and quote time. "
@@ -119,9 +120,7 @@ def merge_quotes(
             on_change(merged.where(is_change()))
 
     silver.recover(then=report)
-    stored_days = silver.days()
-    stored = silver.read_days(stored_days and distinct_days(updates, "event_date"))
-    silver.rewrite_days(merged_quotes(stored, updates), is_change(), then=report)
+    silver.rewrite_days(_merged_days(silver, updates), is_change(), then=report)
 
 
 def merged_quotes(stored: DataFrame, updates: DataFrame) -> DataFrame:
@@ -151,5 +150,21 @@ def is_change() -> Column:
     return F.col("outcome") != "unchanged"
 
 
+def _merged_days(silver: Table, updates: DataFrame) -> DataFrame:
+    """``merged_quotes`` for the days that have updates.
+
+    Where the updates are few, as a minute's are, only the stored quotes they contest are shuffled.
+    """
+    counts = dict(updates.groupBy("event_date").count().collect()) if silver.days() else {}
+    stored = silver.read_days(counts)
+    if not counts or not fits_broadcast(silver.spark, sum(counts.values())):
+        return merged_quotes(stored, updates)
+
+    keys = F.broadcast(updates.select(*(F.col(name).alias(f"updated_{name}") for name in _KEY)))
+    same_quote = [F.col(name).eqNullSafe(F.col(f"updated_{name}")) for name in _KEY]
+    untouched = stored.join(keys, same_quote, "anti").withColumn("outcome", F.lit("unchanged"))
+    return merged_quotes(stored.join(keys, same_quote, "semi"), updates).unionByName(untouched)
+
+
 def _ranking(quotes: DataFrame) -> list[str]:
     return [name for name in VERSION_RANKING if name in quotes.columns]

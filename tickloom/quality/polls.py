@@ -18,12 +18,9 @@ def poll_outcomes(payloads: DataFrame) -> DataFrame:
     ``quotes`` distinct quote times, and ``repeats`` of them.
     """
     keys = ["polled_symbol", "ingest_date"]
-    accepted = F.col("reason").isNull()
-    screened = screen_payloads(payloads).withColumns(
-        {"ingest_date": utc_date("polled_at"), "document": F.when(accepted, F.col("document"))}
-    )
+    screened = screen_payloads(payloads).withColumn("ingest_date", utc_date("polled_at"))
     outcome = (
-        F.when(~accepted, "rejected")
+        F.when(F.col("reason").isNotNull(), "rejected")
         .when(F.col("event_time").isNull() | ~is_valid().eqNullSafe(True), "unusable")
         .when(F.col("symbol") != F.col("polled_symbol"), "other_symbol")
         .otherwise("answered")

@@ -10,6 +10,7 @@ from tickloom.functions.labels import OVERBOUGHT, OVERSOLD, is_compressed, price
 from tickloom.functions.numbers import is_finite
 from tickloom.indicators.rolling import indicator_segments, quote_indicators, with_indicators
 from tickloom.operators.dedup import top_rows
+from tickloom.operators.joins import attach
 from tickloom.operators.reach import scope_of_changes
 from tickloom.operators.runs import runs
 from tickloom.operators.series import (
@@ -178,9 +179,11 @@ def signal_revisions(
     """
     stored, updates = as_stored(quotes), as_stored(updates)
     key = ["symbol", "event_time"]
-    contested = stored.join(updates.select(*key).distinct(), key, "semi")
+    count = updates.count()
+    contested = attach(stored, updates.select(*key).distinct(), key, "semi", at_most=count)
     changes = materialize(merged_quotes(contested, updates).where(is_change()), "changes")
-    merged = stored.join(changes, key, "anti").unionByName(changes.drop("outcome"))
+    kept = attach(stored, changes.select(*key), key, "anti", at_most=count)
+    merged = kept.unionByName(changes.drop("outcome"))
     scope = scope_of_changes(merged, changes, settings.signal_lookback)
 
     def labelled(series: DataFrame, version: str) -> DataFrame:

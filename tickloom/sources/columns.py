@@ -138,5 +138,5 @@ def _as_json(kinds_by_key: Mapping[str, set[str]]) -> str:
     if not tests:
         return "CAST(NULL AS string)"
     listed = " OR ".join(f"k = {sql_text(key)} AND {test}" for key, test in tests.items())
-    fields = f"map_filter(from_json(document, 'map<string, variant>'), (k, v) -> {listed})"
+    fields = f"map_filter(parse_json(payload)::map<string, variant>, (k, v) -> {listed})"
     return f"if({' OR '.join(tests.values())}, to_json({fields}), NULL)"

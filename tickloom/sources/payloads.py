@@ -48,13 +48,13 @@ def flat_type(kinds: Collection[str]) -> str:
 
 
 def parse_payloads(payloads: DataFrame) -> DataFrame:
-    """Add ``kinds``, the kind of each top-level key's value, and the ``document`` that has them.
+    """Add ``kinds``, the kind of each top-level key's value.
 
-    Both are null unless ``payload`` is exactly one JSON object. Of a repeated key the last value
+    It is null unless ``payload`` is exactly one JSON object. Of a repeated key the last value
     counts, for which this turns on the session's ``spark.sql.variant.allowDuplicateKeys``.
     """
     payloads.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return _on_all_cores(payloads).select("*", _reading().alias("kinds", "document"))
+    return _on_all_cores(payloads).select("*", _kinds().alias("kinds"))
 
 
 def typed_values(keys: Sequence[str], types: Sequence[str], names: Sequence[str]) -> Column:
@@ -64,7 +64,7 @@ def typed_values(keys: Sequence[str], types: Sequence[str], names: Sequence[str]
     """
     schema = ", ".join(f"{quoted(key)} {value_type}" for key, value_type in zip(keys, types))
     # No key may be taken for the column in which Spark reports broken records.
-    values = F.from_json("document", schema, {"columnNameOfCorruptRecord": uuid.uuid4().hex})
+    values = F.from_json("payload", schema, {"columnNameOfCorruptRecord": uuid.uuid4().hex})
     return F.inline(F.array(values)).alias(*names)
 
 
@@ -79,15 +79,14 @@ def screen_payloads(payloads: DataFrame) -> DataFrame:
 
 
 def accepted_payloads(payloads: DataFrame) -> DataFrame:
-    """The payloads that bronze can take, each as its ``kinds`` and ``document``."""
-    accepted = screen_payloads(payloads).where(F.col("reason").isNull())
-    return accepted.drop("payload", "reason", "bad_field")
+    """The parsed payloads that bronze can take."""
+    return screen_payloads(payloads).where(F.col("reason").isNull()).drop("reason", "bad_field")
 
 
-def vendor_fields(accepted: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The vendor's fields of ``accepted_payloads``, as bronze stores them."""
+def vendor_fields(payloads: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The vendor's fields as bronze stores them; only those of accepted payloads are reliable."""
     keys, types, _ = zip(*VENDOR_FIELDS)
-    return accepted.select(*keep, typed_values(keys, types, RAW_COLUMNS))
+    return payloads.select(*keep, typed_values(keys, types, RAW_COLUMNS))
 
 
 def infer_fields(payloads: DataFrame) -> DataFrame:
@@ -117,47 +116,36 @@ def _on_all_cores(rows: DataFrame) -> DataFrame:
 
 
 @cache
-def _reading() -> Column:
+def _kinds() -> Column:
     """A generator, because the optimizer would copy a plain expression into every later filter."""
-    # The parser ignores whatever follows the first value. So the payload is parsed between two
-    # markers that it cannot contain, and is whole only if it turns out to be all that parts them.
+    # The parser ignores whatever follows the first value. So the payload is parsed in an array
+    # before a marker that it cannot contain, and is whole only if the marker comes second.
     checksum = F.xxhash64("payload").cast("string")
-    marker = F.concat(F.lit('{"'), checksum, F.lit('":null}'))
-    parts = F.concat(F.lit('{"parts":['), F.concat_ws(",", marker, "payload", marker), F.lit("]}"))
-    parsed = F.from_json(parts, "parts array<map<string, variant>>, broken string", _STRICT_JSON)
+    text = F.concat(F.lit("["), "payload", F.lit(',{"'), checksum, F.lit('":null}]'))
+    parsed = F.try_parse_json(text).try_cast("array<map<string, variant>>")
 
     def kind(_: Column, value: Column) -> Column:
         return F.coalesce(F.schema_of_variant(value).substr(1, 3), F.lit(NULL))
 
-    def described(fields: Column, document: Column) -> Column:
-        return F.struct(F.transform_values(fields, kind).alias("kinds"), document.alias("document"))
+    def kinds(parts: Column) -> Column:
+        is_whole = F.map_contains_key(F.get(parts, 1), checksum)
+        return F.when(is_whole, F.transform_values(F.get(parts, 0), kind))
 
-    def read(wrapper: Column) -> Column:
-        first, fields, last = (F.get(wrapper["parts"], index) for index in range(3))
-        marked = F.map_contains_key(first, checksum) & F.map_contains_key(last, checksum)
-        repeats = F.size(F.array_distinct(F.map_keys(fields))) < F.size(fields)
-        # A repeated key takes the slower parser, which keeps only its last value.
-        settled = F.try_parse_json("payload")
-        without_repeats = described(settled.try_cast("map<string, variant>"), F.to_json(settled))
-        return F.when(
-            wrapper["broken"].isNull() & marked,
-            F.when(repeats, without_repeats).otherwise(described(fields, F.col("payload"))),
-        )
-
-    return F.inline(F.transform(F.array(parsed), read))
+    return F.explode(F.transform(F.array(parsed), kinds))
 
 
 @cache
 def _screening() -> tuple[Column, Column]:
-    mistyped = (
-        F.when(~F.col("kinds")[field.key].isin(NULL, *KINDS_OF_TYPE[field.type]), field.key)
-        for field in sorted(VENDOR_FIELDS)
-    )
     payload, kinds = F.col("payload"), F.col("kinds")
+    allowed = F.map_from_arrays(
+        F.lit([field.key for field in VENDOR_FIELDS]),
+        F.lit([[NULL, *KINDS_OF_TYPE[field.type]] for field in VENDOR_FIELDS]),
+    )
+    mistyped = F.map_filter(kinds, lambda key, kind: ~F.array_contains(allowed[key], kind))
     unparsed = F.when(payload.isNull() | payload.rlike(_BLANK), "empty").otherwise("malformed")
     reason = (
         F.when(kinds.isNull(), unparsed)
         .when(F.size(kinds) == 0, "empty")
         .when(F.col("bad_field").isNotNull(), "mistyped")
     )
-    return F.coalesce(*mistyped), reason
+    return F.array_min(F.map_keys(mistyped)), reason
