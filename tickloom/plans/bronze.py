@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from tickloom.functions.clock import utc_date
 from tickloom.operators.flatten import conform_types
-from tickloom.scratch import cached, scratch_folder
+from tickloom.scratch import scratch_folder, staged
 from tickloom.sources.columns import (
     BOOKKEEPING,
     Fields,
@@ -48,7 +48,7 @@ def ingest_payloads(payloads: DataFrame, table: str, batch_id: int | None = None
     A new key adds a column of the type that fits its values; stored columns never change. With
     a ``batch_id``, repeating an interrupted batch stores no payload twice.
     """
-    with cached(accepted_payloads(payloads)) as accepted:
+    with staged(accepted_payloads(payloads), "accepted") as accepted:
         return ingest_accepted(accepted, table, batch_id)
 
 

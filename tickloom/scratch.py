@@ -38,21 +38,19 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors during the block. What a lost one held is computed again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def stage(rows: DataFrame, folder: str) -> DataFrame:
     """Compute ``rows`` once into a new folder and return them as read from there."""
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def staged(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Compute ``rows`` once, for the steps of the block to read."""
+    with scratch_folder(rows.sparkSession, purpose) as folder:
+        yield stage(rows, folder)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Store a large result that several later steps read, each only some columns or rows."""
     return stage(rows, new_folder(rows.sparkSession, purpose))

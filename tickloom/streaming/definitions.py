@@ -53,6 +53,6 @@ FEED_SESSIONS = f"""
     )
     SELECT symbol, min(event_time) AS session_start, max(event_time) AS session_end,
         count(*) AS quotes
-    FROM (SELECT *, count(*) FILTER (opens) OVER w AS session FROM breaks {BY_SYMBOL})
+    FROM (SELECT *, sum(if(opens, 1, 0)) OVER w AS session FROM breaks {BY_SYMBOL})
     GROUP BY symbol, session
 """

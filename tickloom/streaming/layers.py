@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickloom.plans.bronze import ingest_accepted, ingest_payloads
 from tickloom.plans.refresh import incremental_refresh
 from tickloom.plans.silver import merge_quotes, timed_quotes, valid_quotes
-from tickloom.scratch import cached
+from tickloom.scratch import staged
 from tickloom.settings import DEFAULT_SETTINGS, IndicatorSettings
 from tickloom.sources.payloads import accepted_payloads, vendor_fields
 from tickloom.sources.service import Fetch, forgiving, poll_quotes
@@ -68,7 +68,7 @@ def start_all_layers(
     """
 
     def refresh(batch: DataFrame, number: int) -> None:
-        with cached(accepted_payloads(batch)) as accepted:
+        with staged(accepted_payloads(batch), "accepted") as accepted:
             ingest_accepted(accepted, bronze, number)
             incremental_refresh(valid_quotes(vendor_fields(accepted)), silver, gold, settings)
 

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickloom.indicators.rolling import indicator_segments, with_vwap_of
 from tickloom.operators.dedup import top_rows
 from tickloom.operators.series import own_rows, price_series, segment_window
-from tickloom.scratch import scratch_folder, stage
+from tickloom.scratch import staged
 from tickloom.settings import DEFAULT_SETTINGS, IndicatorSettings
 from tickloom.sources.tables import Layout, Table
 from tickloom.streaming.runner import EVERY_MINUTE, start
@@ -60,11 +60,10 @@ def start_live_indicators(
             Table(spark, f"{target}_memory_{turn % 2}", MEMORY) for turn in (batch_id - 1, batch_id)
         )
         rows = batch.unionByName(old_memory.read()) if batch_id else batch
-        with scratch_folder(spark, "live") as folder:
-            rows = stage(_continued(rows, settings), folder)
-            results = rows.where("is_new").select(*LIVE_COLUMNS, "event_date")
+        with staged(_continued(rows, settings), "live") as continued:
+            results = continued.where("is_new").select(*LIVE_COLUMNS, "event_date")
             Table(spark, target, LIVE).append_once(results, ["symbol", "event_time"], batch_id)
-            new_memory.replace(_memory(rows, settings.lookback))
+            new_memory.replace(_memory(continued, settings.lookback))
 
     return start(arrivals, write, checkpoint, every)
 
