@@ -4,9 +4,10 @@ Moderation confirms some toxic documents and says nothing about the rest. Given
 documents, the loss on clean ones is the loss on all minus that share of the loss on confirmed ones.
 A flexible model can drive this estimate below zero by memorising; it is then pushed back up.
 
-The classifier is linear in how often a text has each cue: a word, or the start of one, that is
-clearly more common in the confirmed documents. Spark finds the cues, and only their counts in a
-bounded sample reach the application for training. Scoring shuffles nothing.
+The classifier is linear in a text's cues: words, or starts of words, that are clearly more common
+in the confirmed documents. A cue has one weight for its count and one for its density, so a sure
+sign is not drowned by a long text and a weak one does not add up in it. Spark finds the cues, and
+only their counts in a bounded sample reach the application for training. Scoring shuffles nothing.
 """
 
 from __future__ import annotations
@@ -52,23 +53,33 @@ class ToxicitySettings:
     max_confirmed: int = 4000
     max_unlabelled: int = 16_000
     max_cues: int = 512
-    least_evidence: float = 10.0
-    sparsity: float = 1e-3
+    least_evidence: float = 7.0
+    sparsity: float = 1e-4
     steps: int = 400
 
 
 class Cues(NamedTuple):
-    """A sparse matrix of texts by cues, and the logarithm of each text's relative length."""
+    """A sparse matrix of how often each text has each cue, and each text's number of words."""
 
     rows: np.ndarray
     columns: np.ndarray
-    values: np.ndarray
-    lengths: np.ndarray
+    counts: np.ndarray
+    words: np.ndarray
+
+    def features(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Rows, columns and values of the model's input: a 1, then each cue's count and density."""
+        densities = self.counts / (1 + self.words[self.rows] / _TYPICAL_WORDS)
+        each = np.arange(len(self.words))
+        return (
+            np.concatenate([each, self.rows, self.rows]),
+            np.concatenate([0 * each, 2 * self.columns + 1, 2 * self.columns + 2]),
+            np.concatenate([np.ones(len(each)), np.log1p(self.counts), np.log1p(densities)]),
+        )
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Sorted cue hashes, and weights for them, then for the length, then the bias."""
+    """Sorted cue hashes, and one weight for each column of ``Cues.features``."""
 
     cues: np.ndarray
     weights: np.ndarray
@@ -109,7 +120,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            logits = _logits(_count_cues(batch["text"], model.cues), model.weights)
+            rows, columns, values = _count_cues(batch["text"], model.cues).features()
+            logits = np.bincount(rows, model.weights[columns] * values)
             yield with_columns(batch, score=sigmoid(logits))
 
     return texts(docs, text_key()).mapInArrow(run, "doc_id long, text_key long, score double")
@@ -126,34 +138,28 @@ def train_weights(
 ) -> np.ndarray:
     """Minimise the non-negative risk estimate with the sigmoid loss, by Adam.
 
-    A cue can only raise a score and length can only lower it, so padding cannot look toxic.
+    A cue can only raise a score, so no harmless words can mask toxic ones.
     """
-    weights = np.append(np.zeros(cues + 1), -2.0)
+    weights = np.append(-2.0, np.zeros(2 * cues))
     if confirmed.all() or not confirmed.any():
         return weights
+    rows, columns, values = matrix.features()
     as_toxic = prior * confirmed / confirmed.sum()
     as_clean = ~confirmed / (~confirmed).sum() - as_toxic
-    penalty = settings.sparsity / np.sqrt(confirmed.sum())
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, settings.steps + 1):
-        scores = sigmoid(_logits(matrix, weights))
+        scores = sigmoid(np.bincount(rows, weights[columns] * values))
         overfitted = as_clean @ scores < 0
         slopes = (-as_clean if overfitted else as_clean - as_toxic) * scores * (1 - scores)
-        by_cue = np.bincount(matrix.columns, slopes[matrix.rows] * matrix.values, cues)
-        gradient = np.append(by_cue + penalty, [slopes @ matrix.lengths, slopes.sum()])
+        gradient = np.bincount(columns, slopes[rows] * values, len(weights))
+        gradient[1:] += settings.sparsity / np.sqrt(confirmed.sum())
         mean += 0.1 * (gradient - mean)
         square += 0.01 * (gradient**2 - square)
         weights -= 0.1 * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-        weights[:cues] = np.maximum(weights[:cues], 0)
-        weights[cues] = min(weights[cues], 0)
+        weights[1:] = np.maximum(weights[1:], 0)
     return weights
 
 
-def _logits(matrix: Cues, weights: np.ndarray) -> np.ndarray:
-    by_cue = np.bincount(matrix.rows, weights[matrix.columns] * matrix.values, len(matrix.lengths))
-    return by_cue + weights[-2] * matrix.lengths + weights[-1]
-
-
 def _words_and_features(strings: pa.Array) -> tuple[Words, np.ndarray]:
     """Lower-cased words without punctuation, and the hashes of each spelling and its stems."""
     data, offsets = utf8_bytes(pc.utf8_lower(strings))
@@ -173,8 +179,7 @@ def _count_columns(words: Words, columns: np.ndarray) -> tuple[np.ndarray, ...]:
 def _count_cues(strings: pa.Array, cues: np.ndarray) -> Cues:
     words, features = _words_and_features(strings)
     places = pc.index_in(features.ravel(), pa.array(cues)).fill_null(-1).to_numpy()
-    rows, columns, counts = _count_columns(words, places.reshape(features.shape))
-    return Cues(rows, columns, np.log1p(counts), np.log1p(words.counts / _TYPICAL_WORDS))
+    return Cues(*_count_columns(words, places.reshape(features.shape)), words.counts)
 
 
 def _find_cues(sample: DataFrame, settings: ToxicitySettings) -> np.ndarray:
@@ -224,16 +229,16 @@ def _collect_cues(sample: DataFrame, cues: np.ndarray) -> tuple[Cues, np.ndarray
             yield with_columns(
                 batch,
                 cues=pa.ListArray.from_arrays(offsets, matrix.columns),
-                amounts=pa.ListArray.from_arrays(offsets, matrix.values),
-                length=matrix.lengths,
+                counts=pa.ListArray.from_arrays(offsets, matrix.counts),
+                words=matrix.words,
             )
 
-    schema = "confirmed boolean, cues array<long>, amounts array<double>, length double"
+    schema = "confirmed boolean, cues array<long>, counts array<long>, words long"
     table = sample.mapInArrow(run, schema).toArrow()
     matrix = Cues(
         np.repeat(np.arange(len(table)), pc.list_value_length(table["cues"]).to_numpy()),
         pc.list_flatten(table["cues"]).to_numpy(),
-        pc.list_flatten(table["amounts"]).to_numpy(),
-        table["length"].to_numpy(),
+        pc.list_flatten(table["counts"]).to_numpy(),
+        table["words"].to_numpy(),
     )
     return matrix, table["confirmed"].to_numpy()
