@@ -15,9 +15,9 @@ from dataclasses import dataclass, field
 from html import unescape
 
 # HTML elements by their part in a page.
-PROSE_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 pre li dt dd tr caption figcaption address".split())
+PROSE_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 pre li dt dd caption figcaption address".split())
 GROUPING_TAGS = frozenset("ul ol dl blockquote figure thead tbody tfoot section details".split())
-LAYOUT_TAGS = frozenset("div table td th center main article summary hgroup fieldset".split())
+LAYOUT_TAGS = frozenset("div table tr td th center main article summary hgroup fieldset".split())
 CHROME_TAGS = frozenset(
     "nav aside header footer form menu dialog button select label noscript template svg iframe "
     "object video audio canvas".split()
@@ -55,15 +55,16 @@ _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""
 _PAGE_SPECIFIC = re.compile(r"\b(?:has|no|with|tag|category)-\S*|[-_]\d{3,}\b")
 _MAX_DEPTH = 100
 _SKETCH_SIZE = 24
+_OUTER_BLOCKS = 4
 
 
 @dataclass(eq=False)
 class Slot:
     """One place in a page or a wrapper.
 
-    ``variants`` holds the least hashes of the texts it had, which tell how many differed, and
-    ``constant`` those of the blocks that it had on every page. Only a page's own slots have
-    ``blocks``, as (place in the page, text).
+    ``variants`` holds the least hashes of its texts outside links, which tell how many differed,
+    and ``constant`` those of the blocks near its start or end that it had on every page. Only a
+    page's own slots have ``blocks``, as (place in the page, text).
     """
 
     tag: str
@@ -184,6 +185,7 @@ class _TreeBuilder:
         self.unnamed = [0]
         self.open = Counter()
         self.slots: dict[tuple, Slot] = {}
+        self.checksums: dict[Slot, int] = {}
         self.pending: list[str] = []
         self.paused: dict[int, list[str]] = {}
         self.in_link = False
@@ -193,6 +195,9 @@ class _TreeBuilder:
         self.pending.append(unescape(text))
         if self.in_link:
             self.stack[-1].link_chars += len(self.pending[-1].strip())
+        else:
+            slot = self.stack[-1]
+            self.checksums[slot] = zlib.crc32(text.strip().encode(), self.checksums.get(slot, 0))
 
     def start(self, tag: str, attributes: str) -> None:
         if tag in BREAK_TAGS:
@@ -238,10 +243,10 @@ class _TreeBuilder:
         self._end_block()
         for slot in [self.root, *self.slots.values()]:
             if slot.blocks:
-                hashes = [text_hash(text) for _, text in slot.blocks]
-                slot.block_count = len(hashes)
-                slot.variants = [text_hash(str(hashes))]
-                slot.constant = sorted({*hashes[:8], *hashes[-8:]})
+                outer = {*slot.blocks[:_OUTER_BLOCKS], *slot.blocks[-_OUTER_BLOCKS:]}
+                slot.block_count = len(slot.blocks)
+                slot.variants = [self.checksums.get(slot, 0)]
+                slot.constant = sorted({text_hash(text) for _, text in outer})
         return self.root
 
     def _pop(self) -> str:

@@ -30,6 +30,7 @@ from tickloom.llm.partitioning import HOT_KEYS
 from tickloom.operators.joins import fits_broadcast
 from tickloom.scratch import materialize
 
+_PARTS = GROUPING_TAGS - {"section"} | {"table", "tr"}
 _MAX_SLOTS = 2048
 _SLOTS_PER_TASK = 100_000
 _MERGE_SALTS = 32
@@ -193,16 +194,20 @@ class _Page:
     def _varying(self, slot: Slot) -> float:
         """The slot's own text outside links on an average page, less the part that recurs."""
         known = self.known[slot]
-        return max(known.chars - known.link_chars, 0) * known.distinct_texts() / known.pages**2
+        variety = max(known.distinct_texts() - 0.99, 0) / (known.pages - 0.99)
+        return max(known.chars - known.link_chars, 0) / known.pages * variety
 
     def _all(self, slot: Slot) -> float:
         return sum(map(self._varying, slot.walk()))
 
     def _score(self, slot: Slot) -> float:
-        """The varying text in a slot's own paragraphs. Many short instances count for less."""
-        paragraphs = [child for child in slot.children if self._is_paragraph(child)]
-        known = self.known[slot]
-        score = self._varying(slot) + sum(map(self._all, paragraphs))
+        """The varying text in a slot's paragraphs, doubled where they are marked as such.
+
+        A slot with many instances on a page, such as a comment, counts for less.
+        """
+        known, score = self.known[slot], self._varying(slot)
+        for child in filter(self._is_paragraph, slot.children):
+            score += self._all(child) * (2 if child.tag in PROSE_TAGS else 1)
         return score * (known.pages / known.instances) ** 0.75
 
     def _is_paragraph(self, slot: Slot) -> bool:
@@ -217,7 +222,7 @@ class _Page:
 
     def _is_part(self, slot: Slot) -> bool:
         """Whether a slot is one of an article's lists, tables or sections rather than the whole."""
-        return self._repeats(slot) or slot.tag in {*GROUPING_TAGS, "table"} - {"section"}
+        return self._repeats(slot) or slot.tag in _PARTS
 
     def _headline(self, region: Slot) -> list[Slot]:
         """The title and lead, which may stand in a header or just outside the article's body."""
