@@ -38,6 +38,7 @@ _CHARACTER_KINDS = (
 _STATISTICS = 13
 _KNOTS = np.array([-3.0, -1.0, 0.0, 1.0, 3.0])
 _RIDGE = 1.0
+_PRESUMED_GOOD = 0.99
 _WEAKEST_PRIOR, _STRONGEST_PRIOR = 2.0, 1e12
 
 
@@ -59,7 +60,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAM
     """Fit on at most ``max_examples`` of the ``labels``: ``doc_id`` and ``quality``, 1 or 0.
 
     Null labels are ignored and copies count once. Without examples of both kinds, no text gives
-    any evidence.
+    any evidence and all are presumed good.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,11 +78,11 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAM
     )
     good = table["good"].to_numpy()
     statistics = pc.list_flatten(table["statistics"]).to_numpy().reshape(-1, _STATISTICS)
-    prior = float(good.sum() + 1) / (len(good) + 2)
     weights = np.zeros(_basis(statistics).shape[1])
     if good.all() or not good.any():
-        return QualityModel(np.zeros(_STATISTICS), np.ones(_STATISTICS), weights, prior)
+        return QualityModel(np.zeros(_STATISTICS), np.ones(_STATISTICS), weights, _PRESUMED_GOOD)
 
+    prior = float(good.mean())
     center, scale = statistics.mean(axis=0), statistics.std(axis=0) + 0.02
     basis = _basis((statistics - center) / scale)
     for _ in range(25):
