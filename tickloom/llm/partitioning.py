@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tickloom.scratch import cut_lineage
 
 HOT_KEYS = 16_384
-_HOT_ROWS = 128
+_MOST_CONTENDERS = 2**20
 
 
 def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], weight: str) -> DataFrame:
@@ -21,8 +21,9 @@ def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], weight: str)
     sides are read more than once and should be stored.
     """
     keys = list(keys)
-    heaviest = facts.where(F.col(weight) > _HOT_ROWS).orderBy(F.desc(weight)).limit(HOT_KEYS)
-    hot = cut_lineage(heaviest)
+    total = facts.agg(F.sum(weight)).scalar()
+    contenders = facts.where(F.col(weight) >= total / _MOST_CONTENDERS)
+    hot = cut_lineage(contenders.orderBy(F.desc(weight), *keys).limit(HOT_KEYS))
     light = rows.join(F.broadcast(hot.select(keys)), keys, "left_anti")
     return light.join(facts, keys).unionByName(rows.join(F.broadcast(hot), keys))
 
