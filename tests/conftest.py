@@ -34,8 +34,20 @@ def workspace(spark):
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def samples():
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_dir(samples):
+    return str(samples / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def small_dir(samples):
+    return str(samples / "sf0.001")
 
 
 @pytest.fixture(scope="session")

@@ -3,6 +3,7 @@
 import json
 from collections import Counter, defaultdict
 from datetime import timedelta
+from decimal import Decimal
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -10,13 +11,15 @@ import pytest
 
 from tests.support import MIDNIGHT, assert_same_rows, data_files, records, run_sql
 from tickloom.functions.clock import FIRST_SECOND, LAST_SECOND
-from tickloom.plans import bronze, queries
+from tickloom.plans import bronze, queries, refresh
 from tickloom.plans.definitions import GOLD_FROM_BRONZE
 from tickloom.quality.queries import poll_outcomes
 from tickloom.schema import PAYLOAD_SCHEMA, VENDOR_FIELDS
-from tickloom.sources.columns import MAX_FIELDS
+from tickloom.sources.columns import column_name
 from tickloom.sources.tables import read_table
+from tickloom.streaming import layers
 from tickloom.streaming.queries import stream_bronze_ingest, stream_full_refresh
+from tickloom.streaming.runner import replay
 
 
 def polls(data_dir):
@@ -85,7 +88,8 @@ def assert_bronze(stored, data_dir):
 
 def batch(spark, *snapshots, day=0):
     polled_at = MIDNIGHT + timedelta(days=day)
-    rows = [(day * 100 + n, "A", polled_at, json.dumps(x)) for n, x in enumerate(snapshots)]
+    texts = (x if isinstance(x, str) else json.dumps(x) for x in snapshots)
+    rows = [(day * 100 + n, "A", polled_at, text) for n, text in enumerate(texts)]
     return spark.createDataFrame(rows, PAYLOAD_SCHEMA)
 
 
@@ -158,12 +162,12 @@ def test_each_load_reports_its_rows_and_new_fields(spark, odd_dir):
     assert sorted(queries.bronze_schema_growth(spark, odd_dir).collect()) == expected
 
 
-@pytest.mark.parametrize("refresh", [queries.full_refresh, stream_full_refresh])
-def test_full_refresh_gives_the_gold_of_the_accepted_payloads(spark, odd_dir, tmp_path, refresh):
+@pytest.mark.parametrize("query", [queries.full_refresh, stream_full_refresh])
+def test_full_refresh_gives_the_gold_of_the_accepted_payloads(spark, odd_dir, tmp_path, query):
     rows = [{**row, "loaded_at": MIDNIGHT} for row in expected_bronze(odd_dir)]
     schema = pq.read_schema(f"{odd_dir}/quote_updates.parquet")
     pq.write_table(pa.Table.from_pylist(rows, schema), tmp_path / "bronze_quotes.parquet")
-    assert_same_rows(refresh(spark, odd_dir), run_sql(GOLD_FROM_BRONZE, tmp_path))
+    assert_same_rows(query(spark, odd_dir), run_sql(GOLD_FROM_BRONZE, tmp_path))
 
 
 def test_columns_are_added_without_rewriting_and_never_retyped(spark, workspace):
@@ -194,8 +198,57 @@ def test_a_repeated_stream_batch_stores_only_what_is_missing(spark, workspace):
     assert read_table(spark, table).count() == 3
 
 
-def test_a_batch_that_uses_data_as_keys_fails_before_writing(spark, workspace):
-    flood = batch(spark, {f"id{number}": 1 for number in range(MAX_FIELDS + 1)})
-    with pytest.raises(ValueError, match="distinct keys"):
-        bronze.ingest_payloads(flood, workspace.table("bronze"))
-    assert not spark.catalog.tableExists(workspace.table("bronze"))
+@pytest.mark.parametrize(
+    "query", [queries.bronze_ingest, stream_bronze_ingest, queries.full_refresh]
+)
+def test_a_payload_with_ten_thousand_keys_stops_nothing(spark, tmp_path, query):
+    quote = {"symbol": "A", "regularMarketPrice": 2, "regularMarketTime": 60}
+    wide = {**quote, "symbol": "B", **{f"id{number}": number for number in range(10_001)}}
+    batch(spark, quote, wide).coalesce(1).write.parquet(f"{tmp_path}/quote_payloads.parquet")
+    assert sorted(row.symbol for row in query(spark, str(tmp_path)).collect()) == ["A", "B"]
+
+
+def test_keys_are_never_read_as_sql(spark, workspace):
+    keys = ["${env:HOME}", "${spark.master}", "a'b\\", "`x`.y", "plain"]
+    table = workspace.table("bronze")
+    for day, values in enumerate([[1], [2, "v"]]):
+        bronze.ingest_payloads(batch(spark, *(dict.fromkeys(keys, x) for x in values), day=day), table)
+    rows = sorted(read_table(spark, table).collect())
+    for key in keys:
+        assert [row[column_name(key.lower())] for row in rows] == [1, 2, None]
+    assert json.loads(rows[2].unfit_values) == dict.fromkeys(keys, "v")
+
+
+def test_numbers_in_json_text_keep_every_digit(spark, workspace):
+    nested = r'{"a": [0.1234567890123456789012, -1e999, 1E-999], "b\"1": "2 \\", "c": [true, null]}'
+    table = workspace.table("bronze")
+    bronze.ingest_payloads(batch(spark, f'{{"meta": {nested}, "tradeable": {nested}}}'), table)
+    row = read_table(spark, table).first()
+    expected = json.loads(nested, parse_float=Decimal)
+    assert json.loads(row.meta, parse_float=Decimal) == expected
+    assert json.loads(row.unfit_values, parse_float=Decimal) == {"tradeable": expected}
+
+
+def test_objects_beyond_the_parsers_limits_are_quarantined_whole(spark, workspace):
+    def objects(size):
+        return f'{{"a": {"[" * size}{"]" * size}}}', f'{{"a": {"1" * size}}}'
+
+    table = workspace.table("quarantine")
+    bronze.quarantine_payloads(batch(spark, *objects(300), *objects(1100)), table)
+    rejected = sorted(read_table(spark, table).collect())
+    assert [(row.payload, row.reason) for row in rejected] == [(x, "malformed") for x in objects(1100)]
+
+
+def test_every_load_counts_its_rejects_and_quarantines_each_once(spark, workspace):
+    *tables, rejects = map(workspace.table, ["bronze", "silver", "gold", "rejects"])
+    payloads = batch(spark, {"symbol": "A"}, "", "oops", {"symbol": 1})
+    report = refresh.full_refresh(payloads.where("poll_id < 3"), *tables, quarantine=rejects)
+    assert (report.rows_loaded, report.rows_rejected) == (1, 2)
+
+    def catch_up(stream, checkpoint):
+        return layers.start_ingest(stream, tables[0], checkpoint, None, quarantine=rejects)
+
+    replay(payloads, "polled_at", workspace.path("stream"), catch_up, batches=1)
+    assert bronze.quarantine_payloads(payloads, rejects) == 0
+    found = read_table(spark, rejects).select("poll_id", "reason").collect()
+    assert sorted(found) == [(1, "empty"), (2, "malformed"), (3, "mistyped")]

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import MIDNIGHT, series_by_symbol, typed_frame, typed_rows
-from tickloom.operators.reach import SYMBOL_DAY, scope_of_changes
+from tickloom.operators.reach import SYMBOL_DAY, scope_of_changes, scope_of_days
 from tickloom.operators.series import price_series
 
 REACH = 30
@@ -48,13 +48,24 @@ def test_scope_is_exact_when_far_days_are_skipped(spark, days):
     assert (pairs_of(scope.stale(inputs)), pairs_of(inputs)) == counted_by_hand(changes)
 
 
-def test_a_change_to_a_regular_symbol_never_opens_far_days(spark, tmp_path):
+def test_a_change_or_backfill_of_a_regular_symbol_never_opens_far_days(spark, tmp_path):
     rows = price_series(typed_frame(spark, QUOTES))
     rows.repartition("event_date").write.partitionBy("event_date").parquet(str(tmp_path / "quotes"))
     for path in tmp_path.glob("quotes/event_date=2024-0[123]-*/*.parquet"):
         # Deliberately corrupted for the test, so that reading the file would fail.
         path.write_bytes(b"not parquet")
     series = spark.read.schema(rows.schema).parquet(str(tmp_path / "quotes"))
-    scope = scope_of_changes(series, series.where(F.col("event_date") == DAYS[-1]), REACH, DAYS)
-    assert scope.stale_days == DAYS[-1:]
-    assert scope.inputs(series).count() == 3 * 24
+    changes = series.where(F.col("event_date") == DAYS[-1])
+    for scope in (
+        scope_of_changes(series, changes, REACH, DAYS),
+        scope_of_days(series, DAYS[-1:], REACH),
+    ):
+        assert scope.stale_days == DAYS[-1:]
+        assert scope.inputs(series).count() == 3 * 24
+
+
+def test_a_backfill_reaches_far_back_for_rare_symbols(spark):
+    series = price_series(typed_frame(spark, QUOTES))
+    inputs = scope_of_days(series, [DAYS[70]], REACH).inputs(series)
+    firsts = dict(inputs.groupBy("symbol").agg(F.min("event_date")).collect())
+    assert firsts == {"HOURLY": DAYS[68], "WEEKLY": DAYS[0], "PAUSED": DAYS[1]}

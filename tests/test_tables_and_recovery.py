@@ -1,6 +1,8 @@
 """How the layers are stored, what an update rewrites, and what happens after a stop."""
 
 from datetime import date
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,12 +15,17 @@ from tests.support import (
     raw_frame,
     raw_row,
     records,
+    setting,
     typed_frame,
     typed_rows,
 )
+from tickloom.operators.joins import BROADCAST_ROWS_SETTING
 from tickloom.plans import bronze, compaction, gold, refresh, silver
 from tickloom.schema import PAYLOAD_SCHEMA
+from tickloom.scratch import materialize, releasing_scratch
+from tickloom.sources import tables
 from tickloom.sources.tables import SchemaConflict, Table, read_table
+from tickloom.sources.workspace import Workspace
 from tickloom.streaming import layers, live, views
 from tickloom.streaming.runner import replay
 
@@ -40,10 +47,10 @@ RAW = [raw_row("DENSE", n * 180, price(n)) for n in range(480 * 7)] + [
 
 
 class Layers:
-    def __init__(self, spark, workspace):
+    def __init__(self, spark, workspace, raw=RAW):
         self.spark, self.workspace = spark, workspace
         self.silver, self.gold = workspace.table("silver"), workspace.table("gold")
-        self.raw = list(RAW)
+        self.raw = list(raw)
         source = workspace.view(raw_frame(spark, self.raw), "bronze")
         refresh.rebuild_layers(spark, source, self.silver, self.gold)
 
@@ -71,17 +78,28 @@ def stored(spark, workspace):
 
 
 def stop_while_committing(monkeypatch, table_suffix):
-    """Fail the next overwrite of a table at its worst moment: old days gone, new ones not there."""
-    publish = Table._publish
+    """Fail the next write to a table at its worst moment.
 
-    def lose_days(table, rows, days):
+    An overwrite has removed the old partitions and not added the new ones; an append has added half.
+    """
+    publish, add = Table._publish, Table._add
+
+    def lose_partitions(table, rows, partitions):
+        if not table.name.endswith(table_suffix):
+            return publish(table, rows, partitions)
+        monkeypatch.undo()
+        table._drop_partitions(partitions)
+        raise Stopped
+
+    def add_half(table, rows):
         if not table.name.endswith(table_suffix):
-            return publish(table, rows, days)
-        monkeypatch.setattr(Table, "_publish", publish)
-        table._drop_days(days)
+            return add(table, rows)
+        monkeypatch.undo()
+        add(table, rows.limit((rows.count() + 1) // 2))
         raise Stopped
 
-    monkeypatch.setattr(Table, "_publish", lose_days)
+    monkeypatch.setattr(Table, "_publish", lose_partitions)
+    monkeypatch.setattr(Table, "_add", add_half)
 
 
 def test_layers_are_partitioned_sorted_and_described(spark, workspace, stored):
@@ -133,7 +151,7 @@ def test_a_full_refresh_retries_a_stage_once_and_can_be_repeated(spark, workspac
     payloads = spark.sql("SELECT 1L, 'A', now(), ?", [snapshot]).toDF(
         *spark.createDataFrame([], PAYLOAD_SCHEMA).columns
     )
-    tables = [workspace.table(name) for name in ("bronze", "silver", "gold")]
+    names = [workspace.table(name) for name in ("bronze", "silver", "gold")]
     rebuild_gold, failures = refresh.rebuild_gold, [Stopped()]
 
     def flaky(*arguments):
@@ -144,9 +162,9 @@ def test_a_full_refresh_retries_a_stage_once_and_can_be_repeated(spark, workspac
     monkeypatch.setattr(refresh, "rebuild_gold", flaky)
     runs = [(payloads.limit(0), (0, 0, 0)), (payloads, (1, 1, 1)), (payloads, (1, 1, 1))]
     for batch, report in runs:
-        assert refresh.full_refresh(batch, *tables, retry_delay=0) == refresh.RefreshReport(*report)
+        assert refresh.full_refresh(batch, *names, retry_delay=0) == refresh.RefreshReport(*report)
     with pytest.raises(AnalysisException):
-        refresh.rebuild_layers(spark, workspace.table("absent"), *tables[1:], retry_delay=0)
+        refresh.rebuild_layers(spark, workspace.table("absent"), *names[1:], retry_delay=0)
 
 
 def test_updates_rewrite_only_the_days_that_they_reach(stored):
@@ -173,14 +191,102 @@ def test_a_merge_keeps_all_imported_quotes_that_have_no_time(spark, workspace):
 
 
 @pytest.mark.parametrize("table", ["silver", "gold"])
-def test_the_next_merge_finishes_one_that_was_stopped(stored, monkeypatch, table):
+@pytest.mark.parametrize("second", [DAY, 7 * DAY - 9], ids=["correction", "new quotes"])
+def test_the_next_merge_finishes_one_that_was_stopped(stored, monkeypatch, table, second):
     stop_while_committing(monkeypatch, table)
     with pytest.raises(Stopped):
-        stored.update(raw_row("SPARSE", DAY + 1, 5))
+        stored.update(*(raw_row("SPARSE", second + n, 5, volume=11) for n in (0, 1, DAY + 1)))
     stored.update(raw_row("DENSE", 7 * DAY, 5))
     stored.assert_like_a_rebuild()
 
 
+def test_resends_stage_nothing_and_new_quotes_rewrite_no_file(spark, stored, monkeypatch):
+    staged, stage = [], tables.stage
+
+    def counting(rows, folder):
+        staged.append((saved := stage(rows, folder)).count())
+        return saved
+
+    monkeypatch.setattr(tables, "stage", counting)
+    assert stored.update(*RAW[::50]) == [[], []]
+    assert staged == [0]
+
+    before = [data_files(stored.workspace, name)["2024-01-07"] for name in ("silver", "gold")]
+    for second in 7 * DAY - 60, 7 * DAY - 30:
+        stored.update(raw_row("DENSE", second, 5), raw_row("SPARSE", second, 5))
+    assert staged == [0, 2, 2, 2, 2]
+    for files, name, layout in zip(before, ("silver", "gold"), (silver.SILVER, gold.GOLD)):
+        assert files < data_files(stored.workspace, name)["2024-01-07"]
+        table = Table(spark, stored.workspace.table(name), layout)
+        assert compaction.compact_sorted(table) == [date(2024, 1, 7)]
+        assert len(data_files(stored.workspace, name)["2024-01-07"]) == 1
+    stored.assert_like_a_rebuild()
+
+
+def test_with_hourly_partitions_a_correction_rewrites_only_its_hours(spark, workspace, monkeypatch):
+    with setting(spark, tables.HOURLY_SETTING, "true"):
+        stored = Layers(spark, workspace, RAW[:600])
+    folder = Path(urlparse(workspace.path("tables")).path)
+    before = set(folder.rglob("*.parquet"))
+    stored.update(raw_row("DENSE", DAY + 4 * 3600, 5, volume=11), raw_row("NEW", 10**15, 5))
+    gone = {path.relative_to(folder).parts[:3] for path in before if not path.exists()}
+    assert gone == {
+        (name, "event_date=2024-01-02", f"partition_hour={hour}")
+        for name, hour in [("silver", 4), ("gold", 4), ("gold", 5)]
+    }
+
+    stop_while_committing(monkeypatch, "silver")
+    with pytest.raises(Stopped):
+        stored.update(raw_row("DENSE", 0, 5, volume=11), raw_row("NEW", 10**15, 6, volume=11))
+    stored.update(raw_row("DENSE", 1, 5))
+    stored.assert_like_a_rebuild()
+
+
+def test_the_days_that_the_calendar_reform_skipped_are_days_like_others(spark, workspace):
+    second = (date(1582, 10, 10) - date(2024, 1, 1)).days * DAY
+    stored = Layers(spark, workspace, [raw_row("OLD", second + n * DAY, 5) for n in (-9, 0, 5)])
+    stored.assert_like_a_rebuild()
+    stored.update(raw_row("OLD", second, 6, volume=11), raw_row("OLD", second + DAY, 7))
+    stored.assert_like_a_rebuild()
+
+
+@pytest.mark.parametrize("broadcast_rows", ["0", "1000"])
+def test_a_merge_of_any_size_leaves_other_spellings_of_a_time_alone(spark, workspace, broadcast_rows):
+    def quotes(*rows):
+        columns = "symbol string, regularmarkettime string, regularmarketprice string"
+        return silver.valid_quotes(spark.createDataFrame(rows, columns))
+
+    table = Table(spark, workspace.table("silver"), silver.SILVER)
+    table.replace(silver.best_versions(quotes(("A", "60", "1"), ("A", "060", "2"), ("B", "60", "3"))))
+    with setting(spark, BROADCAST_ROWS_SETTING, broadcast_rows):
+        silver.merge_quotes(quotes(("B", "60", "4"), ("C", "60", "5")), table.name)
+    assert sorted(row.close for row in table.read().collect()) == [1, 2, 4, 5]
+
+
+def test_a_failed_overwrite_leaves_a_table_without_days_as_it_was(spark, workspace):
+    table = Table(spark, workspace.table("latest"), views.LATEST)
+    rows = spark.range(5).selectExpr("string(id) AS symbol")
+    table.replace(rows)
+    failing = rows.repartition(2).withColumn("symbol", F.raise_error("unreadable").cast("string"))
+    with pytest.raises(Exception, match="unreadable"):
+        table._publish(table._with_partition_columns(failing), [0])
+    assert sorted(table.read().collect()) == rows.collect()
+    assert table.replace(rows.limit(0)) == table.read().count() == 0
+
+
+def test_scratch_is_released_after_a_block(spark):
+    kept = materialize(spark.range(3), "kept")
+    with releasing_scratch():
+        inner = Workspace(spark)
+        rows = materialize(kept, "released")
+        rows.write.saveAsTable(inner.table("rows"))
+        made = [Path(urlparse(path).path) for path in (inner.folder, *rows.inputFiles())]
+        assert all(path.exists() for path in made)
+    assert not any(path.exists() for path in made)
+    assert not spark.catalog.databaseExists(inner.database)
+    assert kept.count() == 3
+
+
 def test_a_stopped_compaction_loses_and_doubles_nothing(spark, workspace, monkeypatch):
     table, rows = workspace.table("bronze"), raw_frame(spark, RAW[:10])
     for _ in range(2):
@@ -214,10 +320,10 @@ def feed(spark, workspace, start, *batches):
 
 
 def test_a_restarted_stream_repeats_its_batch_without_harm(spark, workspace, monkeypatch):
-    tables = workspace.table("silver"), workspace.table("gold")
+    names = workspace.table("silver"), workspace.table("gold")
 
     def start(stream, _, checkpoint, every):
-        return layers.start_refresh(stream, *tables, checkpoint, every)
+        return layers.start_refresh(stream, *names, checkpoint, every)
 
     late, rest = raw_frame(spark, RAW[::5]), raw_frame(spark, [x for x in RAW if x not in RAW[::5]])
     feed(spark, workspace, start, rest)
@@ -226,7 +332,7 @@ def test_a_restarted_stream_repeats_its_batch_without_harm(spark, workspace, mon
         feed(spark, workspace, start, late)
     feed(spark, workspace, start, late.limit(0))
     expected = gold.gold_features(silver.silver_quotes(raw_frame(spark, RAW)))
-    assert_same_rows(read_table(spark, tables[1]), expected, 0, 0)
+    assert_same_rows(read_table(spark, names[1]), expected, 0, 0)
 
 
 def test_bars_survive_a_stop_without_rewriting_any_quote(spark, workspace, monkeypatch):

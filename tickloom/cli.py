@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.catalog import all_queries
 from tickloom.plans import compaction
 from tickloom.plans.bronze import quarantine_payloads
-from tickloom.plans.gold import backfill_gold
+from tickloom.plans.gold import GOLD, backfill_gold
 from tickloom.plans.refresh import full_refresh, incremental_refresh, rebuild_layers
-from tickloom.plans.silver import valid_quotes
+from tickloom.plans.silver import SILVER, valid_quotes
 from tickloom.quality.storage import stale_gold_days
 from tickloom.schema import PAYLOAD_SCHEMA
+from tickloom.scratch import releasing_scratch
 from tickloom.session import build_session
-from tickloom.sources.tables import read_table
+from tickloom.sources.tables import Table, read_table
 from tickloom.streaming import layers
 from tickloom.streaming.runner import EVERY_MINUTE
 
@@ -32,9 +33,16 @@ def poll(spark: SparkSession, symbols: str, fetch: str, payloads: str, checkpoin
     polling.awaitTermination()
 
 
-def refresh(spark: SparkSession, payloads: str, bronze: str, silver: str, gold: str) -> None:
+def refresh(
+    spark: SparkSession,
+    payloads: str,
+    bronze: str,
+    silver: str,
+    gold: str,
+    rejects: str | None = None,
+) -> None:
     """Append a folder of payloads to bronze, then rebuild silver and gold."""
-    print(full_refresh(_payloads(spark, payloads), bronze, silver, gold))
+    print(full_refresh(_payloads(spark, payloads), bronze, silver, gold, quarantine=rejects))
 
 
 def follow(
@@ -45,11 +53,13 @@ def follow(
     gold: str,
     checkpoint: str,
     once: bool = False,
+    rejects: str | None = None,
 ) -> None:
     """Take each new file of a landing folder through all three layers, incrementally."""
     stream = spark.readStream.schema(PAYLOAD_SCHEMA).parquet(payloads)
     every = None if once else EVERY_MINUTE
-    layers.start_all_layers(stream, bronze, silver, gold, checkpoint, every).awaitTermination()
+    tables = bronze, silver, gold
+    layers.start_all_layers(stream, *tables, checkpoint, every, quarantine=rejects).awaitTermination()
 
 
 def rebuild(spark: SparkSession, bronze: str, silver: str, gold: str) -> None:
@@ -82,18 +92,29 @@ def quarantine(spark: SparkSession, payloads: str, table: str) -> None:
     print(quarantine_payloads(_payloads(spark, payloads), table), "rejected payloads")
 
 
-def compact(spark: SparkSession, bronze: str, target_mb: int = 128) -> None:
-    """Merge bronze's small files."""
-    print(len(compaction.compact(spark, bronze, target_mb * 2**20)), "days compacted")
+def compact(
+    spark: SparkSession,
+    bronze: str,
+    silver: str | None = None,
+    gold: str | None = None,
+    target_mb: int = 128,
+) -> None:
+    """Merge the small files of bronze, and of silver and gold if they are named."""
+    days = compaction.compact(spark, bronze, target_mb * 2**20)
+    for name, layout in (silver, SILVER), (gold, GOLD):
+        if name:
+            days += compaction.compact_sorted(Table(spark, name, layout), target_mb * 2**20)
+    print(len(days), "days compacted")
 
 
 def query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> None:
     """Run a ready-made query over a data folder."""
-    rows = all_queries()[name](spark, data_dir)
-    if output:
-        rows.write.parquet(output)
-    else:
-        rows.show(truncate=False)
+    with releasing_scratch():
+        rows = all_queries()[name](spark, data_dir)
+        if output:
+            rows.write.parquet(output)
+        else:
+            rows.show(truncate=False)
 
 
 def queries() -> None:
@@ -114,6 +135,7 @@ _OPTIONS = {
     "silver": {"help": "name of the silver table"},
     "gold": {"help": "name of the gold table"},
     "table": {"help": "name of the table to append to"},
+    "rejects": {"help": "name of a table that keeps the payloads which bronze cannot take"},
     "checkpoint": {"help": "shared folder in which the stream keeps its progress"},
     "once": {"help": "catch up and stop", "action": "store_true"},
     "first_day": {"help": "first UTC day, as YYYY-MM-DD", "type": date.fromisoformat},

@@ -14,6 +14,7 @@ DAY = 86400
 # Epoch seconds of the first and last second of the years 1 to 9999.
 FIRST_SECOND = -62135596800
 LAST_SECOND = 253402300799
+_CALENDAR_REFORM = date(1582, 10, 15)
 
 
 def epoch_to_timestamp(seconds: Column) -> Column:
@@ -44,6 +45,9 @@ def seconds_between(earlier: Column | str, later: Column | str) -> Column:
 def on_days(day_column: str, days: Iterable[date | None]) -> Column:
     """A partition-pruning test for the given days, where ``None`` is the day of undated rows."""
     days = set(days)
-    listed = ", ".join(f"DATE '{day}'" for day in sorted(days - {None}))
-    test = F.expr(f"`{day_column}` IN ({listed})") if listed else F.lit(False)
+    dated = sorted(days - {None})
+    # On its way to a Parquet scan, Spark would shift a day that the calendar reform skipped.
+    form = "unix_date({})" if dated and dated[0] < _CALENDAR_REFORM else "{}"
+    listed = ", ".join(form.format(f"DATE '{day}'") for day in dated)
+    test = F.expr(f"{form.format(f'`{day_column}`')} IN ({listed})") if dated else F.lit(False)
     return test | F.col(day_column).isNull() if None in days else test

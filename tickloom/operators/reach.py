@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import on_days
 from tickloom.functions.rolling import before, so_far
 from tickloom.operators.joins import attach
-from tickloom.operators.series import MAX_LISTED_SYMBOLS, price_series, with_offsets
+from tickloom.operators.series import price_series, with_offsets
 from tickloom.scratch import cut_lineage
 
 SYMBOL_DAY = ["symbol", "event_date"]
@@ -23,6 +23,9 @@ SYMBOL_DAY = ["symbol", "event_date"]
 # A symbol that is quoted at least hourly fills the longest default frame within this many days.
 NEAR_DAYS = 9
 
+# Fewer symbols than this are named in a filter, which the scan can use; with more, all are read.
+MAX_LISTED_SYMBOLS = 500
+
 
 class Scope:
     """The stale (symbol, day) pairs, and the earlier ones needed to recompute them."""
@@ -41,23 +44,28 @@ class Scope:
 
     def stale(self, results: DataFrame) -> DataFrame:
         """Of the results computed from ``inputs``, those of the stale pairs."""
-        if self._all_stale:
-            return results
-        return self._joined(results, self._pairs.where("stale"), "semi")
+        return results if self._all_stale else self.affected(results)
 
-    def unaffected(self, rows: DataFrame) -> DataFrame:
-        """The rows of all pairs that are not stale."""
-        return self._joined(rows, self._pairs.where("stale"), "anti")
+    def affected(self, rows: DataFrame) -> DataFrame:
+        """Of any rows, those of the stale pairs."""
+        return self._joined(rows, self._pairs.where("stale"), "semi")
 
     def _joined(self, rows: DataFrame, pairs: DataFrame, how: str) -> DataFrame:
         return attach(rows, pairs, SYMBOL_DAY, how, at_most=self._size)
 
 
 def scope_of_days(quotes: DataFrame, days: Collection[date], lookback: int) -> Scope:
-    """Whole days, whose rows each depend on the ``lookback`` rows before them."""
-    earlier = price_series(quotes).where(F.col("event_date") <= max(days, default=date.min))
-    ledger = with_offsets(earlier.groupBy(*SYMBOL_DAY).count(), "event_date")
-    return Scope(_with_lookback(ledger.withColumn("stale", on_days("event_date", days)), lookback))
+    """Whole days, whose rows each depend on the ``lookback`` rows before them.
+
+    Days long before are read only for the symbols that are quoted too rarely to do without them.
+    """
+    day, stale, series = F.col("event_date"), on_days("event_date", days), price_series(quotes)
+    first, last = (F.lit(str(f(days, default=date.min))).cast("date") for f in (min, max))
+    is_far = day < F.date_sub(first, NEAR_DAYS)
+    near = cut_lineage(series.where(~is_far & (day <= last)).groupBy(*SYMBOL_DAY).count())
+    sparse = with_offsets(near, "event_date").where(stale & (F.col("rows_before") < lookback))
+    ledger = with_offsets(near.unionByName(_far_counts(series.where(is_far), sparse)), "event_date")
+    return Scope(_with_lookback(ledger.withColumn("stale", stale), lookback))
 
 
 def scope_of_changes(
@@ -110,12 +118,18 @@ def _counts_around(
         return counts
 
     counts = cut_lineage(counts)
-    sparse = [row.symbol for row in _sparse_symbols(counts, reach, far).take(MAX_LISTED_SYMBOLS)]
-    wanted = is_far & F.col("symbol").isin(sparse) if len(sparse) < MAX_LISTED_SYMBOLS else is_far
-    far_counts = series.where(wanted).groupBy(*SYMBOL_DAY).count()
+    far_counts = _far_counts(series.where(is_far), _sparse_symbols(counts, reach, far))
     return counts.unionByName(far_counts, allowMissingColumns=True)
 
 
+def _far_counts(far: DataFrame, sparse: DataFrame) -> DataFrame:
+    """Quotes per day for at least the ``sparse`` symbols. Without any, no file is opened."""
+    listed = [row.symbol for row in sparse.select("symbol").distinct().take(MAX_LISTED_SYMBOLS)]
+    if len(listed) < MAX_LISTED_SYMBOLS:
+        far = far.where(F.col("symbol").isin(listed))
+    return far.groupBy(*SYMBOL_DAY).count()
+
+
 def _far_days(stored: Collection[date | None], changed: Collection[date]) -> list[date]:
     """The stored days that are not near a changed one, unless too few to be worth sparing."""
     steps = range(-NEAR_DAYS, NEAR_DAYS + 1)
@@ -133,12 +147,8 @@ def _sparse_symbols(counts: DataFrame, reach: int, far: Collection[date]) -> Dat
         for first, last in ((-NEAR_DAYS, -1), (1, NEAR_DAYS))
     )
     extends = (behind < reach) & (day > min(far)) | (ahead < reach) & (day < max(far))
-    return (
-        counts.withColumn("extends", extends)
-        .where(F.col("extends") & F.col("last_change").isNotNull())
-        .select("symbol")
-        .distinct()
-    )
+    changed = F.col("last_change").isNotNull()
+    return counts.withColumn("extends", extends).where(F.col("extends") & changed)
 
 
 def _with_lookback(ledger: DataFrame, lookback: int) -> DataFrame:

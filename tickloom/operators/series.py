@@ -3,7 +3,7 @@
 A window partitioned by symbol puts a symbol's whole history into one task. ``split_series`` cuts
 long histories at day boundaries instead, and copies the neighbouring hours that a frame can reach
 into each segment as context. Windows over ``segment_window`` then give the segment's own rows
-exactly the values they have in the uncut series, and the quotes are still shuffled only once.
+exactly the values they have in the uncut series, without a shuffle to number the rows.
 
 A symbol has at most one quote a second, so a day never holds more than 86,400 of them.
 """
@@ -12,13 +12,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import DAY, HOUR, period_number, utc_date
 from tickloom.functions.numbers import INFINITY
 from tickloom.functions.rolling import so_far
-from tickloom.operators.joins import attach
+from tickloom.operators.joins import attach, fits_broadcast
+from tickloom.scratch import cut_lineage
 
 SEGMENT_ROWS_SETTING = "spark.tickloom.segmentRows"
 _MIN_SEGMENT_ROWS = 20_000
@@ -28,9 +29,8 @@ _MIN_TASKS = 8
 # A quote is matched only with the segments that read from its span of time, so the cost of
 # placing it does not grow with the length of its series.
 _SPAN_HOURS = 32 * 24
-
-# Fewer symbols than this are named in a filter, which the scan can use; with more, all are read.
-MAX_LISTED_SYMBOLS = 500
+# The cut symbols are marked by a hash of this many values, which bounds the broadcast of the marks.
+_SYMBOL_MARKS = 2**22
 
 
 def dated_quotes(quotes: DataFrame) -> DataFrame:
@@ -71,27 +71,27 @@ def split_series(
     lookback: int = 0,
     lookahead: int = 0,
     enrich: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Partition dated rows into segments with at least the given rows of context on each side.
 
-    Counts the rows per symbol right away, to see which series need cutting. Adds ``segment``,
-    the number of the symbol's rows before the segment's first own row, and ``own``, which is
-    false on context rows. If any series is cut, ``continued`` marks the segments that have a
-    later one. ``enrich`` may add columns before the shuffle, without being run for the count.
+    Scans the rows once right away for their ``hourly_counts``, unless those are given. Adds
+    ``segment``, the number of the symbol's rows before the segment's first own row, and ``own``,
+    which is false on context rows. If any series is cut, ``continued`` marks the segments that have
+    a later one. ``enrich`` may add columns before the shuffle, without being run for the count.
     """
-    total, longest = _lengths(series)
-    segment_rows, tasks = _sizing(series.sparkSession, total)
-    long_symbols = [symbol for symbol, length in longest.items() if length > segment_rows]
-    if not long_symbols:
-        return as_one_segment(enrich(series).repartition(tasks, "symbol"))
-
-    all_listed = len(long_symbols) < MAX_LISTED_SYMBOLS
-    candidates = series.where(F.col("symbol").isin(long_symbols)) if all_listed else series
-    bounds = _by_span(_segment_bounds(candidates, segment_rows, lookback, lookahead))
-    hour = period_number("event_time", HOUR)
+    counts = hourly_counts(series) if counts is None else counts
+    total, longest = (x or 0 for x in counts.agg(F.sum("length"), F.max("length")).first())
+    segment_rows, tasks = sizing(series.sparkSession, total)
     rows = enrich(series)
+    if longest <= segment_rows:
+        return as_one_segment(rows.repartition(tasks, "symbol"))
+
+    long_series = counts.where(F.col("length") > segment_rows)
+    bounds = _by_span(_segment_bounds(long_series, segment_rows, lookback, lookahead))
+    hour = period_number("event_time", HOUR)
     return (
-        attach(rows.withColumn("span", _span(hour)), bounds, ["symbol", "span"], "left")
+        _with_bounds(rows.withColumn("span", _span(hour)), bounds)
         .where(F.col("segment").isNull() | hour.between(F.col("read_from"), F.col("read_to")))
         .withColumn("own", hour.between(F.col("own_from"), F.col("own_to")))
         .selectExpr(*rows.columns, "segment", "own", "continued")
@@ -100,6 +100,16 @@ def split_series(
     )
 
 
+def hourly_counts(series: DataFrame) -> DataFrame:
+    """One stored row per symbol: its ``length``, and its ``hours`` as structs of hour and count.
+
+    However often a symbol is quoted, its array grows by at most 8,784 entries a year.
+    """
+    counts = series.groupBy("symbol", period_number("event_time", HOUR).alias("hour")).count()
+    hours = F.collect_list(F.struct("hour", "count")).alias("hours")
+    return cut_lineage(counts.groupBy("symbol").agg(F.sum("count").alias("length"), hours))
+
+
 def with_offsets(counts: DataFrame, period: str) -> DataFrame:
     """Add ``rows_before`` and ``rows_through``, the symbol's rows before and up to each period."""
     through = F.sum("count").over(so_far(Window.partitionBy("symbol").orderBy(period)))
@@ -108,26 +118,31 @@ def with_offsets(counts: DataFrame, period: str) -> DataFrame:
     )
 
 
-def _lengths(series: DataFrame) -> tuple[int, dict[str, int]]:
-    """The number of all rows, and those of the ``MAX_LISTED_SYMBOLS`` longest series."""
-    seen = Observation()
-    lengths = series.groupBy("symbol").count().observe(seen, F.sum("count").alias("total"))
-    longest = dict(lengths.orderBy(F.desc("count")).take(MAX_LISTED_SYMBOLS))
-    return seen.get["total"] if longest else 0, longest
-
-
-def _sizing(spark: SparkSession, total: int) -> tuple[int, int]:
-    """Rows per segment and number of tasks: given enough rows, several of each per core."""
+def sizing(spark: SparkSession, total: int) -> tuple[int, int]:
+    """Rows per segment and number of tasks: a few segments a task, however small the cluster."""
     cores = spark.sparkContext.defaultParallelism
     fitting = min(max(total // (16 * cores), _MIN_SEGMENT_ROWS), _MAX_SEGMENT_ROWS)
     one_wave = max(min(total // _MIN_TASK_ROWS, cores), _MIN_TASKS)
-    most_tasks = max(32 * cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    tasks = min(max(total // (4 * fitting), one_wave), most_tasks)
+    tasks = max(total // (4 * fitting), one_wave)
     return int(spark.conf.get(SEGMENT_ROWS_SETTING, str(fitting))), tasks
 
 
+def _with_bounds(rows: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Left-join the bounds. If that takes a shuffle, it is salted and uncut symbols bypass it."""
+    keys, bounds = ["symbol", "span"], cut_lineage(bounds)
+    count = bounds.count()
+    if fits_broadcast(rows.sparkSession, count):
+        return attach(rows, bounds, keys, "left", at_most=count)
+
+    mark = F.pmod(F.hash("symbol"), F.lit(_SYMBOL_MARKS))
+    marks = F.broadcast(cut_lineage(bounds.select(mark.alias("mark")).distinct()))
+    cut, uncut = (rows.join(marks, mark == F.col("mark"), how) for how in ("semi", "anti"))
+    joined = attach(cut, bounds, keys, "left", spread_by=F.col("event_time"), at_most=count)
+    return joined.unionByName(uncut, allowMissingColumns=True)
+
+
 def _segment_bounds(
-    series: DataFrame, segment_rows: int, lookback: int, lookahead: int
+    long_series: DataFrame, segment_rows: int, lookback: int, lookahead: int
 ) -> DataFrame:
     """One row per segment of a long series: the hours that it owns, and those that it reads."""
     per_symbol, hour = Window.partitionBy("symbol"), F.col("hour")
@@ -136,17 +151,14 @@ def _segment_bounds(
     # A frame that reaches beyond an hour's first or last row needs the neighbouring hour too.
     behind = per_symbol.orderBy("rows_before").rangeBetween(1 - lookback, 0)
     ahead = per_symbol.orderBy("rows_through").rangeBetween(0, lookahead - 1)
-    counts = series.groupBy("symbol", period_number("event_time", HOUR).alias("hour")).count()
     return (
-        with_offsets(counts, "hour")
+        with_offsets(long_series.select("symbol", "length", F.inline("hours")), "hour")
         .withColumns(
             {
                 "previous": F.coalesce(F.lag(hour).over(in_order), hour),
                 "next": F.coalesce(F.lead(hour).over(in_order), hour),
-                "length": F.sum("count").over(per_symbol),
             }
         )
-        .where(F.col("length") > segment_rows)
         .withColumns(
             {
                 "part": F.floor(F.min("rows_before").over(per_day) / segment_rows),

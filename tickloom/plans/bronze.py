@@ -17,62 +17,72 @@ from tickloom.operators.flatten import conform_types
 from tickloom.scratch import scratch_folder, staged
 from tickloom.sources.columns import (
     BOOKKEEPING,
-    Fields,
+    BatchContents,
     as_columns,
     column_name,
-    discover_fields,
-    discover_fields_by,
+    describe_batches,
 )
 from tickloom.sources.files import read_files
 from tickloom.sources.payloads import accepted_payloads, screen_payloads
-from tickloom.sources.tables import Layout, Table, distinct_days
+from tickloom.sources.tables import Layout, Table
 
 log = logging.getLogger(__name__)
 
-BRONZE = Layout("Raw quotes as they were loaded, never updated.", "ingest_date")
-QUARANTINE = Layout("Answers of the quote service that bronze could not take.", "ingest_date")
+BRONZE = Layout("Raw quotes as they were loaded, never updated.", "ingest_date", key=("poll_id",))
+QUARANTINE = Layout(
+    "Answers of the quote service that bronze could not take.", "ingest_date", key=("poll_id",)
+)
 
 
 @dataclass(frozen=True)
 class LoadReport:
-    """What one batch wrote, which fields it added, and how many fields the table then had."""
+    """What one batch wrote and left out, which fields it added, and how many the table then had."""
 
     rows_written: int
     new_fields: tuple[str, ...]
     field_count: int
+    rows_rejected: int = 0
 
 
-def ingest_payloads(payloads: DataFrame, table: str, batch_id: int | None = None) -> LoadReport:
+def ingest_payloads(
+    payloads: DataFrame, table: str, batch_id: int | None = None, quarantine: str | None = None
+) -> LoadReport:
     """Append the acceptable payloads, with one column per top-level key in lower case.
 
     A new key adds a column of the type that fits its values; stored columns never change. With
-    a ``batch_id``, repeating an interrupted batch stores no payload twice.
+    a ``batch_id``, repeating an interrupted batch stores no payload twice. The other payloads are
+    counted, and kept in the table ``quarantine`` if one is named.
     """
-    with staged(accepted_payloads(payloads), "accepted") as accepted:
-        return ingest_accepted(accepted, table, batch_id)
+    with staged(screen_payloads(payloads), "screened") as screened:
+        return ingest_screened(screened, table, batch_id, quarantine)
 
 
-def ingest_accepted(accepted: DataFrame, table: str, batch_id: int | None = None) -> LoadReport:
-    """``ingest_payloads`` for payloads that are already screened. It reads them twice."""
-    return _append(accepted, discover_fields(accepted), table, batch_id)
+def ingest_screened(
+    screened: DataFrame, table: str, batch_id: int | None = None, quarantine: str | None = None
+) -> LoadReport:
+    """``ingest_payloads`` for payloads that are already screened and stored."""
+    if quarantine:
+        _quarantine(screened, quarantine)
+    contents = describe_batches(screened, F.lit(True))[True]
+    return _append(accepted_payloads(screened), contents, table, batch_id)
 
 
-def ingest_day_by_day(payloads: DataFrame, table: str) -> dict[date, LoadReport]:
+def ingest_day_by_day(
+    payloads: DataFrame, table: str, quarantine: str | None = None
+) -> dict[date, LoadReport]:
     """Load a backlog as one batch per UTC day of ``polled_at``, oldest first."""
     spark, day = payloads.sparkSession, F.col("ingest_date")
-    dated = payloads.withColumn("ingest_date", utc_date("polled_at"))
-    days = sorted(distinct_days(dated, "ingest_date"))
-    if not days:
-        ingest_payloads(payloads, table)
-        return {}
-
+    screened = screen_payloads(payloads).withColumn("ingest_date", utc_date("polled_at"))
     # Screening the backlog and sorting it into days once spares every batch a scan of the others.
     with scratch_folder(spark, "backlog") as folder:
-        accepted = accepted_payloads(dated)
-        accepted.write.partitionBy("ingest_date").parquet(folder)
-        backlog = spark.read.schema(accepted.schema).parquet(folder)
-        fields = discover_fields_by(backlog, day)
-        return {x: _append(backlog.where(day == x), fields.get(x, {}), table) for x in days}
+        screened.write.partitionBy("ingest_date").parquet(folder)
+        backlog = spark.read.schema(screened.schema).parquet(folder)
+        if not (batches := describe_batches(backlog, day)):
+            ingest_screened(backlog, table)
+        if quarantine:
+            _quarantine(backlog, quarantine)
+        accepted = accepted_payloads(backlog)
+        return {x: _append(accepted.where(day == x), batches[x], table) for x in sorted(batches)}
 
 
 def ingest_snapshots(snapshots: DataFrame, table: str, load_time: str = "loaded_at") -> int:
@@ -93,28 +103,32 @@ def ingest_files(
 
 
 def quarantine_payloads(payloads: DataFrame, table: str) -> int:
-    """Append the payloads that ``ingest_payloads`` leaves out, unchanged and with the reason."""
-    rejected = (
-        screen_payloads(payloads)
-        .where(F.col("reason").isNotNull())
-        .select(*payloads.columns, "reason", "bad_field")
-        .withColumn("ingest_date", utc_date("polled_at"))
-    )
-    return Table(payloads.sparkSession, table, QUARANTINE).append(rejected)
+    """Store the payloads that ``ingest_payloads`` leaves out, unchanged and with the reason.
+
+    Each ``poll_id`` is stored once, so a rerun adds nothing. Returns how many were new.
+    """
+    with staged(screen_payloads(payloads).where("reason IS NOT NULL"), "rejected") as rejected:
+        return _quarantine(rejected, table)
+
+
+def _quarantine(screened: DataFrame, table: str) -> int:
+    given = [name for name in screened.columns if name not in ("kinds", "bad_field", "reason")]
+    rejected = screened.where("reason IS NOT NULL").select(*given, "reason", "bad_field")
+    dated = rejected.withColumn("ingest_date", utc_date("polled_at"))
+    return Table(screened.sparkSession, table, QUARANTINE).append_new(dated)
 
 
 def _append(
-    accepted: DataFrame, fields: Fields, table: str, batch_id: int | None = None
+    accepted: DataFrame, batch: BatchContents, table: str, batch_id: int | None = None
 ) -> LoadReport:
     bronze = Table(accepted.sparkSession, table, BRONZE)
     stored_types = dict(bronze.read().dtypes) if bronze.exists() else {}
-    rows = as_columns(accepted, fields, stored_types)
-    if batch_id is None:
-        written = bronze.append(rows)
-    else:
-        written = bronze.append_once(rows, ["poll_id"], batch_id)
-
-    new_fields = sorted(name for name in fields if column_name(name) not in stored_types)
-    field_count = len(stored_types.keys() - set(BOOKKEEPING)) + len(new_fields)
-    log.info("%s: %d rows written, %d new fields", table, written, len(new_fields))
-    return LoadReport(written, tuple(new_fields), field_count)
+    rows = as_columns(accepted, batch, stored_types)
+    written = bronze.append(rows) if batch_id is None else bronze.append_once(rows, batch_id)
+
+    new = sorted(name for name in batch.fields if column_name(name) not in stored_types)
+    field_count = len(stored_types.keys() - set(BOOKKEEPING)) + len(new)
+    # A service that is down answers nothing usable, and must not pass for a quiet market.
+    level = logging.WARNING if batch.rejected > written else logging.INFO
+    log.log(level, "%s: %d rows, %d rejects, %d new fields", table, written, batch.rejected, len(new))
+    return LoadReport(written, tuple(new), field_count, batch.rejected)

@@ -1,4 +1,4 @@
-"""Merging the small files that frequent appends leave in bronze."""
+"""Merging the small files that frequent appends leave in a table."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.plans.bronze import BRONZE
-from tickloom.sources.tables import Table, read_table
+from tickloom.sources.tables import Day, Table, distinct_days, read_table
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
@@ -25,6 +25,26 @@ def file_statistics(spark: SparkSession, table: str) -> DataFrame:
     )
 
 
+def compact_sorted(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> list[Day]:
+    """``compact`` for silver, gold and other tables whose files are kept sorted.
+
+    A day is rewritten if one of its partitions has over twice the files that its size calls for.
+    """
+    table.recover()
+    day, path = table.layout.day_column, F.input_file_name().alias("path")
+    splits = table.read().select(day, path, F.input_file_block_start(), F.input_file_block_length())
+    crowded = (
+        splits.toDF(day, "path", "start", "bytes")
+        .distinct()
+        .groupBy(day, F.regexp_replace("path", "[^/]*$", ""))
+        .agg(F.countDistinct("path").alias("files"), F.sum("bytes").alias("bytes"))
+        .where(F.col("files") > 2 * F.ceil(F.col("bytes") / target_bytes))
+    )
+    if days := distinct_days(crowded, day):
+        table.rewrite_days(table.read_days(days))
+    return days
+
+
 def compact(spark: SparkSession, table: str, target_bytes: int = TARGET_FILE_BYTES) -> list[date]:
     """Rewrite the days that have more files than their size calls for, and return those days."""
     bronze = Table(spark, table, BRONZE)
@@ -43,5 +63,5 @@ def compact(spark: SparkSession, table: str, target_bytes: int = TARGET_FILE_BYT
         # A row's place in its old file spreads even exact copies evenly, and is stable on retry.
         place = F.hash("_metadata.file_path", "_metadata.row_index")
         rows = bronze.read_days(shards).withColumn("_file", span[0] + F.pmod(place, span[1]))
-        bronze.rewrite_days(rows, arrange=lambda saved: saved.repartitionById(total, "_file"))
+        bronze.rewrite_days(rows, lambda saved: saved.repartitionById(total, "_file"))
     return list(shards)

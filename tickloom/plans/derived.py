@@ -15,12 +15,10 @@ from pyspark.sql import DataFrame
 from tickloom.functions.clock import on_days
 from tickloom.operators.reach import scope_of_changes, scope_of_days
 from tickloom.operators.series import dated_quotes
-from tickloom.sources.tables import Layout, Table
+from tickloom.sources.tables import Table
 
 Derive = Callable[[DataFrame], DataFrame]
 
-QUOTE_LOG = Layout("Every version of the quotes so far.", cluster_by=("symbol", "event_time"))
-
 
 def derive_days(quotes: DataFrame, days: Collection[date], derive: Derive, reach: int) -> DataFrame:
     """The rows that ``derive(quotes)`` has on ``days``, computed from just the quotes they need."""
@@ -35,8 +33,8 @@ def refresh_derived(
 ) -> None:
     """Make ``table`` equal to ``derive`` of ``source`` again after ``changes`` went into that.
 
-    Only the (symbol, day) pairs that a change reaches are recomputed, and the other symbols' rows
-    on those days are carried over. Days that a stopped run was replacing are recomputed in full.
+    Only the (symbol, day) pairs that a change reaches are recomputed, and only the rows that come
+    out differently are written. Days that a stopped run was changing are recomputed in full.
     """
     quotes = source.read()
     if damaged := table.damaged_days():
@@ -48,18 +46,8 @@ def refresh_derived(
         return
     rows = scope.stale(derive(scope.inputs(quotes)))
     table.create_if_absent(rows.schema)
-    if stored_days := table.days().intersection(scope.stale_days):
-        rows = rows.unionByName(scope.unaffected(table.read_days(stored_days)))
     with table.at_risk(scope.stale_days):
-        table.replace_days(rows, scope.stale_days)
-
-
-def log_and_refresh(arrivals: DataFrame, log_name: str, table: Table, derive: Derive) -> None:
-    """Append quotes to a log, and recompute their symbols' days of ``table`` from it.
-
-    For a table whose rows depend on a single day. Unlike a merge this rewrites no stored quote.
-    ``derive`` gets all versions and copies, and so has to ignore a batch that was logged twice.
-    """
-    arrivals, log = dated_quotes(arrivals), Table(table.spark, log_name, QUOTE_LOG)
-    log.append(arrivals)
-    refresh_derived(table, log, arrivals, derive)
+        if stored_days := table.days().intersection(scope.stale_days):
+            table.apply(table.differences(scope.affected(table.read_days(stored_days)), rows))
+        else:
+            table.append(rows)

@@ -19,6 +19,7 @@ GOLD = Layout(
     "Per quote: VWAP, RSI, MACD, bands, trend line, stop levels, model features, "
     "a decision signal and a text summary.",
     cluster_by=("symbol", "event_time"),
+    hour_from="event_time",
 )
 
 # Each published metric, the indicator that it shows and its decimals.

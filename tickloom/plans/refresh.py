@@ -6,6 +6,7 @@ import logging
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,11 +25,12 @@ RETRY_DELAY_SECONDS = 60.0
 
 @dataclass(frozen=True)
 class RefreshReport:
-    """The rows appended to bronze, and the rows that silver and gold then held."""
+    """The rows appended to bronze, those that silver and gold then held, and those left out."""
 
     rows_loaded: int
     silver_rows: int
     gold_rows: int
+    rows_rejected: int = 0
 
 
 def rebuild_layers(
@@ -52,15 +54,18 @@ def full_refresh(
     gold: str,
     settings: IndicatorSettings = DEFAULT_SETTINGS,
     retry_delay: float = RETRY_DELAY_SECONDS,
+    quarantine: str | None = None,
 ) -> RefreshReport:
     """Append payloads to bronze, then rebuild silver and gold, even if nothing was appended.
 
     A failed stage is tried once more before the run fails. The run can always be repeated, as
-    payloads that reach bronze twice count once in silver.
+    payloads that reach bronze twice count once in silver. Rejected payloads are counted, and kept
+    in the table ``quarantine`` if one is named.
     """
-    load = _retry_once(lambda: ingest_payloads(payloads, bronze), bronze, retry_delay)
+    ingest = partial(ingest_payloads, payloads, bronze, quarantine=quarantine)
+    load = _retry_once(ingest, bronze, retry_delay)
     sizes = rebuild_layers(payloads.sparkSession, bronze, silver, gold, settings, retry_delay)
-    return RefreshReport(load.rows_written, *sizes)
+    return RefreshReport(load.rows_written, *sizes, load.rows_rejected)
 
 
 def incremental_refresh(

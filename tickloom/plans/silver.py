@@ -8,23 +8,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.casts import safe_cast
-from tickloom.functions.clock import epoch_to_timestamp, utc_date
+from tickloom.functions.clock import epoch_to_timestamp, on_days, utc_date
 from tickloom.functions.numbers import is_positive
 from tickloom.operators.dedup import best_row
 from tickloom.operators.joins import fits_broadcast
 from tickloom.schema import SILVER_COLUMNS, VALUE_FIELDS, VERSION_RANKING
-from tickloom.sources.tables import Layout, Table, read_table
+from tickloom.sources.tables import Layout, Table, matching, read_table
+
+# A quote whose time is unusable has no event_time. Its raw time is stored as `unparsed_time`,
+# which tells such quotes apart when later versions of them are merged in.
+_KEY = ("event_time", "symbol", "unparsed_time", "event_date")
 
 SILVER = Layout(
     "Valid, typed quotes: the highest-volume version of each symbol and quote time. "
     "Prices, volumes and market cap are in USD, and change_pct is in percent.",
     cluster_by=("symbol", "event_time"),
+    key=_KEY,
+    hour_from="event_time",
 )
 
-# A quote whose time is unusable has no event_time. Its raw time is stored as `unparsed_time`,
-# which tells such quotes apart when later versions of them are merged in.
-_KEY = ("event_time", "symbol", "unparsed_time", "event_date")
-
 
 def typed_quotes(bronze: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Every bronze row with the vendor's fields converted and renamed, plus its ``raw_time``.
@@ -105,7 +107,9 @@ def import_silver(quotes: DataFrame, target: str) -> int:
 def merge_quotes(
     quotes: DataFrame, target: str, on_change: Callable[[DataFrame], object] | None = None
 ) -> None:
-    """Merge valid quotes into a silver table, rewriting only the days on which one of them wins.
+    """Merge valid quotes into a silver table, rewriting only where one beats a stored quote.
+
+    New quotes are appended, and resends and losing versions write nothing.
 
     ``on_change`` brings dependent tables up to date. It gets the winning rows once they are
     stored, with an ``outcome`` of 'inserted' or 'updated'. If the run stops before it returns,
@@ -114,13 +118,9 @@ def merge_quotes(
     updates = as_stored(quotes)
     silver = Table(quotes.sparkSession, target, SILVER)
     silver.create_if_absent(updates.schema)
-
-    def report(merged: DataFrame) -> None:
-        if on_change:
-            on_change(merged.where(is_change()))
-
-    silver.recover(then=report)
-    silver.rewrite_days(_merged_days(silver, updates), is_change(), then=report)
+    silver.recover(then=on_change)
+    winners = merged_quotes(_contested(silver, updates), updates).where(is_change())
+    silver.apply(winners, then=on_change)
 
 
 def merged_quotes(stored: DataFrame, updates: DataFrame) -> DataFrame:
@@ -150,20 +150,25 @@ def is_change() -> Column:
     return F.col("outcome") != "unchanged"
 
 
-def _merged_days(silver: Table, updates: DataFrame) -> DataFrame:
-    """``merged_quotes`` for the days that have updates.
-
-    Where the updates are few, as a minute's are, only the stored quotes they contest are shuffled.
-    """
-    counts = dict(updates.groupBy("event_date").count().collect()) if silver.days() else {}
-    stored = silver.read_days(counts)
-    if not counts or not fits_broadcast(silver.spark, sum(counts.values())):
-        return merged_quotes(stored, updates)
-
-    keys = F.broadcast(updates.select(*(F.col(name).alias(f"updated_{name}") for name in _KEY)))
-    same_quote = [F.col(name).eqNullSafe(F.col(f"updated_{name}")) for name in _KEY]
-    untouched = stored.join(keys, same_quote, "anti").withColumn("outcome", F.lit("unchanged"))
-    return merged_quotes(stored.join(keys, same_quote, "semi"), updates).unionByName(untouched)
+def _contested(silver: Table, updates: DataFrame) -> DataFrame:
+    """The stored quotes that have an update. The number of updates only chooses the kind of join."""
+    second = F.unix_seconds("event_time")
+    per_day = updates.groupBy("event_date").agg(F.count("*"), F.min(second), F.max(second))
+    stored_days = silver.days()
+    touched = [row for row in per_day.collect() if row[0] in stored_days] if stored_days else []
+    if not touched:
+        return updates.limit(0)
+
+    days, counts, firsts, lasts = zip(*touched)
+    stored, keys = silver.read_days(days), updates.where(on_days("event_date", days))
+    # A range lets the scan skip the files that the day's earlier batches have appended. Spark
+    # would shift a bound from before the calendar reform, so old quotes go without.
+    if None not in days and min(firsts) >= 0:
+        first, last = (F.timestamp_seconds(F.lit(x)) for x in (min(firsts), max(lasts)))
+        stored = stored.where(F.col("event_time").between(first, last))
+    if fits_broadcast(silver.spark, sum(counts)):
+        return matching(stored, F.broadcast(keys), _KEY, "semi")
+    return matching(stored, keys.select(*_KEY).distinct().hint("merge"), _KEY, "semi")
 
 
 def _ranking(quotes: DataFrame) -> list[str]:

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_RELEASES: ContextVar[list[Callable[[], object]]] = ContextVar("releases")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may go without one."""
@@ -26,7 +29,30 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a folder under the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    on_release(lambda: _remove_own(spark, folder))
+    return folder
+
+
+@contextmanager
+def releasing_scratch() -> Iterator[None]:
+    """Remove the folders and workspaces that were made within the block, once it has succeeded.
+
+    A result reads from them, so it has to be stored or collected before the block ends.
+    """
+    releases: list[Callable[[], object]] = []
+    token = _RELEASES.set(releases)
+    try:
+        yield
+    finally:
+        _RELEASES.reset(token)
+    for release in reversed(releases):
+        release()
+
+
+def on_release(release: Callable[[], object]) -> None:
+    """Call ``release`` at the end of the enclosing ``releasing_scratch``, if there is one."""
+    _RELEASES.get([]).append(release)
 
 
 @contextmanager
@@ -34,8 +60,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     """A new folder that is removed when the block succeeds, and kept for recovery if it fails."""
     folder = new_folder(spark, purpose)
     yield folder
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    _remove_own(spark, folder)
 
 
 def stage(rows: DataFrame, folder: str) -> DataFrame:
@@ -63,3 +88,9 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(folder)
     return rows.checkpoint()
+
+
+def _remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that ``new_folder`` named in this run."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

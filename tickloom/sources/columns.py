@@ -6,16 +6,23 @@ import re
 import zlib
 from collections import defaultdict
 from collections.abc import Hashable, Mapping
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import utc_date
-from tickloom.operators.flatten import quoted
 from tickloom.schema import VENDOR_FIELDS
-from tickloom.sources.payloads import KINDS_OF_TYPE, NULL, flat_type, typed_values
-from tickloom.sources.tables import sql_text
+from tickloom.sources.payloads import (
+    KINDS_OF_TYPE,
+    NULL,
+    TEXT,
+    fields_as_json,
+    flat_type,
+    typed_values,
+    unrounded_values,
+)
 
 # Columns that describe the load. `unfit_values` is a JSON object of the values that their own
 # column cannot hold, such as text under a key that was numeric when its column was added.
@@ -30,11 +37,13 @@ DECLARED_TYPES = {
 }
 _DECLARED_KEYS = {key.lower(): key for key in DECLARED_TYPES}
 
-# More keys than this means that the service is sending data as keys, and the load fails.
-MAX_FIELDS = 10_000
 
-# For each key in lower case, its spellings and the kinds of value seen under each.
-Fields = Mapping[str, Mapping[str, set[str]]]
+@dataclass
+class BatchContents:
+    """For each accepted key in lower case, the kinds of value under each of its spellings."""
+
+    fields: Mapping[str, dict[str, set[str]]]
+    rejected: int = 0
 
 
 class _Spelling(NamedTuple):
@@ -54,55 +63,61 @@ def column_name(field: str) -> str:
     return f"key_{safe[:64]}_{zlib.crc32(field.encode()):08x}"
 
 
-def discover_fields(accepted: DataFrame) -> Fields:
-    """The fields of accepted payloads."""
-    return discover_fields_by(accepted, F.lit(True)).get(True, {})
-
-
-def discover_fields_by(accepted: DataFrame, batch: Column) -> dict[Hashable, Fields]:
-    """The fields of each value of ``batch``. Only keys and kinds leave the executors."""
-    per_key = (
-        accepted.select(batch.alias("batch"), F.explode("kinds").alias("key", "kind"))
-        .distinct()
-        .groupBy("key")
-        .agg(F.collect_list(F.struct("batch", "kind")))
-        .take(MAX_FIELDS + 1)
-    )
-    if len(per_key) > MAX_FIELDS:
-        raise ValueError(f"the payloads have more than {MAX_FIELDS} distinct keys")
-    found = defaultdict(lambda: defaultdict(lambda: defaultdict(set)))
-    for key, sightings in sorted(per_key):
-        for seen_in, kind in sightings:
-            found[seen_in][key.lower()][key] |= {kind} - {NULL}
-    return found
-
-
-def as_columns(accepted: DataFrame, fields: Fields, stored_types: Mapping[str, str]) -> DataFrame:
-    """The ``BOOKKEEPING`` columns and one column per field, of its stored type if it has one."""
-    columns, read_as, unfit = [], {}, {}
-    for field, kinds_by_key in fields.items():
+def describe_batches(screened: DataFrame, batch: Column) -> dict[Hashable, BatchContents]:
+    """What each value of ``batch`` holds. Only keys, kinds and counts leave the executors."""
+    accepted_kinds = F.when(F.col("reason").isNull(), F.col("kinds"))
+    sightings = screened.select(F.explode_outer(accepted_kinds), batch.alias("batch"))
+    counts = sightings.groupBy("key", "value", "batch").count().collect()
+    batches = defaultdict(lambda: BatchContents(defaultdict(lambda: defaultdict(set))))
+    for key, kind, seen_in, count in sorted(counts, key=lambda row: row.key or ""):
+        if key is None:
+            batches[seen_in].rejected = count
+        else:
+            batches[seen_in].fields[key.lower()][key] |= {kind} - {NULL}
+    return batches
+
+
+def as_columns(
+    accepted: DataFrame, batch: BatchContents, stored_types: Mapping[str, str]
+) -> DataFrame:
+    """The ``BOOKKEEPING`` columns and one column per field, of its stored type if it has one.
+
+    Keys are untrusted, so they enter the plan only as literals and never as SQL text.
+    """
+    columns, read_as, json_keys, unfit = [], {}, [], {}
+    for field, kinds_by_key in batch.fields.items():
         name = column_name(field)
         column_type = stored_types.get(name) or _new_type(field, kinds_by_key)
         candidates = []
         for key, seen, in_column, in_unfit_values in _spellings(field, kinds_by_key, column_type):
             unfit[key] = in_unfit_values
             value = f"value_{len(read_as)}"
+            if column_type == "string" and in_column - {TEXT}:
+                candidates.append(f"json_{len(json_keys)}")
+                json_keys.append(key)
             if in_column and in_column == seen:
                 read_as[key] = column_type
                 candidates.append(value)
             elif in_column:
                 read_as[key] = "string"
-                converted = f"try_cast({value} AS {column_type})"
-                candidates.append(f"if({_has_kind(key, in_column)}, {converted}, NULL)")
-        candidates.append(f"CAST(NULL AS {column_type})")
-        columns.append(f"coalesce({', '.join(candidates)}) AS {quoted(name)}")
+                fits = F.element_at("kinds", F.lit(key)).isin(sorted(in_column))
+                candidates.append(F.when(fits, F.col(value).try_cast(column_type)))
+        columns.append(F.coalesce(*candidates or [F.lit(None).cast(column_type)]).alias(name))
 
     if read_as:
         names = [f"value_{number}" for number in range(len(read_as))]
         accepted = accepted.select("*", typed_values(list(read_as), list(read_as.values()), names))
-    return accepted.selectExpr(
-        "poll_id", "polled_symbol", "polled_at", f"{_as_json(unfit)} AS unfit_values", *columns
-    ).withColumn("ingest_date", utc_date("polled_at"))
+    if json_keys:
+        names = [f"json_{number}" for number in range(len(json_keys))]
+        accepted = accepted.select("*", unrounded_values(json_keys, names))
+    return accepted.select(
+        "poll_id",
+        "polled_symbol",
+        "polled_at",
+        _as_json(unfit).alias("unfit_values"),
+        *columns,
+        utc_date("polled_at").alias("ingest_date"),
+    )
 
 
 def _new_type(field: str, kinds_by_key: Mapping[str, set[str]]) -> str:
@@ -128,15 +143,10 @@ def _fitting_kinds(kinds: set[str], column_type: str) -> set[str]:
     return kinds if column_type == "string" else kinds & set(KINDS_OF_TYPE.get(column_type, ()))
 
 
-def _has_kind(key: str, kinds: set[str]) -> str:
-    return f"kinds[{sql_text(key)}] IN ({', '.join(map(sql_text, sorted(kinds)))})"
-
-
-def _as_json(kinds_by_key: Mapping[str, set[str]]) -> str:
+def _as_json(kinds_by_key: Mapping[str, set[str]]) -> Column:
     """A JSON object of the fields whose value is of one of the listed kinds; null if none is."""
-    tests = {key: _has_kind(key, kinds) for key, kinds in kinds_by_key.items() if kinds}
-    if not tests:
-        return "CAST(NULL AS string)"
-    listed = " OR ".join(f"k = {sql_text(key)} AND {test}" for key, test in tests.items())
-    fields = f"map_filter(parse_json(payload)::map<string, variant>, (k, v) -> {listed})"
-    return f"if({' OR '.join(tests.values())}, to_json({fields}), NULL)"
+    listed = sorted(kind + key for key, kinds in kinds_by_key.items() for kind in kinds)
+    if not listed:
+        return F.lit(None).cast("string")
+    keys = F.map_keys(F.map_filter("kinds", lambda key, kind: F.concat(kind, key).isin(listed)))
+    return F.when(F.size(keys) > 0, fields_as_json(keys))

@@ -7,6 +7,7 @@ column. The values then come from a typed reading, which is far cheaper than cas
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Collection, Sequence
 from functools import cache
@@ -14,7 +15,6 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.operators.flatten import quoted
 from tickloom.schema import RAW_COLUMNS, VENDOR_FIELDS
 
 # The kinds of JSON value, as the first three letters of their variant type. An integer literal
@@ -33,11 +33,12 @@ KINDS_OF_TYPE = {
 }
 
 _BLANK = r"\A[ \t\r\n]*\z"
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "broken",
-}
+
+# Spark reads a JSON number as a double. To keep its digits, it is parsed as a marked string.
+_MARK = uuid.uuid4().hex
+_MAY_BE_ROUNDED = r"[0-9.]{17}|[0-9][eE][+-]?[0-9]{3}"
+_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)([0-9.eE+-]++)'
+_MARKED_NUMBER = f'"?{_MARK}([^"]*)"?'
 
 
 def flat_type(kinds: Collection[str]) -> str:
@@ -62,25 +63,44 @@ def typed_values(keys: Sequence[str], types: Sequence[str], names: Sequence[str]
 
     Any value fits 'string', where all but text is given as JSON.
     """
-    schema = ", ".join(f"{quoted(key)} {value_type}" for key, value_type in zip(keys, types))
-    # No key may be taken for the column in which Spark reports broken records.
-    values = F.from_json("payload", schema, {"columnNameOfCorruptRecord": uuid.uuid4().hex})
-    return F.inline(F.array(values)).alias(*names)
+    return F.inline(F.array(_read(F.col("payload"), keys, types))).alias(*names)
+
+
+def unrounded_values(keys: Sequence[str], names: Sequence[str]) -> Column:
+    """``typed_values`` as text in which every number is exactly as the service wrote it.
+
+    All are null for a payload whose numbers a double can hold, which spares it a second reading.
+    """
+    marked = F.when(F.col("payload").rlike(_MAY_BE_ROUNDED), _with_marked_numbers())
+    fields = ", ".join(f"{name}: string" for name in names)
+    values = _read(marked, keys, ["string"] * len(keys)).cast(f"struct<{fields}>")
+
+    def unmarked(row: Column) -> Column:
+        return F.struct(*(_unmarked(row[name]).alias(name) for name in names))
+
+    return F.inline(F.transform(F.array(values), unmarked))
+
+
+def fields_as_json(keys: Column) -> Column:
+    """The JSON object of those of a valid payload's fields that are in the array ``keys``."""
+    fields = F.parse_json(_with_marked_numbers()).cast("map<string, variant>")
+    return _unmarked(F.to_json(F.map_filter(fields, lambda key, _: F.array_contains(keys, key))))
 
 
 def screen_payloads(payloads: DataFrame) -> DataFrame:
     """Parse payloads and add the ``reason`` why bronze cannot take them, null if it can.
 
     The reasons are 'empty', 'malformed' and 'mistyped'. For the last, ``bad_field`` is the first
-    vendor key in code point order whose value is not of the key's type.
+    vendor key in code point order whose value is not of the key's type. An object beyond the
+    limits of Spark's parser, 1,000 levels of nesting or digits in a number, counts as malformed.
     """
     bad_field, reason = _screening()
     return parse_payloads(payloads).withColumn("bad_field", bad_field).withColumn("reason", reason)
 
 
-def accepted_payloads(payloads: DataFrame) -> DataFrame:
-    """The parsed payloads that bronze can take."""
-    return screen_payloads(payloads).where(F.col("reason").isNull()).drop("reason", "bad_field")
+def accepted_payloads(screened: DataFrame) -> DataFrame:
+    """Those of the screened payloads that bronze can take."""
+    return screened.where(F.col("reason").isNull()).drop("reason", "bad_field")
 
 
 def vendor_fields(payloads: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -109,6 +129,24 @@ def infer_fields(payloads: DataFrame) -> DataFrame:
     )
 
 
+def _read(text: Column, keys: Sequence[str], types: Sequence[str]) -> Column:
+    fields = [
+        {"name": key, "type": name.replace("bigint", "long"), "nullable": True, "metadata": {}}
+        for key, name in zip(keys, types)
+    ]
+    # No key may be taken for the column in which Spark reports broken records.
+    schema = json.dumps({"type": "struct", "fields": fields})
+    return F.from_json(text, schema, {"columnNameOfCorruptRecord": _MARK})
+
+
+def _with_marked_numbers() -> Column:
+    return F.regexp_replace("payload", _NEXT_NUMBER, f'$1"{_MARK}$2"')
+
+
+def _unmarked(text: Column) -> Column:
+    return F.regexp_replace(text, _MARKED_NUMBER, "$1")
+
+
 def _on_all_cores(rows: DataFrame) -> DataFrame:
     """Spread input that has few splits, since parsing it costs much more than shuffling it."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -1,8 +1,8 @@
 """Parquet tables in Spark's catalog, partitioned by day and sorted within their files.
 
 Each table has one writer at a time. Spark stages every write and commits it at the end, so a
-failed job or a lost executor leaves the table as it was. The commit itself swaps one day at a
-time, which is why ``rewrite_days`` first saves the new contents where a later run finds them.
+failed job or a lost executor leaves the table as it was. The commit itself swaps one partition at a
+time, which is why a rewrite first saves the new contents where a later run finds them.
 """
 
 from __future__ import annotations
@@ -11,21 +11,32 @@ import json
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickloom.functions.clock import on_days
+from tickloom.functions.clock import HOUR, on_days, period_number
 from tickloom.operators.flatten import quoted
 from tickloom.scratch import scratch_folder, shared_folder, stage
 
 Day = date | None
+# A partition is known by its first hour since the epoch; that of the undated rows is None.
+Partition = int | None
+Step = Callable[[DataFrame], Any]
 
+HOURLY_SETTING = "spark.tickloom.hourlyPartitions"
+
+# Partition columns that only serve storage. A table without days has one constant partition,
+# because Spark would empty an unpartitioned table before it overwrites it.
+_HOUR, _WHOLE = "partition_hour", "partition_all"
+_EPOCH = date(1970, 1, 1)
 _REWRITE = "tickloom.rewrite"
 _APPEND = "tickloom.append"
+_APPLIED = "tickloom.applied"
 _AT_RISK = "tickloom.atRisk"
 _UNDATED_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -44,22 +55,34 @@ class SchemaConflict(ValueError):
 
 @dataclass(frozen=True)
 class Layout:
-    """How a table is stored. Without a ``day_column`` it is not partitioned."""
+    """How a table is stored.
+
+    ``key`` identifies a row. A table with an ``hour_from`` time that is created while
+    ``HOURLY_SETTING`` is true has a partition for each hour of the day, so that revising a row
+    rewrites an hour instead of a day.
+    """
 
     description: str
     day_column: str | None = "event_date"
     cluster_by: tuple[str, ...] = ()
+    key: tuple[str, ...] = ("symbol", "event_time")
+    hour_from: str | None = None
 
 
 def sql_text(text: str) -> str:
-    """``text`` as a SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """``text`` as a SQL string literal, in which Spark substitutes no variable."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
 
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:
     """A table as it is now, even if a stream wrote to it through a session of its own."""
-    spark.catalog.refreshTable(name)
-    return spark.table(name)
+    return _refreshed(spark, name).drop(_HOUR, _WHOLE)
+
+
+def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """The 'semi' or 'anti' join of ``rows`` with ``others``, in which null keys match too."""
+    others = others.selectExpr(*(f"{key} AS other_{key}" for key in keys))
+    return rows.join(others, F.expr(" AND ".join(f"{key} <=> other_{key}" for key in keys)), how)
 
 
 def distinct_days(rows: DataFrame, day_column: str) -> list[Day]:
@@ -86,15 +109,16 @@ class Table:
 
     def days(self) -> set[Day]:
         """The days that hold rows, according to the catalog."""
-        values = (row[0].partition("=")[2] for row in self._sql("SHOW PARTITIONS {}").collect())
-        return {None if text == _UNDATED_PARTITION else date.fromisoformat(text) for text in values}
+        return set(map(_day_of, self._partitions()))
 
     def create_if_absent(self, schema: T.StructType) -> None:
         day = self.layout.day_column
+        hourly = self.layout.hour_from and self.spark.conf.get(HOURLY_SETTING, "false") == "true"
+        hidden = [_HOUR] if hourly else [] if day else [_WHOLE]
         self._sql(
             "CREATE TABLE IF NOT EXISTS {}",
-            f"({schema.toNullable().toDDL()}) USING parquet",
-            f"PARTITIONED BY ({day})" if day else "",
+            f"({', '.join([schema.toNullable().toDDL(), *(f'{name} int' for name in hidden)])})",
+            f"USING parquet PARTITIONED BY ({', '.join(filter(None, [day, *hidden]))})",
             f"COMMENT {sql_text(self.layout.description)}",
         )
 
@@ -103,15 +127,18 @@ class Table:
         self.create_if_absent(rows.schema)
         self.recover()
         self._grow_to(rows.schema)
-        return self._write(self._clustered(rows), overwrite=False)[0]
+        return self._add(rows)
 
-    def append_once(self, rows: DataFrame, keys: Sequence[str], batch_id: int) -> int:
+    def append_new(self, rows: DataFrame) -> int:
+        """``append`` the rows whose key is not stored yet."""
+        return self.append(self._unstored(rows) if self.exists() else rows)
+
+    def append_once(self, rows: DataFrame, batch_id: int) -> int:
         """Append a stream's batch; if it was begun before, skip the keys that are stored."""
         self.create_if_absent(rows.schema)
         if self._property(_APPEND) == batch_id:
-            stored = self.read_days(distinct_days(rows, self.layout.day_column))
-            rows = rows.join(stored, [rows[key].eqNullSafe(stored[key]) for key in keys], "anti")
-        self._set_property(_APPEND, batch_id)
+            return self.append_new(rows)
+        self._set_properties({_APPEND: batch_id})
         return self.append(rows)
 
     def replace(self, rows: DataFrame) -> int:
@@ -123,9 +150,7 @@ class Table:
             raise SchemaConflict(f"{self.name} has other columns or partitions than its new rows")
         self.create_if_absent(rows.schema)
         self._sql("COMMENT ON TABLE {} IS", sql_text(self.layout.description))
-        count, written = self._write(self._clustered(rows), overwrite=True)
-        if self.layout.day_column:
-            self._drop_days(self.days() - written)
+        count = self._publish(self._clustered(rows), self._partitions())
         self._unset_properties(_REWRITE, _AT_RISK)
         return count
 
@@ -133,94 +158,192 @@ class Table:
         """Make ``rows``, which come from other tables, the whole contents of ``days``."""
         self.create_if_absent(rows.schema)
         self.recover()
-        return self._publish(self._clustered(rows), days)
-
-    def rewrite_days(
-        self,
-        rows: DataFrame,
-        changed: Column | None = None,
-        arrange: Callable[[DataFrame], DataFrame] | None = None,
-        then: Callable[[DataFrame], object] | None = None,
-    ) -> None:
+        days = set(days)
+        replaced = [each for each in self._partitions() if _day_of(each) in days]
+        return self._publish(self._clustered(rows), replaced)
+
+    def rewrite_days(self, rows: DataFrame, arrange: Step | None = None) -> None:
         """Replace whole days by ``rows`` that were computed from them, without risking those days.
 
-        Only the days with a ``changed`` row are written. ``arrange`` may take over the
-        distribution of the rows among files. ``then`` gets the saved rows once they are in the
-        table; until it returns, the rewrite counts as unfinished.
+        ``arrange`` may take over the distribution of the rows among files.
         """
-        seen = Observation()
         with scratch_folder(self.spark, "journal") as folder:
-            saved = stage(rows.observe(seen, self._days_seen(changed)), folder)
-            days = _unboxed(seen)
-            self._set_property(_REWRITE, {"folder": folder.rpartition("/")[2], "days": days})
-            self._finish_rewrite(saved, days, arrange or self._clustered, then)
+            saved, partitions, _ = self._saved(rows, f"{folder}/rows", F.lit(True))
+            self._set_properties({_REWRITE: _journal_entry(folder, partitions)})
+            if partitions:
+                self._publish((arrange or self._clustered)(saved), partitions)
+            self._unset_properties(_REWRITE)
+
+    def differences(self, old: DataFrame, new: DataFrame) -> DataFrame:
+        """The changes that turn the stored rows ``old`` into ``new``, for ``apply``."""
+        key, row = F.struct(*self.layout.key).alias("key"), F.struct(*new.columns)
+        both = old.select(key, row.alias("old")).join(new.select(key, row.alias("new")), "key", "full")
+        outcome = "if(old IS NULL, 'inserted', if(new IS NULL, 'deleted', 'updated')) AS outcome"
+        changed = both.where("NOT old <=> new").selectExpr("coalesce(new, old) AS row", outcome)
+        return changed.select("row.*", "outcome")
+
+    def upsert(self, rows: DataFrame, days: Collection[Day]) -> None:
+        """Store ``rows``, which lie on ``days``, in place of those with the same keys."""
+        self.create_if_absent(rows.schema)
+        self.recover()
+        if self.days().isdisjoint(days):
+            self._add(rows)
+        else:
+            self.apply(self.differences(self.read_days(days), rows).where("outcome != 'deleted'"))
 
-    def recover(self, then: Callable[[DataFrame], object] | None = None) -> None:
-        """Finish the ``rewrite_days`` that an earlier run left unfinished, if there is one."""
-        if details := self._property(_REWRITE):
-            saved = self.spark.read.parquet(f"{shared_folder(self.spark)}/{details['folder']}")
-            self._finish_rewrite(saved, _parsed_days(details["days"]), self._clustered, then)
+    def apply(self, changes: DataFrame, then: Step | None = None, token: str | None = None) -> None:
+        """Store rows whose ``outcome`` is 'inserted' or 'updated', and remove 'deleted' ones.
+
+        A partition that only gains rows is appended to, and one without changes is not read.
+        ``then`` gets the changes once they are in the table; until it returns, they count as
+        unfinished, and ``recover`` finishes them. A call that repeats the last ``token`` does nothing.
+        """
+        if token and self._property(_APPLIED) == token:
+            return
+        with scratch_folder(self.spark, "journal") as folder:
+            revises = F.col("outcome") != "inserted"
+            changes, revised, extended = self._saved(changes, f"{folder}/changes", revises)
+            rows = self._revised(changes, revised)
+            # Days that are at risk would be computed again, so they need no journal.
+            if not self._property(_AT_RISK):
+                rows = stage(rows, f"{folder}/rows") if revised else rows
+                entry = _journal_entry(folder, revised, extended, dependents=bool(then))
+                self._set_properties({_REWRITE: entry, _APPLIED: token})
+            if revised:
+                self._publish(self._clustered(rows), revised)
+            if extended:
+                self._add(changes.where(self._within(extended)))
+            if then:
+                then(changes.drop(_HOUR))
+            self._unset_properties(_REWRITE)
+
+    def recover(self, then: Step | None = None) -> None:
+        """Finish the ``apply`` or ``rewrite_days`` that an earlier run left unfinished, if any."""
+        if not (entry := self._property(_REWRITE)):
+            return
+        if entry["dependents"] and not then:
+            raise RuntimeError(f"{self.name} has an unfinished merge; run that merge again first")
+
+        def saved(name: str) -> DataFrame:
+            return self.spark.read.parquet(f"{shared_folder(self.spark)}/{entry['folder']}/{name}")
+
+        if entry["revised"]:
+            self._publish(self._clustered(saved("rows")), entry["revised"])
+        if entry["extended"]:
+            self._add(self._unstored(saved("changes").where(self._within(entry["extended"]))))
+        if entry["dependents"]:
+            then(saved("changes").drop(_HOUR))
+        self._unset_properties(_REWRITE)
 
     @contextmanager
     def at_risk(self, days: Collection[Day]) -> Iterator[None]:
         """Count ``days`` as ``damaged_days`` unless the block succeeds.
 
-        For a table that can be computed again, this is cheaper than the copy of ``rewrite_days``.
+        For a table that can be computed again, this is cheaper than a journal.
         """
-        self._set_property(_AT_RISK, list(days))
+        self._set_properties({_AT_RISK: list(days)})
         yield
         self._unset_properties(_AT_RISK)
 
     def damaged_days(self) -> list[Day]:
         """The days whose replacement was begun ``at_risk`` and not finished."""
-        return _parsed_days(self.exists() and self._property(_AT_RISK) or [])
-
-    def _finish_rewrite(
-        self,
-        saved: DataFrame,
-        days: Collection[Day],
-        arrange: Callable[[DataFrame], DataFrame],
-        then: Callable[[DataFrame], object] | None,
-    ) -> None:
-        if days:
-            self._publish(arrange(saved.where(on_days(self.layout.day_column, days))), days)
-        if then:
-            then(saved)
-        self._unset_properties(_REWRITE)
+        texts = self.exists() and self._property(_AT_RISK) or []
+        return [text and date.fromisoformat(text) for text in texts]
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Bring each day's rows together; Spark splits large days and packs small ones."""
+    @cached_property
+    def _hourly(self) -> bool:
+        return bool(self.layout.hour_from) and _HOUR in self.spark.table(self.name).columns
+
+    @property
+    def _partition_columns(self) -> list[str]:
+        return [self.layout.day_column or _WHOLE, *[_HOUR] * self._hourly]
+
+    def _with_partition_columns(self, rows: DataFrame) -> DataFrame:
+        if self._hourly:
+            hour = F.pmod(period_number(self.layout.hour_from, HOUR), F.lit(24))
+            return rows.withColumn(_HOUR, F.zeroifnull(hour).cast("int"))
+        return rows if self.layout.day_column else rows.withColumn(_WHOLE, F.lit(0))
+
+    def _partition(self) -> str:
+        """The SQL for a row's ``Partition``."""
         day = self.layout.day_column
-        return rows.hint("rebalance", day) if day else rows.hint("rebalance")
+        return f"unix_date({day}) * 24 + {_HOUR if self._hourly else 0}" if day else _WHOLE
+
+    def _within(self, partitions: Collection[Partition]) -> Column:
+        on_their_days = on_days(self.layout.day_column, map(_day_of, partitions))
+        listed = ", ".join(str(each) for each in partitions if each is not None)
+        if not (self._hourly and listed):
+            return on_their_days
+        return on_their_days & F.expr(f"({self._partition()} IN ({listed})) IS NOT FALSE")
+
+    def _partitions(self) -> set[Partition]:
+        def parsed(spec: str) -> Partition:
+            day, *hour = (part.partition("=")[2] for part in spec.split("/"))
+            if day == _UNDATED_PARTITION:
+                return None
+            return (date.fromisoformat(day) - _EPOCH).days * 24 + sum(map(int, hour))
+
+        specs = self._sql("SHOW PARTITIONS {}").collect()
+        return {parsed(row[0]) if self.layout.day_column else 0 for row in specs}
+
+    def _partitions_seen(self, name: str, where: Column | None = None) -> Column:
+        """A metric of the partitions that pass by, each in an array so that None counts too."""
+        boxed = F.expr(f"array({self._partition()})")
+        return F.collect_set(boxed if where is None else F.when(where, boxed)).alias(name)
+
+    def _saved(
+        self, rows: DataFrame, folder: str, revises: Column
+    ) -> tuple[DataFrame, set[Partition], set[Partition]]:
+        """Stage rows; return them, the partitions with one that ``revises``, and their others."""
+        seen = Observation()
+        metrics = self._partitions_seen("all"), self._partitions_seen("revised", revises)
+        saved = stage(self._with_partition_columns(rows).observe(seen, *metrics), folder)
+        revised = _unboxed(seen, "revised")
+        return saved, revised, _unboxed(seen, "all") - revised
+
+    def _revised(self, changes: DataFrame, partitions: Collection[Partition]) -> DataFrame:
+        """The whole contents of some partitions once the changes are made."""
+        stored = _refreshed(self.spark, self.name).where(self._within(partitions))
+        changes = changes.where(self._within(partitions))
+        added = changes.where("outcome != 'deleted'").select(stored.columns)
+        return matching(stored, changes, self.layout.key, "anti").unionByName(added)
+
+    def _unstored(self, rows: DataFrame) -> DataFrame:
+        days = distinct_days(rows, self.layout.day_column)
+        if not self.days().issuperset(days) or self._hourly:
+            # A stopped append may have committed files to a partition that it never registered.
+            self.spark.catalog.recoverPartitions(self.name)
+        return matching(rows, self.read_days(days), self.layout.key, "anti")
 
-    def _publish(self, rows: DataFrame, days: Collection[Day]) -> int:
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        """Bring each partition's rows together; Spark splits large ones and packs small ones."""
+        rows = self._with_partition_columns(rows)
+        return rows.hint("rebalance", *self._partition_columns if self.layout.day_column else ())
+
+    def _add(self, rows: DataFrame) -> int:
+        return self._write(self._clustered(rows), overwrite=False)[0]
+
+    def _publish(self, rows: DataFrame, partitions: Collection[Partition]) -> int:
         count, written = self._write(rows, overwrite=True)
-        self._drop_days(set(days) - written)
+        self._drop_partitions(set(partitions) - written)
         return count
 
-    def _write(self, rows: DataFrame, overwrite: bool) -> tuple[int, set[Day]]:
-        """Insert rows by column name, and return their number and their days."""
-        day = self.layout.day_column
-        if day and overwrite:
+    def _write(self, rows: DataFrame, overwrite: bool) -> tuple[int, set[Partition]]:
+        """Insert rows by column name, and return their number and their partitions."""
+        if overwrite:
             # Without this option, which a table made elsewhere lacks, Spark empties every day.
             self._sql("ALTER TABLE {} SET SERDEPROPERTIES (partitionOverwriteMode = 'dynamic')")
         given = {name.lower() for name in rows.columns}
         columns = [
             f"CAST({quoted(f.name) if f.name.lower() in given else 'NULL'}"
             f" AS {f.dataType.simpleString()}) AS {quoted(f.name)}"
-            for f in self.read().schema
+            for f in _refreshed(self.spark, self.name).schema
         ]
         seen, count = Observation(), F.count("*").alias("rows")
-        rows = rows.selectExpr(*columns).observe(seen, count, self._days_seen())
-        if order := [name for name in (day, *self.layout.cluster_by) if name]:
-            rows = rows.sortWithinPartitions(*order)
+        rows = rows.selectExpr(*columns).observe(seen, count, self._partitions_seen("all"))
+        rows = rows.sortWithinPartitions(*self._partition_columns, *self.layout.cluster_by)
         rows.write.insertInto(self.name, overwrite)
-        return seen.get["rows"], set(_unboxed(seen))
-
-    def _days_seen(self, where: Column | None = None) -> Column:
-        """A metric of the days that pass by, each in an array so that a null day counts too."""
-        boxed = F.array(self.layout.day_column or F.lit(None).cast("date"))
-        return F.collect_set(boxed if where is None else F.when(where, boxed)).alias("days")
+        return seen.get["rows"], _unboxed(seen, "all")
 
     def _grow_to(self, schema: T.StructType) -> None:
         stored = {field.name.lower(): field.dataType for field in self.read().schema}
@@ -237,20 +360,25 @@ class Table:
         if set(self.read().dtypes) != set(rows.dtypes):
             return False
         partitions = [c.name for c in self.spark.catalog.listColumns(self.name) if c.isPartition]
-        return partitions == [name for name in [self.layout.day_column] if name]
+        return partitions == self._partition_columns
+
+    def _drop_partitions(self, partitions: Collection[Partition]) -> None:
+        def spec(partition: Partition) -> str:
+            day = "NULL" if partition is None else f"'{_day_of(partition)}'"
+            values = [day, (partition or 0) % 24] if self.layout.day_column else [0]
+            return ", ".join(f"{name} = {x}" for name, x in zip(self._partition_columns, values))
 
-    def _drop_days(self, days: Collection[Day]) -> None:
-        values = ("NULL" if day is None else f"'{day}'" for day in days)
-        if specs := ", ".join(f"PARTITION ({self.layout.day_column} = {x})" for x in values):
+        if specs := ", ".join(f"PARTITION ({spec(each)})" for each in partitions):
             self._sql("ALTER TABLE {} DROP IF EXISTS", specs)
 
     def _property(self, key: str) -> Any:
         text = dict(self._sql("SHOW TBLPROPERTIES {}").collect()).get(key)
         return None if text is None else json.loads(text)
 
-    def _set_property(self, key: str, value: Any) -> None:
-        text = sql_text(json.dumps(value, default=date.isoformat))
-        self._sql("ALTER TABLE {} SET TBLPROPERTIES", f"('{key}' = {text})")
+    def _set_properties(self, values: dict[str, Any]) -> None:
+        texts = {key: json.dumps(value, default=date.isoformat) for key, value in values.items()}
+        listed = ", ".join(f"'{key}' = {sql_text(text)}" for key, text in texts.items())
+        self._sql("ALTER TABLE {} SET TBLPROPERTIES", f"({listed})")
 
     def _unset_properties(self, *keys: str) -> None:
         listed = ", ".join(map(sql_text, keys))
@@ -261,9 +389,24 @@ class Table:
         return self.spark.sql(" ".join([statement, *clauses]))
 
 
-def _unboxed(seen: Observation) -> list[Day]:
-    return [boxed[0] for boxed in seen.get["days"]]
+def _refreshed(spark: SparkSession, name: str) -> DataFrame:
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
+
+
+def _day_of(partition: Partition) -> Day:
+    return None if partition is None else _EPOCH + timedelta(partition // 24)
+
+
+def _unboxed(seen: Observation, name: str) -> set[Partition]:
+    return {boxed[0] for boxed in seen.get[name]}
 
 
-def _parsed_days(texts: Sequence[str | None]) -> list[Day]:
-    return [text and date.fromisoformat(text) for text in texts]
+def _journal_entry(
+    folder: str,
+    revised: Collection[Partition],
+    extended: Collection[Partition] = (),
+    dependents: bool = False,
+) -> dict[str, Any]:
+    partitions = {"revised": list(revised), "extended": list(extended)}
+    return {"folder": folder.rpartition("/")[2], "dependents": dependents, **partitions}

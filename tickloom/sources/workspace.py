@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.scratch import new_folder
+from tickloom.scratch import new_folder, on_release
 from tickloom.sources.tables import sql_text
 
 
@@ -17,6 +17,7 @@ class Workspace:
         self.database = f"tickloom_{uuid.uuid4().hex}"
         self.folder = new_folder(spark, "workspace")
         spark.sql(f"CREATE DATABASE {self.database} LOCATION {sql_text(self.path('tables'))}")
+        on_release(lambda: spark.sql(f"DROP DATABASE {self.database} CASCADE"))
 
     def table(self, name: str) -> str:
         """The full name of a table in the workspace."""

@@ -3,25 +3,40 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.clock import on_days, period_start, seconds_between, utc_date
-from tickloom.functions.rolling import so_far
+from tickloom.functions.clock import DAY, period_start, seconds_between, utc_date
+from tickloom.functions.rolling import before, so_far
+from tickloom.operators.joins import attach
 from tickloom.operators.reach import SYMBOL_DAY
-from tickloom.plans.derived import log_and_refresh
-from tickloom.plans.silver import is_valid, timed_quotes, typed_quotes
+from tickloom.plans.silver import is_valid, merge_quotes, timed_quotes, typed_quotes
 from tickloom.quality.raw import LATE_SECONDS
+from tickloom.scratch import cut_lineage
 from tickloom.sources.tables import Layout, Table, distinct_days
 from tickloom.streaming.runner import EVERY_MINUTE, start
 
-PANES = Layout("Row counts per batch, quarter of an hour and symbol.", "ingest_date")
-HEALTH = Layout("Invalid and late rows over a sliding hour.", "ingest_date", ("window_start",))
-DAY_SESSIONS = Layout("Stretches of unbroken quotes within each day.", cluster_by=("symbol",))
-SESSIONS = Layout("Stretches of unbroken quotes.", None, ("symbol", "session_start"))
+PANES = Layout(
+    "Row counts per batch, quarter of an hour and symbol.",
+    "ingest_date",
+    cluster_by=("pane",),
+    key=("batch_id", "pane", "symbol"),
+)
+HEALTH = Layout(
+    "Invalid and late rows over a sliding hour.",
+    "ingest_date",
+    cluster_by=("window_start",),
+    key=("window_start",),
+)
+SESSIONS = Layout(
+    "Stretches of unbroken quotes, by the day on which they end.",
+    "end_date",
+    cluster_by=("symbol", "session_start"),
+    key=("symbol", "session_end"),
+)
 
 _WINDOW_MINUTES, _SLIDE_MINUTES = 60, 15
 
@@ -32,7 +47,8 @@ def start_feed_health(
     """Keep counts of loaded, invalid and late rows and of symbols over a sliding hour.
 
     Each batch adds its counts per quarter of an hour and symbol to the table ``<target>_panes``.
-    The windows are summed from those, so distinct symbols are exact in any order of arrival.
+    The windows are summed from those, so distinct symbols are exact in any order of arrival. Only
+    the four windows of each quarter that the batch has rows in are recomputed.
     """
     valid = is_valid() & F.col("event_time").isNotNull()
     late = F.col("loaded_at") > F.timestamp_add("SECOND", F.lit(LATE_SECONDS), "event_time")
@@ -50,14 +66,15 @@ def start_feed_health(
             .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             .withColumn("ingest_date", utc_date("pane"))
         )
-        panes.append_once(counts, ["batch_id", "pane", "symbol"], batch_id)
+        panes.append_once(counts, batch_id)
 
-        # A day's first rows also lie in the last windows of the day before.
-        loaded = distinct_days(batch.select(utc_date("pane").alias("day")), "day")
-        days = {day - timedelta(back) for day in loaded for back in (0, 1)}
-        nearby = panes.read_days({day + timedelta(ahead) for day in days for ahead in (0, 1)})
-        windows = _windows(nearby).where(on_days("ingest_date", days))
-        Table(batch.sparkSession, target, HEALTH).replace_days(windows, days)
+        touched = cut_lineage(batch.select("pane").distinct())
+        others = _WINDOW_MINUTES // _SLIDE_MINUTES - 1
+        starts, needed = _panes_around(touched, -others, 0), _panes_around(touched, -others, others)
+        days = distinct_days(needed, "ingest_date")
+        windows = _windows(attach(panes.read_days(days), needed, ["pane"], "semi"))
+        whole = attach(windows, starts.toDF("window_start", "day"), ["window_start"], "semi")
+        Table(batch.sparkSession, target, HEALTH).upsert(whole, days)
 
     return start(rows, write, checkpoint, every)
 
@@ -71,28 +88,21 @@ def start_feed_sessions(
 ) -> StreamingQuery:
     """Keep each symbol's stretches of quotes that are at most ``max_gap`` seconds apart.
 
-    Stretches are found within each day that a batch touches, and kept in ``<target>_days``.
-    Joining those few across midnight gives the sessions.
+    The distinct quote times are kept in ``<target>_quotes``. Sessions only ever grow, so a batch's
+    new times are joined with the stored sessions next to them, and no other session is touched.
     """
 
-    def within_days(quotes: DataFrame) -> DataFrame:
-        time = F.col("event_time")
-        points = {"session_start": time, "session_end": time, "quotes": F.lit(1)}
-        return join_stretches(quotes.distinct().withColumns(points), SYMBOL_DAY, max_gap)
-
     def write(batch: DataFrame, _: int) -> None:
-        spark = batch.sparkSession
-        days = Table(spark, f"{target}_days", DAY_SESSIONS)
-        log_and_refresh(batch, f"{target}_quotes", days, within_days)
-        Table(spark, target, SESSIONS).replace(join_stretches(days.read(), ["symbol"], max_gap))
+        sessions = Table(batch.sparkSession, target, SESSIONS)
+        merge_quotes(batch, f"{target}_quotes", lambda new: _extend(sessions, new, max_gap))
 
     return start(timed_quotes(raw).select("symbol", "event_time"), write, checkpoint, every)
 
 
 def join_stretches(stretches: DataFrame, keys: Sequence[str], max_gap: int) -> DataFrame:
-    """Join a key's non-overlapping stretches wherever the gap is at most ``max_gap`` seconds."""
+    """Join a key's stretches wherever they overlap or the gap is at most ``max_gap`` seconds."""
     in_order = Window.partitionBy(*keys).orderBy("session_start")
-    gap = seconds_between(F.lag("session_end").over(in_order), "session_start")
+    gap = seconds_between(F.max("session_end").over(before(in_order)), "session_start")
     return (
         stretches.withColumn("gap", gap)
         .withColumn("session", F.count_if(F.col("gap") > max_gap).over(so_far(in_order)))
@@ -106,6 +116,38 @@ def join_stretches(stretches: DataFrame, keys: Sequence[str], max_gap: int) -> D
     )
 
 
+def _extend(sessions: Table, new_times: DataFrame, max_gap: int) -> None:
+    """Add quote times that no session counts yet. The same times again change nothing."""
+    time = F.col("event_time")
+    points = {"session_start": time, "session_end": time, "quotes": F.lit(1)}
+    new = join_stretches(new_times.withColumns(points), SYMBOL_DAY, max_gap)
+    new = cut_lineage(new.withColumnRenamed("event_date", "end_date"))
+    checksum = F.hex(F.bit_xor(F.xxhash64("symbol", time)))
+    first_day, token = new_times.agg(F.min("event_date"), checksum).first()
+    sessions.create_if_absent(new.schema)
+    sessions.recover()
+
+    earliest = (first_day or date.max).toordinal() - max_gap // DAY - 1
+    recent = sessions.read_days([day for day in sessions.days() if day.toordinal() >= earliest])
+    near = new.selectExpr("symbol AS near_symbol", "session_start AS first", "session_end AS last")
+    adjoins = (
+        (F.col("symbol") == F.col("near_symbol"))
+        & (seconds_between("session_end", "first") <= max_gap)
+        & (seconds_between("last", "session_start") <= max_gap)
+    )
+    old = recent.join(near, adjoins, "semi")
+    joined = join_stretches(old.unionByName(new), ["symbol"], max_gap)
+    dated = joined.withColumn("end_date", utc_date("session_end"))
+    sessions.apply(sessions.differences(old, dated), token=token)
+
+
+def _panes_around(panes: DataFrame, first: int, last: int) -> DataFrame:
+    """The panes from ``first`` to ``last`` slides after any of the given ones, with their days."""
+    slides = panes.select("pane", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("slides"))
+    moved = F.timestamp_seconds(F.unix_seconds("pane") + F.col("slides") * _SLIDE_MINUTES * 60)
+    return slides.select(moved.alias("pane"), utc_date(moved).alias("ingest_date")).distinct()
+
+
 def _windows(panes: DataFrame) -> DataFrame:
     window = F.window("pane", f"{_WINDOW_MINUTES} minutes", f"{_SLIDE_MINUTES} minutes")
     invalid = F.when(F.col("symbol").isNull(), F.col("rows")).otherwise(0)

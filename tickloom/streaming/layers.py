@@ -6,23 +6,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.plans.bronze import ingest_accepted, ingest_payloads
+from tickloom.plans.bronze import ingest_payloads, ingest_screened
 from tickloom.plans.refresh import incremental_refresh
 from tickloom.plans.silver import merge_quotes, timed_quotes, valid_quotes
 from tickloom.scratch import staged
 from tickloom.settings import DEFAULT_SETTINGS, IndicatorSettings
-from tickloom.sources.payloads import accepted_payloads, vendor_fields
+from tickloom.sources.payloads import accepted_payloads, screen_payloads, vendor_fields
 from tickloom.sources.service import Fetch, forgiving, poll_quotes
 from tickloom.streaming.runner import EVERY_MINUTE, start
 
 
 def start_ingest(
-    payloads: DataFrame, bronze: str, checkpoint: str, every: str | None = EVERY_MINUTE
+    payloads: DataFrame,
+    bronze: str,
+    checkpoint: str,
+    every: str | None = EVERY_MINUTE,
+    quarantine: str | None = None,
 ) -> StreamingQuery:
-    """Append a stream of payloads to bronze, each exactly once."""
-    return start(
-        payloads, lambda batch, number: ingest_payloads(batch, bronze, number), checkpoint, every
-    )
+    """Append a stream of payloads to bronze, and its rejects to ``quarantine``, each just once."""
+
+    def ingest(batch: DataFrame, number: int) -> None:
+        ingest_payloads(batch, bronze, number, quarantine)
+
+    return start(payloads, ingest, checkpoint, every)
 
 
 def start_silver_upsert(
@@ -43,7 +49,7 @@ def start_refresh(
     """Keep silver and gold equal to a full rebuild of all the raw quotes that have arrived.
 
     A watermark would drop late quotes, and bounded state could not revise old rows. So the
-    tables themselves are the state, and each batch rewrites only the days that it reaches.
+    tables themselves are the state, and each batch writes only the rows that it changes.
     """
 
     def refresh(batch: DataFrame, _: int) -> None:
@@ -60,6 +66,7 @@ def start_all_layers(
     checkpoint: str,
     every: str | None = EVERY_MINUTE,
     settings: IndicatorSettings = DEFAULT_SETTINGS,
+    quarantine: str | None = None,
 ) -> StreamingQuery:
     """Take a stream of payloads through all three layers.
 
@@ -68,9 +75,10 @@ def start_all_layers(
     """
 
     def refresh(batch: DataFrame, number: int) -> None:
-        with staged(accepted_payloads(batch), "accepted") as accepted:
-            ingest_accepted(accepted, bronze, number)
-            incremental_refresh(valid_quotes(vendor_fields(accepted)), silver, gold, settings)
+        with staged(screen_payloads(batch), "screened") as screened:
+            ingest_screened(screened, bronze, number, quarantine)
+            quotes = valid_quotes(vendor_fields(accepted_payloads(screened)))
+            incremental_refresh(quotes, silver, gold, settings)
 
     return start(payloads, refresh, checkpoint, every)
 

@@ -4,6 +4,7 @@ What is remembered per symbol is its last quotes, as far back as the longest fra
 the running sums of its day. That memory is a table rather than state inside a per-symbol
 operator, so a batch goes through the same segmented windows as gold and a busy symbol is spread
 over many tasks. Two tables take turns, which lets a repeated batch start from the same memory.
+Nothing is computed for the symbols that a batch has no quote of.
 """
 
 from __future__ import annotations
@@ -14,8 +15,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.indicators.rolling import indicator_segments, with_vwap_of
 from tickloom.operators.dedup import top_rows
+from tickloom.operators.joins import attach
 from tickloom.operators.series import own_rows, price_series, segment_window
-from tickloom.scratch import staged
+from tickloom.scratch import cut_lineage, staged
 from tickloom.settings import DEFAULT_SETTINGS, IndicatorSettings
 from tickloom.sources.tables import Layout, Table
 from tickloom.streaming.runner import EVERY_MINUTE, start
@@ -59,11 +61,16 @@ def start_live_indicators(
         old_memory, new_memory = (
             Table(spark, f"{target}_memory_{turn % 2}", MEMORY) for turn in (batch_id - 1, batch_id)
         )
-        rows = batch.unionByName(old_memory.read()) if batch_id else batch
-        with staged(_continued(rows, settings), "live") as continued:
+        remembered = old_memory.read() if batch_id else batch.limit(0)
+        symbols = cut_lineage(batch.select("symbol").distinct())
+        active, silent = (
+            attach(remembered, symbols, ["symbol"], how, at_most=symbols.count())
+            for how in ("semi", "anti")
+        )
+        with staged(_continued(batch.unionByName(active), settings), "live") as continued:
             results = continued.where("is_new").select(*LIVE_COLUMNS, "event_date")
-            Table(spark, target, LIVE).append_once(results, ["symbol", "event_time"], batch_id)
-            new_memory.replace(_memory(continued, settings.lookback))
+            Table(spark, target, LIVE).append_once(results, batch_id)
+            new_memory.replace(_memory(continued, settings.lookback).unionByName(silent))
 
     return start(arrivals, write, checkpoint, every)
 

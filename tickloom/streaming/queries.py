@@ -89,7 +89,7 @@ def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's stretches of unbroken coverage."""
-    return _from_raw_log(spark, data_dir, coverage.start_feed_sessions)
+    return _from_raw_log(spark, data_dir, coverage.start_feed_sessions).drop("end_date")
 
 
 def _from_raw_log(

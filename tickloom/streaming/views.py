@@ -10,18 +10,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.clock import HOUR, utc_date
+from tickloom.functions.clock import HOUR, period_start, utc_date
 from tickloom.market.resampling import bars
 from tickloom.operators.dedup import best_row
-from tickloom.plans.derived import log_and_refresh, refresh_derived
+from tickloom.operators.joins import attach
+from tickloom.operators.series import dated_quotes
+from tickloom.plans.derived import refresh_derived
 from tickloom.plans.silver import SILVER, merge_quotes, timed_quotes
+from tickloom.scratch import staged
 from tickloom.settings import DEFAULT_SETTINGS, IndicatorSettings
 from tickloom.signals.events import signal_alerts
-from tickloom.sources.tables import Layout, Table
+from tickloom.sources.tables import Layout, Table, distinct_days
 from tickloom.streaming.runner import EVERY_MINUTE, start
 
 LATEST = Layout("Each symbol's newest valid quote.", day_column=None, cluster_by=("symbol",))
-BARS = Layout("Hourly open, high, low and close prices.", cluster_by=("symbol", "bar_start"))
+_BAR = ("symbol", "bar_start")
+_VERSION = ("symbol", "event_time", "close", "volume")
+BARS = Layout("Hourly open, high, low and close prices.", cluster_by=_BAR, key=_BAR)
+QUOTE_LOG = Layout("Each batch's best version of a quote.", cluster_by=("event_time",), key=_VERSION)
 ALERTS = Layout("Standing overbought and oversold alerts.", cluster_by=("symbol", "event_time"))
 
 
@@ -52,17 +58,28 @@ def start_latest_quotes(
 def start_hourly_bars(
     raw: DataFrame, target: str, checkpoint: str, every: str | None = EVERY_MINUTE
 ) -> StreamingQuery:
-    """Keep hourly bars of the winning versions of the quotes."""
+    """Keep hourly bars of the winning versions of the quotes.
 
-    def hourly(versions: DataFrame) -> DataFrame:
-        winners = best_row(versions, ["event_time", "symbol"], ["volume", "close"])
-        return bars(winners.drop("volume"), HOUR).withColumn("event_date", utc_date("bar_start"))
+    A batch logs its best version of each quote, unless that is logged already, and recomputes only
+    the hours of the symbols that it has quotes for. No logged quote is ever rewritten.
+    """
+    hour = period_start("event_time", HOUR).alias("bar_start")
 
-    def write(batch: DataFrame, _: int) -> None:
-        log_and_refresh(batch, f"{target}_quotes", Table(batch.sparkSession, target, BARS), hourly)
+    def winners(versions: DataFrame) -> DataFrame:
+        return best_row(versions, ["event_time", "symbol"], ["volume", "close"])
 
-    versions = timed_quotes(raw).select("symbol", "event_time", "close", "volume")
-    return start(versions, write, checkpoint, every)
+    def write(batch: DataFrame, _: int) -> None:
+        log = Table(batch.sparkSession, f"{target}_quotes", QUOTE_LOG)
+        with staged(dated_quotes(winners(batch)), "versions") as arrivals:
+            log.append_new(arrivals)
+            days = distinct_days(arrivals, "event_date")
+            touched = arrivals.select("symbol", hour).distinct()
+            versions = attach(log.read_days(days).select("*", hour), touched, _BAR, "semi")
+            rows = bars(winners(versions).select("symbol", "event_time", "close"), HOUR)
+            dated = rows.withColumn("event_date", utc_date("bar_start"))
+            Table(batch.sparkSession, target, BARS).upsert(dated, days)
+
+    return start(timed_quotes(raw).select(*_VERSION), write, checkpoint, every)
 
 
 def start_signal_alerts(
