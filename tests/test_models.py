@@ -100,9 +100,10 @@ def test_direction_is_as_good_as_the_best_logistic_fit(spark, recent_dir, tmp_pa
     assert evaluation.metrics["log_loss"] == pytest.approx(loss(found, ~train))
 
 
-def test_intervals_beat_the_pooled_percentiles(spark, recent_dir, tmp_path):
-    expected = examples(recent_dir, 20)
-    evaluation = intervals.forecast_intervals(history(spark, recent_dir), str(tmp_path))
+def interval_losses(spark, data_dir, folder):
+    """The pinball loss on train and on test rows over the pooled one, and the coverage."""
+    expected = examples(data_dir, 20)
+    evaluation = intervals.forecast_intervals(history(spark, data_dir), str(folder))
     scored, train = scored_like(evaluation, expected)
     shares = np.array(list(intervals.QUANTILES.values()))
     actual = np.log(expected["future_close"] / expected["close"]).to_numpy()
@@ -114,9 +115,41 @@ def test_intervals_beat_the_pooled_percentiles(spark, recent_dir, tmp_path):
 
     pooled = np.quantile(actual[train], shares)
     assert (np.diff(forecast) >= 0).all()
-    assert loss(forecast, train) < loss(pooled, train)
-    assert loss(forecast, ~train) <= 1.05 * loss(pooled, ~train)
-    assert 0.6 < evaluation.metrics["coverage"] < 0.95
+    ratios = (loss(forecast, rows) / loss(pooled, rows) for rows in (train, ~train))
+    return *ratios, evaluation.metrics["coverage"]
+
+
+def test_intervals_beat_the_pooled_percentiles(spark, recent_dir, tmp_path):
+    on_train, on_test, coverage = interval_losses(spark, recent_dir, tmp_path)
+    assert on_train < 1
+    assert on_test <= 1.05
+    assert 0.6 < coverage < 0.95
+
+
+@pytest.mark.parametrize(
+    ("volatilities", "quotes"), [((0.0005, 0.005, 0.05), 66), ((0.01, 0.01), 2000)], ids=str
+)
+def test_intervals_gain_on_few_rows_and_in_a_steady_market(spark, tmp_path, volatilities, quotes):
+    rng, rows = np.random.default_rng(1), []
+    for symbol, noise in zip("ABC", volatilities):
+        rows += typed_rows(50 * np.exp(np.cumsum(rng.normal(0, noise, quotes))), symbol)
+    pq.write_table(typed_frame(spark, rows).toArrow(), tmp_path / "quote_history.parquet")
+    assert interval_losses(spark, str(tmp_path), tmp_path / "model")[0] < 0.9999
+
+
+@pytest.mark.parametrize(
+    ("query", "column"),
+    [
+        (queries.next_return_regression, "prediction"),
+        (queries.direction_classifier, "up_probability"),
+        (queries.price_forecast_intervals, "q90"),
+        (queries.market_state_clusters, "distance"),
+        (queries.quote_anomaly_detection, "anomaly"),
+    ],
+)
+def test_ready_made_models_score_the_stored_history(spark, small_dir, query, column):
+    values = query(spark, small_dir).toArrow()[column]
+    assert len(values) > values.null_count == 0
 
 
 def test_predictions_are_null_without_anything_to_learn_from(spark, tmp_path):
@@ -180,6 +213,12 @@ def test_states_of_too_few_distinct_quotes(spark, tmp_path, closes):
     assert [row.distance for row in found] == [pytest.approx(0)] * (len(closes) - 1) * (6 in closes)
 
 
+def test_states_tell_apart_rows_that_share_a_few_grid_cells(spark):
+    rows = [(0.01 * (n % 6), 0.0, 0.0, 0.0) for n in range(60)]
+    centres = states._find_centres(spark.createDataFrame(rows, states.STATE_FEATURES), 6)
+    assert sorted(centre[0] for centre in centres) == pytest.approx([0.01 * n for n in range(6)])
+
+
 def test_planted_spikes_are_found_and_lasting_jumps_are_not(spark, short_segments):
     rng = np.random.default_rng(3)
     rows, planted = [], set()

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tickloom.functions.indicators import log_return
-from tickloom.functions.rolling import dense_rolling_mean
+from tickloom.functions.rolling import rolling_mean
 from tickloom.models.examples import Evaluation, evaluate, in_split, with_outcome
 from tickloom.operators.series import price_series, segment_window, split_series
 from tickloom.scratch import materialize
@@ -14,54 +14,70 @@ from tickloom.scratch import materialize
 QUANTILES = {"q10": 0.1, "q50": 0.5, "q90": 0.9}
 
 _VOLATILITY_ROWS = 100
-# Volatility bands double in width, and everything outside this range joins the outermost band.
-_LOWEST_BAND, _HIGHEST_BAND = -24, 0
-# A band with fewer training rows than this forecasts the percentiles of all rows instead.
-_MIN_BAND_ROWS = 40
+# The candidates for how much of a percentile's distance from the median follows the volatility.
+_SHARES = (0, -0.3, -0.1, -0.03, -0.01, 0.01, 0.03, 0.1, 0.2, 0.4, 0.6, 0.8, 1, 1.25, 1.5, 2)
 
 
 def forecast_intervals(quotes: DataFrame, folder: str, rows_ahead: int = 20) -> Evaluation:
     """Forecast the 10th, 50th and 90th percentile of the price ``rows_ahead`` quotes later.
 
-    Quotes are put into bands by their recent mean absolute return. The model, which is saved in
-    the new ``folder``, holds the percentiles of the later log return for each band.
+    Each percentile of the later log return is a straight line in the recent volatility, with the
+    slope that has the least pinball loss on the training rows. A slope of 0 is the forecast that
+    ignores volatility. The model is saved in the new ``folder``.
     """
     window, close = segment_window(), F.col("close")
     segments = split_series(price_series(quotes), _VOLATILITY_ROWS, rows_ahead)
-    move = F.coalesce(F.abs(log_return(close, F.lag(close).over(window))), F.lit(0.0))
-    band = F.floor(F.log2("volatility")).cast("int")
-    banded = (
-        segments.withColumn("move", move)
-        .withColumn("volatility", dense_rolling_mean(F.col("move"), _VOLATILITY_ROWS, window))
-        .withColumn("band", F.least(F.greatest(band, F.lit(_LOWEST_BAND)), F.lit(_HIGHEST_BAND)))
+    # Volatility is the mean root of the moves, which shrinks both spikes and extreme spells.
+    move = F.sqrt(F.abs(log_return(close, F.lag(close).over(window))))
+    measured = segments.withColumn("move", move).withColumn(
+        "volatility", F.zeroifnull(rolling_mean(F.col("move"), _VOLATILITY_ROWS, window))
     )
     columns = ("symbol", "event_time", "split", "close", "future_close")
     examples = materialize(
-        with_outcome(banded, quotes, rows_ahead).select(*columns, "band"), "examples"
+        with_outcome(measured, quotes, rows_ahead).select(*columns, "volatility"), "examples"
     )
 
     _fit(in_split(examples, "train")).write.parquet(f"{folder}/model")
-    # There is at most one row per band, and one without a band for all rows.
-    fitted = dict(quotes.sparkSession.read.parquet(f"{folder}/model").collect())
-    bands = range(_LOWEST_BAND, _HIGHEST_BAND + 1)
-    table = [fitted.get(band) or fitted.get(None) or [None] * len(QUANTILES) for band in bands]
-    forecasts = (
-        close * F.exp(F.lit(list(values)).cast("array<double>")[F.col("band") - _LOWEST_BAND])
-        for values in zip(*table)
-    )
-    scored = examples.select(*columns, *(x.alias(name) for x, name in zip(forecasts, QUANTILES)))
+    lines = quotes.sparkSession.read.parquet(f"{folder}/model").collect()
+    # Lines may cross, and putting their values in order never raises the loss.
+    changes = F.sort_array(F.array(*map(_on_line, lines)).cast("array<double>"))
+    forecasts = ((close * F.exp(F.get(changes, n))).alias(name) for n, name in enumerate(QUANTILES))
+    scored = examples.select(*columns, *forecasts)
     covered = F.col("future_close").between(F.col("q10"), F.col("q90"))
     return evaluate(scored, folder, test_rows=F.count("*"), coverage=F.avg(covered.cast("int")))
 
 
 def _fit(train: DataFrame) -> DataFrame:
-    change = log_return(F.col("future_close"), F.col("close"))
+    """The best line for each of the ``QUANTILES``; none without training rows."""
+    change, volatility, slope = F.col("change"), F.col("volatility"), F.col("slope")
+    rows = train.select(volatility, log_return(F.col("future_close"), F.col("close")).alias("change"))
+    quantiles = list(QUANTILES.values())
+    low, high = (F.percentile_approx(change, share) for share in (quantiles[0], quantiles[-1]))
+    spread = F.coalesce(F.nullifzero(high - low) / 2, F.avg(F.abs(change)))
+    unit, highest = rows.agg(F.try_divide(spread, F.avg(volatility)), F.max(volatility)).first()
+
+    candidates = [
+        F.struct(F.lit(quantile), F.lit(share * (unit or 0.0) * (-1 if quantile < 0.5 else 1)))
+        for quantile in quantiles
+        for share in _SHARES
+    ]
+    residual = change - slope * volatility
+    tried = rows.select("*", F.inline(F.array(*candidates)).alias("quantile", "slope"))
+    place = F.array_position(F.lit(quantiles), F.col("quantile")).cast("int")
+    lines = tried.groupBy("quantile", "slope").agg(
+        F.element_at(F.percentile_approx(residual, quantiles), place).alias("intercept")
+    )
+    error = residual - F.col("intercept")
+    loss = F.sum(error * (F.col("quantile") - (error < 0).cast("int")))
     return (
-        train.rollup("band")
-        .agg(
-            F.count("*").alias("rows"),
-            F.percentile_approx(change, list(QUANTILES.values())).alias("percentiles"),
-        )
-        .where(F.col("band").isNull() | (F.col("rows") >= _MIN_BAND_ROWS))
-        .select("band", "percentiles")
+        tried.join(F.broadcast(lines), ["quantile", "slope"])
+        .groupBy("quantile", "slope", "intercept")
+        .agg(loss.alias("loss"))
+        .groupBy("quantile")
+        .agg(F.min(F.struct("loss", "slope", "intercept")).alias("best"))
+        .select("quantile", "best.*", F.lit(highest).cast("double").alias("highest_volatility"))
     )
+
+
+def _on_line(line: Row) -> Column:
+    return line.intercept + line.slope * F.least("volatility", F.lit(line.highest_volatility))

@@ -19,6 +19,7 @@ STATE_FEATURES = ("rsi", "z_score", "r_squared", "log_bandwidth")
 
 # The side of a grid cell, in standard deviations.
 _CELL = 0.25
+_CELLS_PER_STATE = 20
 _RESTARTS = 4
 _MAX_ITERATIONS = 60
 
@@ -60,12 +61,10 @@ def market_states(quotes: DataFrame, folder: str, states: int = 6) -> DataFrame:
 
 
 def _find_centres(points: DataFrame, states: int) -> list[Sequence[float]]:
-    cells = (
-        points.groupBy(*(F.floor(F.col(name) / _CELL) for name in STATE_FEATURES))
-        .agg(array_to_vector(_mean_point()).alias("features"), F.count("*").alias("weight"))
-        .select("features", "weight")
-    )
-    cells = materialize(cells, "state-cells")
+    cells = _cells(points, [F.floor(F.col(name) / _CELL) for name in STATE_FEATURES])
+    if cells.count() < _CELLS_PER_STATE * states:
+        # So few cells would hide how their rows differ, and each distinct point becomes a cell.
+        cells = _cells(points, [F.struct(*STATE_FEATURES)])
     if len(few := cells.take(states + 1)) <= states:
         return [cell.features.tolist() for cell in few] or [[0.0] * len(STATE_FEATURES)]
 
@@ -79,6 +78,11 @@ def _find_centres(points: DataFrame, states: int) -> list[Sequence[float]]:
     return [centre.tolist() for centre in best.clusterCenters()]
 
 
+def _cells(points: DataFrame, keys: Sequence[Column]) -> DataFrame:
+    cell = array_to_vector(_mean_point()).alias("features"), F.count("*").alias("weight")
+    return materialize(points.groupBy(*keys).agg(*cell).select("features", "weight"), "state-cells")
+
+
 def _scaling_of(name: str) -> Column:
     deviation = F.when(F.max(name) > F.min(name), F.stddev_pop(name))
     return F.struct(F.avg(name).alias("mean"), deviation.alias("deviation"))
