@@ -5,6 +5,7 @@ import random
 import re
 from datetime import timedelta
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +14,13 @@ from tickloom.indicators import queries as indicators
 from tickloom.market import correlation, definitions, risk
 from tickloom.operators.components import connected_components
 from tickloom.operators.ranks import lowest_share
-from tickloom.operators.series import SEGMENT_ROWS_SETTING, is_cut, price_series, split_series
+from tickloom.operators.series import (
+    SEGMENT_ROWS_SETTING,
+    is_cut,
+    price_series,
+    sizing,
+    split_series,
+)
 from tickloom.plans import queries as layers
 from tickloom.plans.gold import gold_features
 from tickloom.sources.datasets import history
@@ -74,6 +81,34 @@ def test_gold_shuffles_and_sorts_once_and_stays_in_the_jvm(spark, sample_dir, ca
     assert not re.search("Python|Arrow|Pandas|SinglePartition", plan)
 
 
+def test_without_a_broadcast_only_cut_symbols_are_joined_and_salted(
+    spark, odd_dir, capsys, short_segments, no_broadcast
+):
+    plan = plan_of(layers.gold_features(spark, odd_dir), capsys)
+    above, below = plan.split("Union")
+    cut, uncut = re.split(r"\n +\+- ", below, maxsplit=1)
+    assert above.count("- Exchange ") == 1
+    assert "LeftAnti" in uncut and "- Exchange " not in uncut
+    assert re.search(r"hashpartitioning\(symbol#\d+, span#\d+L, salt#.*LeftSemi", cut, re.DOTALL)
+
+
+def test_splitting_counts_in_one_scan(spark, odd_dir, short_segments):
+    read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    series = price_series(history(spark, odd_dir))
+    assert is_cut(split_series(series.mapInArrow(counting, series.schema), lookback=5))
+    assert read.value == series.count()
+
+
+def test_the_number_of_tasks_follows_the_rows(spark):
+    assert sizing(spark, 10**12) == (500_000, 500_000)
+
+
 def test_the_code_generated_for_gold_is_short_enough_for_the_jvm_to_compile(spark, odd_dir, capsys):
     with setting(spark, "spark.sql.adaptive.enabled", "false"):
         layers.gold_features(spark, odd_dir).explain("codegen")
@@ -126,6 +161,18 @@ def test_a_long_chain_is_one_component(spark):
     assert sorted(size for _, size in sizes) == [1] * 150 + [50, 300]
 
 
+def test_correlations_of_steady_trends_keep_their_digits(spark):
+    noise = np.random.default_rng(0).normal(size=(3, 1500)) * [[1e-7], [1e-7], [1e-2]]
+    closes = np.exp(np.cumsum(0.01 + noise + noise[0], axis=1))
+    rows = [row for name, own in zip("ABC", closes) for row in typed_rows(own, name, step=3600)]
+    expected = np.corrcoef(np.log(closes[:, 1:] / closes[:, :-1]))
+    peers = correlation.correlated_peers(typed_frame(spark, rows), block_symbols=2).collect()
+    assert len(peers) == 6
+    for row in peers:
+        pair = "ABC".index(row.symbol), "ABC".index(row.peer)
+        assert row.correlation == pytest.approx(expected[pair], abs=1e-8)
+
+
 def test_correlations_do_not_depend_on_the_blocks(spark, data_dir):
     quotes = history(spark, data_dir)
     peers = correlation.correlated_peers(quotes, block_symbols=3)

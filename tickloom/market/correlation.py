@@ -1,17 +1,19 @@
 """Exact correlations of hourly returns between all symbols, without ever listing the pairs.
 
-Symbols are hashed into blocks, and one task compares two blocks with a few matrix products. It
-passes on only what the result needs: a few rows per symbol, however many peers that symbol has.
+Symbols are hashed into blocks, which are shuffled once and stored. A task holds one block and walks
+a few others from storage, comparing two at a time with matrix products. It passes on only what the
+result needs: a few rows per symbol, however many peers that symbol has.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,14 +22,16 @@ from tickloom.functions.indicators import log_return
 from tickloom.operators.components import connected_components
 from tickloom.operators.dedup import latest_values, top_rows
 from tickloom.operators.series import price_series
-from tickloom.scratch import cut_lineage, materialize
+from tickloom.scratch import cut_lineage, materialize, new_folder
 
 MIN_COMMON_HOURS = 24
 BLOCK_SYMBOLS = 1024
 
 # Blocks of symbols with long histories are made smaller, so that a task's memory stays bounded.
 _BLOCK_RETURNS = 8_000_000
+_BLOCKS_PER_WALK = 16
 _MAX_TASKS = 20_000
+_PAIRS_PER_RECHECK = 1024
 _HOURS_PER_PRODUCT = 1024
 # Where centring leaves less than this share of the sum of squares, sums lose too many digits.
 _WELL_CONDITIONED = 1e-4
@@ -151,28 +155,34 @@ def _per_tile(
     symbols, entries = comparable.agg(F.count("*"), F.sum(F.size("hours"))).first()
     blocks = math.ceil(max(symbols / block_symbols, (entries or 0) / _BLOCK_RETURNS, 1))
 
-    def compare(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("symbol")
-        left, right = (
-            rows.filter(pa.array(rows["block"].to_numpy() == rows[side][0].as_py()))
-            for side in ("low", "high")
-        )
-        left = _Block.of(left)
-        right = left if rows["low"][0] == rows["high"][0] else _Block.of(right)
-        parts = report(_correlate(left, right, min_hours))
-        return pa.concat_tables(pa.table(_typed(part)) for part in parts)
-
-    low, high = F.least("block", "other"), F.greatest("block", "other")
-    tiles = blocks * (blocks + 1) // 2
-    return (
-        comparable.withColumn("block", F.pmod(F.hash("symbol"), F.lit(blocks)))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        .withColumns({"low": low, "high": high, "tile": (high * (high + 1) / 2 + low).cast("int")})
-        .repartitionById(min(tiles, _MAX_TASKS), "tile")
-        .groupBy("tile")
-        .applyInArrow(compare, schema)
+    spark = returns.sparkSession
+    folder = new_folder(spark, "return-blocks")
+    dealt = comparable.withColumn("block", F.pmod(F.hash("symbol"), F.lit(blocks)))
+    dealt.repartitionById(blocks, "block").write.partitionBy("block").parquet(folder)
+    extents = sorted(
+        tuple(row)
+        for row in dealt.groupBy("block")
+        .agg(F.min(F.array_min("hours")), F.max(F.array_max("hours")))
+        .collect()
     )
 
+    def stored(block: int) -> _Block:
+        return _Block.of(pq.read_table(f"{folder}/block={block}").sort_by("symbol"))
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for task in (task for batch in batches for task in batch.to_pylist()):
+            own, first_hour, last_hour = extents[task["id"]]
+            left = stored(own)
+            for other, start, end in extents[task["first"] :][:_BLOCKS_PER_WALK]:
+                if min(end, last_hour) - max(start, first_hour) + 1 >= min_hours:
+                    tile = _correlate(left, left if other == own else stored(other), min_hours)
+                    yield from (pa.record_batch(_typed(part)) for part in report(tile))
+
+    walks = sum(math.ceil(later / _BLOCKS_PER_WALK) for later in range(1, len(extents) + 1))
+    firsts = F.sequence("id", F.lit(len(extents) - 1), F.lit(_BLOCKS_PER_WALK))
+    tasks = spark.range(len(extents)).withColumn("first", F.explode(firsts))
+    return tasks.repartition(min(max(walks, 1), _MAX_TASKS)).mapInArrow(walk, schema)
+
 
 def _typed(columns: dict[str, np.ndarray]) -> dict[str, pa.Array]:
     return {
@@ -216,8 +226,9 @@ def _correlate(left: _Block, right: _Block, min_hours: int) -> Tile:
     """Pearson's correlation of every two symbols over exactly the hours that both have."""
     n, sx, sy, sxx, syy, sxy = np.zeros((6, len(left.symbols), len(right.symbols)))
     shared = np.intersect1d(left.hours, right.hours)
-    for start in range(0, len(shared), _HOURS_PER_PRODUCT):
-        hours = shared[start : start + _HOURS_PER_PRODUCT]
+    starts = range(0, len(shared) if len(shared) >= min_hours else 0, _HOURS_PER_PRODUCT)
+    stretches = [shared[start : start + _HOURS_PER_PRODUCT] for start in starts]
+    for hours in stretches:
         (has_x, x), (has_y, y) = left.dense(hours), right.dense(hours)
         n += has_x @ has_y.T
         sx += x @ has_y.T
@@ -233,17 +244,34 @@ def _correlate(left: _Block, right: _Block, min_hours: int) -> Tile:
         x_spread, y_spread = sxx - sx * sx / n, syy - sy * sy / n
         correlation = np.where(usable, (sxy - sx * sy / n) / np.sqrt(x_spread * y_spread), np.nan)
     doubtful = (x_spread < _WELL_CONDITIONED * sxx) | (y_spread < _WELL_CONDITIONED * syy)
-    for row, column in np.argwhere(usable & doubtful):
-        correlation[row, column] = _centred_correlation(*left.series(row), *right.series(column))
+    if len((pairs := np.nonzero(usable & doubtful))[0]):
+        means = np.stack([sx[pairs], sy[pairs]]) / n[pairs]
+        correlation[pairs] = _centred_correlations(left, right, stretches, pairs, means)
     if left is right:
         correlation = np.fmax(correlation, correlation.T)
     return Tile(left.symbols, right.symbols, correlation.round(_DECIMALS), n)
 
 
-def _centred_correlation(x_hours, x, y_hours, y) -> float:
-    _, in_x, in_y = np.intersect1d(x_hours, y_hours, assume_unique=True, return_indices=True)
-    x, y = x[in_x], y[in_y]
-    return np.nan if np.ptp(x) == 0 or np.ptp(y) == 0 else np.corrcoef(x, y)[0, 1]
+def _centred_correlations(
+    left: _Block, right: _Block, stretches: list[np.ndarray], pairs: tuple, means: np.ndarray
+) -> np.ndarray:
+    """The correlations of some pairs from a second pass, which subtracts their ``means`` first."""
+    products, squares = np.zeros(means.shape[1]), np.zeros(means.shape)
+    lowest, highest = np.full(means.shape, np.inf), np.full(means.shape, -np.inf)
+    for hours in stretches:
+        (has_x, x), (has_y, y) = left.dense(hours), right.dense(hours)
+        for first in range(0, len(products), _PAIRS_PER_RECHECK):
+            some = slice(first, first + _PAIRS_PER_RECHECK)
+            rows, columns = pairs[0][some], pairs[1][some]
+            both = has_x[rows] * has_y[columns] > 0
+            values = np.stack([x[rows], y[columns]])
+            centred = (values - means[:, some, None]) * both
+            products[some] += centred.prod(axis=0).sum(axis=1)
+            squares[:, some] += (centred**2).sum(axis=2)
+            lowest[:, some] = np.minimum(lowest[:, some], np.where(both, values, np.inf).min(2))
+            highest[:, some] = np.maximum(highest[:, some], np.where(both, values, -np.inf).max(2))
+    varies = (highest > lowest).all(axis=0)
+    return products / np.sqrt(np.where(varies, squares.prod(axis=0), np.nan))
 
 
 def _anchors(linked: np.ndarray, same_block: bool) -> tuple[np.ndarray, np.ndarray]:

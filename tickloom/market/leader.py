@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.indicators import log_return
-from tickloom.functions.rolling import pearson, so_far
+from tickloom.functions.rolling import before, pearson, so_far
 from tickloom.operators.joins import attach
-from tickloom.operators.series import own_rows, price_series, segment_window, split_series
+from tickloom.operators.series import (
+    hourly_counts,
+    own_rows,
+    price_series,
+    segment_window,
+    split_series,
+)
+from tickloom.scratch import cut_lineage
 
 
 def beta_to_leader(quotes: DataFrame) -> DataFrame:
@@ -19,16 +24,14 @@ def beta_to_leader(quotes: DataFrame) -> DataFrame:
     The leader's price is looked up once per distinct instant, however many symbols share it.
     """
     series = price_series(quotes).select("symbol", "event_date", "event_time", "close")
-    leader, last_day = (
-        series.groupBy("symbol")
-        .agg(F.count("*").alias("quotes"), F.max("event_date").alias("last_day"))
-        .agg(F.min(F.struct(-F.col("quotes"), "symbol"))["symbol"], F.max("last_day"))
-        .first()
-    )
-    prices = prices_as_of(series, leader, last_day)
-    segments = split_series(
-        series, lookback=1, enrich=lambda rows: attach(rows, prices, ["event_time"], "left")
-    )
+    counts = hourly_counts(series)
+    most_quoted = F.min(F.struct(-F.col("length"), "symbol"))["symbol"]
+    prices = prices_as_of(series, counts.agg(most_quoted).first()[0])
+
+    def with_price(rows: DataFrame) -> DataFrame:
+        return attach(rows, prices, ["event_time"], "left", spread_by=F.col("symbol"))
+
+    segments = split_series(series, lookback=1, enrich=with_price, counts=counts)
 
     def change(price: str) -> Column:
         return log_return(F.col(price), F.lag(price).over(segment_window()))
@@ -49,24 +52,20 @@ def beta_to_leader(quotes: DataFrame) -> DataFrame:
     )
 
 
-def prices_as_of(series: DataFrame, symbol: str | None, last_day: date | None) -> DataFrame:
+def prices_as_of(series: DataFrame, symbol: str | None) -> DataFrame:
     """The latest ``price`` of one symbol at every ``event_time`` of any series.
 
     Days are filled on their own, each opening with the last price of the symbol's earlier days.
     """
-    is_wanted = F.col("symbol") == F.lit(symbol)
-    next_day = F.lead("event_date").over(Window.partitionBy("symbol").orderBy("event_date"))
-    opened_days = F.sequence(F.date_add("event_date", 1), "until")
+    own_price = F.max(F.when(F.col("symbol") == F.lit(symbol), F.col("close"))).alias("price")
+    instants = cut_lineage(series.groupBy("event_date", "event_time").agg(own_price))
+    priced_time = F.when(F.col("price").isNotNull(), F.col("event_time"))
+    # This window has one row per day of the calendar.
+    earlier_days = before(Window.partitionBy(F.col("event_date").isNull()).orderBy("event_date"))
     openings = (
-        series.where(is_wanted)
-        .groupBy("symbol", "event_date")
-        .agg(F.max_by("close", "event_time").alias("price"))
-        .withColumn("until", F.coalesce(next_day, F.lit(last_day)))
-        .where(F.col("until") > F.col("event_date"))
-        .select(F.explode(opened_days).alias("event_date"), "price")
-    )
-    instants = series.groupBy("event_date", "event_time").agg(
-        F.max(F.when(is_wanted, F.col("close"))).alias("price")
+        instants.groupBy("event_date")
+        .agg(F.max_by("price", priced_time).alias("price"))
+        .withColumn("price", F.last("price", ignorenulls=True).over(earlier_days))
     )
     today = so_far(Window.partitionBy("event_date").orderBy(F.asc_nulls_first("event_time")))
     return (

@@ -31,7 +31,7 @@ def quote_poll(spark: SparkSession, data_dir: str) -> DataFrame:
     payloads = datasets.payloads(spark, data_dir)
     service = RecordedService.record(payloads, new_folder(spark, "recording"))
     symbols = payloads.select(F.col("polled_symbol").alias("symbol"))
-    return poll_quotes(symbols, service, threads=1)
+    return poll_quotes(symbols, service, tasks=service.shards, threads=1)
 
 
 def snapshot_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from tickloom.indicators.rolling import with_indicators
 from tickloom.operators.joins import attach
 from tickloom.operators.scan import first_at_or_below, in_time_order, with_symbol
 from tickloom.operators.series import is_cut, own_rows, price_series, split_series
-from tickloom.scratch import materialize
+from tickloom.scratch import cut_lineage, materialize
 from tickloom.settings import DEFAULT_SETTINGS, IndicatorSettings
 from tickloom.signals.evaluation import signal_side
 from tickloom.signals.events import with_previous_signal
@@ -118,18 +118,20 @@ def _with_later_hits(entries: DataFrame, series: DataFrame) -> DataFrame:
         .drop("low_before"),
         "lows",
     )
-    segment_lows = (
-        lows.groupBy("symbol", "side", "target")
-        .agg(F.min("level").alias("low"))
-        .groupBy("symbol", "side")
-        .agg(F.sort_array(F.collect_list(F.struct("target", "low"))).alias("lows"))
+    per_segment = cut_lineage(
+        lows.groupBy("symbol", "side", "target").agg(F.min("level").alias("low"))
     )
+    segment_lows = per_segment.groupBy("symbol", "side").agg(
+        F.sort_array(F.collect_list(F.struct("target", "low"))).alias("lows")
+    )
+    # A broadcast is as large as the entries of its arrays, not as its rows.
+    size = per_segment.count()
     reaching = F.filter(
         "lows", lambda x: (x["target"] > F.col("segment")) & (x["low"] <= F.col("level"))
     )
     unresolved = entries.where(F.col("hit_row").isNull()).drop(*_HIT)
     waiting = (
-        attach(unresolved, segment_lows, ["symbol", "side"], "left", F.col("segment"))
+        attach(unresolved, segment_lows, ["symbol", "side"], "left", F.col("segment"), size)
         .withColumn("target", F.get(reaching, 0)["target"])
         .drop("lows")
     )

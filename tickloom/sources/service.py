@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 Fetch = Callable[[str], str | None]
 
+_ANSWERS_PER_SHARD = 20_000
+
 
 def poll_quotes(
     symbols: DataFrame, fetch: Fetch, tasks: int | None = None, threads: int = 8
@@ -44,7 +46,7 @@ def poll_quotes(
 def forgiving(fetch: Fetch, attempts: int = 2) -> Fetch:
     """A ``fetch`` that tries again and then answers null, so one symbol cannot stop a poll.
 
-    The failure stays visible, because a null answer is quarantined as empty.
+    The failure stays visible, because loads count a null answer as rejected and can quarantine it.
     """
 
     def attempt(symbol: str) -> str | None:
@@ -72,7 +74,9 @@ class RecordedService:
     @classmethod
     def record(cls, payloads: DataFrame, folder: str) -> RecordedService:
         """Store the latest answer for each polled symbol."""
-        shards = payloads.sparkSession.sparkContext.defaultParallelism
+        symbols = payloads.agg(F.approx_count_distinct("polled_symbol")).first()[0]
+        cores = payloads.sparkSession.sparkContext.defaultParallelism
+        shards = max(cores, symbols // _ANSWERS_PER_SHARD)
         latest = F.max_by("payload", F.struct("polled_at", "poll_id")).alias("payload")
         answers = payloads.groupBy(F.col("polled_symbol").alias("symbol")).agg(latest)
         answers.withColumn("shard", _shard(shards)).write.partitionBy("shard").parquet(folder)
