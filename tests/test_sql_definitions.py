@@ -57,6 +57,8 @@ BATCH_QUERIES = {
     signals.projection_accuracy: signal_sql.PROJECTION_ACCURACY,
     signals.average_length_sweep: signal_sql.AVERAGE_LENGTH_SWEEP,
     signals.stop_loss_hits: signal_sql.STOP_LOSS_HITS,
+    signals.cross_sectional_alpha: signal_sql.CROSS_SECTIONAL_ALPHA,
+    signals.portfolio_value_at_risk: signal_sql.PORTFOLIO_VALUE_AT_RISK,
     market.price_bars: market_sql.PRICE_BARS,
     market.hourly_filled_prices: market_sql.HOURLY_FILLED_PRICES,
     market.volume_spikes: market_sql.VOLUME_SPIKES,
@@ -97,14 +99,17 @@ def test_batch_query(spark, data_dir, query):
 
 
 @pytest.mark.parametrize("query", STREAMS)
-def test_stream_ends_like_its_batch_definition(spark, odd_dir, query):
-    assert_matches_sql(spark, odd_dir, query, STREAMS[query])
+@pytest.mark.parametrize("tables", ["odd_dir", "small_dir"])
+def test_stream_ends_like_its_batch_definition(spark, request, tables, query):
+    assert_matches_sql(spark, request.getfixturevalue(tables), query, STREAMS[query])
 
 
 @pytest.mark.parametrize(
     "query",
     [
         layers.gold_date_backfill,
+        layers.gold_incremental_refresh,
+        layers.gold_rebuild,
         layers.silver_upsert,
         market.beta_to_leader,
         quality.feed_gaps,

@@ -118,7 +118,7 @@ BETA_TO_LEADER = f"""
     FROM pairs GROUP BY symbol
 """
 
-_CORRELATIONS = """
+HOURLY_CHANGES = """
     hourly AS (
         SELECT symbol, floor(epoch(event_time) / 3600) AS hour, arg_max(close, event_time) AS price
         FROM series GROUP BY ALL
@@ -126,7 +126,11 @@ _CORRELATIONS = """
         SELECT now.symbol, now.hour, ln(now.price / earlier.price) AS change
         FROM hourly AS now JOIN hourly AS earlier
             ON now.symbol = earlier.symbol AND now.hour = earlier.hour + 1
-    ), correlations AS (
+    )
+"""
+
+_CORRELATIONS = f"""
+    {HOURLY_CHANGES}, correlations AS (
         SELECT a.symbol, b.symbol AS peer, round(corr(a.change, b.change), 12) AS correlation,
             count(*) AS common_hours
         FROM changes AS a JOIN changes AS b ON a.hour = b.hour AND a.symbol <> b.symbol

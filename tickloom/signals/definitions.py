@@ -1,7 +1,8 @@
 """The signal analyses in plain DuckDB SQL, which the tests compare against."""
 
 from tickloom.indicators.definitions import BY_SYMBOL, WITH_INDICATORS, WITH_SERIES, indicators_of
-from tickloom.plans.definitions import MERGED_SILVER
+from tickloom.market.definitions import HOURLY_CHANGES
+from tickloom.plans.definitions import GOLD, MERGED_SILVER
 
 _SIDE = "CASE decision_signal WHEN 'COMPRA (Tendência)' THEN 1 WHEN 'VENDA (Tendência)' THEN -1 END"
 
@@ -166,3 +167,64 @@ STOP_LOSS_HITS = f"""
         AND direction * (close - stop_price) <= 1e-9 * entry_close
     GROUP BY entries.symbol, entry_time, direction, entry_close, stop_price
 """
+
+PORTFOLIO_VALUE_AT_RISK = f"""
+    {WITH_SERIES}, {HOURLY_CHANGES},
+    book AS (SELECT * FROM ({SIGNAL_BACKTEST}) WHERE end_position <> 0),
+    hours AS (
+        SELECT event_date, hour, sum(-end_position * change) AS loss,
+            floor(hour / 24) - epoch(event_date) / 86400 AS days_later
+        FROM book JOIN changes USING (symbol) GROUP BY event_date, hour
+    ), scenarios AS (
+        SELECT *, count(*) OVER (PARTITION BY event_date) AS n
+        FROM hours WHERE days_later BETWEEN -6 AND 0
+    ), risk AS (
+        SELECT event_date, n, min(loss) AS value_at_risk, avg(loss) AS shortfall
+        FROM (FROM scenarios
+            QUALIFY row_number() OVER (PARTITION BY event_date ORDER BY loss DESC) <= ceil(n / 20))
+        GROUP BY ALL
+    ), positions AS (
+        SELECT event_date, symbol, end_position, avg(own) AS own_shortfall
+        FROM (
+            SELECT *, coalesce(-end_position * change, 0) AS own
+            FROM book JOIN scenarios USING (event_date) LEFT JOIN changes USING (symbol, hour)
+            QUALIFY row_number() OVER (PARTITION BY event_date, symbol ORDER BY own DESC)
+                <= ceil(n / 20)
+        ) GROUP BY ALL
+    ), tested AS (FROM hours WHERE days_later = 1)
+    SELECT event_date, count(*) FILTER (end_position > 0) AS long_symbols,
+        count(*) FILTER (end_position < 0) AS short_symbols, n AS scenarios, value_at_risk,
+        shortfall, sum(own_shortfall) AS standalone_shortfall,
+        (SELECT count(*) FROM tested WHERE event_date = risk.event_date) AS tested_hours,
+        (SELECT count(*) FROM tested
+            WHERE event_date = risk.event_date AND loss > value_at_risk + 1e-9) AS breaches
+    FROM risk JOIN positions USING (event_date)
+    WHERE n >= 20 GROUP BY event_date, n, value_at_risk, shortfall
+"""
+
+CROSS_SECTIONAL_ALPHA = f"""
+    {WITH_SERIES}, closing AS (
+        SELECT gold.*, close, event_date FROM ({GOLD}) AS gold JOIN series USING (symbol, event_time)
+        QUALIFY row_number() OVER (PARTITION BY symbol, event_date ORDER BY event_time DESC) = 1
+    ), outcomes AS (
+        SELECT today.*, ln(tomorrow.close / today.close) AS change
+        FROM closing AS today JOIN closing AS tomorrow
+            ON today.symbol = tomorrow.symbol AND today.event_date + 1 = tomorrow.event_date
+    ), ranks AS (
+        SELECT event_date, feature, change, count(*) OVER market AS symbols,
+            rank() OVER (market ORDER BY value)
+                + (count(*) OVER (PARTITION BY event_date, feature, value) - 1) / 2 AS x,
+            rank() OVER (market ORDER BY change)
+                + (count(*) OVER (PARTITION BY event_date, feature, change) - 1) / 2 AS y
+        FROM (
+            UNPIVOT outcomes ON dist_ma200_pct, alpha_rsi, alpha_trend_strength, risk_z_score,
+                risk_volatility_compression, ml_log_return, ml_relative_volume
+            INTO NAME feature VALUE value
+        )
+        WHERE isfinite(value) WINDOW market AS (PARTITION BY event_date, feature)
+    )
+    SELECT event_date, feature, symbols, nullif(corr(x, y), 'NaN') AS rank_correlation,
+        avg(change) FILTER (x * 5 <= symbols) AS bottom_return,
+        avg(change) FILTER ((symbols + 1 - x) * 5 <= symbols) AS top_return
+    FROM ranks WHERE symbols >= 5 GROUP BY event_date, feature, symbols
+"""

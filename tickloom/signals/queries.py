@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.plans.silver import timed_quotes
-from tickloom.signals import evaluation, events, stops, trailing
+from tickloom.signals import evaluation, events, portfolio, stops, trailing
 from tickloom.sources.datasets import history, load
 
 
@@ -73,3 +73,13 @@ def stop_loss_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 def trailing_stop_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trades that buy signals and a trailing stop would have made."""
     return trailing.trailing_stop_trades(history(spark, data_dir))
+
+
+def cross_sectional_alpha(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether ranking the market by each gold feature foretold the next day's best symbols."""
+    return portfolio.cross_sectional_alpha(history(spark, data_dir))
+
+
+def portfolio_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's risk of holding all signalled positions, and how often it was exceeded."""
+    return portfolio.value_at_risk(history(spark, data_dir))
