@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from typing import NamedTuple
+from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+
+Helper = TypeVar("Helper")
 
 SLICE_BYTES = 2 << 20
 
@@ -32,6 +35,19 @@ def slices(
             yield batch.slice(start, stop - start)
 
 
+def per_worker(spark: SparkSession, build: Callable[..., Helper], **given) -> Callable[[], Helper]:
+    """Broadcast a helper's arguments. Each worker builds it once, so its caches outlive a task."""
+    shared = spark.sparkContext.broadcast((given, []))
+
+    def helper() -> Helper:
+        arguments, built = shared.value
+        if not built:
+            built.append(build(**arguments))
+        return built[0]
+
+    return helper
+
+
 def tuples(batches: Iterable[pa.RecordBatch], rows: int = 512) -> Iterator[tuple]:
     """The rows of the batches as Python tuples, converted a few at a time."""
     for batch in batches:

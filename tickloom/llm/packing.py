@@ -17,14 +17,22 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tickloom.llm.batches import from_bytes, offsets_of, slices, spans, split_words, utf8_bytes
+from tickloom.llm.batches import (
+    from_bytes,
+    offsets_of,
+    per_worker,
+    slices,
+    spans,
+    split_words,
+    utf8_bytes,
+)
 from tickloom.llm.corpus import texts
 from tickloom.llm.packing_plan import plan_sequences
 from tickloom.scratch import materialize
 
 CAPACITY = 2048
 
-_CACHED_WORDS = 600_000
+_CACHED_WORDS = 800_000
 _WORDS_PER_CALL = 256
 _MOST_GROUPS = 2**18
 _LEAST_GROUP_ROWS = 64
@@ -54,11 +62,11 @@ def token_pieces(
     source = Path(tokenizer_path).read_text(encoding="utf-8")
     if not _drops_white_space(Tokenizer.from_str(source)):
         raise ValueError(f"{tokenizer_path} encodes white space; use bpe.encode and cut_pieces")
-    shared = docs.sparkSession.sparkContext.broadcast(source)
+    shared = per_worker(docs.sparkSession, _WordEncoder, source=source)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _WordEncoder(shared.value)
-        for batch in slices(batches, size=4 << 20):
+        encoder = shared()
+        for batch in slices(batches):
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": encoder.encode(batch["text"])})
 
     return cut_pieces(texts(docs).mapInArrow(run, "doc_id long, ids binary"), capacity, end_id)
