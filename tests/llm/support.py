@@ -18,7 +18,8 @@ CLASHING = (
 
 
 def tokenizer_path(byte_level):
-    return os.path.join(os.environ["TOKENIZER_DIR"], BYTE_TOKENIZER if byte_level else WORD_TOKENIZER)
+    name = BYTE_TOKENIZER if byte_level else WORD_TOKENIZER
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def prose(words, seed, letters="abcdefghijklmnop"):

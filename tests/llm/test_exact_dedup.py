@@ -18,7 +18,7 @@ def test_query_matches_its_sql(spark, sample_dir):
 
 @pytest.mark.parametrize("counters", [1, 3, 1024])
 def test_heavy_and_light_groups_choose_the_same_winner(spark, counters):
-    rows = [(n, "hot" + " " * (n % 5) + "text" if n % 3 == 0 else f"t {n // 4}") for n in range(900)]
+    rows = [(n, f"t {n // 4}" if n % 3 else "hot" + " " * (n % 5) + "text") for n in range(900)]
     groups = {}
     for doc_id, text in rows:
         groups.setdefault(text.replace(" ", ""), []).append((-len(text), doc_id))
@@ -45,7 +45,8 @@ def test_odd_rows(spark, request, broadcast):
     docs = odd_documents(spark)
     found = exact_duplicates(docs).collect()
     assert len(found) == len(ODD_ROWS)
-    assert {row.doc_id for row in found if (row.keep_id, row.group_size) == (3, 4)} == {1, 2, 3, None}
+    blank = {row.doc_id for row in found if (row.keep_id, row.group_size) == (3, 4)}
+    assert blank == {1, 2, 3, None}
     assert sorted(row.kept for row in found if row.doc_id == 5) == [False, True]
 
     kept = drop_exact_duplicates(docs)

@@ -79,6 +79,6 @@ def test_gradient_is_that_of_the_contrastive_loss():
             total += np.log1p(1 / odds[target]) + np.log1p(odds[noise[row // 2]]).sum()
         return total
 
-    nudges = 1e-6 * np.eye(len(network.parameters))
-    expected = [(loss(network.parameters + x) - loss(network.parameters - x)) / 2e-6 for x in nudges]
+    at, nudges = network.parameters, 1e-6 * np.eye(len(network.parameters))
+    expected = [(loss(at + x) - loss(at - x)) / 2e-6 for x in nudges]
     assert network.gradient(contexts, targets, noise) == pytest.approx(expected, abs=1e-6)

@@ -51,7 +51,7 @@ def test_any_batching_of_odd_rows_equals_brute_force(spark, batches):
     pool = [notice, f" \t{notice.upper()}\r", f"\xa0{notice}", "", "x" * 39, "😀" * 39, "😀" * 40]
     pool += ["É" * 40 + "A", "é" * 40 + "a", "É" * 40 + "a", *(prose(12, n) for n in range(30))]
     rows = [(10 + n, "\n".join(draw.choices(pool, k=4))) for n in range(45)]
-    rows += [(n, "\n".join(["only in four documents, but many times over"] * 3)) for n in range(70, 74)]
+    rows += [(n, "only in four documents, but many times over\n" * 3) for n in range(70, 74)]
     rows += [*ODD_ROWS, rows[-1], rows[0], (None, notice), (6, f"{notice}\nown")]
     found = drop_shared_lines(documents(spark, rows, clashing=True), batches=batches)
     assert in_any_order(found.collect()) == in_any_order(brute_force(rows))

@@ -99,7 +99,7 @@ def test_a_plan_uses_every_piece_once(most, seed):
 
 
 def test_knapsack_finds_the_best_configuration():
-    prices = np.append(0, np.random.default_rng(2).random(9) * np.arange(1, 10) * [0, 1, 1, *[1] * 6])
+    prices = np.append([0, 0], np.random.default_rng(2).random(8) * np.arange(2, 10))
     choices = [np.array(each) for each in combinations_with_replacement(range(10), 4)]
     expected = [max(prices[x].sum() for x in choices if x.sum() <= room) for room in range(10)]
     assert price_knapsack(prices)[0] == pytest.approx(expected)

@@ -11,8 +11,8 @@ from tickloom.scratch import materialize
 
 def test_each_stage_drops_its_own_cases_and_keeps_clean_documents(spark, sample_dir):
     rows = table_rows(sample_dir, "documents", "doc_id", "text")
-    labels = {n: kind for n, *kind in table_rows(sample_dir, "labels", "doc_id", "quality", "toxic")}
-    clean = [text for n, text in rows if labels.get(n) == [1, 0] and 3000 < len(text) < 6000]
+    labels = set(table_rows(sample_dir, "labels", "doc_id", "quality", "toxic"))
+    clean = [text for n, text in rows if (n, 1, 0) in labels and 3000 < len(text) < 6000]
     fresh = [" ".join(reversed(text.split())) for text in dict.fromkeys(clean)]
     # Made-up junk, abuse and copies, under negative ids.
     planted = {
@@ -44,4 +44,5 @@ def test_run_without_labels(spark, tmp_path, rows):
     no_labels = dict.fromkeys(["doc_id", "quality", "toxic"], pa.array([], pa.int64()))
     pq.write_table(pa.table(no_labels), tmp_path / "labels.parquet")
     distinct_texts = {text for _, text in rows if (text or "").strip()}
-    assert corpus_pipeline.run(spark, str(tmp_path)).where("piece = 0").count() == len(distinct_texts)
+    pieces = corpus_pipeline.run(spark, str(tmp_path))
+    assert pieces.where("piece = 0").count() == len(distinct_texts)

@@ -48,7 +48,7 @@ def test_held_out_accuracy(spark, sample_dir):
 
 def test_sites_decide_doubtful_texts_and_sparse_ones_are_shrunk(spark, model):
     sites = {"//good.example/a": (57, 3), "//bad.example/a": (3, 57), "//sparse.example/a": (0, 1)}
-    sites |= {"//good.example/spam": (1, 29), "//good.example/new": (0, 0), "//new.example/": (0, 0)}
+    sites |= {"//good.example/spam": (1, 29), "//good.example/new": (0, 0), "//x.example": (0, 0)}
     sites |= {"//good.example/b": (57, 3), "//bad.example/b": (3, 57), "//good.example/c": (57, 3)}
     good, bad, sparse, bad_path, new_path, new_host, *_ = doubtful_scores(spark, model, sites)
     assert bad.path_prior < 0.1 < sparse.path_prior < new_host.path_prior < new_path.path_prior
@@ -60,7 +60,8 @@ def test_sites_decide_doubtful_texts_and_sparse_ones_are_shrunk(spark, model):
 
 
 def test_sites_that_do_not_differ_change_nothing(spark, model):
-    rows = doubtful_scores(spark, model, {f"//h{n // 2}.example/{n}": (20 + n, 20) for n in range(4)})
+    sites = {f"//h{n // 2}.example/{n}": (20 + n, 20) for n in range(4)}
+    rows = doubtful_scores(spark, model, sites)
     assert [row.score for row in rows] == pytest.approx([rows[0].score] * 4)
 
 

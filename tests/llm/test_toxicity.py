@@ -23,8 +23,8 @@ def model(corpus):
     return fit_toxicity(corpus, corpus.where("doc_id % 40 = 0"), prior=0.1)
 
 
-def test_held_out_accuracy(spark, sample_dir):
-    data_dir = sample_dir.replace("sf0.01", "sf0.1")
+def test_held_out_accuracy(spark, samples):
+    data_dir = str(samples / "sf0.1")
     labels = dict(table_rows(data_dir, "labels", "doc_id", "toxic"))
     rows = queries.toxicity_scores(spark, data_dir).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1) for row in rows)

@@ -33,7 +33,8 @@ def brute_force(text, gram, window):
         rolling = rotated(rolling, 1) ^ value ^ leaving
         if place >= gram - 1:
             grams.append(rolling - 2**64 * (rolling >= 2**63))
-    windows = (range(n, min(n + window, len(grams))) for n in range(max(len(grams) - window, 0) + 1))
+    starts = range(max(len(grams) - window, 0) + 1)
+    windows = (range(n, min(n + window, len(grams))) for n in starts)
     chosen = {min(places, key=lambda n: (grams[n], -n)) for places in windows if places}
     return [(grams[place], place) for place in sorted(chosen)]
 
@@ -56,7 +57,8 @@ def test_every_shared_passage_of_the_guaranteed_length_is_located(spark):
         first = f"{prose(start, f'a{case}')} {passage} {prose(20, f'b{case}')}"
         rows.append((start, first, f"{prose(draw.randrange(40), f'c{case}')}\n{passage.upper()}"))
     pairs = spark.createDataFrame(rows, "start int, first string, second string")
-    for start, shared in pairs.select("start", matches(winnow("first"), winnow("second"))).collect():
+    found = pairs.select("start", matches(winnow("first"), winnow("second")))
+    for start, shared in found.collect():
         assert shared
         assert all(start <= each.position < start + WINDOW for each in shared)
 

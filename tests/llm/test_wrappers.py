@@ -17,8 +17,9 @@ from tickloom.llm.wrappers import extract_main_text, induce_wrappers, main_text
 PAGES = "page_id long, url string, html string"
 
 LAYOUTS = {
-    "semantic": "<header><h1>The Site</h1><nav>{menu}</nav></header><div class=cookie-notice>{notice}"
-    "</div><main><article><header><h1>{title}</h1></header>{paragraphs}<div class='ad'>{advert}</div>"
+    "semantic": "<header><h1>The Site</h1><nav>{menu}</nav></header>"
+    "<div class=cookie-notice>{notice}</div><main><article><header><h1>{title}</h1></header>"
+    "{paragraphs}<div class='ad'>{advert}</div>"
     "<footer>{advert}</footer></article><section id=comments>{comments}</section></main>"
     "<aside>{notice}</aside><form><p>{notice}</p><input></form>",
     "cryptic": "<div class=k1>{menu}</div><div class=k2><p>{notice}</p></div><div class=k3>"
@@ -85,8 +86,10 @@ def test_odd_rows(spark):
     long_page = "<article><p>" + LONG_TEXT.replace("\n", "<p>")
     rows = [(1, None, None, ""), (2, "//a.example", "", ""), (None, "no address", page, article)]
     rows += [(3, "http://copies.example/", page, article)] * 9
-    rows += [(4, "//a.example", long_page, LONG_TEXT), (5, "//b.example", "<div>" * 5000 + "x", "x")]
-    pages = spark.createDataFrame(rows, f"{PAGES}, text string").selectExpr("*", "1 host", "2 wrapper")
+    rows += [(4, "//a.example", long_page, LONG_TEXT)]
+    rows += [(5, "//b.example", "<div>" * 5000 + "x", "x")]
+    pages = spark.createDataFrame(rows, f"{PAGES}, text string")
+    pages = pages.selectExpr("*", "1 host", "2 wrapper")
     expected = [(page_id, url, text) for page_id, url, _, text in rows]
     assert in_any_order(extract_main_text(pages).collect()) == in_any_order(expected)
     assert extract_main_text(pages.limit(0)).count() == 0
@@ -133,7 +136,8 @@ def test_tree_matching_pairs_the_most_slots_in_order():
 @given(
     st.lists(
         st.sampled_from(
-            [*"<>/='\" x&", *(f"<{end}{tag}>" for end in ("", "/") for tag in "p div li a h1".split())]
+            [*"<>/='\" x&"]
+            + [f"<{end}{tag}>" for end in ("", "/") for tag in "p div li a h1".split()]
             + ["<article>", "<form>", "<td>", "<tr>", "<i hidden>", "</i>", "<script>", "<!--"]
         )
     )

@@ -7,14 +7,15 @@ where they lie. Only the remaining digests, all of them light, are shuffled. Tex
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm.corpus import WHITE_SPACE, keep_documents, text_key, texts
 from tickloom.scratch import cut_lineage, materialize
 
 COUNTERS = 1024
-_FAN_IN = 8
+_ROWS_PER_COUNTER = 8
+_FAN_IN = 64
 
 
 def exact_duplicates(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
@@ -76,22 +77,17 @@ def frequent_values(rows: DataFrame, column: str, total: int, counters: int) ->
     more frequent than that is present. Blocks of rows are summarised apart and merged in a tree
     (Agarwal et al., "Mergeable Summaries", 2012), so no step sees more than a few summaries.
     """
-    blocks = max(1, -(-total // (_FAN_IN * counters)))
+    blocks = max(1, -(-total // (_ROWS_PER_COUNTER * counters)))
     # A block takes whole stretches of rows, so that tasks can count before they shuffle.
     stretch = F.floor(F.monotonically_increasing_id() / counters)
-    summary = rows.select(
-        column, F.pmod(F.xxhash64(stretch), F.lit(blocks)).alias("block"), F.lit(1).alias("estimate")
-    )
+    block = F.pmod(F.xxhash64(stretch), F.lit(blocks))
+    summary = rows.select(column, block.alias("block"), F.lit(1).alias("estimate"))
     while True:
         summary = _decremented(summary, column, counters)
         if blocks == 1:
             return summary.drop("block")
-        summary = summary.withColumn("block", _parent(F.col("block")))
-        blocks = -(-blocks // _FAN_IN**2)
-
-
-def _parent(block: Column) -> Column:
-    return F.floor(block / _FAN_IN**2)
+        summary = summary.withColumn("block", F.floor(F.col("block") / _FAN_IN))
+        blocks = -(-blocks // _FAN_IN)
 
 
 def _decremented(summary: DataFrame, column: str, counters: int) -> DataFrame:

@@ -271,7 +271,8 @@ def _name_and_hint(attributes: str) -> tuple[str, bool]:
     if not attributes:
         return "", False
     values = {key: "".join(value) for key, *value in _ATTRIBUTE.findall(attributes.lower())}
-    names = [_PAGE_SPECIFIC.sub("", values[key]) for key in ("class", "id", "role") if key in values]
+    given = (values[key] for key in ("class", "id", "role") if key in values)
+    names = [_PAGE_SPECIFIC.sub("", name) for name in given]
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     if not names:
         return "", hidden

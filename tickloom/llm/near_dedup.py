@@ -69,10 +69,9 @@ def near_duplicates(docs: DataFrame, settings: NearSettings = NearSettings()) ->
     """
     signed = materialize(_signed(docs, settings), "signatures")
     preference = F.struct(F.col("doc_id").isNull().alias("anonymous"), "doc_id", "node")
-    bags = materialize(
-        signed.groupBy("digest").agg(F.min(preference).alias("first"), F.count("*").alias("copies")),
-        "bags",
-    ).withColumn("node", F.col("first.node"))
+    first, copies = F.min(preference).alias("first"), F.count("*").alias("copies")
+    bags = materialize(signed.groupBy("digest").agg(first, copies), "bags")
+    bags = bags.withColumn("node", F.col("first.node"))
     distinct = materialize(signed.join(bags, "node", "left_semi"), "distinct-signatures")
 
     links = _verified_links(docs, distinct, _neighbourhoods(distinct, settings), settings)

@@ -32,12 +32,15 @@ def id_bounds(docs: DataFrame, ranges: int) -> list[int]:
     """The first ids of at most ``ranges`` id ranges with about equally many rows, ascending."""
     shares = [number / ranges for number in range(ranges)]
     cuts = F.percentile_approx(F.col("doc_id").cast("long"), shares, max(10_000, 4 * ranges))
-    return sorted(set(docs.agg(cuts).first()[0] or []))
+    estimates = sorted(set(docs.agg(cuts).first()[0] or []))
+    # The estimates pass through doubles, so those of large ids need not be ids.
+    firsts = docs.groupBy(id_range(estimates)).agg(F.min(F.col("doc_id").cast("long"))).dropna()
+    return sorted(first for _, first in firsts.collect())
 
 
 def id_range(bounds: Sequence[int]) -> Column:
     """The number of the range that holds ``doc_id``, by binary search. Null ids are in range 0."""
-    table = F.lit(list(bounds[1:])).cast("array<long>")
+    table = F.expr(f"array({', '.join(map(str, bounds[1:]))})").cast("array<long>")
     steps = [2**power for power in range(len(bounds).bit_length(), -1, -1)]
 
     def advance(found: Column, step: Column) -> Column:

@@ -56,7 +56,9 @@ class QualityModel:
         return _basis((statistics - self.center) / self.scale) @ self.weights
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> QualityModel:
+def fit_quality(
+    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES
+) -> QualityModel:
     """Fit on at most ``max_examples`` of the ``labels``: ``doc_id`` and ``quality``, 1 or 0.
 
     Null labels are ignored and copies count once. Without examples of both kinds, no text gives
@@ -87,7 +89,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAM
     basis = _basis((statistics - center) / scale)
     for _ in range(25):
         scores = sigmoid(basis @ weights + math.log(prior / (1 - prior)))
-        curvature = (basis.T * (scores * (1 - scores) + 1e-3)) @ basis + _RIDGE * np.eye(len(weights))
+        curvature = (basis.T * (scores * (1 - scores) + 1e-3)) @ basis
+        curvature += _RIDGE * np.eye(len(weights))
         step = np.linalg.solve(curvature, basis.T @ (good - scores) - _RIDGE * weights)
         weights += step / max(1, np.abs(step).max())
     return QualityModel(center, scale, weights, prior)
@@ -112,8 +115,8 @@ def score_quality(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             statistics = text_statistics(batch["text"])
-            has_words = statistics[:, 0] > 0
-            yield with_columns(batch, evidence=pa.array(model.evidence(statistics), mask=~has_words))
+            wordless = statistics[:, 0] == 0
+            yield with_columns(batch, evidence=pa.array(model.evidence(statistics), mask=wordless))
 
     sites = F.xxhash64(or_empty(host)).alias("host"), F.xxhash64(or_empty(path)).alias("path")
     schema = "doc_id long, text_key long, host long, path long, evidence double"

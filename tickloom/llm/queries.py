@@ -50,7 +50,9 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(read_table(spark, data_dir, "documents")).drop("text_key")
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Place every document's tokens in sequences of 2048, with a checksum of each piece."""
     return packing_layout(read_table(spark, data_dir, "documents"), tokenizer_dir)
 

@@ -98,13 +98,9 @@ def fit_toxicity(
     """
     ids = texts(docs).select("doc_id").dropna()
     positive = ids.join(confirmed.select("doc_id"), "doc_id", "left_semi")
-    chosen = (
-        bounded_sample(positive, settings.max_confirmed, seed=1)
-        .withColumn("confirmed", F.lit(True))
-        .unionByName(
-            bounded_sample(ids, settings.max_unlabelled, seed=2).withColumn("confirmed", F.lit(False))
-        )
-    )
+    toxic = bounded_sample(positive, settings.max_confirmed, seed=1)
+    unlabelled = bounded_sample(ids, settings.max_unlabelled, seed=2)
+    chosen = toxic.selectExpr("*", "true AS confirmed").union(unlabelled.selectExpr("*", "false"))
     examples = texts(docs).join(F.broadcast(chosen), "doc_id").select("confirmed", "text")
     with staged(examples.distinct(), "toxicity-sample") as sample:
         cues = _find_cues(sample, settings)
@@ -206,7 +202,7 @@ def _find_cues(sample: DataFrame, settings: ToxicitySettings) -> np.ndarray:
     toxic, other = F.col("toxic"), F.col("other")
 
     def surprise(count: Column, expected_share: float) -> Column:
-        return F.when(count > 0, count * F.log(count / (toxic + other) / expected_share)).otherwise(0)
+        return F.zeroifnull(count * F.log(count / (toxic + other) / expected_share))
 
     best = (
         sample.mapInArrow(run, "feature long, toxic long, other long")

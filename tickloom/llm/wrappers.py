@@ -30,6 +30,7 @@ from tickloom.llm.partitioning import HOT_KEYS
 from tickloom.operators.joins import fits_broadcast
 from tickloom.scratch import materialize
 
+_HOST = r"^\s*(?:[\w+.-]+:)?//(?:[^/?#]*@)?([^/?#:]*)"
 _PARTS = GROUPING_TAGS - {"section"} | {"table", "tr"}
 _MAX_SLOTS = 2048
 _SLOTS_PER_TASK = 100_000
@@ -40,7 +41,7 @@ _BROADCAST_BYTES = 32 << 20
 
 def host_of(url: str | Column) -> Column:
     """A URL's host in lower case, or the empty text if it has none."""
-    return F.lower(F.regexp_extract(or_empty(url), r"^\s*(?:[\w+.-]+:)?//(?:[^/?#]*@)?([^/?#:]*)", 1))
+    return F.lower(F.regexp_extract(or_empty(url), _HOST, 1))
 
 
 def induce_wrappers(pages: DataFrame) -> DataFrame:
