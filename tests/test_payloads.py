@@ -212,7 +212,8 @@ def test_keys_are_never_read_as_sql(spark, workspace):
     keys = ["${env:HOME}", "${spark.master}", "a'b\\", "`x`.y", "plain"]
     table = workspace.table("bronze")
     for day, values in enumerate([[1], [2, "v"]]):
-        bronze.ingest_payloads(batch(spark, *(dict.fromkeys(keys, x) for x in values), day=day), table)
+        snapshots = (dict.fromkeys(keys, value) for value in values)
+        bronze.ingest_payloads(batch(spark, *snapshots, day=day), table)
     rows = sorted(read_table(spark, table).collect())
     for key in keys:
         assert [row[column_name(key.lower())] for row in rows] == [1, 2, None]
@@ -236,7 +237,8 @@ def test_objects_beyond_the_parsers_limits_are_quarantined_whole(spark, workspac
     table = workspace.table("quarantine")
     bronze.quarantine_payloads(batch(spark, *objects(300), *objects(1100)), table)
     rejected = sorted(read_table(spark, table).collect())
-    assert [(row.payload, row.reason) for row in rejected] == [(x, "malformed") for x in objects(1100)]
+    assert tuple(row.payload for row in rejected) == objects(1100)
+    assert {row.reason for row in rejected} == {"malformed"}
 
 
 def test_every_load_counts_its_rejects_and_quarantines_each_once(spark, workspace):

@@ -80,7 +80,7 @@ def stored(spark, workspace):
 def stop_while_committing(monkeypatch, table_suffix):
     """Fail the next write to a table at its worst moment.
 
-    An overwrite has removed the old partitions and not added the new ones; an append has added half.
+    An overwrite has removed the old partitions but not added the new; an append has added half.
     """
     publish, add = Table._publish, Table._add
 
@@ -251,13 +251,14 @@ def test_the_days_that_the_calendar_reform_skipped_are_days_like_others(spark, w
 
 
 @pytest.mark.parametrize("broadcast_rows", ["0", "1000"])
-def test_a_merge_of_any_size_leaves_other_spellings_of_a_time_alone(spark, workspace, broadcast_rows):
+def test_a_merge_of_any_size_keeps_other_spellings_of_a_time(spark, workspace, broadcast_rows):
     def quotes(*rows):
         columns = "symbol string, regularmarkettime string, regularmarketprice string"
         return silver.valid_quotes(spark.createDataFrame(rows, columns))
 
     table = Table(spark, workspace.table("silver"), silver.SILVER)
-    table.replace(silver.best_versions(quotes(("A", "60", "1"), ("A", "060", "2"), ("B", "60", "3"))))
+    first = quotes(("A", "60", "1"), ("A", "060", "2"), ("B", "60", "3"))
+    table.replace(silver.best_versions(first))
     with setting(spark, BROADCAST_ROWS_SETTING, broadcast_rows):
         silver.merge_quotes(quotes(("B", "60", "4"), ("C", "60", "5")), table.name)
     assert sorted(row.close for row in table.read().collect()) == [1, 2, 4, 5]

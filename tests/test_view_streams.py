@@ -72,7 +72,8 @@ def test_a_late_quote_rejoins_only_the_sessions_next_to_it(spark, workspace, mon
 
     seconds = [0, 5 * DAY, 5 * DAY + 10_000, 9 * DAY]
     start, apply = coverage.start_feed_sessions, Table.apply
-    feed(spark, workspace, start, raw_frame(spark, [raw_row(x, n, 1) for x in "AB" for n in seconds]))
+    quotes = [raw_row(symbol, second, 1) for symbol in "AB" for second in seconds]
+    feed(spark, workspace, start, raw_frame(spark, quotes))
     before = data_files(workspace, "result")
 
     late = raw_frame(spark, [raw_row("A", 5 * DAY + 5000, 1)])
@@ -104,7 +105,8 @@ def test_feed_health_recomputes_only_the_windows_of_a_batch(spark, workspace, mo
     rows = rows.withColumn("loaded_at", F.timestamp_seconds("regularmarkettime"))
     feed(spark, workspace, coverage.start_feed_health, rows)
     panes, windows = spy(monkeypatch, coverage, "_windows", 0), spy(monkeypatch, Table, "upsert", 1)
-    feed(spark, workspace, coverage.start_feed_health, rows.orderBy("loaded_at").offset(144).limit(1))
+    at_midnight = rows.orderBy("loaded_at").offset(144).limit(1)
+    feed(spark, workspace, coverage.start_feed_health, at_midnight)
     assert (panes, windows) == ([7 + 1], [4])
 
 

@@ -58,8 +58,9 @@ def follow(
     """Take each new file of a landing folder through all three layers, incrementally."""
     stream = spark.readStream.schema(PAYLOAD_SCHEMA).parquet(payloads)
     every = None if once else EVERY_MINUTE
-    tables = bronze, silver, gold
-    layers.start_all_layers(stream, *tables, checkpoint, every, quarantine=rejects).awaitTermination()
+    layers.start_all_layers(
+        stream, bronze, silver, gold, checkpoint, every, quarantine=rejects
+    ).awaitTermination()
 
 
 def rebuild(spark: SparkSession, bronze: str, silver: str, gold: str) -> None:

@@ -50,7 +50,7 @@ def forecast_intervals(quotes: DataFrame, folder: str, rows_ahead: int = 20) ->
 def _fit(train: DataFrame) -> DataFrame:
     """The best line for each of the ``QUANTILES``; none without training rows."""
     change, volatility, slope = F.col("change"), F.col("volatility"), F.col("slope")
-    rows = train.select(volatility, log_return(F.col("future_close"), F.col("close")).alias("change"))
+    rows = train.withColumn("change", log_return(F.col("future_close"), F.col("close")))
     quantiles = list(QUANTILES.values())
     low, high = (F.percentile_approx(change, share) for share in (quantiles[0], quantiles[-1]))
     spread = F.coalesce(F.nullifzero(high - low) / 2, F.avg(F.abs(change)))

@@ -130,5 +130,6 @@ def _append(
     field_count = len(stored_types.keys() - set(BOOKKEEPING)) + len(new)
     # A service that is down answers nothing usable, and must not pass for a quiet market.
     level = logging.WARNING if batch.rejected > written else logging.INFO
-    log.log(level, "%s: %d rows, %d rejects, %d new fields", table, written, batch.rejected, len(new))
+    counts = written, batch.rejected, len(new)
+    log.log(level, "%s: %d rows written, %d rejected, %d new fields", table, *counts)
     return LoadReport(written, tuple(new), field_count, batch.rejected)

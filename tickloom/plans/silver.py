@@ -151,7 +151,7 @@ def is_change() -> Column:
 
 
 def _contested(silver: Table, updates: DataFrame) -> DataFrame:
-    """The stored quotes that have an update. The number of updates only chooses the kind of join."""
+    """The stored quotes that have an update. Their number only chooses the kind of join."""
     second = F.unix_seconds("event_time")
     per_day = updates.groupBy("event_date").agg(F.count("*"), F.min(second), F.max(second))
     stored_days = silver.days()

@@ -204,7 +204,8 @@ PORTFOLIO_VALUE_AT_RISK = f"""
 
 CROSS_SECTIONAL_ALPHA = f"""
     {WITH_SERIES}, closing AS (
-        SELECT gold.*, close, event_date FROM ({GOLD}) AS gold JOIN series USING (symbol, event_time)
+        SELECT gold.*, close, event_date
+        FROM ({GOLD}) AS gold JOIN series USING (symbol, event_time)
         QUALIFY row_number() OVER (PARTITION BY symbol, event_date ORDER BY event_time DESC) = 1
     ), outcomes AS (
         SELECT today.*, ln(tomorrow.close / today.close) AS change

@@ -46,7 +46,7 @@ def cross_sectional_alpha(
     by_day = Window.partitionBy("symbol").orderBy("event_date")
     quoted_next_day = F.lead("event_date").over(by_day) == F.date_add("event_date", 1)
     change = F.when(quoted_next_day, log_return(F.lead("close").over(by_day), F.col("close")))
-    published = (round_metric(F.col(source), places).alias(name) for name, source, places in metrics)
+    published = (round_metric(F.col(raw), places).alias(name) for name, raw, places in metrics)
     values = (
         closing.select("event_date", change.alias("change"), *published)
         .unpivot(["event_date", "change"], list(RANKED_FEATURES), "feature", "value")
@@ -63,9 +63,9 @@ def cross_sectional_alpha(
         return F.avg(F.when(rank * groups <= F.col("symbols"), F.col("change")))
 
     x, y = F.col("x"), F.col("y")
-    ranks = {"x": mean_rank("value"), "y": mean_rank("change"), "symbols": F.count("*").over(market)}
     return (
-        values.withColumns(ranks)
+        values.withColumns({"x": mean_rank("value"), "y": mean_rank("change")})
+        .withColumn("symbols", F.count("*").over(market))
         .where(F.col("symbols") >= groups)
         .groupBy("event_date", "feature", "symbols")
         .agg(

@@ -177,7 +177,8 @@ class Table:
     def differences(self, old: DataFrame, new: DataFrame) -> DataFrame:
         """The changes that turn the stored rows ``old`` into ``new``, for ``apply``."""
         key, row = F.struct(*self.layout.key).alias("key"), F.struct(*new.columns)
-        both = old.select(key, row.alias("old")).join(new.select(key, row.alias("new")), "key", "full")
+        before, after = old.select(key, row.alias("old")), new.select(key, row.alias("new"))
+        both = before.join(after, "key", "full")
         outcome = "if(old IS NULL, 'inserted', if(new IS NULL, 'deleted', 'updated')) AS outcome"
         changed = both.where("NOT old <=> new").selectExpr("coalesce(new, old) AS row", outcome)
         return changed.select("row.*", "outcome")
@@ -196,7 +197,7 @@ class Table:
 
         A partition that only gains rows is appended to, and one without changes is not read.
         ``then`` gets the changes once they are in the table; until it returns, they count as
-        unfinished, and ``recover`` finishes them. A call that repeats the last ``token`` does nothing.
+        unfinished, and ``recover`` finishes them. A call with the last ``token`` does nothing.
         """
         if token and self._property(_APPLIED) == token:
             return

@@ -27,7 +27,7 @@ LATEST = Layout("Each symbol's newest valid quote.", day_column=None, cluster_by
 _BAR = ("symbol", "bar_start")
 _VERSION = ("symbol", "event_time", "close", "volume")
 BARS = Layout("Hourly open, high, low and close prices.", cluster_by=_BAR, key=_BAR)
-QUOTE_LOG = Layout("Each batch's best version of a quote.", cluster_by=("event_time",), key=_VERSION)
+QUOTE_LOG = Layout("Each batch's best versions.", cluster_by=("event_time",), key=_VERSION)
 ALERTS = Layout("Standing overbought and oversold alerts.", cluster_by=("symbol", "event_time"))
 
 
