@@ -128,6 +128,7 @@ def test_inferred_fields(spark, data_dir):
 
     expected = [describe(key, seen) for key, seen in sightings.items()]
     assert_same_rows(queries.snapshot_schema_inference(spark, data_dir), expected)
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
 
 
 def test_every_poll_has_one_outcome(spark, data_dir):

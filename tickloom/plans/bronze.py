@@ -23,7 +23,7 @@ from tickloom.sources.columns import (
     describe_batches,
 )
 from tickloom.sources.files import read_files
-from tickloom.sources.payloads import accepted_payloads, screen_payloads
+from tickloom.sources.payloads import accepted_payloads, screened_payloads
 from tickloom.sources.tables import Layout, Table
 
 log = logging.getLogger(__name__)
@@ -53,14 +53,14 @@ def ingest_payloads(
     a ``batch_id``, repeating an interrupted batch stores no payload twice. The other payloads are
     counted, and kept in the table ``quarantine`` if one is named.
     """
-    with staged(screen_payloads(payloads), "screened") as screened:
+    with screened_payloads(payloads) as rows, staged(rows, "screened") as screened:
         return ingest_screened(screened, table, batch_id, quarantine)
 
 
 def ingest_screened(
     screened: DataFrame, table: str, batch_id: int | None = None, quarantine: str | None = None
 ) -> LoadReport:
-    """``ingest_payloads`` for payloads that are already screened and stored."""
+    """``ingest_payloads`` for stored ``screened_payloads``, within their block."""
     if quarantine:
         _quarantine(screened, quarantine)
     contents = describe_batches(screened, F.lit(True))[True]
@@ -72,9 +72,9 @@ def ingest_day_by_day(
 ) -> dict[date, LoadReport]:
     """Load a backlog as one batch per UTC day of ``polled_at``, oldest first."""
     spark, day = payloads.sparkSession, F.col("ingest_date")
-    screened = screen_payloads(payloads).withColumn("ingest_date", utc_date("polled_at"))
+    dated = payloads.withColumn("ingest_date", utc_date("polled_at"))
     # Screening the backlog and sorting it into days once spares every batch a scan of the others.
-    with scratch_folder(spark, "backlog") as folder:
+    with screened_payloads(dated) as screened, scratch_folder(spark, "backlog") as folder:
         screened.write.partitionBy("ingest_date").parquet(folder)
         backlog = spark.read.schema(screened.schema).parquet(folder)
         if not (batches := describe_batches(backlog, day)):
@@ -107,7 +107,10 @@ def quarantine_payloads(payloads: DataFrame, table: str) -> int:
 
     Each ``poll_id`` is stored once, so a rerun adds nothing. Returns how many were new.
     """
-    with staged(screen_payloads(payloads).where("reason IS NOT NULL"), "rejected") as rejected:
+    with (
+        screened_payloads(payloads) as screened,
+        staged(screened.where("reason IS NOT NULL"), "rejected") as rejected,
+    ):
         return _quarantine(rejected, table)
 
 

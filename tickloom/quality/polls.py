@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.clock import utc_date
 from tickloom.plans.silver import is_valid, typed_quotes
-from tickloom.sources.payloads import screen_payloads, vendor_fields
+from tickloom.scratch import materialize
+from tickloom.sources.payloads import screened_payloads, vendor_fields
 
 
 def poll_outcomes(payloads: DataFrame) -> DataFrame:
@@ -17,8 +18,12 @@ def poll_outcomes(payloads: DataFrame) -> DataFrame:
     a positive price. ``other_symbol`` answers name a symbol that was not asked for. The rest bring
     ``quotes`` distinct quote times, and ``repeats`` of them.
     """
+    with screened_payloads(payloads.withColumn("ingest_date", utc_date("polled_at"))) as screened:
+        return materialize(_outcomes(screened), "poll-outcomes")
+
+
+def _outcomes(screened: DataFrame) -> DataFrame:
     keys = ["polled_symbol", "ingest_date"]
-    screened = screen_payloads(payloads).withColumn("ingest_date", utc_date("polled_at"))
     outcome = (
         F.when(F.col("reason").isNotNull(), "rejected")
         .when(F.col("event_time").isNull() | ~is_valid().eqNullSafe(True), "unusable")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -22,6 +24,10 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# For each session and setting that is being held, the values that its holders found, oldest first.
+_HELD: dict[tuple[SparkSession, str], list[str]] = {}
+_HELD_LOCK = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -31,3 +37,19 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def holding_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give one of Spark's settings a value until the last block that needs it has ended."""
+    with _HELD_LOCK:
+        found = _HELD.setdefault((spark, key), [])
+        found.append(spark.conf.get(key))
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        with _HELD_LOCK:
+            spark.conf.set(key, found.pop())
+            if not found:
+                del _HELD[spark, key]

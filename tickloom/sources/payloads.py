@@ -9,13 +9,16 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.schema import RAW_COLUMNS, VENDOR_FIELDS
+from tickloom.scratch import cut_lineage
+from tickloom.session import holding_setting
 
 # The kinds of JSON value, as the first three letters of their variant type. An integer literal
 # within 64 bits is a BIGINT; every other number is a DECIMAL or a DOUBLE.
@@ -48,14 +51,15 @@ def flat_type(kinds: Collection[str]) -> str:
     return next(fitting, "string")
 
 
-def parse_payloads(payloads: DataFrame) -> DataFrame:
-    """Add ``kinds``, the kind of each top-level key's value.
+@contextmanager
+def parsed_payloads(payloads: DataFrame) -> Iterator[DataFrame]:
+    """The payloads with ``kinds``, the kind of each top-level key's value.
 
-    It is null unless ``payload`` is exactly one JSON object. Of a repeated key the last value
-    counts, for which this turns on the session's ``spark.sql.variant.allowDuplicateKeys``.
+    That is null unless ``payload`` is exactly one JSON object. Of a repeated key the last value
+    counts, which takes a session setting, so results have to be computed within the block.
     """
-    payloads.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return _on_all_cores(payloads).select("*", _kinds().alias("kinds"))
+    with holding_setting(payloads.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
+        yield _on_all_cores(payloads).select("*", _kinds().alias("kinds"))
 
 
 def typed_values(keys: Sequence[str], types: Sequence[str], names: Sequence[str]) -> Column:
@@ -87,15 +91,17 @@ def fields_as_json(keys: Column) -> Column:
     return _unmarked(F.to_json(F.map_filter(fields, lambda key, _: F.array_contains(keys, key))))
 
 
-def screen_payloads(payloads: DataFrame) -> DataFrame:
-    """Parse payloads and add the ``reason`` why bronze cannot take them, null if it can.
+@contextmanager
+def screened_payloads(payloads: DataFrame) -> Iterator[DataFrame]:
+    """``parsed_payloads`` with the ``reason`` why bronze cannot take them, null if it can.
 
     The reasons are 'empty', 'malformed' and 'mistyped'. For the last, ``bad_field`` is the first
     vendor key in code point order whose value is not of the key's type. An object beyond the
     limits of Spark's parser, 1,000 levels of nesting or digits in a number, counts as malformed.
     """
     bad_field, reason = _screening()
-    return parse_payloads(payloads).withColumn("bad_field", bad_field).withColumn("reason", reason)
+    with parsed_payloads(payloads) as parsed:
+        yield parsed.withColumn("bad_field", bad_field).withColumn("reason", reason)
 
 
 def accepted_payloads(screened: DataFrame) -> DataFrame:
@@ -112,12 +118,12 @@ def vendor_fields(payloads: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 def infer_fields(payloads: DataFrame) -> DataFrame:
     """Every top-level key of the payloads that are JSON objects, with the type that holds it."""
     kind = F.col("kind")
-    per_kind = (
-        parse_payloads(payloads)
-        .select("polled_at", F.explode("kinds").alias("field_name", "kind"))
-        .groupBy("field_name", "kind")
-        .agg(F.count("*").alias("payloads"), F.min("polled_at").alias("first_seen"))
-    )
+    with parsed_payloads(payloads) as parsed:
+        per_kind = cut_lineage(
+            parsed.select("polled_at", F.explode("kinds").alias("field_name", "kind"))
+            .groupBy("field_name", "kind")
+            .agg(F.count("*").alias("payloads"), F.min("polled_at").alias("first_seen"))
+        )
     present = F.when(kind != NULL, kind)
     fitting = (F.when(F.every(present.isin(*own)), name) for name, own in KINDS_OF_TYPE.items())
     return per_kind.groupBy("field_name").agg(

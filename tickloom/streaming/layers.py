@@ -11,7 +11,7 @@ from tickloom.plans.refresh import incremental_refresh
 from tickloom.plans.silver import merge_quotes, timed_quotes, valid_quotes
 from tickloom.scratch import staged
 from tickloom.settings import DEFAULT_SETTINGS, IndicatorSettings
-from tickloom.sources.payloads import accepted_payloads, screen_payloads, vendor_fields
+from tickloom.sources.payloads import accepted_payloads, screened_payloads, vendor_fields
 from tickloom.sources.service import Fetch, forgiving, poll_quotes
 from tickloom.streaming.runner import EVERY_MINUTE, start
 
@@ -75,7 +75,7 @@ def start_all_layers(
     """
 
     def refresh(batch: DataFrame, number: int) -> None:
-        with staged(screen_payloads(batch), "screened") as screened:
+        with screened_payloads(batch) as rows, staged(rows, "screened") as screened:
             ingest_screened(screened, bronze, number, quarantine)
             quotes = valid_quotes(vendor_fields(accepted_payloads(screened)))
             incremental_refresh(quotes, silver, gold, settings)
