@@ -53,7 +53,7 @@ GOLD_COLUMNS = (
 
 def gold_features(silver: DataFrame, settings: IndicatorSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Gold's rows, with their ``event_date``, for quotes with one row per symbol and time."""
-    return quote_indicators(silver, settings).select(*_published(), "event_date")
+    return quote_indicators(silver, settings).select(*published(), "event_date")
 
 
 def rebuild_gold(
@@ -89,7 +89,8 @@ def refresh_gold(
 
 
 @cache
-def _published() -> tuple[Column, ...]:
+def published() -> tuple[Column, ...]:
+    """The ``GOLD_COLUMNS`` of a row with indicators."""
     return (
         F.col("event_time"),
         F.col("symbol"),

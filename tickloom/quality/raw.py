@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -115,20 +117,20 @@ def version_conflicts(bronze: DataFrame) -> DataFrame:
     )
 
 
-def version_history(bronze: DataFrame) -> DataFrame:
-    """Which price and volume silver held for each quote, and between which load times."""
+def version_history(bronze: DataFrame, ranking: Sequence[str] = ("volume", "close")) -> DataFrame:
+    """Which values of the first ``ranking`` fields silver held for each quote, and when."""
     quote = ["symbol", "event_time"]
-    version = F.struct("volume", "close")
+    version = F.struct(*ranking)
 
     def improvements(rows: DataFrame, *keys: Column) -> DataFrame:
-        order = [F.col("known_from"), F.desc_nulls_last("volume"), F.desc("close")]
+        order = [F.col("known_from"), *map(F.desc_nulls_last, ranking)]
         best = F.max(version).over(before(Window.partitionBy(*quote, *keys).orderBy(*order)))
         improves = F.col("best").isNull() | (version > F.col("best"))
         return rows.withColumn("best", best).where(improves)
 
     first_loads = (
         timed_quotes(bronze, keep=["loaded_at"])
-        .groupBy(*quote, "volume", "close")
+        .groupBy(*quote, *ranking)
         .agg(F.min("loaded_at").alias("known_from"))
     )
     # A version that loses within any subset loses overall, so a much-revised quote is thinned
@@ -138,8 +140,7 @@ def version_history(bronze: DataFrame) -> DataFrame:
     return improvements(contenders).select(
         *quote,
         F.row_number().over(by_load).cast("bigint").alias("version"),
-        "close",
-        "volume",
+        *sorted(ranking),
         "known_from",
         F.lead("known_from").over(by_load).alias("known_until"),
     )

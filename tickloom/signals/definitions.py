@@ -2,7 +2,7 @@
 
 from tickloom.indicators.definitions import BY_SYMBOL, WITH_INDICATORS, WITH_SERIES, indicators_of
 from tickloom.market.definitions import HOURLY_CHANGES
-from tickloom.plans.definitions import GOLD, MERGED_SILVER
+from tickloom.plans.definitions import GOLD, MERGED_SILVER, gold_of, silver_of, typed_of
 
 _SIDE = "CASE decision_signal WHEN 'COMPRA (Tendência)' THEN 1 WHEN 'VENDA (Tendência)' THEN -1 END"
 
@@ -229,3 +229,20 @@ CROSS_SECTIONAL_ALPHA = f"""
         avg(change) FILTER ((symbols + 1 - x) * 5 <= symbols) AS top_return
     FROM ranks WHERE symbols >= 5 GROUP BY event_date, feature, symbols
 """
+
+# What was loaded of a symbol by each arrival is rebuilt as a symbol of its own.
+GOLD_ON_ARRIVAL = f"""
+    WITH arrivals AS (
+        SELECT symbol, event_time, min(loaded_at) AS known_at, concat(symbol, '@', known_at) AS view
+        FROM {typed_of("bronze_quotes")} WHERE is_valid GROUP BY symbol, event_time
+    ), views AS (
+        SELECT loaded.* REPLACE (view AS symbol)
+        FROM bronze_quotes AS loaded
+        JOIN (SELECT DISTINCT symbol, known_at, view FROM arrivals) AS a
+            ON loaded.symbol = a.symbol AND loaded_at <= known_at
+    )
+    SELECT known_at, gold.* REPLACE (
+        arrivals.symbol AS symbol, replace(llm_summary, view, arrivals.symbol) AS llm_summary)
+    FROM ({gold_of(silver_of("views"))}) AS gold
+    JOIN arrivals ON gold.symbol = view AND gold.event_time = arrivals.event_time
+"""

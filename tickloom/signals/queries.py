@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.plans.silver import timed_quotes
-from tickloom.signals import evaluation, events, portfolio, stops, trailing
-from tickloom.sources.datasets import history, load
+from tickloom.signals import evaluation, events, point_in_time, portfolio, stops, trailing
+from tickloom.sources.datasets import history, load, raw_quotes
 
 
 def latest_signal_board(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,3 +83,8 @@ def cross_sectional_alpha(spark: SparkSession, data_dir: str) -> DataFrame:
 def portfolio_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's risk of holding all signalled positions, and how often it was exceeded."""
     return portfolio.value_at_risk(history(spark, data_dir))
+
+
+def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each quote's gold row as it was on arrival, for backtests that must not see corrections."""
+    return point_in_time.gold_on_arrival(raw_quotes(spark, data_dir))
