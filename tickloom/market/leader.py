@@ -25,8 +25,8 @@ def beta_to_leader(quotes: DataFrame) -> DataFrame:
     """
     series = price_series(quotes).select("symbol", "event_date", "event_time", "close")
     counts = hourly_counts(series)
-    most_quoted = F.min(F.struct(-F.col("length"), "symbol"))["symbol"]
-    prices = prices_as_of(series, counts.agg(most_quoted).first()[0])
+    leader = counts.agg(F.min(F.struct(-F.col("length"), "symbol"))["symbol"]).first()[0]
+    prices = prices_as_of(series, leader)
 
     def with_price(rows: DataFrame) -> DataFrame:
         return attach(rows, prices, ["event_time"], "left", spread_by=F.col("symbol"))
