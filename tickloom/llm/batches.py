@@ -33,6 +33,8 @@ def slices(
         starts = np.flatnonzero(np.diff(ends // size, prepend=-1)).tolist()
         for start, stop in zip(starts, [*starts[1:], len(batch)]):
             yield batch.slice(start, stop - start)
+        # Workers are reused, and would each keep the most that any of their tasks ever needed.
+        pa.default_memory_pool().release_unused()
 
 
 def per_worker(spark: SparkSession, build: Callable[..., Helper], **given) -> Callable[[], Helper]:

@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +22,21 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.batches import Words, offsets_of, slices, spans, split_words, with_columns
+from tickloom.llm.batches import (
+    Words,
+    offsets_of,
+    per_worker,
+    slices,
+    spans,
+    split_words,
+    with_columns,
+)
 from tickloom.llm.corpus import texts
 from tickloom.llm.log_bilinear import LogBilinear
 from tickloom.llm.partitioning import lookup
 from tickloom.scratch import materialize
 
+_SLICE_BYTES = 512 << 10
 _PREFIX_LETTERS = 2
 _LONGEST_SHARED_WORD = 64
 
@@ -113,17 +123,17 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``base_score`` that of add-one word frequencies alone.
     """
     classes, network = model.classes, model.network
-    head = docs.sparkSession.sparkContext.broadcast(model.head)
+    head = per_worker(docs.sparkSession, _counts_by_token, head=model.head)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = head.value["token"].combine_chunks()
-        counts = np.append(head.value["count"].to_numpy(), 0)
-        for batch in slices(batches):
+        count_of = head().get
+        for batch in slices(batches, size=_SLICE_BYTES):
             tokens = _tokens(batch["text"])
             targets = classes.of(tokens.spellings)[tokens.codes]
             logs = network.log_probabilities(_contexts(targets, tokens, network), targets)
             logs -= np.log(classes.mass)[targets]
-            count = counts[pc.index_in(tokens.spellings, known).fill_null(-1).to_numpy()]
+            spellings = tokens.spellings.to_numpy(zero_copy_only=False)
+            count = np.fromiter(map(count_of, spellings, repeat(0)), np.int64)
             rare = (count == 0)[tokens.codes]
             rare_counts = np.bincount(tokens.rows[rare], minlength=len(batch))
             yield with_columns(
@@ -162,6 +172,10 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+def _counts_by_token(head: pa.Table) -> dict[str, int]:
+    return dict(zip(head["token"].to_numpy(), head["count"].to_numpy().tolist()))
+
+
 def _tokens(strings: pa.Array) -> Words:
     words = split_words(pc.ascii_lower(strings))
     counts = words.counts + 1
@@ -182,7 +196,7 @@ def _contexts(targets: np.ndarray, tokens: Words, network: LogBilinear) -> np.nd
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, size=8 << 20):
+    for batch in slices(batches):
         tokens = _tokens(batch["text"])
         yield pa.record_batch({"token": tokens.spellings, "count": np.bincount(tokens.codes)})
 
@@ -211,7 +225,7 @@ def _train(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = 0
-        for batch in slices(batches):
+        for batch in slices(batches, size=_SLICE_BYTES):
             tokens = _tokens(batch["text"])
             targets = classes.of(tokens.spellings)[tokens.codes]
             network.train(_contexts(targets, tokens, network), targets, epochs, rate)
