@@ -35,6 +35,9 @@ LAYOUTS = {
     "<div class='post post-{number}000'><h1>{title}</h1>{divisions}</div></div></form>",
     "sections": "<div class=top>{notice}</div><div class=story><h1>{title}</h1>{sections}"
     "<div class=talk>{comments}</div></div>",
+    "debate": "<div class=a><h1>{title}</h1><div class=b>{paragraphs}</div></div>"
+    "<div class=c>{replies}</div>",
+    "chapters": "<article><h1>{title}</h1>{chapters}<div class=z>{comments}</div></article>",
     "flat": "<div>{menu}</div><h1>{title}</h1>{paragraphs}<div>{notice}</div>",
 }
 
@@ -49,6 +52,11 @@ def made_up_page(layout, number):
         paragraphs="\n".join(f"<p>{block}" for block in blocks),
         divisions="".join(f"<div>{block}</div>" for block in blocks),
         sections="".join(f"<section><p>{block}</p></section>" for block in blocks),
+        chapters="".join(
+            f"<div class=y><h2>{'</h2><p>'.join(blocks[n : n + 2])}</div>"
+            for n in range(0, len(blocks), 2)
+        ),
+        replies="".join(f"<p>{prose(40, f'{number} {n}')}" for n in range(9)),
         menu="".join(f"<a href='/{n}'>{prose(3, draw.random())}</a> " for n in range(9)),
         notice=prose(300, "notice"),
         advert=prose(20, draw.randrange(3)),

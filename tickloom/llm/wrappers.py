@@ -171,8 +171,7 @@ class _Page:
         self.articles_per_page = max(slot.distinct_texts() for slot in site.walk()) / site.pages
 
     def article_blocks(self) -> Iterator[tuple[int, str]]:
-        core = max(self._outside_chrome(self.root), key=self._score)
-        path = [core]
+        path = [self._core()]
         while path[-1] is not self.root:
             path.append(self.parent[path[-1]])
         marked = (slot for slot in path if slot.tag == "article" and not self._repeats(slot))
@@ -181,6 +180,23 @@ class _Page:
         for slot in self._headline(region):
             yield from self._content(slot, path)
 
+    def _core(self) -> Slot:
+        """The slot with the best score, unless one with a good score is first after the title."""
+        scores = {slot: self._score(slot) for slot in self._outside_chrome(self.root)}
+        best = max(scores, key=scores.get)
+        slots = list(self.root.walk())
+        titles = [slot for slot in slots if slot.tag == "h1" and self._varying(slot) > 1]
+        if not titles:
+            return best
+        holder = self.parent[titles[0]]
+        holders = [holder, self.parent[holder]] if holder.tag == "header" else [holder]
+        following = (slot for slot in slots[slots.index(titles[0]) :] if slot.children)
+        good = (slot for slot in [*holders, *following] if 4 * scores.get(slot, 0) > scores[best])
+        return next((slot for slot in good if not self._surrounds(slot, best)), best)
+
+    def _surrounds(self, outer: Slot, inner: Slot) -> bool:
+        return outer is not inner and inner in outer.walk()
+
     def _outside_chrome(self, slot: Slot) -> Iterator[Slot]:
         yield slot
         for child in slot.children:
@@ -254,4 +270,5 @@ class _Page:
         below = [self.known[each] for each in slot.walk()]
         links = sum(each.link_chars for each in below) > 0.7 * sum(each.chars for each in below)
         thread = slot.tag in ("div", "article") and self._repeats(slot)
-        return links or (thread and not self._is_paragraph(slot))
+        headed = any(child.tag in ("h2", "h3") for child in slot.children)
+        return links or (thread and not headed and not self._is_paragraph(slot))
