@@ -7,12 +7,14 @@ with its own number among the pieces of that length, so no task needs to see the
 
 from __future__ import annotations
 
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -32,7 +34,7 @@ from tickloom.scratch import materialize
 
 CAPACITY = 2048
 
-_CACHED_WORDS = 800_000
+_CACHE_BYTES = 48 << 20
 _WORDS_PER_CALL = 256
 _MOST_GROUPS = 2**18
 _LEAST_GROUP_ROWS = 64
@@ -66,7 +68,7 @@ def token_pieces(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared()
-        for batch in slices(batches):
+        for batch in slices(batches, size=4 << 20):
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": encoder.encode(batch["text"])})
 
     return cut_pieces(texts(docs).mapInArrow(run, "doc_id long, ids binary"), capacity, end_id)
@@ -164,23 +166,31 @@ class _WordEncoder:
         # No word holds a line break, so as a token it separates the words of one call.
         self._tokenizer.add_special_tokens(["\n"])
         self._separator = self._tokenizer.token_to_id("\n")
-        self._cache: dict[str, bytes] = {}
+        self._cache = self._encoded(pa.array([], pa.string()))
 
     def encode(self, strings: pa.Array) -> pa.Array:
         words = split_words(strings)
-        spellings = words.spellings.to_numpy(zero_copy_only=False).tolist()
-        if len(self._cache) + len(spellings) > _CACHED_WORDS:
-            self._cache.clear()
-        self._learn([word for word in spellings if word not in self._cache])
-        data, offsets = utf8_bytes(pa.array(map(self._cache.get, spellings), pa.binary()))
-        sizes = (np.diff(offsets) // 4)[words.codes]
-        ids = data.view("<u4")[spans(offsets[words.codes] // 4, sizes)]
+        spellings = words.spellings.cast(pa.string())
+        known = self._cache.filter(pc.is_in(self._cache["word"], spellings))
+        new = self._encoded(spellings.filter(pc.invert(pc.is_in(spellings, known["word"]))))
+        # Frequent words are among the first to be met, so a full cache is best left as it is.
+        if self._cache.nbytes + new.nbytes <= _CACHE_BYTES:
+            self._cache = pa.concat_tables([self._cache, new])
+
+        both = pa.concat_tables([known, new])
+        entries = pc.index_in(spellings, both["word"]).to_numpy()[words.codes]
+        data, offsets = utf8_bytes(both["ids"].combine_chunks())
+        sizes = (np.diff(offsets) // 4)[entries]
+        ids = data.view("<u4")[spans((offsets // 4)[entries], sizes)]
         return from_bytes(ids, 4 * offsets_of(sizes)[offsets_of(words.counts)], pa.binary())
 
-    def _learn(self, words: list[str]) -> None:
+    def _encoded(self, words: pa.Array) -> pa.Table:
+        stream = array("I")
         for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words[first : first + _WORDS_PER_CALL]
-            [coded] = self._tokenizer.encode_batch_fast(["\n".join(some)], add_special_tokens=False)
-            ids = np.array([*coded.ids, self._separator], "<u4")
-            data, ends = ids.tobytes(), (4 * np.flatnonzero(ids == self._separator)).tolist()
-            self._cache.update(zip(some, (data[a + 4 : b] for a, b in zip([-4, *ends], ends))))
+            lines = "\n".join([*words.slice(first, _WORDS_PER_CALL).to_numpy(False), ""])
+            [encoding] = self._tokenizer.encode_batch_fast([lines], add_special_tokens=False)
+            stream.extend(encoding.ids)
+        ids = np.array(stream, "<u4")
+        ends = np.flatnonzero(ids == self._separator) - np.arange(len(words))
+        coded = from_bytes(ids[ids != self._separator], 4 * np.append(0, ends), pa.binary())
+        return pa.table({"word": words, "ids": coded})
