@@ -147,8 +147,8 @@ def test_intervals_gain_on_few_rows_and_in_a_steady_market(spark, tmp_path, vola
         (queries.quote_anomaly_detection, "anomaly"),
     ],
 )
-def test_ready_made_models_score_the_stored_history(spark, small_dir, query, column):
-    values = query(spark, small_dir).toArrow()[column]
+def test_ready_made_models_score_the_stored_history(spark, sample_dir, query, column):
+    values = query(spark, sample_dir).toArrow()[column]
     assert len(values) > values.null_count == 0
 
 

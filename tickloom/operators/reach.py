@@ -78,9 +78,6 @@ def scope_of_changes(
     the symbols that are quoted too rarely to do without them.
     """
     changes = changes.where(F.col("event_time").isNotNull())
-    if reach == 0:
-        return Scope(changes.select(*SYMBOL_DAY).distinct().withColumn("stale", F.lit(True)))
-
     changed = F.col("last_change").isNotNull()
     last_row_reached = F.when(changed, F.col("rows_before") + F.col("up_to_change") + reach)
     earlier_days = before(Window.partitionBy("symbol").orderBy("event_date"))

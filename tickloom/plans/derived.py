@@ -1,8 +1,8 @@
 """Keeping a table that is computed from stored quotes up to date as those quotes change.
 
-Such a table is given by a function ``derive`` of quotes. Its rows have a ``symbol`` and an
-``event_date``, and depend only on that symbol's quotes of that day and on the ``reach`` quotes of
-its price series before them.
+Such a table is given by a function ``derive`` of quotes. Its rows have a ``symbol``, an
+``event_time`` and an ``event_date``, and depend only on that symbol's quotes of that day up to that
+time and on the ``reach`` quotes of its price series before them.
 """
 
 from __future__ import annotations
@@ -11,10 +11,13 @@ from collections.abc import Callable, Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickloom.functions.clock import on_days
+from tickloom.operators.joins import attach
 from tickloom.operators.reach import scope_of_changes, scope_of_days
 from tickloom.operators.series import dated_quotes
+from tickloom.scratch import cut_lineage
 from tickloom.sources.tables import Table
 
 Derive = Callable[[DataFrame], DataFrame]
@@ -23,13 +26,11 @@ Derive = Callable[[DataFrame], DataFrame]
 def derive_days(quotes: DataFrame, days: Collection[date], derive: Derive, reach: int) -> DataFrame:
     """The rows that ``derive(quotes)`` has on ``days``, computed from just the quotes they need."""
     quotes, wanted = dated_quotes(quotes), on_days("event_date", days)
-    if not reach:
-        return derive(quotes.where(wanted))
     return derive(scope_of_days(quotes, days, reach).inputs(quotes)).where(wanted)
 
 
 def refresh_derived(
-    table: Table, source: Table, changes: DataFrame, derive: Derive, reach: int = 0
+    table: Table, source: Table, changes: DataFrame, derive: Derive, reach: int
 ) -> None:
     """Make ``table`` equal to ``derive`` of ``source`` again after ``changes`` went into that.
 
@@ -44,10 +45,18 @@ def refresh_derived(
     scope = scope_of_changes(quotes, changes, reach, source.days())
     if table.exists() and not scope.stale_days:
         return
-    rows = scope.stale(derive(scope.inputs(quotes)))
+    firsts = cut_lineage(changes.groupBy("symbol").agg(F.min("event_time").alias("first_change")))
+    symbols = firsts.count()
+
+    def from_first_change(rows: DataFrame) -> DataFrame:
+        joined = attach(rows, firsts, ["symbol"], spread_by=F.col("event_time"), at_most=symbols)
+        return joined.where("event_time >= first_change").drop("first_change")
+
+    rows = from_first_change(scope.stale(derive(scope.inputs(quotes))))
     table.create_if_absent(rows.schema)
     with table.at_risk(scope.stale_days):
         if stored_days := table.days().intersection(scope.stale_days):
-            table.apply(table.differences(scope.affected(table.read_days(stored_days)), rows))
+            stored = from_first_change(scope.affected(table.read_days(stored_days)))
+            table.apply(table.differences(stored, rows))
         else:
             table.append(rows)
