@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import math
+from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.operators.joins import attach
 from tickloom.scratch import cut_lineage
 
+_EDGES_PER_TASK = 250_000
+
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Give each ``node`` a ``component``: one of the nodes that ``edges`` (a, b) connect it to.
@@ -18,23 +23,33 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     The first step goes by the names themselves, which settles a star around its least node.
     """
     labels = nodes.select("node", F.col("node").alias("component"))
+    edges = cut_lineage(_proper(edges))
     for step in count():
-        edges = cut_lineage(edges.where(F.col("a") != F.col("b")).select("a", "b").distinct())
-        if edges.isEmpty():
+        if not (size := edges.count()):
             return labels
 
-        ends = F.array("a", "b")
-        rank = F.xxhash64("near", F.lit(step)) if step else F.lit(0)
+        # The graph shrinks fast, and the later steps would otherwise be mostly empty tasks.
+        tasks = math.ceil(size / _EDGES_PER_TASK)
+        edges = edges.coalesce(tasks)
+        ends = (
+            F.struct((F.xxhash64(end, F.lit(step)) if step else F.lit(0)), F.col(end).alias("near"))
+            for end in "ab"
+        )
         names = cut_lineage(
-            edges.withColumn("old", F.explode(ends))
-            .withColumn("near", F.explode(ends))
+            edges.withColumn("old", F.explode(F.array("a", "b")))
             .groupBy("old")
-            .agg(F.min(F.struct(rank, "near"))["near"].alias("new"))
+            .agg(F.min(F.least(*ends))["near"].alias("new"))
+            .coalesce(tasks)
         )
-        labels = cut_lineage(_renamed(labels, "component", names))
-        edges = _renamed(_renamed(edges, "a", names), "b", names)
+        rename = partial(_renamed, names=names, at_most=2 * size)
+        labels = rename(labels, "component")
+        edges = cut_lineage(_proper(rename(rename(edges, "a"), "b")).coalesce(tasks))
+
+
+def _proper(edges: DataFrame) -> DataFrame:
+    return edges.where(F.col("a") != F.col("b")).select("a", "b").distinct()
 
 
-def _renamed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
-    joined = rows.join(names.withColumnRenamed("old", column), column, "left")
+def _renamed(rows: DataFrame, column: str, names: DataFrame, at_most: int) -> DataFrame:
+    joined = attach(rows, names.withColumnRenamed("old", column), [column], "left", at_most=at_most)
     return joined.withColumn(column, F.coalesce("new", column)).drop("new")
