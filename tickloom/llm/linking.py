@@ -43,7 +43,9 @@ def spanning_links(
         "groups",
     )
     sized = lookup(members, groups, ["group"], "members")
-    is_pivot = (F.col("blocks") > 1) & (_dealt("members", seed=1) < _PIVOTS)
+    # Groups with much the same members get the same pivots, and so repeat their links.
+    draw = F.pmod(F.xxhash64("node"), F.lit(2**52)) / 2**52
+    is_pivot = (F.col("blocks") > 1) & (draw * F.col("members") < _PIVOTS)
     own_blocks = F.when(is_pivot, _each("blocks")).otherwise(F.array(_dealt("blocks")))
     blocked = sized.withColumn("pivot", is_pivot).withColumn("block", F.explode(own_blocks))
     rooted = materialize(_roots(blocked, payloads, similar), "links")
