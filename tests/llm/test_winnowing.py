@@ -60,13 +60,13 @@ def test_every_shared_passage_of_the_guaranteed_length_is_located(spark):
     found = pairs.select("start", matches(winnow("first"), winnow("second")))
     for start, shared in found.collect():
         assert shared
-        assert all(start <= each.position < start + WINDOW for each in shared)
+        assert all(start <= position < start + WINDOW for position in shared)
 
 
-def test_likeness_of_equal_unrelated_and_empty_texts(spark):
+def test_likeness_of_equal_unrelated_empty_and_repetitive_texts(spark):
     text = prose(200, 1)
-    rows = [(text, text), (text, prose(200, 2)), (None, " "), ("", text)]
+    rows = [(text, text), (text, prose(200, 2)), (None, " "), ("", text), ("a " * 31, "a " * 21)]
     pairs = spark.createDataFrame(rows, "first string, second string")
     found = pairs.select(likeness(winnow("first"), winnow(F.col("second")))).collect()
-    assert [row[0] for row in found] == [1, 0, 1, 0]
+    assert [row[0] for row in found] == [1, 0, 1, 0, 0.5]
     assert fingerprint_documents(documents(spark, [])).count() == 0

@@ -40,19 +40,30 @@ def winnow(text: str | Column, gram: int = GRAM, window: int = WINDOW) -> Column
 
 
 def likeness(first: Column, second: Column) -> Column:
-    """The Jaccard similarity of two texts' fingerprint hashes; 1 if neither has any."""
-    shared = F.size(F.array_intersect(first["hash"], second["hash"]))
-    either = F.size(F.array_union(first["hash"], second["hash"]))
-    return F.coalesce(F.try_divide(shared, either), F.lit(1.0))
+    """The Jaccard similarity of two texts' fingerprints, counting repeats; 1 if neither has any."""
+
+    def share(shared: Column) -> Column:
+        return F.coalesce(F.try_divide(shared, F.size(first) + F.size(second) - shared), F.lit(1.0))
+
+    return _bound(F.size(F.array_intersect(_numbered(first), _numbered(second))), share)
 
 
 def matches(first: Column, second: Column) -> Column:
-    """The fingerprints of the first text that the second has too, which locate shared passages."""
-    shared = F.array_intersect(first["hash"], second["hash"])
-    return _bound(
-        shared, lambda hashes: F.filter(first, lambda own: F.array_contains(hashes, own["hash"]))
+    """The word positions of the first text's fingerprints that the second has too, ascending."""
+    marks = F.transform(
+        F.array_distinct(second["hash"]),
+        lambda value: F.struct(value.alias("hash"), F.lit(-1).alias("position")),
     )
 
+    def marked(both: Column) -> Column:
+        def after_mark(start: Column, end: Column) -> Column:
+            positions = F.transform(F.sequence(start, end - 1), lambda at: both[at]["position"])
+            return F.filter(positions, lambda own: (own >= 0) & (both[start]["position"] < 0))
+
+        return _bound(both["hash"], lambda hashes: _per_run(hashes, after_mark))
+
+    return F.sort_array(_bound(F.sort_array(F.concat(marks, first)), marked))
+
 
 def fingerprint_text(fingerprints: Column) -> Column:
     """Fingerprints as one string of ``position:hash`` items, the hash in hexadecimal."""
@@ -112,6 +123,31 @@ def _sliding(values: Column, width: int, join: Callable[[Column, Column, int], C
     return _bound(values, whole)
 
 
+def _numbered(fingerprints: Column) -> Column:
+    """The hashes, with the repeats of one counted up from it, so that all differ."""
+
+    def counted_up(hashes: Column) -> Column:
+        def run(start: Column, end: Column) -> Column:
+            first = F.shiftright(hashes[start], 1)
+            return F.sequence(first, first + (end - start - 1))
+
+        return _per_run(hashes, run)
+
+    return _bound(F.sort_array(fingerprints["hash"]), counted_up)
+
+
+def _per_run(values: Column, expand: Callable[[Column, Column], Column]) -> Column:
+    """Join the arrays that ``expand`` makes of the start and end of each run of equal values."""
+    ends = F.array_compact(
+        F.transform(values, lambda own, at: F.when(~own.eqNullSafe(F.get(values, at + 1)), at + 1))
+    )
+
+    def expanded(known: Column) -> Column:
+        return F.transform(known, lambda end, at: expand(F.zeroifnull(F.get(known, at - 1)), end))
+
+    return F.flatten(_bound(ends, expanded))
+
+
 def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
     """Apply ``body`` to a value that is computed once, however often the body refers to it."""
     return F.transform(F.array(value), lambda once: body(once))[0]
