@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
 from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from tickloom.session import holding_setting
 
 Helper = TypeVar("Helper")
 
 SLICE_BYTES = 2 << 20
+_BATCH_BYTES = 3_500_000
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class Words(NamedTuple):
@@ -37,6 +42,20 @@ def slices(
         pa.default_memory_pool().release_unused()
 
 
+def in_small_batches(operator: Callable) -> Callable:
+    """Have Spark send small Arrow batches in the jobs that an operator on a DataFrame runs.
+
+    Both sides keep several copies of a batch, and by default one holds tens of megabytes of text.
+    """
+
+    @wraps(operator)
+    def run(rows: DataFrame, *arguments, **options):
+        with holding_setting(rows.sparkSession, _BATCH_SETTING, str(_BATCH_BYTES)):
+            return operator(rows, *arguments, **options)
+
+    return run
+
+
 def per_worker(spark: SparkSession, build: Callable[..., Helper], **given) -> Callable[[], Helper]:
     """Broadcast a helper's arguments. Each worker builds it once, so its caches outlive a task."""
     shared = spark.sparkContext.broadcast((given, []))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm import bag_minhash
-from tickloom.llm.batches import from_bytes, offsets_of, slices, with_columns
+from tickloom.llm.batches import from_bytes, in_small_batches, offsets_of, slices, with_columns
 from tickloom.llm.corpus import keep_documents, text_key, texts
 from tickloom.llm.linking import spanning_links
 from tickloom.llm.partitioning import lookup
@@ -56,6 +56,7 @@ class NearSettings:
         return expected - 5 * math.sqrt(expected * (1 - self.threshold))
 
 
+@in_small_batches
 def near_duplicates(docs: DataFrame, settings: NearSettings = NearSettings()) -> DataFrame:
     """Give every row its class: the rows that chains of near copies connect it to.
 

@@ -21,6 +21,7 @@ from tokenizers import Tokenizer
 
 from tickloom.llm.batches import (
     from_bytes,
+    in_small_batches,
     offsets_of,
     per_worker,
     slices,
@@ -87,6 +88,7 @@ def cut_pieces(encoded: DataFrame, capacity: int = CAPACITY, end_id: int = 0) ->
     )
 
 
+@in_small_batches
 def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with a ``length`` from 1 to ``capacity``.
 

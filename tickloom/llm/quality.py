@@ -20,7 +20,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.batches import mix, sigmoid, slices, split_words, utf8_bytes, with_columns
+from tickloom.llm.batches import (
+    in_small_batches,
+    mix,
+    sigmoid,
+    slices,
+    split_words,
+    utf8_bytes,
+    with_columns,
+)
 from tickloom.llm.corpus import bounded_sample, or_empty, text_key, texts
 from tickloom.llm.partitioning import lookup
 from tickloom.scratch import materialize
@@ -56,6 +64,7 @@ class QualityModel:
         return _basis((statistics - self.center) / self.scale) @ self.weights
 
 
+@in_small_batches
 def fit_quality(
     docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES
 ) -> QualityModel:
@@ -96,6 +105,7 @@ def fit_quality(
     return QualityModel(center, scale, weights, prior)
 
 
+@in_small_batches
 def score_quality(
     docs: DataFrame,
     model: QualityModel,

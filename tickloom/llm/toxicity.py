@@ -27,6 +27,7 @@ from tickloom.llm.batches import (
     Words,
     from_bytes,
     hash_prefixes,
+    in_small_batches,
     offsets_of,
     sigmoid,
     slices,
@@ -85,6 +86,7 @@ class ToxicityModel:
     weights: np.ndarray
 
 
+@in_small_batches
 def fit_toxicity(
     docs: DataFrame,
     confirmed: DataFrame,
@@ -123,6 +125,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return texts(docs, text_key()).mapInArrow(run, "doc_id long, text_key long, score double")
 
 
+@in_small_batches
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows of ``docs``, with all their columns, that score below the threshold."""
     scores = score_toxicity(docs, model)
