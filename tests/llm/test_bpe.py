@@ -75,7 +75,8 @@ def test_lookahead_covers_a_chain_that_the_last_byte_overturns():
     spellings = {byte: bytes([byte]) for byte in range(256)}
     merges = [(left, left + 1, 256 + left) for left in reversed(range(ord("a"), ord("z")))]
     spellings |= {merged: bytes([left, right]) for left, right, merged in merges}
-    chained = bpe.Transducer(spellings, merges, {}, "")
+    classes = bpe.read_tokenizer(tokenizer_path(byte_level=True))["classes"]
+    chained = bpe.Transducer(spellings, merges, {}, classes)
     assert chained.lookahead == 25
 
     alphabet = "abcdefghijklmnopqrstuvwxyz"

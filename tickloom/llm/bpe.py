@@ -12,32 +12,34 @@ from __future__ import annotations
 
 import codecs
 import json
+import re
 import struct
-import sys
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import accumulate, pairwise
+from itertools import repeat
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, normalizers
 
-from tickloom.llm.batches import slices, with_columns
+from tickloom.llm.batches import per_worker, slices, with_columns
 from tickloom.llm.corpus import texts
 
-# How byte-level tokenizers cut a text into pieces, which are merged apart from each other.
-PIECE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# How byte-level tokenizers cut a text into pieces, which are merged apart from each other. L, N and
+# S stand for the ranges of letters, digits and white space.
+PIECE_PATTERN = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
+_CLASSES = {"L": r"\p{L}", "N": r"\p{N}", "S": r"\s"}
+_BEYOND_16_BITS = re.compile("[\U00010000-\U0010ffff]")
 
 # The bytes that vocabulary files write as themselves; the others take the code points from 256 on.
 _VISIBLE_BYTES = [*range(33, 127), *range(161, 173), *range(174, 256)]
 
 _PATTERN_LOOKAHEAD = 3
 _CHUNK = 16_384
-_CACHED_PIECES = 300_000
-_NO_MERGE = sys.maxsize
+_CACHED_PIECES = 1_000_000
+_NO_MERGE = 2**30 - 1
 
 
 def encode(docs: DataFrame, tokenizer_path: str, decoded: bool = False) -> DataFrame:
@@ -47,10 +49,10 @@ def encode(docs: DataFrame, tokenizer_path: str, decoded: bool = False) -> DataF
     repeated ids pass through. With ``decoded``, the same task turns the ids back into ``decoded``
     text, which audits the round trip. Nothing is shuffled.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
+    shared = per_worker(docs.sparkSession, Transducer, **read_tokenizer(tokenizer_path))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        transducer = Transducer(**shared.value)
+        transducer = shared()
         for batch in slices(batches):
             ids = [b"".join(transducer.encode(_chunks(text.as_py()))) for text in batch["text"]]
             added = {"ids": pa.array(ids, pa.binary()), "n_tokens": [len(x) // 4 for x in ids]}
@@ -68,10 +70,10 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     Null ids give the empty text. Special tokens are spelled out, ids outside the vocabulary are
     skipped, and bytes that are no valid UTF-8 become U+FFFD.
     """
-    shared = encoded.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
+    shared = per_worker(encoded.sparkSession, Transducer, **read_tokenizer(tokenizer_path))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        transducer = Transducer(**shared.value)
+        transducer = shared()
         for batch in slices(batches, "ids"):
             yield with_columns(batch, "ids", text=_decoded(transducer, batch["ids"].to_pylist()))
 
@@ -96,7 +98,7 @@ def read_tokenizer(path: str) -> dict:
         "spellings": {id_: bytes(map(byte_of.get, token)) for token, id_ in ids.items()},
         "merges": [(ids[left], ids[right], ids[left + right]) for left, right in pairs],
         "specials": {token["content"]: token["id"] for token in file["added_tokens"]},
-        "unassigned": _unassigned_characters(),
+        "classes": _character_classes(),
     }
 
 
@@ -114,21 +116,25 @@ def sufficient_lookahead(merges: Iterable[tuple[int, int, int]], spellings: dict
 
 
 class Transducer:
-    """Turns streams of text into streams of ids and back. Each task has its own."""
+    """Turns streams of text into streams of ids and back."""
 
-    def __init__(self, spellings: dict, merges: Sequence[tuple], specials: dict, unassigned: str):
+    def __init__(self, spellings: dict, merges: Sequence[tuple], specials: dict, classes: dict):
         self.lookahead = sufficient_lookahead(merges, spellings)
         self._spellings = spellings | {id_: text.encode() for text, id_ in specials.items()}
+        spelled = [self._spellings.get(id_, b"") for id_ in range(max(self._spellings) + 2)]
+        self._spelled = np.array(spelled, dtype=object)
         self._byte_ids = {data[0]: id_ for id_, data in spellings.items() if len(data) == 1}
-        self._ranks = {(left, right): rank for rank, (left, right, _) in enumerate(merges)}
+        # For each id, and last for a piece's edge, the ranks of its merges by their right part.
+        self._ranks: list[dict[int, int]] = [{} for _ in spelled]
+        for rank, (left, right, _) in enumerate(merges):
+            self._ranks[left][right] = rank
         self._merged = [merged for _, _, merged in merges]
         self._specials = specials
         longest_first = sorted(specials, key=len, reverse=True)
-        self._special = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
+        self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self._undecided = max(map(len, specials), default=0)
-        self._pattern = regex.compile(PIECE_PATTERN)
-        self._as_symbols = dict.fromkeys(map(ord, unassigned), "!")
-        self._unusual = regex.compile(f"[{min(unassigned, default=chr(0x10FFFF))}-\U0010ffff]")
+        # Classes within 16 bits match several times faster, and serve most texts.
+        self._narrow, self._wide = (_piece_pattern(classes, end) for end in (0x10000, 0x110000))
         self._cache: dict[str, bytes] = {}
 
     def encode(self, chunks: Iterable[str]) -> Iterator[bytes]:
@@ -157,15 +163,13 @@ class Transducer:
         """Yield the text of a stream of whole ids, each character as soon as it is complete."""
         characters = codecs.getincrementaldecoder("utf-8")("replace")
         for chunk in chunks:
-            spelled = map(self._spellings.get, np.frombuffer(chunk, "<u4").tolist())
-            yield characters.decode(b"".join(filter(None, spelled)))
+            spelled = self._spelled.take(np.frombuffer(chunk, "<u4"), mode="clip")
+            yield characters.decode(b"".join(spelled.tolist()))
         yield characters.decode(b"", final=True)
 
     def _pieces(self, text: str) -> list[str]:
-        if text.isascii() or not self._unusual.search(text):
-            return self._pattern.findall(text)
-        lengths = map(len, self._pattern.findall(text.translate(self._as_symbols)))
-        return [text[start:end] for start, end in pairwise(accumulate(lengths, initial=0))]
+        narrow = text.isascii() or not _BEYOND_16_BITS.search(text)
+        return (self._narrow if narrow else self._wide).findall(text)
 
     def _finish(self, held: bytearray, pieces: list[str]) -> bytes:
         """The ids of complete pieces, of which the first continues the ``held`` bytes."""
@@ -201,23 +205,36 @@ class Transducer:
 
     def _merge(self, data: bytes | bytearray) -> list[int]:
         """Apply the best-ranked merge, leftmost first, until none applies."""
-        rank_of = self._ranks.get
-        tokens = [None, *map(self._byte_ids.get, data), None]
-        ranks = [rank_of(pair, _NO_MERGE) for pair in pairwise(tokens)]
+        after, merged = self._ranks, self._merged
+        tokens = [-1, *map(self._byte_ids.get, data), -1]
+        ranks = list(map(dict.get, map(after.__getitem__, tokens), tokens[1:], repeat(_NO_MERGE)))
         while (best := min(ranks)) != _NO_MERGE:
             at = ranks.index(best)
-            tokens[at] = token = self._merged[best]
+            tokens[at] = token = merged[best]
             del tokens[at + 1], ranks[at]
-            ranks[at - 1] = rank_of((tokens[at - 1], token), _NO_MERGE)
-            ranks[at] = rank_of((token, tokens[at + 1]), _NO_MERGE)
+            ranks[at - 1] = after[tokens[at - 1]].get(token, _NO_MERGE)
+            ranks[at] = after[token].get(tokens[at + 1], _NO_MERGE)
         return tokens[1:-1]
 
 
-def _unassigned_characters() -> str:
-    """The letters and digits that are newer than the tokenizers library's Unicode tables."""
+def _character_classes() -> dict[str, list[list[int]]]:
+    """The first and last code point of each range, by the tokenizers library's Unicode tables."""
     everything = np.arange(0x110000, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
-    ours = "".join(regex.findall(r"[\p{L}\p{N}]+", everything))
-    return normalizers.Replace(Regex(r"[\p{L}\p{N}]+"), "").normalize_str(ours)
+    classes = {}
+    for name, members in _CLASSES.items():
+        kept = normalizers.Replace(Regex(f"[^{members}]+"), "").normalize_str(everything)
+        codes = np.frombuffer(kept.encode("utf-32-le"), "<u4")
+        runs = np.split(codes, np.flatnonzero(np.diff(codes) > 1) + 1)
+        classes[name] = [run[[0, -1]].tolist() for run in runs]
+    return classes
+
+
+def _piece_pattern(classes: dict[str, list[list[int]]], end: int) -> re.Pattern:
+    ranges = {
+        name: "".join(rf"\U{first:08x}-\U{last:08x}" for first, last in own if first < end)
+        for name, own in classes.items()
+    }
+    return re.compile(PIECE_PATTERN.format(**ranges))
 
 
 def _packed(ids: Sequence[int]) -> bytes:
