@@ -161,6 +161,23 @@ def test_a_long_chain_is_one_component(spark):
     assert sorted(size for _, size in sizes) == [1] * 150 + [50, 300]
 
 
+def test_hubs_and_chains_are_connected_without_broadcasting_all_names(spark, no_broadcast):
+    edges = [(0, n) for n in range(1, 1500)] + [(n, 2999) for n in range(1500, 2999)]
+    edges += [(1499, 3000), *((n, n + 1) for n in range(3000, 3008)), (3010, 3011)]
+    found = connected_components(
+        spark.range(3013).toDF("node"), spark.createDataFrame(edges, "a bigint, b bigint")
+    )
+    groups = found.groupBy("component").agg(F.sort_array(F.collect_list("node"))).collect()
+    assert all(component in members for component, members in groups)
+    assert sorted(members for _, members in groups) == [
+        [*range(1500), *range(3000, 3009)],
+        [*range(1500, 3000)],
+        [3009],
+        [3010, 3011],
+        [3012],
+    ]
+
+
 def test_correlations_of_steady_trends_keep_their_digits(spark):
     noise = np.random.default_rng(0).normal(size=(3, 1500)) * [[1e-7], [1e-7], [1e-2]]
     closes = np.exp(np.cumsum(0.01 + noise + noise[0], axis=1))

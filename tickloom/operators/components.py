@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import math
-from functools import partial
-from itertools import count
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.operators.joins import attach
+from tickloom.operators.joins import fits_broadcast
 from tickloom.scratch import cut_lineage
 
 _EDGES_PER_TASK = 250_000
+_LEAST_HUB_ROWS = 1000
+_MOST_HUBS = 16_384
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -20,36 +21,69 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
     In every step each node takes the name of its neighbour with the lowest hash, which shrinks
     the graph by a constant share. Even a chain therefore needs a logarithmic number of steps.
-    The first step goes by the names themselves, which settles a star around its least node.
+    The first step goes by the names themselves, which settles a star around its least node. The
+    names are then resolved from the last step back, so ``nodes`` is joined only once.
     """
     labels = nodes.select("node", F.col("node").alias("component"))
-    edges = cut_lineage(_proper(edges))
-    for step in count():
-        if not (size := edges.count()):
-            return labels
-
-        # The graph shrinks fast, and the later steps would otherwise be mostly empty tasks.
-        tasks = math.ceil(size / _EDGES_PER_TASK)
-        edges = edges.coalesce(tasks)
-        ends = (
-            F.struct((F.xxhash64(end, F.lit(step)) if step else F.lit(0)), F.col(end).alias("near"))
-            for end in "ab"
-        )
-        names = cut_lineage(
-            edges.withColumn("old", F.explode(F.array("a", "b")))
-            .groupBy("old")
-            .agg(F.min(F.least(*ends))["near"].alias("new"))
-            .coalesce(tasks)
-        )
-        rename = partial(_renamed, names=names, at_most=2 * size)
-        labels = rename(labels, "component")
-        edges = cut_lineage(_proper(rename(rename(edges, "a"), "b")).coalesce(tasks))
+    return _settled(labels, "component", cut_lineage(_proper(edges)), step=0)
+
+
+def _settled(rows: DataFrame, column: str, edges: DataFrame, step: int) -> DataFrame:
+    """Replace each node in ``column`` by the name of its component among the stored ``edges``."""
+    if not (size := edges.count()):
+        return rows
+
+    # The graph shrinks fast, and the later steps would otherwise be mostly empty tasks.
+    tasks = math.ceil(size / _EDGES_PER_TASK)
+    edges = edges.coalesce(tasks)
+    ends = (
+        F.struct((F.xxhash64(end, F.lit(step)) if step else F.lit(0)), F.col(end).alias("near"))
+        for end in "ab"
+    )
+    names = cut_lineage(
+        edges.withColumn("old", F.explode(F.array("a", "b")))
+        .groupBy("old")
+        .agg(F.min(F.least(*ends))["near"].alias("new"))
+        .coalesce(tasks)
+    )
+    contracted = cut_lineage(_proper(_renamed(edges, ["a", "b"], names, 2 * size)).coalesce(tasks))
+    final = _settled(names, "new", contracted, step + 1)
+    return _renamed(rows, [column], names if final is names else cut_lineage(final), 2 * size)
 
 
 def _proper(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("a") != F.col("b")).select("a", "b").distinct()
 
 
-def _renamed(rows: DataFrame, column: str, names: DataFrame, at_most: int) -> DataFrame:
-    joined = attach(rows, names.withColumnRenamed("old", column), [column], "left", at_most=at_most)
-    return joined.withColumn(column, F.coalesce("new", column)).drop("new")
+def _renamed(rows: DataFrame, columns: Sequence[str], names: DataFrame, at_most: int) -> DataFrame:
+    """Give the nodes in ``columns`` their new names, of which there are ``at_most`` so many.
+
+    If that is too many to broadcast, those of the hubs still are, so no heavy key is shuffled.
+    """
+    if fits_broadcast(rows.sparkSession, at_most):
+        for column in columns:
+            rows = _joined(rows, column, names, "broadcast")
+        return rows
+
+    hubs = cut_lineage(
+        rows.select(F.explode(F.array(*columns)).alias("old"))
+        .groupBy("old")
+        .count()
+        .where(F.col("count") >= _LEAST_HUB_ROWS)
+        .orderBy(F.desc("count"), "old")
+        .limit(_MOST_HUBS)
+        .select("old")
+    )
+    hub_names = names.join(F.broadcast(hubs), "old", "semi")
+    for column in columns:
+        marks = F.broadcast(hubs.toDF(column))
+        heavy = _joined(rows.join(marks, column, "semi"), column, hub_names, "broadcast")
+        light = _joined(rows.join(marks, column, "anti"), column, names, "merge")
+        rows = light.unionByName(heavy).select(rows.columns)
+    return rows
+
+
+def _joined(rows: DataFrame, column: str, names: DataFrame, strategy: str) -> DataFrame:
+    names = names.select(F.col("old").alias(column), F.col("new").alias("name"))
+    joined = rows.join(names.hint(strategy), column, "left")
+    return joined.withColumn(column, F.coalesce("name", column)).select(rows.columns)
