@@ -41,6 +41,12 @@ def test_toxic_documents_among_the_unlabelled_are_found(corpus, model):
     }
 
 
+def test_dropping_shuffles_nothing_however_many_go(corpus, model, no_broadcast):
+    plan = drop_toxic(corpus, model)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+    assert drop_toxic(corpus.where("doc_id < 0"), model).collect() == []
+
+
 def test_held_out_labels_do_not_reach_the_model(corpus):
     toxic = (F.col("doc_id") % 10 == 0).cast("int")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1

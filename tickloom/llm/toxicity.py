@@ -35,7 +35,7 @@ from tickloom.llm.batches import (
     utf8_bytes,
     with_columns,
 )
-from tickloom.llm.corpus import bounded_sample, keep_documents, text_key, texts
+from tickloom.llm.corpus import bounded_sample, or_empty, text_key, texts
 from tickloom.scratch import staged
 
 THRESHOLD = 0.7
@@ -85,6 +85,11 @@ class ToxicityModel:
     cues: np.ndarray
     weights: np.ndarray
 
+    def scores(self, strings: pa.Array) -> np.ndarray:
+        """The score of each text, between 0 and 1."""
+        rows, columns, values = _count_cues(strings, self.cues).features()
+        return sigmoid(np.bincount(rows, self.weights[columns] * values))
+
 
 @in_small_batches
 def fit_toxicity(
@@ -118,18 +123,23 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            rows, columns, values = _count_cues(batch["text"], model.cues).features()
-            logits = np.bincount(rows, model.weights[columns] * values)
-            yield with_columns(batch, score=sigmoid(logits))
+            yield with_columns(batch, score=model.scores(batch["text"]))
 
     return texts(docs, text_key()).mapInArrow(run, "doc_id long, text_key long, score double")
 
 
-@in_small_batches
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that score below the threshold."""
-    scores = score_toxicity(docs, model)
-    return keep_documents(docs, scores.withColumn("kept", F.col("score") < threshold))
+    """The rows of ``docs``, with all their columns, that score below the threshold.
+
+    Each row is judged where it is read, whatever its id, so nothing is joined or shuffled.
+    """
+
+    @F.arrow_udf("double")
+    def score(strings: pa.Array) -> pa.Array:
+        parts = slices([pa.record_batch({"text": strings})])
+        return pa.array(np.concatenate([[], *(model.scores(part["text"]) for part in parts)]))
+
+    return docs.where(score(or_empty("text")) < threshold)
 
 
 def train_weights(
