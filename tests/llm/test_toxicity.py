@@ -65,6 +65,16 @@ def test_odd_rows_and_the_end_of_a_long_text(spark, model):
     assert in_any_order(kept.select("doc_id", "text").collect()) == in_any_order(ODD_ROWS)
 
 
+def test_a_word_that_clean_texts_have_too_does_not_add_up_in_a_long_one(spark):
+    # A made-up word that toxic documents repeat, and that every seventh other one has once.
+    rows = [(n, prose(80, n) + " wux" * (6 if n % 10 == 0 else n % 7 == 0)) for n in range(1500)]
+    docs = documents(spark, rows)
+    fitted = fit_toxicity(docs, docs.where("doc_id % 20 = 0"), prior=0.1)
+    book = " ".join(text for n, text in rows if n % 10)
+    tested = documents(spark, [(0, book), (1, prose(80, "new") + " wux" * 6)])
+    assert [row.doc_id for row in drop_toxic(tested, fitted).collect()] == [0]
+
+
 @pytest.mark.parametrize("rows", [[], ODD_ROWS], ids=["empty", "odd"])
 def test_without_confirmed_examples_nothing_is_toxic(spark, rows):
     docs = documents(spark, rows)

@@ -5,9 +5,10 @@ documents, the loss on clean ones is the loss on all minus that share of the los
 A flexible model can drive this estimate below zero by memorising; it is then pushed back up.
 
 The classifier is linear in a text's cues: words, or starts of words, that are clearly more common
-in the confirmed documents. A cue has one weight for its count and one for its density, so a sure
-sign is not drowned by a long text and a weak one does not add up in it. Spark finds the cues, and
-only their counts in a bounded sample reach the application for training. Scoring shuffles nothing.
+in the confirmed documents. A cue has one weight for its density and one for its count beyond what
+a clean text of that length has by chance, so a sure sign is not drowned by a long text and a weak
+one does not add up in it. Spark finds the cues, and only their counts in a bounded sample reach the
+application for training. Scoring shuffles nothing.
 """
 
 from __future__ import annotations
@@ -45,16 +46,22 @@ _WITHOUT_PUNCTUATION = np.frombuffer(
     bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation)), np.uint8
 )
 _TYPICAL_WORDS = 300
+_CHANCE_MARGIN = 2
 
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """The bounds of the training sample and of the model, and how it is fitted."""
+    """The bounds of the training sample and of the model, and how it is fitted.
+
+    Evidence is twice a cue's log likelihood ratio. Of the many words in a sample, some reach
+    ``least_evidence`` by luck, but hardly any ``sure_evidence``.
+    """
 
     max_confirmed: int = 4000
     max_unlabelled: int = 16_000
     max_cues: int = 512
     least_evidence: float = 7.0
+    sure_evidence: float = 21.0
     sparsity: float = 1e-4
     steps: int = 400
 
@@ -67,27 +74,30 @@ class Cues(NamedTuple):
     counts: np.ndarray
     words: np.ndarray
 
-    def features(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Rows, columns and values of the model's input: a 1, then each cue's count and density."""
-        densities = self.counts / (1 + self.words[self.rows] / _TYPICAL_WORDS)
+    def features(self, clean_rates: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Rows, columns and values of the input: a 1, then each cue's excess count and density."""
+        words = self.words[self.rows]
+        excess = np.maximum(self.counts - _CHANCE_MARGIN * clean_rates[self.columns] * words, 0)
+        densities = self.counts / (1 + words / _TYPICAL_WORDS)
         each = np.arange(len(self.words))
         return (
             np.concatenate([each, self.rows, self.rows]),
             np.concatenate([0 * each, 2 * self.columns + 1, 2 * self.columns + 2]),
-            np.concatenate([np.ones(len(each)), np.log1p(self.counts), np.log1p(densities)]),
+            np.concatenate([np.ones(len(each)), np.log1p(excess), np.log1p(densities)]),
         )
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Sorted cue hashes, and one weight for each column of ``Cues.features``."""
+    """Cue hashes, their rates per word of clean text, and the weights of their features."""
 
     cues: np.ndarray
+    clean_rates: np.ndarray
     weights: np.ndarray
 
     def scores(self, strings: pa.Array) -> np.ndarray:
         """The score of each text, between 0 and 1."""
-        rows, columns, values = _count_cues(strings, self.cues).features()
+        rows, columns, values = _count_cues(strings, self.cues).features(self.clean_rates)
         return sigmoid(np.bincount(rows, self.weights[columns] * values))
 
 
@@ -110,9 +120,9 @@ def fit_toxicity(
     chosen = toxic.selectExpr("*", "true AS confirmed").union(unlabelled.selectExpr("*", "false"))
     examples = texts(docs).join(F.broadcast(chosen), "doc_id").select("confirmed", "text")
     with staged(examples.distinct(), "toxicity-sample") as sample:
-        cues = _find_cues(sample, settings)
+        cues, evidence = _find_cues(sample, settings)
         matrix, is_confirmed = _collect_cues(sample, cues)
-    return ToxicityModel(cues, train_weights(matrix, len(cues), is_confirmed, prior, settings))
+    return ToxicityModel(cues, *_train(matrix, evidence, is_confirmed, prior, settings))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -142,19 +152,30 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return docs.where(score(or_empty("text")) < threshold)
 
 
-def train_weights(
-    matrix: Cues, cues: int, confirmed: np.ndarray, prior: float, settings: ToxicitySettings
-) -> np.ndarray:
-    """Minimise the non-negative risk estimate with the sigmoid loss, by Adam.
+def _train(
+    matrix: Cues,
+    evidence: np.ndarray,
+    confirmed: np.ndarray,
+    prior: float,
+    settings: ToxicitySettings,
+) -> tuple[np.ndarray, np.ndarray]:
+    """The cues' clean rates, and weights that minimise the non-negative sigmoid risk, by Adam.
 
-    A cue can only raise a score, so no harmless words can mask toxic ones.
+    A cue can only raise a score, so no harmless words can mask toxic ones. Adam would move a
+    lucky cue as fast as a sure one, so a cue's pace follows its ``evidence``.
     """
-    weights = np.append(-2.0, np.zeros(2 * cues))
+    weights = np.append(-2.0, np.zeros(2 * len(evidence)))
     if confirmed.all() or not confirmed.any():
-        return weights
-    rows, columns, values = matrix.features()
+        return np.zeros(len(evidence)), weights
     as_toxic = prior * confirmed / confirmed.sum()
     as_clean = ~confirmed / (~confirmed).sum() - as_toxic
+    clean_counts = np.bincount(matrix.columns, as_clean[matrix.rows] * matrix.counts, len(evidence))
+    clean_words = max((1 - prior) * matrix.words[~confirmed].mean(), 1)
+    clean_rates = np.maximum(clean_counts, 0) / clean_words
+
+    rows, columns, values = matrix.features(clean_rates)
+    trust = np.interp(evidence, [settings.least_evidence, settings.sure_evidence], [0, 1])
+    pace = 0.1 * np.append(1, np.repeat(trust, 2))
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, settings.steps + 1):
         scores = sigmoid(np.bincount(rows, weights[columns] * values))
@@ -164,9 +185,9 @@ def train_weights(
         gradient[1:] += settings.sparsity / np.sqrt(confirmed.sum())
         mean += 0.1 * (gradient - mean)
         square += 0.01 * (gradient**2 - square)
-        weights -= 0.1 * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
+        weights -= pace * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
         weights[1:] = np.maximum(weights[1:], 0)
-    return weights
+    return clean_rates, weights
 
 
 def _words_and_features(strings: pa.Array) -> tuple[Words, np.ndarray]:
@@ -191,8 +212,8 @@ def _count_cues(strings: pa.Array, cues: np.ndarray) -> Cues:
     return Cues(*_count_columns(words, places.reshape(features.shape)), words.counts)
 
 
-def _find_cues(sample: DataFrame, settings: ToxicitySettings) -> np.ndarray:
-    """The features whose excess among confirmed documents has the highest likelihood ratio."""
+def _find_cues(sample: DataFrame, settings: ToxicitySettings) -> tuple[np.ndarray, np.ndarray]:
+    """The features with most evidence of an excess among confirmed documents, and that evidence."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -211,7 +232,7 @@ def _find_cues(sample: DataFrame, settings: ToxicitySettings) -> np.ndarray:
 
     share = sample.agg(F.avg(F.col("confirmed").cast("int"))).first()[0]
     if share in (None, 0, 1):
-        return np.empty(0, np.uint64)
+        return np.empty(0, np.uint64), np.empty(0)
     toxic, other = F.col("toxic"), F.col("other")
 
     def surprise(count: Column, expected_share: float) -> Column:
@@ -226,8 +247,9 @@ def _find_cues(sample: DataFrame, settings: ToxicitySettings) -> np.ndarray:
         .where(F.col("evidence") >= settings.least_evidence)
         .orderBy(F.desc("evidence"), "feature")
         .limit(settings.max_cues)
+        .toArrow()
     )
-    return np.sort(best.toArrow()["feature"].to_numpy().view(np.uint64))
+    return best["feature"].to_numpy().view(np.uint64), best["evidence"].to_numpy()
 
 
 def _collect_cues(sample: DataFrame, cues: np.ndarray) -> tuple[Cues, np.ndarray]:
