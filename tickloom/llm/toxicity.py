@@ -47,6 +47,7 @@ _WITHOUT_PUNCTUATION = np.frombuffer(
 )
 _TYPICAL_WORDS = 300
 _CHANCE_MARGIN = 2
+_SCORED_BYTES = 512 << 10
 
 
 @dataclass(frozen=True)
@@ -132,7 +133,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, size=_SCORED_BYTES):
             yield with_columns(batch, score=model.scores(batch["text"]))
 
     return texts(docs, text_key()).mapInArrow(run, "doc_id long, text_key long, score double")
@@ -146,7 +147,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
     @F.arrow_udf("double")
     def score(strings: pa.Array) -> pa.Array:
-        parts = slices([pa.record_batch({"text": strings})])
+        parts = slices([pa.record_batch({"text": strings})], size=_SCORED_BYTES)
         return pa.array(np.concatenate([[], *(model.scores(part["text"]) for part in parts)]))
 
     return docs.where(score(or_empty("text")) < threshold)
@@ -213,7 +214,7 @@ def _count_cues(strings: pa.Array, cues: np.ndarray) -> Cues:
 
 
 def _find_cues(sample: DataFrame, settings: ToxicitySettings) -> tuple[np.ndarray, np.ndarray]:
-    """The features with most evidence of an excess among confirmed documents, and that evidence."""
+    """The features most evidently in excess among confirmed documents, and their evidence."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
