@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import LONG_TEXT, ODD_ROWS, documents, in_any_order, prose, table_rows
+from tests.llm.support import LONG_TEXT, ODD_ROWS, documents, edited, in_any_order, prose, table_rows
 from tickloom.llm import queries
 from tickloom.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 
@@ -41,6 +41,29 @@ def test_toxic_documents_among_the_unlabelled_are_found(corpus, model):
     }
 
 
+def test_every_evident_cue_is_kept_however_many_there_are(spark):
+    # Made-up slurs: 120 random words, of which the last twenty are a little rarer.
+    slurs = [prose(5, n, "qrstuvwxyz").replace(" ", "")[:9] for n in range(120)]
+    rows = [(n, prose(20, n) + f" {slurs[n // 10 % 120]}" * (n % 10 == 0)) for n in range(13_000)]
+    docs = documents(spark, rows)
+    fitted = fit_toxicity(docs, docs.where("doc_id % 10 = 0"), prior=0.1)
+    unseen = [(n, f"{prose(20, f'new {n}')} {slur}") for n, slur in enumerate([*slurs, ""])]
+    assert [row.doc_id for row in drop_toxic(documents(spark, unseen), fitted).collect()] == [120]
+
+
+def test_near_copies_of_one_toxic_text_count_once(spark, corpus):
+    # Made-up slurs with the stem "zyx", and a made-up text that is reposted with small edits.
+    original = prose(300, "reposted")
+    copies = [(n, edited(original, 2, n) + " zyxs") for n in range(2000, 5000)]
+    docs = corpus.select("doc_id", "text").union(documents(spark, copies).select("doc_id", "text"))
+    labels = docs.selectExpr("doc_id", "int(doc_id % 10 = 0 OR doc_id >= 2000) AS toxic")
+    fitted = queries.toxicity_model(docs, labels.where("doc_id % 20 < 10"))
+    unseen = [(n, prose(80, f"new {n}") + f" Zyx{n}, zyxs!" * (n < 50)) for n in range(100)]
+    scored = score_toxicity(documents(spark, [*unseen, (100, original[:500])]), fitted).collect()
+    assert {row.doc_id for row in scored if row.score >= 0.7} == set(range(50))
+    assert max(row.score for row in scored if row.doc_id >= 50) < 0.2
+
+
 def test_dropping_shuffles_nothing_however_many_go(corpus, model, no_broadcast):
     plan = drop_toxic(corpus, model)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan

@@ -24,6 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.llm import bag_minhash
 from tickloom.llm.batches import (
     Words,
     from_bytes,
@@ -37,6 +38,7 @@ from tickloom.llm.batches import (
     with_columns,
 )
 from tickloom.llm.corpus import bounded_sample, or_empty, text_key, texts
+from tickloom.llm.near_dedup import NearSettings
 from tickloom.scratch import staged
 
 THRESHOLD = 0.7
@@ -48,11 +50,13 @@ _WITHOUT_PUNCTUATION = np.frombuffer(
 _TYPICAL_WORDS = 300
 _CHANCE_MARGIN = 2
 _SCORED_BYTES = 512 << 10
+_SIGNED_BYTES = 256 << 10
+_NEAR = NearSettings()
 
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """The bounds of the training sample and of the model, and how it is fitted.
+    """The bounds of the training sample, and how the model is fitted.
 
     Evidence is twice a cue's log likelihood ratio. Of the many words in a sample, some reach
     ``least_evidence`` by luck, but hardly any ``sure_evidence``.
@@ -60,7 +64,6 @@ class ToxicitySettings:
 
     max_confirmed: int = 4000
     max_unlabelled: int = 16_000
-    max_cues: int = 512
     least_evidence: float = 7.0
     sure_evidence: float = 21.0
     sparsity: float = 1e-4
@@ -111,8 +114,9 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the ``docs`` whose ``doc_id`` is ``confirmed`` toxic, and from ``docs`` at large.
 
-    ``prior`` is the share of all documents that is toxic. Copies count once in each sample, and
-    rows with a null id are in neither. With nothing confirmed, no text is scored as toxic.
+    ``prior`` is the share of all documents that is toxic. A group of copies or near copies counts
+    once in each sample, and rows with a null id are in neither. With nothing confirmed, no text is
+    scored as toxic.
     """
     ids = texts(docs).select("doc_id").dropna()
     positive = ids.join(confirmed.select("doc_id"), "doc_id", "left_semi")
@@ -120,7 +124,8 @@ def fit_toxicity(
     unlabelled = bounded_sample(ids, settings.max_unlabelled, seed=2)
     chosen = toxic.selectExpr("*", "true AS confirmed").union(unlabelled.selectExpr("*", "false"))
     examples = texts(docs).join(F.broadcast(chosen), "doc_id").select("confirmed", "text")
-    with staged(examples.distinct(), "toxicity-sample") as sample:
+    with staged(examples.groupBy("confirmed", "text").count(), "toxicity-sample") as drawn:
+        sample, prior = _without_near_copies(drawn, prior)
         cues, evidence = _find_cues(sample, settings)
         matrix, is_confirmed = _collect_cues(sample, cues)
     return ToxicityModel(cues, *_train(matrix, evidence, is_confirmed, prior, settings))
@@ -153,6 +158,59 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return docs.where(score(or_empty("text")) < threshold)
 
 
+def _without_near_copies(drawn: DataFrame, prior: float) -> tuple[DataFrame, float]:
+    """One text of each group of near copies in either sample, and the prior among those.
+
+    ``drawn`` has ``confirmed, text, count``. Copies of a toxic text raise the share of toxic rows
+    and those of a clean one lower it, so the prior follows how much each kind shrinks. For clean
+    texts, that is read from the groups without a confirmed member.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, size=_SIGNED_BYTES):
+            bags = bag_minhash.shingle_bags(batch["text"], _NEAR.shingle_words)
+            sketches = bag_minhash.signatures(*bags, _NEAR.components).astype(np.uint8)
+            offsets = np.arange(len(batch) + 1) * _NEAR.components
+            yield with_columns(batch, sketch=from_bytes(sketches, offsets, pa.binary()))
+
+    keyed, keys = drawn.select("*", text_key()), ["confirmed", "text_key"]
+    schema = "confirmed boolean, count long, text_key long, sketch binary"
+    signed = keyed.mapInArrow(run, schema).toArrow().sort_by("text_key")
+    confirmed, counts = signed["confirmed"].to_numpy(), signed["count"].to_numpy()
+    if confirmed.all() or not confirmed.any():
+        return drawn.drop("count"), prior
+    sketches, _ = utf8_bytes(signed["sketch"].combine_chunks())
+    groups = _near_groups(sketches.reshape(len(signed), -1))
+    _, firsts = np.unique(2 * groups + confirmed, return_index=True)
+    unconfirmed = ~np.isin(groups, groups[confirmed])
+    toxic, clean = (
+        share * kind[firsts].sum() / counts[kind].sum() if kind.any() else share
+        for share, kind in [(prior, confirmed), (1 - prior, unconfirmed)]
+    )
+    kept = drawn.sparkSession.createDataFrame(signed.select(keys).take(firsts))
+    sample = keyed.join(F.broadcast(kept), keys, "left_semi").select("confirmed", "text")
+    return sample, toxic / (toxic + clean)
+
+
+def _near_groups(sketches: np.ndarray) -> np.ndarray:
+    """Label the chains of sketches that share a band and agree in enough components."""
+    groups = np.arange(len(sketches))
+    for band in np.split(sketches, _NEAR.bands, axis=1):
+        order = np.lexsort(band.T)
+        changes = np.flatnonzero((band[order[1:]] != band[order[:-1]]).any(axis=1)) + 1
+        bounds = np.concatenate([[0], changes, [len(order)]])
+        for bucket in np.flatnonzero(np.diff(bounds) > 1):
+            members = order[bounds[bucket] : bounds[bucket + 1]]
+            for place, member in enumerate(members):
+                others = members[place:][groups[members[place:]] != groups[member]]
+                if not len(others):
+                    break
+                near = (sketches[others] == sketches[member]).sum(axis=1) >= _NEAR.least_agreement
+                if near.any():
+                    groups[np.isin(groups, groups[others[near]])] = groups[member]
+    return groups
+
+
 def _train(
     matrix: Cues,
     evidence: np.ndarray,
@@ -214,7 +272,7 @@ def _count_cues(strings: pa.Array, cues: np.ndarray) -> Cues:
 
 
 def _find_cues(sample: DataFrame, settings: ToxicitySettings) -> tuple[np.ndarray, np.ndarray]:
-    """The features most evidently in excess among confirmed documents, and their evidence."""
+    """All features that are evidently in excess among confirmed documents, and their evidence."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -239,7 +297,7 @@ def _find_cues(sample: DataFrame, settings: ToxicitySettings) -> tuple[np.ndarra
     def surprise(count: Column, expected_share: float) -> Column:
         return F.zeroifnull(count * F.log(count / (toxic + other) / expected_share))
 
-    best = (
+    cues = (
         sample.mapInArrow(run, "feature long, toxic long, other long")
         .groupBy("feature")
         .agg(F.sum(toxic).alias("toxic"), F.sum(other).alias("other"))
@@ -247,10 +305,9 @@ def _find_cues(sample: DataFrame, settings: ToxicitySettings) -> tuple[np.ndarra
         .withColumn("evidence", 2 * (surprise(toxic, share) + surprise(other, 1 - share)))
         .where(F.col("evidence") >= settings.least_evidence)
         .orderBy(F.desc("evidence"), "feature")
-        .limit(settings.max_cues)
         .toArrow()
     )
-    return best["feature"].to_numpy().view(np.uint64), best["evidence"].to_numpy()
+    return cues["feature"].to_numpy().view(np.uint64), cues["evidence"].to_numpy()
 
 
 def _collect_cues(sample: DataFrame, cues: np.ndarray) -> tuple[Cues, np.ndarray]:
