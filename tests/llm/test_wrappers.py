@@ -89,6 +89,16 @@ def test_templates_are_learned_without_telling_names(spark, request, broadcast):
     assert sorted(row.url for row in found if row.text != made[row.url][1]) == []
 
 
+def test_a_notice_deep_in_every_article_is_template(spark):
+    articles = [[prose(20, f"{n} {k}") for k in range(40)] for n in range(12)]
+    rows = [
+        (n, "//one.example", "<p>".join(["<article>", *x[: n + 9], "Join us.", *x[n + 9 :]]))
+        for n, x in enumerate(articles)
+    ]
+    found = sorted(extract_main_text(spark.createDataFrame(rows, PAGES)).collect())
+    assert [row.text.splitlines() for row in found] == articles
+
+
 def test_odd_rows(spark):
     page, article = made_up_page("semantic", 1)
     long_page = "<article><p>" + LONG_TEXT.replace("\n", "<p>")

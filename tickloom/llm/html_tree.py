@@ -55,7 +55,6 @@ _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""
 _PAGE_SPECIFIC = re.compile(r"\b(?:has|no|with|tag|category)-\S*|[-_]\d{3,}\b")
 _MAX_DEPTH = 100
 _SKETCH_SIZE = 24
-_OUTER_BLOCKS = 4
 
 
 @dataclass(eq=False)
@@ -63,8 +62,8 @@ class Slot:
     """One place in a page or a wrapper.
 
     ``variants`` holds the least hashes of its texts outside links, which tell how many differed,
-    and ``constant`` those of the blocks near its start or end that it had on every page. Only a
-    page's own slots have ``blocks``, as (place in the page, text).
+    and ``constant`` those of the blocks that it had on every page. Only a page's own slots have
+    ``blocks``, as (place in the page, text).
     """
 
     tag: str
@@ -243,10 +242,9 @@ class _TreeBuilder:
         self._end_block()
         for slot in [self.root, *self.slots.values()]:
             if slot.blocks:
-                outer = {*slot.blocks[:_OUTER_BLOCKS], *slot.blocks[-_OUTER_BLOCKS:]}
                 slot.block_count = len(slot.blocks)
                 slot.variants = [self.checksums.get(slot, 0)]
-                slot.constant = sorted({text_hash(text) for _, text in outer})
+                slot.constant = sorted({text_hash(text) for _, text in slot.blocks})
         return self.root
 
     def _pop(self) -> str:
