@@ -124,6 +124,19 @@ def test_a_wrapper_counts_all_pages_and_stays_bounded(spark):
     assert len(slots) <= 2048
 
 
+@pytest.mark.parametrize("partitions", [1, 5])
+def test_every_layout_of_a_host_with_thousands_of_slots_is_learned(spark, partitions):
+    def page(n):
+        boxes = "".join(f"<div class=x{k}></div>" for k in range(30))
+        article = f"<article><p>{prose(30, n)}<p>{prose(9, f'notice {n % 100}')}</article>"
+        return f"<div class=layout{n % 100}>{boxes}{article}</div><div></div>"
+
+    pages = spark.createDataFrame([(n, "//one.example", page(n)) for n in range(500)], PAGES)
+    found = extract_main_text(pages.repartition(partitions)).collect()
+    assert len(found) == 500
+    assert sum(row.text != prose(30, row.page_id) for row in found) == 0
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [

@@ -127,11 +127,35 @@ def page_tree(html: str) -> Slot:
 
 
 def align(first: Slot, second: Slot) -> tuple[int, Alignment]:
-    """Simple tree matching (Yang, 1991): the most slots that can be paired, keeping their order.
+    """Pair the slots of two trees; return their number and the pairs, each with those below it.
 
-    Returns that number and the pairs of children, each with the alignment below it.
+    Unnamed layout elements are paired by their order. Any other slot is the only one with its label
+    among its siblings, and finds its partner wherever that stands, since a wrapper holds the
+    layouts of a site in no particular order.
     """
-    ours, theirs = first.children, second.children
+    if not first.children or not second.children:
+        return 1, []
+    labels = {slot.label for slot in second.children}
+    ours = [slot for slot in first.children if slot.label in labels]
+    named = {slot.label: slot for slot in ours if not _is_positional(slot)}
+    size, pairs = _align_in_order(ours, second.children) if len(named) < len(ours) else (1, [])
+    paired = {theirs for _, theirs, _ in pairs}
+    for theirs in second.children:
+        if theirs.label in named and theirs not in paired:
+            more, below = align(named[theirs.label], theirs)
+            pairs.append((named[theirs.label], theirs, below))
+            size += more
+    return size, pairs
+
+
+def _is_positional(slot: Slot) -> bool:
+    return slot.tag in LAYOUT_TAGS and slot.label in (f"{slot.tag} ", f"{slot.tag} !")
+
+
+def _align_in_order(ours: list[Slot], theirs: list[Slot]) -> tuple[int, Alignment]:
+    """Simple tree matching (Yang, 1991): the most slots that can be paired, keeping their order."""
+    labels = {slot.label for slot in ours}
+    theirs = [slot for slot in theirs if slot.label in labels]
     best = [[0] * (len(theirs) + 1) for _ in range(len(ours) + 1)]
     below = {}
     for i in reversed(range(len(ours))):
@@ -169,7 +193,7 @@ def absorb(wrapper: Slot, other: Slot, pairs: Alignment) -> None:
         if child in partners:
             ours, below = partners[child]
             absorb(ours, child, below)
-            place = wrapper.children.index(ours, place)
+            place = max(place - 1, wrapper.children.index(ours))
         else:
             wrapper.children.insert(place, child)
         place += 1

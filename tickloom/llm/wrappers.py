@@ -9,13 +9,16 @@ adverts or reader comments, so slots that the markup itself names as such are le
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterator
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.batches import slices, tuples
+from tickloom.llm.batches import SLICE_BYTES, slices, tuples
 from tickloom.llm.corpus import or_empty
 from tickloom.llm.html_tree import (
     GROUPING_TAGS,
@@ -32,7 +35,7 @@ from tickloom.scratch import materialize
 
 _HOST = r"^\s*(?:[\w+.-]+:)?//(?:[^/?#]*@)?([^/?#:]*)"
 _PARTS = GROUPING_TAGS - {"section"} | {"table", "tr"}
-_MAX_SLOTS = 2048
+_SLOTS_PER_PIECE = 2048
 _SLOTS_PER_TASK = 100_000
 _MERGE_SALTS = 32
 _PAGES_PER_SHARD = 2000
@@ -47,15 +50,28 @@ def host_of(url: str | Column) -> Column:
 def induce_wrappers(pages: DataFrame) -> DataFrame:
     """``host, pages, wrapper`` from every page's ``url`` and ``html``; the wrapper is JSON.
 
-    Each task folds its pages into one wrapper per host, and only those are shuffled, in two salted
-    steps. A wrapper that grows beyond a fixed size forgets the slots that fewest pages had.
+    Each task folds its pages into pieces of their hosts' wrappers, and only those are shuffled and
+    merged, in two salted steps. A wrapper has every slot that two pages of its host share. A slot
+    that only one page has is left out, since that page itself says all there is to know of it.
     """
     schema = "host string, pages long, wrapper string"
     hosted = pages.select(host_of("url").alias("host"), or_empty("html")).where("host != ''")
-    wrappers = hosted.mapInArrow(_folder(lambda html: page_tree(html).as_lists()), schema)
+    pieces = hosted.mapInArrow(lambda batches: _as_batches(_folded(batches)), schema)
+    pieces = materialize(pieces.withColumn("piece", F.monotonically_increasing_id()), "pieces")
+    lone = (
+        pieces.mapInArrow(_count_paths, "piece long, path long, pages long")
+        .groupBy("path")
+        .agg(F.sum("pages").alias("pages"), F.min("piece").alias("piece"))
+        .where("pages = 1")
+        .groupBy("piece")
+        .agg(F.collect_list("path").alias("lone"))
+    )
+    wrappers = pieces.join(lone.hint("merge"), "piece", "left").drop("piece")
     for salt in F.pmod(F.xxhash64("wrapper"), F.lit(_MERGE_SALTS)), F.lit(0):
         ordered = wrappers.repartition("host", salt).sortWithinPartitions("host", "wrapper")
-        wrappers = ordered.select("host", "wrapper").mapInArrow(_folder(json.loads), schema)
+        wrappers = ordered.drop("pages").mapInArrow(
+            lambda batches: _as_batches(_merged(batches)), schema
+        )
     return wrappers
 
 
@@ -119,40 +135,76 @@ def _with_wrappers(rows: DataFrame, wrappers: DataFrame) -> DataFrame:
     return hostless.unionByName(joined.drop("shard", "shards"))
 
 
-def _folder(read: Callable[[str], list]) -> Callable:
-    """A task that folds rows of (host, something that ``read`` makes a tree of) into wrappers."""
+def _folded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Slot]]:
+    """Fold rows of (host, HTML) into pieces of wrappers. A piece that grows large is passed on."""
+    pieces, sizes, held = {}, {}, 0
+    for host, html in tuples(batches):
+        tree = Slot.from_lists(page_tree(html).as_lists())
+        if pieces.setdefault(host, tree) is not tree:
+            absorb(pieces[host], tree, align(pieces[host], tree)[1])
+        held -= sizes.pop(host, 0)
+        slots = list(pieces[host].walk())
+        if len(slots) > _SLOTS_PER_PIECE:
+            yield host, pieces.pop(host)
+            continue
+        sizes[host] = sum(max(len(slot.constant), 1) for slot in slots)
+        held += sizes[host]
+        if held > _SLOTS_PER_TASK:
+            yield from pieces.items()
+            pieces, sizes, held = {}, {}, 0
+    yield from pieces.items()
+
+
+def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Slot]]:
+    """One wrapper a host from sorted rows of (host, piece), which may end in paths to leave out."""
+    for host, rows in groupby(tuples(slices(batches, "wrapper")), itemgetter(0)):
+        wrapper = None
+        for _, piece, *lone in rows:
+            tree = Slot.from_lists(json.loads(piece))
+            if any(lone):
+                _leave_out(tree, host, set(*lone))
+            if wrapper:
+                absorb(wrapper, tree, align(wrapper, tree)[1])
+            wrapper = wrapper or tree
+        yield host, wrapper
+
+
+def _as_batches(wrappers: Iterable[tuple[str, Slot]]) -> Iterator[pa.RecordBatch]:
+    rows, size = [], 0
+    for host, tree in wrappers:
+        wrapper = json.dumps(tree.as_lists(), separators=(",", ":"))
+        rows.append({"host": host, "pages": tree.pages, "wrapper": wrapper})
+        size += len(wrapper)
+        if size > SLICE_BYTES:
+            yield pa.RecordBatch.from_pylist(rows)
+            rows, size = [], 0
+    if rows:
+        yield pa.RecordBatch.from_pylist(rows)
+
+
+def _paths(tree: Slot, host: str) -> dict[Slot, int]:
+    """For each slot, a hash of the host and of the labels that lead to it."""
+    paths = {tree: xxhash.xxh3_64_intdigest(host.encode()) >> 1}
+    for slot in tree.walk():
+        for child in slot.children:
+            paths[child] = xxhash.xxh3_64_intdigest(child.label.encode(), paths[slot]) >> 1
+    return paths
 
-    def emitted(wrappers: dict[str, Slot]) -> pa.RecordBatch:
-        trees = [json.dumps(tree.as_lists(), separators=(",", ":")) for tree in wrappers.values()]
-        pages = [tree.pages for tree in wrappers.values()]
-        return pa.record_batch({"host": list(wrappers), "pages": pages, "wrapper": trees})
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wrappers, sizes, held = {}, {}, 0
-        for host, source in tuples(batches):
-            tree = Slot.from_lists(read(source))
-            if wrappers.setdefault(host, tree) is not tree:
-                absorb(wrappers[host], tree, align(wrappers[host], tree)[1])
-            held -= sizes.get(host, 0)
-            sizes[host] = _prune(wrappers[host])
-            held += sizes[host]
-            if held > _SLOTS_PER_TASK:
-                yield emitted(wrappers)
-                wrappers, sizes, held = {}, {}, 0
-        if wrappers:
-            yield emitted(wrappers)
-
-    return run
-
-
-def _prune(wrapper: Slot) -> int:
-    """Halve a wrapper that is too large, keeping its commonest slots; return its size."""
-    slots = list(wrapper.walk())
-    if len(slots) > _MAX_SLOTS:
-        slots = set(sorted(slots, key=lambda slot: -slot.pages)[: _MAX_SLOTS // 2])
-        for slot in slots:
-            slot.children = [child for child in slot.children if child in slots]
-    return len(slots)
+def _count_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, "wrapper"):
+        counts = [
+            (piece, path, slot.pages)
+            for host, wrapper, piece in tuples([batch.select(["host", "wrapper", "piece"])])
+            for slot, path in _paths(Slot.from_lists(json.loads(wrapper)), host).items()
+        ]
+        yield pa.record_batch(dict(zip(("piece", "path", "pages"), zip(*counts))))
+
+
+def _leave_out(tree: Slot, host: str, unwanted: set[int]) -> None:
+    paths = _paths(tree, host)
+    for slot in paths:
+        slot.children = [child for child in slot.children if paths[child] not in unwanted]
 
 
 class _Page:
@@ -167,8 +219,13 @@ class _Page:
             self.known[ours] = theirs
             pairs.extend(below)
         # Copies of one article must not make it look constant, so pages count as their articles.
+        # Each layout has its articles in a slot of its own, so the page's own layout counts too.
         site = self.known[self.root]
-        self.articles_per_page = max(slot.distinct_texts() for slot in site.walk()) / site.pages
+        richest = max(self.known.values(), key=lambda slot: (slot.distinct_texts(), slot.pages))
+        self.most_articles = max(slot.distinct_texts() for slot in site.walk())
+        self.articles_per_page = max(
+            self.most_articles / site.pages, richest.distinct_texts() / richest.pages
+        )
 
     def article_blocks(self) -> Iterator[tuple[int, str]]:
         path = [self._core()]
@@ -258,7 +315,7 @@ class _Page:
         prose = slot.tag in PROSE_TAGS or slot.tag in ("td", "th")
         if slot not in path and (slot.chrome or (not prose and self._is_aside(slot))):
             return
-        articles = known.pages * self.articles_per_page
+        articles = min(known.pages * self.articles_per_page, self.most_articles)
         if prose or slot in path or 4 * known.distinct_texts() > articles:
             unnamed = prose and slot.label == f"{slot.tag} "
             constant = known.constant if articles >= (4 if unnamed else 2) else ()
