@@ -5,8 +5,11 @@ from datetime import timedelta
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
-from tests.support import MIDNIGHT, assert_matches_sql, raw_row
+from tests.support import MIDNIGHT, assert_matches_sql, raw_row, setting
+from tickloom.operators.series import SEGMENT_ROWS_SETTING
+from tickloom.signals import point_in_time
 from tickloom.signals.definitions import GOLD_ON_ARRIVAL
 from tickloom.signals.queries import point_in_time_features
 
@@ -29,3 +32,31 @@ def test_backfills_corrections_and_unusable_prices(spark, odd_dir, tmp_path, sho
     table = pa.Table.from_pylist(rows + rows[:9], schema)
     pq.write_table(table, tmp_path / "bronze_quotes.parquet")
     assert_matches_sql(spark, str(tmp_path), point_in_time_features, GOLD_ON_ARRIVAL)
+
+
+LOAD_HOURS = {
+    "in bulk": lambda number: 2000,
+    "last quote first": lambda number: -1 if number == 1199 else number,
+    "in two passes": lambda number: 2000 + (number % 3 > 0),
+}
+
+
+@pytest.mark.parametrize("loading", LOAD_HOURS)
+def test_no_task_gets_a_whole_history(spark, odd_dir, tmp_path, monkeypatch, loading):
+    rows = [
+        raw_row("A", 3600 * number, 100.0 + number * 7 % 40, 1 + number % 5)
+        | {"loaded_at": MIDNIGHT + timedelta(hours=LOAD_HOURS[loading](number))}
+        for number in range(1200)
+    ]
+    schema = pq.read_schema(f"{odd_dir}/quote_updates.parquet")
+    pq.write_table(pa.Table.from_pylist(rows, schema), tmp_path / "bronze_quotes.parquet")
+    runs = point_in_time._runs
+
+    def small_runs(part, settings):
+        if len(part) > 600:
+            raise AssertionError(f"a part of {len(part)} rows")
+        return runs(part, settings)
+
+    monkeypatch.setattr(point_in_time, "_runs", small_runs)
+    with setting(spark, SEGMENT_ROWS_SETTING, "100"):
+        assert_matches_sql(spark, str(tmp_path), point_in_time_features, GOLD_ON_ARRIVAL)

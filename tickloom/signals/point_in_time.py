@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.indicators import distance_pct
-from tickloom.functions.rolling import before
 from tickloom.indicators.rolling import with_indicators
 from tickloom.operators.joins import attach
 from tickloom.operators.reach import SYMBOL_DAY
@@ -23,12 +22,14 @@ from tickloom.operators.series import price_series, sizing, with_offsets
 from tickloom.plans.gold import published
 from tickloom.quality.raw import version_history
 from tickloom.schema import VERSION_RANKING
-from tickloom.scratch import materialize
+from tickloom.scratch import cut_lineage, materialize
 from tickloom.settings import DEFAULT_SETTINGS, IndicatorSettings
 
 _FOREVER = 2**63 - 1
 _VIEWS_AT_ONCE = 256
 _MOST_CELLS = 2**21
+_SAMPLES_PER_WAVE = 32
+_DAY_OF_WAVE = (*SYMBOL_DAY, "wave")
 _PRICE_COLUMNS = ("symbol", "event_time", "event_date", "close", "high", "low", "volume")
 _RUN_SCHEMA = (
     "symbol string, event_time timestamp, event_date date, close double, high double, low double, "
@@ -54,7 +55,7 @@ def gold_on_arrival(bronze: DataFrame, settings: IndicatorSettings = DEFAULT_SET
     )
     part_rows, tasks = sizing(bronze.sparkSession, versions.count())
     runs = (
-        attach(versions, _days_of_parts(versions, part_rows, settings.lookback), SYMBOL_DAY)
+        _in_parts(versions, part_rows, settings.lookback)
         .repartition(tasks, "symbol", "part")
         .groupBy("symbol", "part")
         .applyInArrow(lambda rows: _runs(rows, settings), _RUN_SCHEMA)
@@ -69,34 +70,84 @@ def gold_on_arrival(bronze: DataFrame, settings: IndicatorSettings = DEFAULT_SET
     )
 
 
+def _in_parts(versions: DataFrame, part_rows: int, lookback: int) -> DataFrame:
+    """Each version once for every ``part`` that reads it; ``own_day`` marks the one it is in."""
+    versions = _with_waves(versions, part_rows)
+    days = _days_of_parts(versions, part_rows, lookback)
+    return attach(versions, days, _DAY_OF_WAVE).drop("wave")
+
+
+def _with_waves(versions: DataFrame, part_rows: int) -> DataFrame:
+    """Number each symbol's versions in order of arrival, about ``part_rows`` to a ``wave``.
+
+    A sample places the cuts, which only divide the work. The load at a cut is a wave of its own, so
+    that a bulk load is not mixed with what came before it.
+    """
+    step = max(part_rows // _SAMPLES_PER_WAVE, 1)
+    place = F.row_number().over(Window.partitionBy("symbol").orderBy("since"))
+    cuts = (
+        versions.where(F.pmod(F.xxhash64("event_time", "since"), F.lit(step)) == 0)
+        .withColumn("place", place)
+        .where(F.col("place") % (part_rows // step) == 0)
+        .groupBy("symbol")
+        .agg(F.collect_set("since").alias("cuts"))
+    )
+    passed = F.array_size(F.filter("cuts", lambda cut: cut < F.col("since")))
+    wave = 2 * passed + F.array_contains("cuts", F.col("since")).cast("int")
+    return (
+        attach(versions, cuts, ["symbol"], "left", spread_by=F.col("event_time"))
+        .withColumn("wave", F.zeroifnull(wave))
+        .drop("cuts")
+    )
+
+
 def _days_of_parts(versions: DataFrame, part_rows: int, lookback: int) -> DataFrame:
-    """Cut each series into parts of whole days, and list the days that a ``part`` reads.
+    """Cut each series by whole days and by waves, and list the days of waves that a ``part`` reads.
 
     Beside its own, those are the earlier days back to where ``lookback`` quotes were surely known
-    before any of its own.
+    when the first of its own arrived, without the waves that came after the last.
     """
-    sure = F.when(F.col("is_first") & F.col("stays_usable"), F.col("since"))
-    days = versions.groupBy(*SYMBOL_DAY).agg(
+    arrival = F.when(F.col("is_first"), F.col("since"))
+    sure = F.when(F.col("stays_usable"), arrival)
+    days = versions.groupBy(*_DAY_OF_WAVE).agg(
         F.count("*").alias("count"),
         F.count(sure).alias("usable"),
         F.min("since").alias("earliest"),
         F.median(sure).alias("halfway"),
-        F.max("since").alias("latest"),
+        F.min(arrival).alias("first_arrival"),
+        F.max(arrival).alias("last_arrival"),
+    )
+    day_start = F.min("rows_before").over(Window.partitionBy(*SYMBOL_DAY))
+    days = cut_lineage(
+        with_offsets(days, "event_date").withColumn("home", F.floor(day_start / part_rows))
+    )
+    own_part = F.concat_ws("/", "home", "wave")
+    parts = (
+        days.where(F.col("first_arrival").isNotNull())
+        .groupBy("symbol", own_part.alias("part"))
+        .agg(
+            F.min("first_arrival").alias("opens"),
+            F.max("last_arrival").alias("closes"),
+            F.min("event_date").alias("first_day"),
+            F.max("event_date").alias("last_day"),
+        )
+    )
+    known = (
+        F.when(F.col("event_date") >= F.col("first_day"), 0)
+        .when(F.col("last_arrival") <= F.col("opens"), F.col("usable"))
+        .when(F.col("halfway") <= F.col("opens"), F.ceil(F.col("usable") / 2))
     )
-    days = with_offsets(days, "event_date")
-    days = days.withColumn("home", F.floor(F.col("rows_before") / part_rows))
-    parts = days.groupBy("symbol", F.col("home").alias("part")).agg(
-        F.min("earliest").alias("opens"), F.max("latest").alias("closes")
+    nearer_days = (
+        Window.partitionBy("symbol", "part")
+        .orderBy(-F.unix_date("event_date"))
+        .rangeBetween(Window.unboundedPreceding, -1)
     )
-    earlier = F.col("home") < F.col("part")
-    known = F.when(earlier & (F.col("halfway") < F.col("opens")), F.floor(F.col("usable") / 2))
-    nearer_days = before(Window.partitionBy("symbol", "part").orderBy(F.desc("event_date")))
     return (
         days.join(parts, "symbol")
-        .where((F.col("home") <= F.col("part")) & (F.col("earliest") <= F.col("closes")))
+        .where((F.col("event_date") <= F.col("last_day")) & (F.col("earliest") <= F.col("closes")))
         .withColumn("nearer", F.zeroifnull(F.sum(known).over(nearer_days)))
         .where(F.col("nearer") < lookback)
-        .select(*SYMBOL_DAY, "part", (~earlier).alias("own_day"))
+        .select(*_DAY_OF_WAVE, "part", (own_part == F.col("part")).alias("own_day"))
     )
 
 
