@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from tickloom.schema import RAW_COLUMNS, RAW_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA
 from tickloom.sources.datasets import SCHEMAS
+from tickloom.sources.tables import Table
 
 MIDNIGHT = datetime(2024, 1, 1, tzinfo=UTC)
 EPOCH_MIDNIGHT = int(MIDNIGHT.timestamp())
@@ -128,3 +129,17 @@ def data_files(workspace, table):
     for path in Path(urlparse(workspace.path(f"tables/{table}")).path).glob("*/*.parquet"):
         files.setdefault(path.parent.name.partition("=")[2], set()).add(path)
     return files
+
+
+def written_plans(monkeypatch, capsys, name):
+    """A list that collects the plan of every write to the table ``name`` from now on."""
+    plans, write = [], Table._write
+
+    def recording(table, rows, overwrite):
+        if table.name == name:
+            rows.explain()
+            plans.append(capsys.readouterr().out)
+        return write(table, rows, overwrite)
+
+    monkeypatch.setattr(Table, "_write", recording)
+    return plans

@@ -24,7 +24,14 @@ from tickloom.functions.rolling import (
     short_sums,
     so_far,
 )
-from tickloom.operators.series import own_rows, price_series, segment_window, split_series
+from tickloom.operators.series import (
+    own_rows,
+    price_series,
+    segment_window,
+    split_by_days,
+    split_series,
+)
+from tickloom.operators.shards import SHARD
 from tickloom.settings import DEFAULT_SETTINGS, IndicatorSettings
 
 
@@ -35,6 +42,14 @@ def quote_indicators(
     return own_rows(indicator_segments(quotes, settings))
 
 
+def indicators_by_days(
+    quotes: DataFrame, settings: IndicatorSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """``quote_indicators`` in tasks that each hold a range of days, numbered by ``SHARD``."""
+    segments = split_by_days(price_series(quotes), settings.lookback + 1)
+    return own_rows(with_indicators(segments, settings, (SHARD,)))
+
+
 def indicator_segments(
     quotes: DataFrame, settings: IndicatorSettings = DEFAULT_SETTINGS, lookahead: int = 0
 ) -> DataFrame:
@@ -48,12 +63,15 @@ def indicator_segments(
 
 
 def with_indicators(
-    segments: DataFrame, settings: IndicatorSettings = DEFAULT_SETTINGS
+    segments: DataFrame, settings: IndicatorSettings = DEFAULT_SETTINGS, keys: tuple[str, ...] = ()
 ) -> DataFrame:
-    """Add the indicators to split series that have close, high, low and volume."""
-    for stage in _stages(settings):
+    """Add the indicators to split series that have close, high, low and volume.
+
+    Naming further ``keys`` by which whole segments are already partitioned saves a shuffle.
+    """
+    for stage in _stages(settings, keys):
         segments = segments.withColumns(stage)
-    return with_daily_vwap(segments, "segment")
+    return with_daily_vwap(segments, "segment", *keys)
 
 
 def with_daily_vwap(series: DataFrame, *keys: str) -> DataFrame:
@@ -74,9 +92,9 @@ def with_vwap_of(series: DataFrame, volume: Column, value: Column, *keys: str) -
 
 
 @cache
-def _stages(settings: IndicatorSettings) -> tuple[dict[str, Column], ...]:
+def _stages(settings: IndicatorSettings, keys: tuple[str, ...]) -> tuple[dict[str, Column], ...]:
     """Groups of columns, each computed from the groups before it."""
-    c, window, band_rows = F.col, segment_window(), settings.band_rows
+    c, window, band_rows = F.col, segment_window(*keys), settings.band_rows
     close, previous, mean, size = c("close"), c("prev_close"), c("sma_band"), c("band_size")
 
     short = {f"sum_{n}": x for n, x in enumerate(short_sums(close, settings.long_rows, window))}

@@ -30,14 +30,20 @@ MAX_LISTED_SYMBOLS = 500
 class Scope:
     """The stale (symbol, day) pairs, and the earlier ones needed to recompute them."""
 
-    def __init__(self, pairs: DataFrame):
-        self._pairs = cut_lineage(pairs)
+    def __init__(self, ledger: DataFrame, lookback: int):
+        self._lookback = lookback
+        self._pairs = cut_lineage(_with_lookback(ledger, lookback))
         days = self._pairs.groupBy("event_date", "stale").count().collect()
         self._size = sum(day["count"] for day in days)
         self._days = {day.event_date for day in days}
         self._all_stale = all(day.stale for day in days)
         self.stale_days = sorted(day.event_date for day in days if day.stale)
 
+    def within(self, days: Collection[date]) -> Scope:
+        """The scope of just the stale pairs on ``days``."""
+        stale = F.col("stale") & on_days("event_date", days)
+        return Scope(self._pairs.withColumn("stale", stale), self._lookback)
+
     def inputs(self, series: DataFrame) -> DataFrame:
         """The rows of ``series`` to compute from; other days' partitions are not read."""
         return self._joined(series.where(on_days("event_date", self._days)), self._pairs, "semi")
@@ -51,7 +57,7 @@ class Scope:
         return self._joined(rows, self._pairs.where("stale"), "semi")
 
     def _joined(self, rows: DataFrame, pairs: DataFrame, how: str) -> DataFrame:
-        return attach(rows, pairs, SYMBOL_DAY, how, at_most=self._size)
+        return attach(rows, pairs.select(*SYMBOL_DAY), SYMBOL_DAY, how, at_most=self._size)
 
 
 def scope_of_days(quotes: DataFrame, days: Collection[date], lookback: int) -> Scope:
@@ -65,7 +71,7 @@ def scope_of_days(quotes: DataFrame, days: Collection[date], lookback: int) -> S
     near = cut_lineage(series.where(~is_far & (day <= last)).groupBy(*SYMBOL_DAY).count())
     sparse = with_offsets(near, "event_date").where(stale & (F.col("rows_before") < lookback))
     ledger = with_offsets(near.unionByName(_far_counts(series.where(is_far), sparse)), "event_date")
-    return Scope(_with_lookback(ledger.withColumn("stale", stale), lookback))
+    return Scope(ledger.withColumn("stale", stale), lookback)
 
 
 def scope_of_changes(
@@ -85,7 +91,7 @@ def scope_of_changes(
     counts = _counts_around(price_series(quotes), changes, reach, stored_days)
     stale = changed | reached.eqNullSafe(True)
     ledger = with_offsets(counts, "event_date").withColumn("stale", stale)
-    return Scope(_with_lookback(ledger, reach))
+    return Scope(ledger, reach)
 
 
 def _counts_around(
@@ -153,4 +159,5 @@ def _with_lookback(ledger: DataFrame, lookback: int) -> DataFrame:
     later_days = so_far(Window.partitionBy("symbol").orderBy(F.desc("event_date")))
     next_stale = F.min(F.when(F.col("stale"), F.col("rows_before"))).over(later_days)
     needed = F.col("stale") | (F.col("rows_through") > next_stale - lookback)
-    return ledger.withColumn("needed", needed).where("needed").select(*SYMBOL_DAY, "stale")
+    kept = ledger.withColumn("needed", needed).where("needed")
+    return kept.select(*SYMBOL_DAY, "stale", "rows_before", "rows_through")

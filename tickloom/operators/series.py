@@ -19,6 +19,7 @@ from tickloom.functions.clock import DAY, HOUR, period_number, utc_date
 from tickloom.functions.numbers import INFINITY
 from tickloom.functions.rolling import so_far
 from tickloom.operators.joins import attach, fits_broadcast
+from tickloom.operators.shards import MAX_SHARD_ROWS, in_shards
 from tickloom.scratch import cut_lineage
 
 SEGMENT_ROWS_SETTING = "spark.tickloom.segmentRows"
@@ -31,6 +32,9 @@ _MIN_TASKS = 8
 _SPAN_HOURS = 32 * 24
 # The cut symbols are marked by a hash of this many values, which bounds the broadcast of the marks.
 _SYMBOL_MARKS = 2**22
+# The lengths in days that a block may have; the last one is longer than the calendar.
+_BLOCK_DAYS = (*(2**power for power in range(13)), 2**22)
+_MAX_CONTEXT_SHARE = 0.25
 
 
 def dated_quotes(quotes: DataFrame) -> DataFrame:
@@ -46,9 +50,9 @@ def price_series(quotes: DataFrame) -> DataFrame:
     return dated_quotes(quotes).where((F.col("close") > 0) & (F.col("close") < INFINITY))
 
 
-def segment_window() -> WindowSpec:
+def segment_window(*keys: str) -> WindowSpec:
     """A segment's rows in time order. Naming the day lets daily windows share the sort."""
-    return Window.partitionBy("symbol", "segment").orderBy("event_date", "event_time")
+    return Window.partitionBy("symbol", "segment", *keys).orderBy("event_date", "event_time")
 
 
 def own_rows(segments: DataFrame) -> DataFrame:
@@ -88,16 +92,35 @@ def split_series(
         return as_one_segment(rows.repartition(tasks, "symbol"))
 
     long_series = counts.where(F.col("length") > segment_rows)
-    bounds = _by_span(_segment_bounds(long_series, segment_rows, lookback, lookahead))
+    bounds = _segment_bounds(long_series, segment_rows, lookback, lookahead)
+    return _in_segments(rows, bounds).drop("own_from").repartition(tasks, "symbol", "segment")
+
+
+def split_by_days(series: DataFrame, lookback: int) -> DataFrame:
+    """``split_series`` for results that are stored by day, which then need no shuffle of their own.
+
+    All series are also cut where a block of days ends, and a task gets the segments of one block
+    or of neighbouring ones. Windows over them have to name ``SHARD`` as a further key.
+    """
+    counts = hourly_counts(series)
+    block_hours = 24 * _block_days(counts, lookback)
+
+    def block(hour: Column) -> Column:
+        return F.floor(hour / block_hours)
+
+    hours = counts.select(F.inline("hours"))
+    sizes = dict(hours.groupBy(block(F.col("hour"))).sum("count").collect())
+    segment_rows = min(sizing(series.sparkSession, sum(sizes.values()))[0], MAX_SHARD_ROWS // 4)
+    crosses = block(F.array_min("hours.hour")) < block(F.array_max("hours.hour"))
+    cut = counts.where(crosses | (F.col("length") > segment_rows))
     hour = period_number("event_time", HOUR)
-    return (
-        _with_bounds(rows.withColumn("span", _span(hour)), bounds)
-        .where(F.col("segment").isNull() | hour.between(F.col("read_from"), F.col("read_to")))
-        .withColumn("own", hour.between(F.col("own_from"), F.col("own_to")))
-        .selectExpr(*rows.columns, "segment", "own", "continued")
-        .fillna({"segment": 0, "own": True, "continued": False})
-        .repartition(tasks, "symbol", "segment")
-    )
+    if cut.isEmpty():
+        return as_one_segment(in_shards(series, block(hour), ["symbol"], sizes))
+
+    bounds = _segment_bounds(cut, segment_rows, lookback, 0, block)
+    home = block(F.coalesce("own_from", hour))
+    segments = in_shards(_in_segments(series, bounds), home, ["symbol", "segment"], sizes)
+    return segments.drop("own_from")
 
 
 def hourly_counts(series: DataFrame) -> DataFrame:
@@ -127,6 +150,32 @@ def sizing(spark: SparkSession, total: int) -> tuple[int, int]:
     return int(spark.conf.get(SEGMENT_ROWS_SETTING, str(fitting))), tasks
 
 
+def _block_days(counts: DataFrame, lookback: int) -> int:
+    """The length of the shortest blocks whose cuts copy only a small share of rows as context."""
+    days = counts.selectExpr(
+        "length", "array_distinct(transform(hours.hour, hour -> floor(hour / 24))) AS days"
+    )
+    cuts = (
+        f"sum(size(array_distinct(transform(days, day -> floor(day / {length})))) - 1)"
+        for length in _BLOCK_DAYS
+    )
+    total, *needed = (x or 0 for x in days.selectExpr("sum(length)", *cuts).first())
+    cheap = (x for x, n in zip(_BLOCK_DAYS, needed) if n * lookback <= total * _MAX_CONTEXT_SHARE)
+    return next(cheap, _BLOCK_DAYS[-1])
+
+
+def _in_segments(rows: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Each row once for every segment that reads it. A symbol without bounds is one segment."""
+    hour = period_number("event_time", HOUR)
+    return (
+        _with_bounds(rows.withColumn("span", _span(hour)), _by_span(bounds))
+        .where(F.col("segment").isNull() | hour.between(F.col("read_from"), F.col("read_to")))
+        .withColumn("own", hour.between(F.col("own_from"), F.col("own_to")))
+        .selectExpr(*rows.columns, "segment", "own", "continued", "own_from")
+        .fillna({"segment": 0, "own": True, "continued": False})
+    )
+
+
 def _with_bounds(rows: DataFrame, bounds: DataFrame) -> DataFrame:
     """Left-join the bounds. If that takes a shuffle, it is salted and uncut symbols bypass it."""
     keys, bounds = ["symbol", "span"], cut_lineage(bounds)
@@ -142,9 +191,16 @@ def _with_bounds(rows: DataFrame, bounds: DataFrame) -> DataFrame:
 
 
 def _segment_bounds(
-    long_series: DataFrame, segment_rows: int, lookback: int, lookahead: int
+    long_series: DataFrame,
+    segment_rows: int,
+    lookback: int,
+    lookahead: int,
+    block: Callable[[Column], Column] = lambda hour: F.lit(0),
 ) -> DataFrame:
-    """One row per segment of a long series: the hours that it owns, and those that it reads."""
+    """One row per segment of a long series: the hours that it owns, and those that it reads.
+
+    The hours that a segment owns all lie in one ``block``.
+    """
     per_symbol, hour = Window.partitionBy("symbol"), F.col("hour")
     in_order = per_symbol.orderBy(hour)
     per_day = Window.partitionBy("symbol", F.floor(hour * HOUR / DAY))
@@ -166,7 +222,8 @@ def _segment_bounds(
                 "read_to": F.max("next").over(ahead) if lookahead else hour,
             }
         )
-        .groupBy("symbol", "part")
+        .withColumn("block", block(hour))
+        .groupBy("symbol", "part", "block")
         .agg(
             F.min("rows_before").alias("segment"),
             F.min("read_from").alias("read_from"),
@@ -176,7 +233,7 @@ def _segment_bounds(
             (F.max("rows_through") < F.max("length")).alias("continued"),
             F.collect_set(_span(hour)).alias("spans"),
         )
-        .drop("part")
+        .drop("part", "block")
     )
 
 

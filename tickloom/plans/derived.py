@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.clock import on_days
 from tickloom.operators.joins import attach
-from tickloom.operators.reach import scope_of_changes, scope_of_days
+from tickloom.operators.reach import Scope, scope_of_changes, scope_of_days
 from tickloom.operators.series import dated_quotes
 from tickloom.scratch import cut_lineage
 from tickloom.sources.tables import Table
@@ -30,12 +30,19 @@ def derive_days(quotes: DataFrame, days: Collection[date], derive: Derive, reach
 
 
 def refresh_derived(
-    table: Table, source: Table, changes: DataFrame, derive: Derive, reach: int
+    table: Table,
+    source: Table,
+    changes: DataFrame,
+    derive: Derive,
+    reach: int,
+    derive_new: Derive | None = None,
 ) -> None:
     """Make ``table`` equal to ``derive`` of ``source`` again after ``changes`` went into that.
 
     Only the (symbol, day) pairs that a change reaches are recomputed, and only the rows that come
     out differently are written. Days that a stopped run was changing are recomputed in full.
+    Days that the table lacks have nothing to be compared with, and are appended whole;
+    ``derive_new`` may give the rows of ``derive`` for them, already dealt to tasks by day.
     """
     quotes = source.read()
     if damaged := table.damaged_days():
@@ -45,6 +52,23 @@ def refresh_derived(
     scope = scope_of_changes(quotes, changes, reach, source.days())
     if table.exists() and not scope.stale_days:
         return
+    stored_days = table.days().intersection(scope.stale_days) if table.exists() else set()
+    new_days = set(scope.stale_days) - stored_days
+    if new_days or not stored_days:
+        new_rows = derive_days(quotes, new_days, derive_new or derive, reach)
+        table.create_if_absent(new_rows.schema)
+    with table.at_risk(scope.stale_days):
+        if stored_days:
+            revised = scope.within(stored_days) if new_days else scope
+            table.apply(_revisions(table, quotes, changes, derive, revised))
+        if new_days:
+            table.append(new_rows)
+
+
+def _revisions(
+    table: Table, quotes: DataFrame, changes: DataFrame, derive: Derive, scope: Scope
+) -> DataFrame:
+    """How the stale rows of ``table`` differ from what they should be."""
     firsts = cut_lineage(changes.groupBy("symbol").agg(F.min("event_time").alias("first_change")))
     symbols = firsts.count()
 
@@ -53,10 +77,5 @@ def refresh_derived(
         return joined.where("event_time >= first_change").drop("first_change")
 
     rows = from_first_change(scope.stale(derive(scope.inputs(quotes))))
-    table.create_if_absent(rows.schema)
-    with table.at_risk(scope.stale_days):
-        if stored_days := table.days().intersection(scope.stale_days):
-            stored = from_first_change(scope.affected(table.read_days(stored_days)))
-            table.apply(table.differences(stored, rows))
-        else:
-            table.append(rows)
+    stored = from_first_change(scope.affected(table.read_days(scope.stale_days)))
+    return table.differences(stored, rows)

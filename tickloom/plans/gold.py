@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import round_metric
-from tickloom.indicators.rolling import quote_indicators
+from tickloom.indicators.rolling import indicators_by_days, quote_indicators
+from tickloom.operators.shards import SHARD
 from tickloom.plans.derived import derive_days, refresh_derived
 from tickloom.plans.silver import SILVER
 from tickloom.settings import DEFAULT_SETTINGS, IndicatorSettings
@@ -20,6 +21,7 @@ GOLD = Layout(
     "a decision signal and a text summary.",
     cluster_by=("symbol", "event_time"),
     hour_from="event_time",
+    compression="zstd",
 )
 
 # Each published metric, the indicator that it shows and its decimals.
@@ -56,11 +58,19 @@ def gold_features(silver: DataFrame, settings: IndicatorSettings = DEFAULT_SETTI
     return quote_indicators(silver, settings).select(*published(), "event_date")
 
 
+def gold_by_days(silver: DataFrame, settings: IndicatorSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """``gold_features`` with a ``SHARD``, so that the tasks that compute them can store them too.
+
+    A gold row is about five times as large as the quote behind it, so only the quote is shuffled.
+    """
+    return indicators_by_days(silver, settings).select(*published(), "event_date", SHARD)
+
+
 def rebuild_gold(
     spark: SparkSession, source: str, target: str, settings: IndicatorSettings = DEFAULT_SETTINGS
 ) -> int:
     """Replace the table ``target`` by the features of the silver table ``source``."""
-    return Table(spark, target, GOLD).replace(gold_features(read_table(spark, source), settings))
+    return Table(spark, target, GOLD).replace(gold_by_days(read_table(spark, source), settings))
 
 
 def backfill_gold(
@@ -85,7 +95,8 @@ def refresh_gold(
     spark = changes.sparkSession
     silver, gold = Table(spark, source, SILVER), Table(spark, target, GOLD)
     features = partial(gold_features, settings=settings)
-    refresh_derived(gold, silver, changes, features, settings.lookback)
+    whole_days = partial(gold_by_days, settings=settings)
+    refresh_derived(gold, silver, changes, features, settings.lookback, whole_days)
 
 
 @cache

@@ -25,6 +25,7 @@ SILVER = Layout(
     cluster_by=("symbol", "event_time"),
     key=_KEY,
     hour_from="event_time",
+    compression="zstd",
 )
 
 

@@ -3,6 +3,8 @@
 Each table has one writer at a time. Spark stages every write and commits it at the end, so a
 failed job or a lost executor leaves the table as it was. The commit itself swaps one partition at a
 time, which is why a rewrite first saves the new contents where a later run finds them.
+
+Rows that have a ``SHARD`` column are already dealt to tasks by day, and are written from there.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from pyspark.sql import types as T
 
 from tickloom.functions.clock import HOUR, on_days, period_number
 from tickloom.operators.flatten import quoted
+from tickloom.operators.shards import SHARD
 from tickloom.scratch import scratch_folder, shared_folder, stage
 
 Day = date | None
@@ -59,7 +62,8 @@ class Layout:
 
     ``key`` identifies a row. A table with an ``hour_from`` time that is created while
     ``HOURLY_SETTING`` is true has a partition for each hour of the day, so that revising a row
-    rewrites an hour instead of a day.
+    rewrites an hour instead of a day. ``compression`` is the codec of a new table's files, if it is
+    not to be the session's.
     """
 
     description: str
@@ -67,6 +71,7 @@ class Layout:
     cluster_by: tuple[str, ...] = ()
     key: tuple[str, ...] = ("symbol", "event_time")
     hour_from: str | None = None
+    compression: str | None = None
 
 
 def sql_text(text: str) -> str:
@@ -112,13 +117,15 @@ class Table:
         return set(map(_day_of, self._partitions()))
 
     def create_if_absent(self, schema: T.StructType) -> None:
-        day = self.layout.day_column
+        day, schema = self.layout.day_column, T.StructType([f for f in schema if f.name != SHARD])
         hourly = self.layout.hour_from and self.spark.conf.get(HOURLY_SETTING, "false") == "true"
         hidden = [_HOUR] if hourly else [] if day else [_WHOLE]
+        codec = self.layout.compression
         self._sql(
             "CREATE TABLE IF NOT EXISTS {}",
             f"({', '.join([schema.toNullable().toDDL(), *(f'{name} int' for name in hidden)])})",
-            f"USING parquet PARTITIONED BY ({', '.join(filter(None, [day, *hidden]))})",
+            f"USING parquet OPTIONS (compression {sql_text(codec)})" if codec else "USING parquet",
+            f"PARTITIONED BY ({', '.join(filter(None, [day, *hidden]))})",
             f"COMMENT {sql_text(self.layout.description)}",
         )
 
@@ -126,7 +133,7 @@ class Table:
         """Add rows and return how many. New columns are added, and absent ones read null."""
         self.create_if_absent(rows.schema)
         self.recover()
-        self._grow_to(rows.schema)
+        self._grow_to(rows.drop(SHARD).schema)
         return self._add(rows)
 
     def append_new(self, rows: DataFrame) -> int:
@@ -146,7 +153,7 @@ class Table:
 
         A table of another shape is refused, so that a mistaken name cannot destroy other data.
         """
-        if self.exists() and not self._has_shape_of(rows):
+        if self.exists() and not self._has_shape_of(rows.drop(SHARD)):
             raise SchemaConflict(f"{self.name} has other columns or partitions than its new rows")
         self.create_if_absent(rows.schema)
         self._sql("COMMENT ON TABLE {} IS", sql_text(self.layout.description))
@@ -319,6 +326,8 @@ class Table:
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together; Spark splits large ones and packs small ones."""
         rows = self._with_partition_columns(rows)
+        if SHARD in rows.columns and not self._hourly:
+            return rows
         return rows.hint("rebalance", *self._partition_columns if self.layout.day_column else ())
 
     def _add(self, rows: DataFrame) -> int:
