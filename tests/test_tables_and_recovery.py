@@ -18,6 +18,7 @@ from tests.support import (
     setting,
     typed_frame,
     typed_rows,
+    written_plans,
 )
 from tickloom.operators.joins import BROADCAST_ROWS_SETTING
 from tickloom.plans import bronze, compaction, gold, refresh, silver
@@ -176,6 +177,17 @@ def test_updates_rewrite_only_the_days_that_they_reach(stored):
     stored.assert_like_a_rebuild()
 
 
+def test_rows_that_no_change_is_near_are_rewritten_without_a_shuffle(stored, monkeypatch, capsys):
+    plans = written_plans(monkeypatch, capsys, stored.gold)
+    with setting(stored.spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        assert stored.update(raw_row("DENSE", DAY, 5, volume=11)) == [["02"], ["02"]]
+    (plan,) = plans
+    untouched = plan.partition("LeftAnti")[2].partition("FileScan")[0]
+    assert untouched and "- Exchange " not in untouched
+    assert "- Exchange " not in plan.partition("Union")[0]
+    stored.assert_like_a_rebuild()
+
+
 def test_quotes_without_a_usable_time_or_price_are_merged_too(stored):
     stored.update(raw_row("NEW", 9 * DAY, 5), raw_row("NEW", 10**15, 5), raw_row("NEW", 10**16, 5))
     stored.update(raw_row("NEW", 9 * DAY, float("inf"), 11), raw_row("NEW", 10**15, 6, 11))

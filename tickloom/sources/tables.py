@@ -2,7 +2,7 @@
 
 Each table has one writer at a time. Spark stages every write and commits it at the end, so a
 failed job or a lost executor leaves the table as it was. The commit itself swaps one partition at a
-time, which is why a rewrite first saves the new contents where a later run finds them.
+time, which is why a rewrite first saves all that it needs where a later run finds it.
 
 Rows that have a ``SHARD`` column are already dealt to tasks by day, and are written from there.
 """
@@ -17,13 +17,13 @@ from datetime import date, timedelta
 from functools import cached_property
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickloom.functions.clock import HOUR, on_days, period_number
 from tickloom.operators.flatten import quoted
-from tickloom.operators.shards import SHARD
+from tickloom.operators.shards import SHARD, in_shards
 from tickloom.scratch import scratch_folder, shared_folder, stage
 
 Day = date | None
@@ -42,6 +42,8 @@ _APPEND = "tickloom.append"
 _APPLIED = "tickloom.applied"
 _AT_RISK = "tickloom.atRisk"
 _UNDATED_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Changed rows are marked by a hash of this many values, which bounds the broadcast of the marks.
+_CHANGE_MARKS = 2**22
 
 # The stored types that can hold every value of another type.
 _WIDER_TYPES = {
@@ -211,14 +213,14 @@ class Table:
         with scratch_folder(self.spark, "journal") as folder:
             revises = F.col("outcome") != "inserted"
             changes, revised, extended = self._saved(changes, f"{folder}/changes", revises)
-            rows = self._revised(changes, revised)
+            stored = _refreshed(self.spark, self.name).where(self._within(revised))
             # Days that are at risk would be computed again, so they need no journal.
             if not self._property(_AT_RISK):
-                rows = stage(rows, f"{folder}/rows") if revised else rows
+                stored = stage(stored, f"{folder}/rows") if revised else stored
                 entry = _journal_entry(folder, revised, extended, dependents=bool(then))
-                self._set_properties({_REWRITE: entry, _APPLIED: token})
+                self._set_properties({_REWRITE: entry | {"unmerged": True}, _APPLIED: token})
             if revised:
-                self._publish(self._clustered(rows), revised)
+                self._publish(self._revised(stored, changes, revised), revised)
             if extended:
                 self._add(changes.where(self._within(extended)))
             if then:
@@ -235,7 +237,10 @@ class Table:
         def saved(name: str) -> DataFrame:
             return self.spark.read.parquet(f"{shared_folder(self.spark)}/{entry['folder']}/{name}")
 
-        if entry["revised"]:
+        if entry["revised"] and entry.get("unmerged"):
+            rows = self._revised(saved("rows"), saved("changes"), entry["revised"])
+            self._publish(rows, entry["revised"])
+        elif entry["revised"]:
             self._publish(self._clustered(saved("rows")), entry["revised"])
         if entry["extended"]:
             self._add(self._unstored(saved("changes").where(self._within(entry["extended"]))))
@@ -309,12 +314,29 @@ class Table:
         revised = _unboxed(seen, "revised")
         return saved, revised, _unboxed(seen, "all") - revised
 
-    def _revised(self, changes: DataFrame, partitions: Collection[Partition]) -> DataFrame:
-        """The whole contents of some partitions once the changes are made."""
-        stored = _refreshed(self.spark, self.name).where(self._within(partitions))
-        changes = changes.where(self._within(partitions))
-        added = changes.where("outcome != 'deleted'").select(stored.columns)
-        return matching(stored, changes, self.layout.key, "anti").unionByName(added)
+    def _revised(
+        self, stored: DataFrame, changes: DataFrame, partitions: Collection[Partition]
+    ) -> DataFrame:
+        """The ``stored`` contents of some partitions once the changes are made, ready to write.
+
+        Only rows that may share their partition and leading key column with a change are shuffled
+        to meet it. All others are written by the tasks that read them.
+        """
+        key = self.layout.key
+        order = [*(name for name in self.layout.cluster_by if name in key), *key]
+        changes = changes.where(self._within(partitions)).select(*stored.columns, "outcome")
+        mark = F.pmod(F.hash(*self._partition_columns, order[0]), F.lit(_CHANGE_MARKS))
+        marks = F.broadcast(changes.select(mark.alias("_mark")).distinct())
+        near, far = (stored.join(marks, mark == F.col("_mark"), how) for how in ("semi", "anti"))
+        rows = near.unionByName(changes, allowMissingColumns=True)
+        of_key = Window.partitionBy(*dict.fromkeys(self._partition_columns + order), SHARD)
+        return (
+            in_shards(rows, F.expr(self._partition()), key)
+            .withColumn("_changes", F.count("outcome").over(of_key))
+            .where("_changes = 0 OR outcome != 'deleted'")
+            .select(stored.columns)
+            .unionByName(far)
+        )
 
     def _unstored(self, rows: DataFrame) -> DataFrame:
         days = distinct_days(rows, self.layout.day_column)
