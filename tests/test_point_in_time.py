@@ -3,12 +3,14 @@
 import random
 from datetime import timedelta
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from tests.support import MIDNIGHT, assert_matches_sql, raw_row, setting
 from tickloom.operators.series import SEGMENT_ROWS_SETTING
+from tickloom.settings import DEFAULT_SETTINGS
 from tickloom.signals import point_in_time
 from tickloom.signals.definitions import GOLD_ON_ARRIVAL
 from tickloom.signals.queries import point_in_time_features
@@ -60,3 +62,27 @@ def test_no_task_gets_a_whole_history(spark, odd_dir, tmp_path, monkeypatch, loa
     monkeypatch.setattr(point_in_time, "_runs", small_runs)
     with setting(spark, SEGMENT_ROWS_SETTING, "100"):
         assert_matches_sql(spark, str(tmp_path), point_in_time_features, GOLD_ON_ARRIVAL)
+
+
+def test_the_context_of_a_large_part_is_never_held_at_once():
+    # Each quote is corrected as the next one arrives, so that every one needs its own context.
+    quote, is_first = np.arange(12_000) // 2, np.arange(12_000) % 2 == 0
+    part = pa.table(
+        {
+            "symbol": ["A"] * len(quote),
+            "event_time": pa.array(quote * 10**6, pa.timestamp("us", "UTC")),
+            "event_date": np.zeros(len(quote), "datetime64[D]"),
+            **dict.fromkeys(("close", "high", "low"), 100.0 + quote % 7),
+            "volume": 2 - is_first,
+            "is_first": is_first,
+            "own_day": np.ones(len(quote), bool),
+            "since": quote + ~is_first,
+            "until": np.where(is_first, quote + 1, 10**9),
+        }
+    )
+    before, sizes, own = pa.total_allocated_bytes(), [], 0
+    for batch in point_in_time._runs(part, DEFAULT_SETTINGS):
+        assert pa.total_allocated_bytes() - before < 4 * part.nbytes
+        sizes.append(len(batch))
+        own += batch["own"].true_count
+    assert own == 6000 and sum(sizes) > 15 * len(part)

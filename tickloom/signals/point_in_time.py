@@ -54,11 +54,15 @@ def gold_on_arrival(bronze: DataFrame, settings: IndicatorSettings = DEFAULT_SET
         "versions",
     )
     part_rows, tasks = sizing(bronze.sparkSession, versions.count())
+
+    def runs_of_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _runs(pa.Table.from_batches(batches), settings)
+
     runs = (
         _in_parts(versions, part_rows, settings.lookback)
         .repartition(tasks, "symbol", "part")
         .groupBy("symbol", "part")
-        .applyInArrow(lambda rows: _runs(rows, settings), _RUN_SCHEMA)
+        .applyInArrow(runs_of_part, _RUN_SCHEMA)
         .repartition(tasks, "symbol", "segment")
     )
     return (
@@ -151,28 +155,36 @@ def _days_of_parts(versions: DataFrame, part_rows: int, lookback: int) -> DataFr
     )
 
 
-def _runs(rows: pa.Table, settings: IndicatorSettings) -> pa.Table:
-    """The segments of one part: its first versions, and the context of those that open one."""
+def _runs(rows: pa.Table, settings: IndicatorSettings) -> Iterator[pa.RecordBatch]:
+    """The segments of one part: its first versions, and the context of those that open one.
+
+    With their context they can be many times the part's size, so they leave a few quotes at a time.
+    """
     rows = rows.sort_by([("event_time", "ascending"), ("since", "ascending")])
-    quotes = np.flatnonzero(rows["is_first"].to_numpy() & rows["own_day"].to_numpy())
+    firsts = np.flatnonzero(rows["is_first"].to_numpy() & rows["own_day"].to_numpy())
     views = _Views(rows, settings)
-    chunks = np.array_split(quotes, len(quotes) // _VIEWS_AT_ONCE + 1)
-    described = [each for chunk in chunks for each in views.describe(chunk)]
-    frames, sums = (np.concatenate(arrays) for arrays in zip(*described))
-
-    opens = np.ones(len(quotes), bool)
-    opens[1:] = (frames[1:, 1:] != frames[:-1, :-1]).any(axis=1)
-    frames[~opens, 1:] = -1
-    quote, age = np.nonzero(frames >= 0)
     times = rows["event_time"].cast(pa.int64()).to_numpy()
-    emitted = rows.select([*_PRICE_COLUMNS, "since"]).take(frames[quote, age])
-    added = {
-        "event_time": emitted["event_time"].cast(pa.timestamp("us", "UTC")),
-        "segment": times[quotes[opens]][np.cumsum(opens) - 1][quote],
-        "own": age == 0,
-    }
-    added |= dict(zip(("long_mean", "day_volume", "day_value"), sums[quote].T))
-    return pa.table({**dict(zip(emitted.column_names, emitted.columns)), **added})
+    rows = rows.select([*_PRICE_COLUMNS, "since"])
+    last_frame, last_segment = None, 0
+    for start in range(0, len(firsts), _VIEWS_AT_ONCE):
+        quotes = firsts[start : start + _VIEWS_AT_ONCE]
+        frames, sums = (np.concatenate(arrays) for arrays in zip(*views.describe(quotes)))
+        opens = np.empty(len(quotes), bool)
+        opens[0] = last_frame is None or (frames[0, 1:] != last_frame[:-1]).any()
+        opens[1:] = (frames[1:, 1:] != frames[:-1, :-1]).any(axis=1)
+        segments = np.append(last_segment, times[quotes[opens]])[np.cumsum(opens)]
+        last_frame, last_segment = frames[-1].copy(), segments[-1]
+
+        frames[~opens, 1:] = -1
+        quote, age = np.nonzero(frames >= 0)
+        emitted = rows.take(frames[quote, age])
+        added = {
+            "event_time": emitted["event_time"].cast(pa.timestamp("us", "UTC")),
+            "segment": segments[quote],
+            "own": age == 0,
+        }
+        added |= dict(zip(("long_mean", "day_volume", "day_value"), sums[quote].T))
+        yield from pa.table(dict(zip(emitted.column_names, emitted.columns)) | added).to_batches()
 
 
 class _Views:
@@ -189,9 +201,6 @@ class _Views:
         """Each quote's last versions, newest first, and its long mean, day volume and day value."""
         context = max(self.settings.signal_lookback, self.settings.atr_rows)
         frames = np.full((len(quotes), context + 1), -1)
-        if not len(quotes):
-            yield frames, np.empty((0, 3))
-            return
         now = self.since[quotes, None]
         since, until = self.since[: quotes[-1] + 1], self.until[: quotes[-1] + 1]
         # Old versions that all these quotes see matter only through one sum.
