@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.functions.clock import HOUR, utc_date
 from tickloom.functions.indicators import log_return
 from tickloom.functions.rolling import before, pearson, so_far
 from tickloom.operators.joins import attach
@@ -13,23 +14,20 @@ from tickloom.operators.series import (
     own_rows,
     price_series,
     segment_window,
+    sizing,
     split_series,
 )
 from tickloom.scratch import cut_lineage
 
 
 def beta_to_leader(quotes: DataFrame) -> DataFrame:
-    """Each symbol's beta and correlation to the leader, over the symbol's own quote times.
-
-    The leader's price is looked up once per distinct instant, however many symbols share it.
-    """
+    """Each symbol's beta and correlation to the leader, over the symbol's own quote times."""
     series = price_series(quotes).select("symbol", "event_date", "event_time", "close")
     counts = hourly_counts(series)
     leader = counts.agg(F.min(F.struct(-F.col("length"), "symbol"))["symbol"]).first()[0]
-    prices = prices_as_of(series, leader)
 
     def with_price(rows: DataFrame) -> DataFrame:
-        return attach(rows, prices, ["event_time"], "left", spread_by=F.col("symbol"))
+        return prices_as_of(rows, leader, counts)
 
     segments = split_series(series, lookback=1, enrich=with_price, counts=counts)
 
@@ -52,26 +50,54 @@ def beta_to_leader(quotes: DataFrame) -> DataFrame:
     )
 
 
-def prices_as_of(series: DataFrame, symbol: str | None) -> DataFrame:
-    """The latest ``price`` of one symbol at every ``event_time`` of any series.
+def prices_as_of(
+    series: DataFrame, symbol: str | None, counts: DataFrame | None = None
+) -> DataFrame:
+    """Every row of ``series`` with the latest ``price`` of one symbol at its ``event_time``.
 
     Days are filled on their own, each opening with the last price of the symbol's earlier days.
+    A busy day is split into lanes that each get a copy of its prices, and a lane has at least about
+    as many rows as that copy. ``counts`` are the series' ``hourly_counts``, if they are at hand.
     """
-    own_price = F.max(F.when(F.col("symbol") == F.lit(symbol), F.col("close"))).alias("price")
-    instants = cut_lineage(series.groupBy("event_date", "event_time").agg(own_price))
-    priced_time = F.when(F.col("price").isNotNull(), F.col("event_time"))
-    # This window has one row per day of the calendar.
-    earlier_days = before(Window.partitionBy(F.col("event_date").isNull()).orderBy("event_date"))
-    openings = (
-        instants.groupBy("event_date")
-        .agg(F.max_by("price", priced_time).alias("price"))
-        .withColumn("price", F.last("price", ignorenulls=True).over(earlier_days))
+    days = _days(series, symbol, hourly_counts(series) if counts is None else counts)
+    rows = attach(series, days, ["event_date"], at_most=days.count())
+    own_lane = F.pmod(F.hash("symbol", "event_time"), F.col("lanes")).alias("lane")
+    every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane")
+    prices = rows.where(F.col("symbol") == F.lit(symbol)).select(
+        "event_date", "event_time", F.col("close").alias("price"), every_lane
     )
-    today = so_far(Window.partitionBy("event_date").orderBy(F.asc_nulls_first("event_time")))
+    openings = days.select("event_date", F.col("opening").alias("price"), every_lane)
+    in_order = F.asc_nulls_first("event_time"), F.asc_nulls_last("price")
+    today = so_far(Window.partitionBy("event_date", "lane").orderBy(*in_order))
     return (
-        instants.unionByName(openings, allowMissingColumns=True)
-        .select("event_time", F.last("price", ignorenulls=True).over(today).alias("price"))
-        .dropna()
+        rows.select(*series.columns, own_lane)
+        .unionByName(prices, allowMissingColumns=True)
+        .unionByName(openings, allowMissingColumns=True)
+        .select(*series.columns, F.last("price", ignorenulls=True).over(today).alias("price"))
+        .where(F.col("symbol").isNotNull())
+    )
+
+
+def _days(series: DataFrame, symbol: str | None, counts: DataFrame) -> DataFrame:
+    """Each day's number of ``lanes``, and as ``opening`` the symbol's last price before it."""
+    lane_rows, _ = sizing(series.sparkSession, counts.agg(F.sum("length")).first()[0] or 0)
+    closings = (
+        series.where(F.col("symbol") == F.lit(symbol))
+        .groupBy("event_date")
+        .agg(F.count("*").alias("prices"), F.max(F.struct("event_time", "close")).alias("last"))
+    )
+    # This window has one row per day of the calendar.
+    earlier_days = before(Window.partitionBy(F.col("event_date").isNull()).orderBy("event_date"))
+    return cut_lineage(
+        counts.select(F.inline("hours"))
+        .groupBy(utc_date(F.timestamp_seconds(F.col("hour") * HOUR)).alias("event_date"))
+        .agg(F.sum("count").alias("quotes"))
+        .join(closings, "event_date", "left")
+        .select(
+            "event_date",
+            F.ceil(F.col("quotes") / F.greatest("prices", F.lit(lane_rows))).alias("lanes"),
+            F.last("last.close", ignorenulls=True).over(earlier_days).alias("opening"),
+        )
     )
 
 

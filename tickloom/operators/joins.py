@@ -31,7 +31,8 @@ def attach(
 
     The facts are computed and counted right away, unless they are known to be ``at_most`` so
     many. Beyond the limit both sides are shuffled. Where one key may hold many rows,
-    ``spread_by`` names a value that varies among them, and the shuffle is salted with it.
+    ``spread_by`` names a value that varies among them, and the shuffle is salted with it. A fact
+    is copied only to the salts that its key's rows have, which takes a second pass over their keys.
     """
     if at_most is None:
         facts = cut_lineage(facts)
@@ -42,6 +43,6 @@ def attach(
         joined = rows.join(facts.hint("merge"), list(keys), how)
     else:
         salted = rows.withColumn("salt", F.pmod(F.hash(spread_by), F.lit(_SALTS)))
-        copies = facts.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+        copies = salted.select(*keys, "salt").distinct().join(facts.hint("merge"), list(keys))
         joined = salted.join(copies.hint("merge"), [*keys, "salt"], how).drop("salt")
     return joined.selectExpr(*dict.fromkeys(rows.columns + joined.columns))
