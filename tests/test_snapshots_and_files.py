@@ -1,6 +1,7 @@
 """Flattening parsed snapshots, raw file round trips, polling and compaction."""
 
 import json
+import re
 from datetime import UTC, date, datetime
 from decimal import Decimal
 
@@ -9,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, data_files, records, run_sql
+from tickloom.operators import shards
 from tickloom.operators.flatten import conform_types, nested_to_json
 from tickloom.plans import bronze, compaction, queries
 from tickloom.quality.storage import audited_compaction
@@ -140,6 +142,25 @@ def test_compaction_keeps_the_rows_of_every_day(spark, workspace, odd_dir):
     assert report.agg(F.max("files_after"), F.max("files_before") > 1).first() == (1, True)
 
 
+def test_the_audit_of_a_large_day_groups_its_rows_in_bounded_tasks(
+    spark, workspace, monkeypatch, capsys
+):
+    monkeypatch.setattr(shards, "MAX_SHARD_ROWS", 100)
+    table = workspace.table("bronze")
+    rows = spark.range(600).selectExpr(
+        "id div 4 AS poll",
+        "double(array('0.0', '-0.0', 'NaN', NULL)[int(id % 4)]) AS price",
+        "timestamp_seconds(0) AS loaded_at",
+    )
+    for _ in range(2):
+        bronze.ingest_snapshots(rows, table)
+    report = audited_compaction(spark, table)
+    report.explain()
+    plan = capsys.readouterr().out
+    assert re.search(r"Aggregate\(keys=\[poll.*\n.*Exchange \w+\(.*shard.*, 12\)", plan)
+    assert report.select("stored_rows", "distinct_rows").collect() == [(1200, 450)]
+
+
 def test_compaction_aims_at_the_file_size_and_skips_compact_days(spark, workspace):
     table = workspace.table("bronze")
     rows = spark.range(4000).select(

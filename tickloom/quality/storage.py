@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.operators.shards import SHARD, in_shards
 from tickloom.plans.compaction import TARGET_FILE_BYTES, compact, file_statistics
 from tickloom.plans.gold import GOLD_COLUMNS, gold_features
 from tickloom.scratch import cut_lineage
@@ -23,8 +24,10 @@ def audited_compaction(
     before = cut_lineage(files("files_before"))
     compact(spark, table, target_bytes)
     stored = read_table(spark, table)
+    # Nearly all rows differ, so grouping them where they are read would hold whole files unpacked.
     return (
-        stored.groupBy(*stored.columns)
+        in_shards(stored, F.unix_date("ingest_date"), stored.columns)
+        .groupBy(*stored.columns, SHARD)
         .agg(F.count("*").alias("_copies"))
         .groupBy("ingest_date")
         .agg(F.sum("_copies").alias("stored_rows"), F.count("*").alias("distinct_rows"))
