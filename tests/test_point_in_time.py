@@ -8,8 +8,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import MIDNIGHT, assert_matches_sql, raw_row, setting
+from tests.support import MIDNIGHT, assert_matches_sql, raw_frame, raw_row, setting
+from tickloom.operators.joins import BROADCAST_ROWS_SETTING
 from tickloom.operators.series import SEGMENT_ROWS_SETTING
+from tickloom.quality import raw
+from tickloom.quality.definitions import QUOTE_VERSION_HISTORY
+from tickloom.quality.queries import quote_version_history
 from tickloom.settings import DEFAULT_SETTINGS
 from tickloom.signals import point_in_time
 from tickloom.signals.definitions import GOLD_ON_ARRIVAL
@@ -64,10 +68,11 @@ def test_no_task_gets_a_whole_history(spark, odd_dir, tmp_path, monkeypatch, loa
         assert_matches_sql(spark, str(tmp_path), point_in_time_features, GOLD_ON_ARRIVAL)
 
 
-def test_the_context_of_a_large_part_is_never_held_at_once():
-    # Each quote is corrected as the next one arrives, so that every one needs its own context.
+@pytest.fixture
+def part():
+    """Each quote is corrected as the next one arrives, so that every one needs its own context."""
     quote, is_first = np.arange(12_000) // 2, np.arange(12_000) % 2 == 0
-    part = pa.table(
+    return pa.table(
         {
             "symbol": ["A"] * len(quote),
             "event_time": pa.array(quote * 10**6, pa.timestamp("us", "UTC")),
@@ -80,9 +85,50 @@ def test_the_context_of_a_large_part_is_never_held_at_once():
             "until": np.where(is_first, quote + 1, 10**9),
         }
     )
+
+
+def test_the_context_of_a_large_part_is_never_held_at_once(part):
     before, sizes, own = pa.total_allocated_bytes(), [], 0
     for batch in point_in_time._runs(part, DEFAULT_SETTINGS):
         assert pa.total_allocated_bytes() - before < 4 * part.nbytes
         sizes.append(len(batch))
         own += batch["own"].true_count
     assert own == 6000 and sum(sizes) > 15 * len(part)
+
+
+def test_context_rows_carry_only_the_values_that_a_frame_reads(part):
+    rows = pa.Table.from_batches(point_in_time._runs(part[:200], DEFAULT_SETTINGS))
+    last = rows.filter(rows["segment"].to_numpy() == 99 * 10**6)
+    filled = {name: len(last) - last[name].null_count for name in last.column_names}
+    assert filled["close"] == DEFAULT_SETTINGS.signal_lookback + 1
+    assert filled["high"] == filled["low"] == DEFAULT_SETTINGS.atr_rows
+    assert filled["volume"] == DEFAULT_SETTINGS.band_rows
+    assert filled["since"] == filled["long_mean"] == filled["day_value"] == 1
+
+
+def test_the_versions_of_ordinary_days_are_shuffled_twice(spark, capsys):
+    bronze = raw_frame(spark, [raw_row("A", n // 3, 5, n % 2) for n in range(30)])
+    raw.version_history(bronze).explain()
+    assert capsys.readouterr().out.count("- Exchange ") == 2
+
+
+@pytest.mark.parametrize("most_versions, broadcast_rows", [(1000, "9"), (50, "9"), (50, "0")])
+def test_crowded_days_and_odd_rows_keep_their_history(
+    spark, odd_dir, tmp_path, monkeypatch, most_versions, broadcast_rows
+):
+    rows = [raw_row("A", 60, 5 + n % 3, n * 37 % 101) for n in range(300)]
+    for symbol in "AB":
+        rows += [raw_row(symbol, 9000 * (n // 2), 5 + n, n % 4 or None) for n in range(40)]
+    rows += [raw_row(None, 60, 5), raw_row("A", 10**15, 5), raw_row("A", 60, float("nan"), 999)]
+    rows = [row | {"loaded_at": MIDNIGHT + timedelta(hours=n // 3)} for n, row in enumerate(rows)]
+    schema = pq.read_schema(f"{odd_dir}/quote_updates.parquet")
+    table = pa.Table.from_pylist(rows * 2, schema)
+    # Statistics leave out NaN, from which DuckDB would conclude that there is none.
+    pq.write_table(table, tmp_path / "bronze_quotes.parquet", write_statistics=False)
+    monkeypatch.setattr(raw, "_MOST_DAY_VERSIONS", most_versions)
+    with setting(spark, BROADCAST_ROWS_SETTING, broadcast_rows):
+        assert_matches_sql(spark, str(tmp_path), quote_version_history, QUOTE_VERSION_HISTORY)
+
+
+def test_an_empty_log_gives_no_rows(spark):
+    assert point_in_time.gold_on_arrival(raw_frame(spark, [])).isEmpty()

point_in_time_features: shuffle fewer and narrower rows

Symptom: point_in_time_features shuffled 566 MB for a raw log of 59 MB.
Evidence: The version history took three shuffles (67, 109 and 94 MB), one of them only to thin out much-revised quotes, and the runs took 203 MB because context rows carried values that no frame reads.
Fix: Only a symbol's crowded days take the thinning shuffle, other days stay together in one task, and context rows leave unread values null.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2274 -> 2165 s, shuffle 7.27 -> 4.72 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 1.53 GB, longest task 27 -> 28 s, peak JVM execution memory of a task 336 -> 302 MB; at 6 GB of input CPU 11180 -> 10923 s, shuffle 50.36 -> 33.55 GB, spill 18.63 -> 13.87 GB, read 9.00 -> 9.21 GB, longest task 140 -> 160 s, peak JVM execution memory of a task 1107 -> 1040 MB; with hot keys, at 1 GB of input CPU 2120 -> 2101 s, shuffle 7.62 -> 5.03 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.50 GB, longest task 28 -> 30 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -8,19 +8,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.casts import parse_bigint, parse_double
-from tickloom.functions.clock import seconds_between, utc_date
+from tickloom.functions.clock import DAY, period_number, seconds_between, utc_date
 from tickloom.functions.numbers import is_finite
 from tickloom.functions.rolling import before
+from tickloom.operators.joins import attach
 from tickloom.operators.ranks import lowest_share
 from tickloom.operators.reach import SYMBOL_DAY
+from tickloom.operators.series import dated_quotes
 from tickloom.plans.silver import is_valid, timed_quotes, typed_quotes, valid_quotes
 from tickloom.schema import VENDOR_FIELDS, VERSION_RANKING
-from tickloom.scratch import materialize
+from tickloom.scratch import cut_lineage, materialize
 
 # A quote is late if it is loaded more than one polling interval after its time.
 LATE_SECONDS = 60
 
 _VERSION_SALTS = 64
+# A symbol has at most one quote a second, so only revisions take its day beyond this.
+_MOST_DAY_VERSIONS = DAY * 3 // 2
+_SAMPLES_PER_DAY = 128
 # Sketches with 2^14 registers have a standard error of about 0.8%.
 _SKETCH_BITS = 14
 
@@ -117,32 +122,64 @@ def version_conflicts(bronze: DataFrame) -> DataFrame:
     )
 
 
-def version_history(bronze: DataFrame, ranking: Sequence[str] = ("volume", "close")) -> DataFrame:
-    """Which values of the first ``ranking`` fields silver held for each quote, and when."""
+def version_history(
+    bronze: DataFrame, ranking: Sequence[str] = ("volume", "close"), **totals: Column
+) -> DataFrame:
+    """Which values of the first ``ranking`` fields silver held for each quote, and when.
+
+    ``totals`` are aggregates over all that was held for a quote, added to each of its rows.
+    Scans the log once right away for the days on which a symbol has too many versions for one task.
+    """
     quote = ["symbol", "event_time"]
     version = F.struct(*ranking)
 
-    def improvements(rows: DataFrame, *keys: Column) -> DataFrame:
+    def improvements(rows: DataFrame, key: Column | str) -> DataFrame:
         order = [F.col("known_from"), *map(F.desc_nulls_last, ranking)]
-        best = F.max(version).over(before(Window.partitionBy(*quote, *keys).orderBy(*order)))
+        best = F.max(version).over(before(Window.partitionBy(*quote, key).orderBy(*order)))
         improves = F.col("best").isNull() | (version > F.col("best"))
-        return rows.withColumn("best", best).where(improves)
+        return rows.withColumn("best", best).where(improves).drop("best")
 
-    first_loads = (
-        timed_quotes(bronze, keep=["loaded_at"])
-        .groupBy(*quote, *ranking)
-        .agg(F.min("loaded_at").alias("known_from"))
-    )
-    # A version that loses within any subset loses overall, so a much-revised quote is thinned
-    # out in parallel before its remaining versions meet.
-    contenders = improvements(first_loads, F.pmod(F.hash(version), F.lit(_VERSION_SALTS)))
-    by_load = Window.partitionBy(*quote).orderBy("known_from")
-    return improvements(contenders).select(
+    def first_loads(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*quote, *ranking).agg(F.min("loaded_at").alias("known_from"))
+
+    def in_periods(rows: DataFrame, seconds: int) -> DataFrame:
+        return rows.withColumn("period", period_number("event_time", seconds))
+
+    # A symbol's day stays together, so that its rows compress well and add up within one task.
+    loads = dated_quotes(timed_quotes(bronze, keep=["loaded_at"]))
+    crowded = cut_lineage(_crowded_days(loads, ranking))
+    if count := crowded.count():
+        many = attach(loads, crowded, SYMBOL_DAY, "semi", spread_by=version, at_most=count)
+        few = attach(loads, crowded, SYMBOL_DAY, "anti", spread_by=version, at_most=count)
+        # A version that loses within any subset loses overall, so a much-revised quote is thinned
+        # out in parallel before its remaining versions meet.
+        thinned = improvements(first_loads(many), F.pmod(F.hash(version), F.lit(_VERSION_SALTS)))
+        contenders = in_periods(first_loads(few), DAY).unionByName(in_periods(thinned, 1))
+    else:
+        contenders = in_periods(first_loads(loads), DAY)
+
+    of_quote = Window.partitionBy(*quote, "period")
+    by_load = of_quote.orderBy("known_from")
+    return improvements(contenders.repartition("symbol", "period"), "period").select(
         *quote,
         F.row_number().over(by_load).cast("bigint").alias("version"),
         *sorted(ranking),
         "known_from",
         F.lead("known_from").over(by_load).alias("known_until"),
+        *(total.over(of_quote).alias(name) for name, total in totals.items()),
+    )
+
+
+def _crowded_days(loads: DataFrame, ranking: Sequence[str]) -> DataFrame:
+    """The symbols' days with over ``_MOST_DAY_VERSIONS``, by an estimate that only divides work."""
+    digest = F.xxhash64("symbol", "event_time", *ranking)
+    step = max(_MOST_DAY_VERSIONS // _SAMPLES_PER_DAY, 1)
+    return (
+        loads.where(F.pmod(digest, F.lit(step)) == 0)
+        .groupBy(*SYMBOL_DAY)
+        .agg(F.count_distinct(digest).alias("sampled"))
+        .where(F.col("sampled") * step > _MOST_DAY_VERSIONS)
+        .select(*SYMBOL_DAY)
     )
 
 

@@ -11,9 +11,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from tickloom.functions.clock import utc_date
 from tickloom.functions.indicators import distance_pct
 from tickloom.indicators.rolling import with_indicators
 from tickloom.operators.joins import attach
@@ -32,7 +33,7 @@ _SAMPLES_PER_WAVE = 32
 _DAY_OF_WAVE = (*SYMBOL_DAY, "wave")
 _PRICE_COLUMNS = ("symbol", "event_time", "event_date", "close", "high", "low", "volume")
 _RUN_SCHEMA = (
-    "symbol string, event_time timestamp, event_date date, close double, high double, low double, "
+    "symbol string, event_time timestamp, close double, high double, low double, "
     "volume bigint, since bigint, segment bigint, own boolean, "
     "long_mean double, day_volume double, day_value double"
 )
@@ -40,20 +41,19 @@ _RUN_SCHEMA = (
 
 def gold_on_arrival(bronze: DataFrame, settings: IndicatorSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Each quote's first load time, ``known_at``, and its gold row over the rows loaded by then."""
-    of_quote = Window.partitionBy("symbol", "event_time")
-    history = version_history(bronze, VERSION_RANKING[: VERSION_RANKING.index("low") + 1])
-    history = history.withColumn("stays_usable", F.max("close").over(of_quote) < float("inf"))
-    versions = materialize(
-        price_series(history).select(
-            *_PRICE_COLUMNS,
-            (F.col("version") == 1).alias("is_first"),
-            "stays_usable",
-            F.unix_micros("known_from").alias("since"),
-            F.coalesce(F.unix_micros("known_until"), F.lit(_FOREVER)).alias("until"),
-        ),
-        "versions",
+    ranking = VERSION_RANKING[: VERSION_RANKING.index("low") + 1]
+    history = version_history(bronze, ranking, highest_close=F.max("close"))
+    history = history.withColumn("stays_usable", F.col("highest_close") < float("inf"))
+    versions = price_series(history).select(
+        *_PRICE_COLUMNS,
+        (F.col("version") == 1).alias("is_first"),
+        "stays_usable",
+        F.unix_micros("known_from").alias("since"),
+        F.coalesce(F.unix_micros("known_until"), F.lit(_FOREVER)).alias("until"),
     )
-    part_rows, tasks = sizing(bronze.sparkSession, versions.count())
+    stored = Observation()
+    versions = materialize(versions.observe(stored, F.count("*").alias("rows")), "versions")
+    part_rows, tasks = sizing(bronze.sparkSession, stored.get["rows"])
 
     def runs_of_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _runs(pa.Table.from_batches(batches), settings)
@@ -63,12 +63,15 @@ def gold_on_arrival(bronze: DataFrame, settings: IndicatorSettings = DEFAULT_SET
         .repartition(tasks, "symbol", "part")
         .groupBy("symbol", "part")
         .applyInArrow(runs_of_part, _RUN_SCHEMA)
+        .withColumn("day_vwap", F.try_divide("day_value", "day_volume"))
+        .drop("day_value", "day_volume")
         .repartition(tasks, "symbol", "segment")
+        .withColumn("event_date", utc_date("event_time"))
     )
     return (
         with_indicators(runs, settings)
         .where("own")
-        .withColumn("vwap", F.try_divide("day_value", "day_volume"))
+        .withColumn("vwap", F.col("day_vwap"))
         .withColumn("dist_long_pct", distance_pct(F.col("close"), F.col("long_mean")))
         .select(F.timestamp_micros("since").alias("known_at"), *published())
     )
@@ -164,7 +167,13 @@ def _runs(rows: pa.Table, settings: IndicatorSettings) -> Iterator[pa.RecordBatc
     firsts = np.flatnonzero(rows["is_first"].to_numpy() & rows["own_day"].to_numpy())
     views = _Views(rows, settings)
     times = rows["event_time"].cast(pa.int64()).to_numpy()
-    rows = rows.select([*_PRICE_COLUMNS, "since"])
+    # Over how many of a frame's newest rows each value is used. Further back it is left null.
+    depths = {
+        "high": settings.atr_rows,
+        "low": settings.atr_rows,
+        "volume": settings.band_rows,
+        "since": 1,
+    }
     last_frame, last_segment = None, 0
     for start in range(0, len(firsts), _VIEWS_AT_ONCE):
         quotes = firsts[start : start + _VIEWS_AT_ONCE]
@@ -177,14 +186,19 @@ def _runs(rows: pa.Table, settings: IndicatorSettings) -> Iterator[pa.RecordBatc
 
         frames[~opens, 1:] = -1
         quote, age = np.nonzero(frames >= 0)
-        emitted = rows.take(frames[quote, age])
-        added = {
-            "event_time": emitted["event_time"].cast(pa.timestamp("us", "UTC")),
+        places = frames[quote, age]
+        emitted = {
+            "symbol": rows["symbol"].take(places),
+            "event_time": pa.array(times[places], pa.timestamp("us", "UTC")),
+            "close": rows["close"].take(places),
             "segment": segments[quote],
             "own": age == 0,
         }
-        added |= dict(zip(("long_mean", "day_volume", "day_value"), sums[quote].T))
-        yield from pa.table(dict(zip(emitted.column_names, emitted.columns)) | added).to_batches()
+        for name, depth in depths.items():
+            emitted[name] = rows[name].take(pa.array(places, mask=age >= depth))
+        for name, values in zip(("long_mean", "day_volume", "day_value"), sums.T):
+            emitted[name] = pa.array(values[quote], mask=age > 0)
+        yield from pa.table(emitted).to_batches()
 
 
 class _Views:
