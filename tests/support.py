@@ -9,6 +9,7 @@ from urllib.parse import urlparse
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from tickloom.schema import RAW_COLUMNS, RAW_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA
 from tickloom.sources.datasets import SCHEMAS
@@ -143,3 +144,21 @@ def written_plans(monkeypatch, capsys, name):
 
     monkeypatch.setattr(Table, "_write", recording)
     return plans
+
+
+def scanning_actions(monkeypatch, capsys, name):
+    """A list that gets the plan of every collect or checkpoint that scans the table ``name``."""
+    plans = []
+
+    def recording(action):
+        def recorded(rows):
+            rows.explain()
+            if f"FileScan parquet spark_catalog.{name}[" in (plan := capsys.readouterr().out):
+                plans.append(plan)
+            return action(rows)
+
+        return recorded
+
+    for action in ("collect", "checkpoint"):
+        monkeypatch.setattr(ClassicDataFrame, action, recording(getattr(ClassicDataFrame, action)))
+    return plans

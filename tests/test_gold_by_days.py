@@ -10,6 +10,7 @@ from tests.support import (
     assert_same_rows,
     raw_frame,
     raw_row,
+    scanning_actions,
     typed_frame,
     typed_rows,
     written_plans,
@@ -34,6 +35,25 @@ def test_new_days_are_shuffled_only_as_quotes(spark, workspace, monkeypatch, cap
     assert_same_rows(read_table(spark, names[1]), expected, 0, 0)
 
 
+def test_a_batch_counts_silver_once_and_fills_days_that_gold_lacks(
+    spark, workspace, monkeypatch, capsys, short_segments
+):
+    names = workspace.table("silver"), workspace.table("gold")
+    unpublished = [raw_row("B", 3600 * n, 50 + n % 3) for n in range(48)]
+    first = [raw_row("A", 3600 * n, 100 + n % 7) for n in range(48)]
+    second = [raw_row("A", 3600 * n + 1, 90 + n % 5) for n in range(40, 96)] * 2
+    second += [raw_row("A", 3600, float("inf"), 11), raw_row("C", 5 * 86400, float("inf"))]
+    second += [raw_row(None, 0, 5), raw_row("A", 10**15, 5), raw_row("B", 3 * 86400, 5, None)]
+    silver.merge_quotes(silver.valid_quotes(raw_frame(spark, unpublished)), names[0])
+    refresh.incremental_refresh(silver.valid_quotes(raw_frame(spark, first)), *names)
+    counting_scans = scanning_actions(monkeypatch, capsys, names[0])
+    refresh.incremental_refresh(silver.valid_quotes(raw_frame(spark, second)), *names)
+
+    rebuilt = silver.silver_quotes(raw_frame(spark, unpublished + first + second))
+    assert_same_rows(read_table(spark, names[1]), gold.gold_features(rebuilt), 0, 0)
+    assert len(counting_scans) == 1
+
+
 def test_gold_is_the_same_to_the_bit_when_cut_into_blocks_of_days(spark, monkeypatch):
     monkeypatch.setattr(shards, "MAX_SHARD_ROWS", 700)
     quotes = typed_frame(

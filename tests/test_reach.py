@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import MIDNIGHT, series_by_symbol, typed_frame, typed_rows
+from tickloom.functions.clock import HOUR, period_number
 from tickloom.operators.reach import SYMBOL_DAY, scope_of_changes, scope_of_days
 from tickloom.operators.series import price_series
 
@@ -69,3 +70,13 @@ def test_a_backfill_reaches_far_back_for_rare_symbols(spark):
     inputs = scope_of_days(series, [DAYS[70]], REACH).inputs(series)
     firsts = dict(inputs.groupBy("symbol").agg(F.min("event_date")).collect())
     assert firsts == {"HOURLY": DAYS[68], "WEEKLY": DAYS[0], "PAUSED": DAYS[1]}
+
+
+def test_a_scope_knows_the_hours_of_its_inputs(spark):
+    before_the_epoch = typed_rows([1] * 3, "WEEKLY", MIDNIGHT - timedelta(30000), step=2000)
+    series = price_series(typed_frame(spark, QUOTES + before_the_epoch))
+    scope = scope_of_changes(series, series.where(F.col("event_date") == DAYS[70]), REACH, DAYS)
+    counted = scope.inputs(series).groupBy(*SYMBOL_DAY, period_number("event_time", HOUR)).count()
+    assert sorted(scope.per_hour().collect()) == sorted(counted.collect())
+    assert scope.covers([DAYS[70]], REACH)
+    assert DAYS[112] in scope.stale_days and not scope.covers([DAYS[112]], REACH)

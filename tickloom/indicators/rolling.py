@@ -25,6 +25,7 @@ from tickloom.functions.rolling import (
     so_far,
 )
 from tickloom.operators.series import (
+    hourly_counts,
     own_rows,
     price_series,
     segment_window,
@@ -36,29 +37,42 @@ from tickloom.settings import DEFAULT_SETTINGS, IndicatorSettings
 
 
 def quote_indicators(
-    quotes: DataFrame, settings: IndicatorSettings = DEFAULT_SETTINGS
+    quotes: DataFrame,
+    settings: IndicatorSettings = DEFAULT_SETTINGS,
+    per_hour: DataFrame | None = None,
 ) -> DataFrame:
-    """Every quote with a time and a usable price, with all of its unrounded indicators."""
-    return own_rows(indicator_segments(quotes, settings))
+    """Every quote with a time and a usable price, with all of its unrounded indicators.
+
+    ``per_hour`` may count those quotes as for ``hourly_counts``, which saves a scan.
+    """
+    return own_rows(indicator_segments(quotes, settings, per_hour=per_hour))
 
 
 def indicators_by_days(
-    quotes: DataFrame, settings: IndicatorSettings = DEFAULT_SETTINGS
+    quotes: DataFrame,
+    settings: IndicatorSettings = DEFAULT_SETTINGS,
+    per_hour: DataFrame | None = None,
 ) -> DataFrame:
     """``quote_indicators`` in tasks that each hold a range of days, numbered by ``SHARD``."""
-    segments = split_by_days(price_series(quotes), settings.lookback + 1)
+    series = price_series(quotes)
+    segments = split_by_days(series, settings.lookback + 1, hourly_counts(series, per_hour))
     return own_rows(with_indicators(segments, settings, (SHARD,)))
 
 
 def indicator_segments(
-    quotes: DataFrame, settings: IndicatorSettings = DEFAULT_SETTINGS, lookahead: int = 0
+    quotes: DataFrame,
+    settings: IndicatorSettings = DEFAULT_SETTINGS,
+    lookahead: int = 0,
+    per_hour: DataFrame | None = None,
 ) -> DataFrame:
     """``quote_indicators`` with the context rows still in, for windows over the indicators.
 
     The indicators are right on each segment's own rows, on the row before them and on the
     ``lookahead`` rows after them; ``row_index`` and ``vwap`` only on the own rows.
     """
-    segments = split_series(price_series(quotes), settings.lookback + 1, lookahead)
+    series = price_series(quotes)
+    counts = hourly_counts(series, per_hour)
+    segments = split_series(series, settings.lookback + 1, lookahead, counts=counts)
     return with_indicators(segments, settings)
 
 

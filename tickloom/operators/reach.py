@@ -1,7 +1,8 @@
 """Which days of which symbols must be recomputed, and which must be read to do so.
 
 Frames count rows, so a change reaches a number of quotes ahead, whether these span a minute or
-a year. Counting each symbol's quotes per day turns that reach into whole days.
+a year. Counting each symbol's quotes per day turns that reach into whole days. The same scan
+counts each day's hours, by which the series are later cut into segments.
 """
 
 from __future__ import annotations
@@ -9,10 +10,10 @@ from __future__ import annotations
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import on_days
+from tickloom.functions.clock import HOUR, on_days, period_number
 from tickloom.functions.rolling import before, so_far
 from tickloom.operators.joins import attach
 from tickloom.operators.series import price_series, with_offsets
@@ -28,22 +29,43 @@ MAX_LISTED_SYMBOLS = 500
 
 
 class Scope:
-    """The stale (symbol, day) pairs, and the earlier ones needed to recompute them."""
+    """The stale (symbol, day) pairs, and the earlier ones needed to recompute them.
 
-    def __init__(self, ledger: DataFrame, lookback: int):
+    ``complete_days`` are those on which the ledger is known to have every symbol.
+    """
+
+    def __init__(self, ledger: DataFrame, lookback: int, complete_days: Collection[date] = ()):
         self._lookback = lookback
-        self._pairs = cut_lineage(_with_lookback(ledger, lookback))
-        days = self._pairs.groupBy("event_date", "stale").count().collect()
+        self._complete_days = set(complete_days)
+        self._ledger = cut_lineage(_with_lookback(ledger, lookback))
+        self._pairs = self._ledger.where("needed")
+        groups = self._ledger.groupBy("event_date", "stale", "needed").count().collect()
+        days = [day for day in groups if day.needed]
         self._size = sum(day["count"] for day in days)
         self._days = {day.event_date for day in days}
+        self._whole_days = self._complete_days - {day.event_date for day in groups if not day.stale}
         self._all_stale = all(day.stale for day in days)
         self.stale_days = sorted(day.event_date for day in days if day.stale)
 
+    def covers(self, days: Collection[date], lookback: int) -> bool:
+        """Whether every quote of ``days`` is stale here, and has that ``lookback``."""
+        return lookback == self._lookback and self._whole_days.issuperset(days)
+
     def within(self, days: Collection[date]) -> Scope:
         """The scope of just the stale pairs on ``days``."""
+        if set(days).issuperset(self.stale_days):
+            return self
         stale = F.col("stale") & on_days("event_date", days)
         return Scope(self._pairs.withColumn("stale", stale), self._lookback)
 
+    def per_hour(self) -> DataFrame:
+        """The ``count`` of usable quotes among the ``inputs``, per ``symbol`` and ``hour``."""
+        return _per_hour(self._pairs)
+
+    def first_changes(self) -> DataFrame:
+        """Each changed symbol's ``first_change``, for a ``scope_of_changes``."""
+        return self._pairs.groupBy("symbol").agg(F.min("first_change").alias("first_change"))
+
     def inputs(self, series: DataFrame) -> DataFrame:
         """The rows of ``series`` to compute from; other days' partitions are not read."""
         return self._joined(series.where(on_days("event_date", self._days)), self._pairs, "semi")
@@ -60,15 +82,21 @@ class Scope:
         return attach(rows, pairs.select(*SYMBOL_DAY), SYMBOL_DAY, how, at_most=self._size)
 
 
-def scope_of_days(quotes: DataFrame, days: Collection[date], lookback: int) -> Scope:
+def scope_of_days(
+    quotes: DataFrame, days: Collection[date], lookback: int, known: Scope | None = None
+) -> Scope:
     """Whole days, whose rows each depend on the ``lookback`` rows before them.
 
     Days long before are read only for the symbols that are quoted too rarely to do without them.
+    Nothing is read if a ``known`` scope of the same quotes covers the days.
     """
+    if known and known.covers(days, lookback):
+        return known.within(days)
+
     day, stale, series = F.col("event_date"), on_days("event_date", days), price_series(quotes)
     first, last = (F.lit(str(f(days, default=date.min))).cast("date") for f in (min, max))
     is_far = day < F.date_sub(first, NEAR_DAYS)
-    near = cut_lineage(series.where(~is_far & (day <= last)).groupBy(*SYMBOL_DAY).count())
+    near = cut_lineage(_day_counts(series.where(~is_far & (day <= last))))
     sparse = with_offsets(near, "event_date").where(stale & (F.col("rows_before") < lookback))
     ledger = with_offsets(near.unionByName(_far_counts(series.where(is_far), sparse)), "event_date")
     return Scope(ledger.withColumn("stale", stale), lookback)
@@ -88,41 +116,61 @@ def scope_of_changes(
     last_row_reached = F.when(changed, F.col("rows_before") + F.col("up_to_change") + reach)
     earlier_days = before(Window.partitionBy("symbol").orderBy("event_date"))
     reached = F.max(last_row_reached).over(earlier_days) > F.col("rows_before")
-    counts = _counts_around(price_series(quotes), changes, reach, stored_days)
+    counts, complete_days = _counts_around(price_series(quotes), changes, reach, stored_days)
     stale = changed | reached.eqNullSafe(True)
     ledger = with_offsets(counts, "event_date").withColumn("stale", stale)
-    return Scope(ledger, reach)
+    return Scope(ledger, reach, complete_days)
 
 
 def _counts_around(
     series: DataFrame, changes: DataFrame, reach: int, stored_days: Collection[date | None]
-) -> DataFrame:
-    """Quotes per symbol and day, at least as far as ``reach`` quotes around every changed day."""
-    last_changes = cut_lineage(
-        changes.groupBy(*SYMBOL_DAY).agg(F.max("event_time").alias("last_change"))
-    )
+) -> tuple[DataFrame, set[date]]:
+    """Quotes per symbol and day, at least as far as ``reach`` quotes around every changed day.
+
+    Also returns the days that were counted for every symbol.
+    """
+    time = F.col("event_time")
+    ends = F.min(time).alias("first_change"), F.max(time).alias("last_change")
+    last_changes = cut_lineage(changes.groupBy(*SYMBOL_DAY).agg(*ends))
     pairs_by_day = dict(last_changes.groupBy("event_date").count().collect())
     far = _far_days(stored_days, pairs_by_day)
     is_far = on_days("event_date", far)
+    complete_days = {*stored_days, *pairs_by_day} - {None, *far}
 
-    time = F.col("event_time")
     pairs = sum(pairs_by_day.values())
-    counts = (
-        attach(series.where(~is_far), last_changes, SYMBOL_DAY, "left", at_most=pairs)
+    near = attach(series.where(~is_far), last_changes, SYMBOL_DAY, "left", at_most=pairs)
+    counts = _day_counts(
         # A change can also take the only usable quote of a day out of the series.
-        .unionByName(last_changes, allowMissingColumns=True)
-        .groupBy(*SYMBOL_DAY, "last_change")
-        .agg(
-            F.count(time).alias("count"),
-            F.count_if(time <= F.col("last_change")).alias("up_to_change"),
-        )
+        near.unionByName(last_changes, allowMissingColumns=True),
+        F.min("first_change").alias("first_change"),
+        F.max("last_change").alias("last_change"),
+        F.count_if(time <= F.col("last_change")).alias("up_to_change"),
     )
     if not far:
-        return counts
+        return counts, complete_days
 
     counts = cut_lineage(counts)
     far_counts = _far_counts(series.where(is_far), _sparse_symbols(counts, reach, far))
-    return counts.unionByName(far_counts, allowMissingColumns=True)
+    return counts.unionByName(far_counts, allowMissingColumns=True), complete_days
+
+
+def _day_counts(series: DataFrame, *more: Column) -> DataFrame:
+    """Per symbol and day, the ``count`` of quotes, that of each of its ``hours``, and ``more``."""
+    hours = F.array(*(F.count_if(F.col("hour") == hour).cast("int") for hour in range(24)))
+    return (
+        series.withColumn("hour", F.pmod(period_number("event_time", HOUR), F.lit(24)))
+        .groupBy(*SYMBOL_DAY)
+        .agg(F.count("event_time").alias("count"), hours.alias("hours"), *more)
+    )
+
+
+def _per_hour(day_counts: DataFrame) -> DataFrame:
+    """``_day_counts`` as one row for each ``hour`` since the epoch that has quotes."""
+    return (
+        day_counts.select(*SYMBOL_DAY, F.posexplode("hours").alias("hour", "count"))
+        .where(F.col("count") > 0)
+        .withColumn("hour", F.unix_date("event_date").cast("bigint") * 24 + F.col("hour"))
+    )
 
 
 def _far_counts(far: DataFrame, sparse: DataFrame) -> DataFrame:
@@ -130,7 +178,7 @@ def _far_counts(far: DataFrame, sparse: DataFrame) -> DataFrame:
     listed = [row.symbol for row in sparse.select("symbol").distinct().take(MAX_LISTED_SYMBOLS)]
     if len(listed) < MAX_LISTED_SYMBOLS:
         far = far.where(F.col("symbol").isin(listed))
-    return far.groupBy(*SYMBOL_DAY).count()
+    return _day_counts(far)
 
 
 def _far_days(stored: Collection[date | None], changed: Collection[date]) -> list[date]:
@@ -155,9 +203,8 @@ def _sparse_symbols(counts: DataFrame, reach: int, far: Collection[date]) -> Dat
 
 
 def _with_lookback(ledger: DataFrame, lookback: int) -> DataFrame:
-    """Keep the stale days and the days with one of the ``lookback`` rows before a stale day."""
+    """Mark as ``needed`` the stale days and those with one of the ``lookback`` rows before one."""
     later_days = so_far(Window.partitionBy("symbol").orderBy(F.desc("event_date")))
     next_stale = F.min(F.when(F.col("stale"), F.col("rows_before"))).over(later_days)
     needed = F.col("stale") | (F.col("rows_through") > next_stale - lookback)
-    kept = ledger.withColumn("needed", needed).where("needed")
-    return kept.select(*SYMBOL_DAY, "stale", "rows_before", "rows_through")
+    return ledger.withColumn("needed", needed)

@@ -96,13 +96,13 @@ def split_series(
     return _in_segments(rows, bounds).drop("own_from").repartition(tasks, "symbol", "segment")
 
 
-def split_by_days(series: DataFrame, lookback: int) -> DataFrame:
+def split_by_days(series: DataFrame, lookback: int, counts: DataFrame | None = None) -> DataFrame:
     """``split_series`` for results that are stored by day, which then need no shuffle of their own.
 
     All series are also cut where a block of days ends, and a task gets the segments of one block
     or of neighbouring ones. Windows over them have to name ``SHARD`` as a further key.
     """
-    counts = hourly_counts(series)
+    counts = hourly_counts(series) if counts is None else counts
     block_hours = 24 * _block_days(counts, lookback)
 
     def block(hour: Column) -> Column:
@@ -123,14 +123,16 @@ def split_by_days(series: DataFrame, lookback: int) -> DataFrame:
     return segments.drop("own_from")
 
 
-def hourly_counts(series: DataFrame) -> DataFrame:
+def hourly_counts(series: DataFrame, per_hour: DataFrame | None = None) -> DataFrame:
     """One stored row per symbol: its ``length``, and its ``hours`` as structs of hour and count.
 
-    However often a symbol is quoted, its array grows by at most 8,784 entries a year.
+    However often a symbol is quoted, its array grows by at most 8,784 entries a year. The series
+    is not read if ``per_hour`` gives its ``count`` for each ``symbol`` and ``hour``.
     """
-    counts = series.groupBy("symbol", period_number("event_time", HOUR).alias("hour")).count()
+    if per_hour is None:
+        per_hour = series.groupBy("symbol", period_number("event_time", HOUR).alias("hour")).count()
     hours = F.collect_list(F.struct("hour", "count")).alias("hours")
-    return cut_lineage(counts.groupBy("symbol").agg(F.sum("count").alias("length"), hours))
+    return cut_lineage(per_hour.groupBy("symbol").agg(F.sum("count").alias("length"), hours))
 
 
 def with_offsets(counts: DataFrame, period: str) -> DataFrame:

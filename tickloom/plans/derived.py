@@ -2,7 +2,8 @@
 
 Such a table is given by a function ``derive`` of quotes. Its rows have a ``symbol``, an
 ``event_time`` and an ``event_date``, and depend only on that symbol's quotes of that day up to that
-time and on the ``reach`` quotes of its price series before them.
+time and on the ``reach`` quotes of its price series before them. It also gets the keyword
+``per_hour``, the counts of its quotes, so that it need not scan them to divide its work.
 """
 
 from __future__ import annotations
@@ -20,13 +21,20 @@ from tickloom.operators.series import dated_quotes
 from tickloom.scratch import cut_lineage
 from tickloom.sources.tables import Table
 
-Derive = Callable[[DataFrame], DataFrame]
+Derive = Callable[..., DataFrame]
 
 
-def derive_days(quotes: DataFrame, days: Collection[date], derive: Derive, reach: int) -> DataFrame:
+def derive_days(
+    quotes: DataFrame,
+    days: Collection[date],
+    derive: Derive,
+    reach: int,
+    known: Scope | None = None,
+) -> DataFrame:
     """The rows that ``derive(quotes)`` has on ``days``, computed from just the quotes they need."""
     quotes, wanted = dated_quotes(quotes), on_days("event_date", days)
-    return derive(scope_of_days(quotes, days, reach).inputs(quotes)).where(wanted)
+    scope = scope_of_days(quotes, days, reach, known)
+    return derive(scope.inputs(quotes), per_hour=scope.per_hour()).where(wanted)
 
 
 def refresh_derived(
@@ -55,27 +63,27 @@ def refresh_derived(
     stored_days = table.days().intersection(scope.stale_days) if table.exists() else set()
     new_days = set(scope.stale_days) - stored_days
     if new_days or not stored_days:
-        new_rows = derive_days(quotes, new_days, derive_new or derive, reach)
+        new_rows = derive_days(quotes, new_days, derive_new or derive, reach, scope)
         table.create_if_absent(new_rows.schema)
     with table.at_risk(scope.stale_days):
         if stored_days:
             revised = scope.within(stored_days) if new_days else scope
-            table.apply(_revisions(table, quotes, changes, derive, revised))
+            table.apply(_revisions(table, quotes, scope.first_changes(), derive, revised))
         if new_days:
             table.append(new_rows)
 
 
 def _revisions(
-    table: Table, quotes: DataFrame, changes: DataFrame, derive: Derive, scope: Scope
+    table: Table, quotes: DataFrame, firsts: DataFrame, derive: Derive, scope: Scope
 ) -> DataFrame:
     """How the stale rows of ``table`` differ from what they should be."""
-    firsts = cut_lineage(changes.groupBy("symbol").agg(F.min("event_time").alias("first_change")))
+    firsts = cut_lineage(firsts)
     symbols = firsts.count()
 
     def from_first_change(rows: DataFrame) -> DataFrame:
         joined = attach(rows, firsts, ["symbol"], spread_by=F.col("event_time"), at_most=symbols)
         return joined.where("event_time >= first_change").drop("first_change")
 
-    rows = from_first_change(scope.stale(derive(scope.inputs(quotes))))
+    rows = from_first_change(scope.stale(derive(scope.inputs(quotes), per_hour=scope.per_hour())))
     stored = from_first_change(scope.affected(table.read_days(scope.stale_days)))
     return table.differences(stored, rows)

@@ -53,17 +53,25 @@ GOLD_COLUMNS = (
 )
 
 
-def gold_features(silver: DataFrame, settings: IndicatorSettings = DEFAULT_SETTINGS) -> DataFrame:
+def gold_features(
+    silver: DataFrame,
+    settings: IndicatorSettings = DEFAULT_SETTINGS,
+    per_hour: DataFrame | None = None,
+) -> DataFrame:
     """Gold's rows, with their ``event_date``, for quotes with one row per symbol and time."""
-    return quote_indicators(silver, settings).select(*published(), "event_date")
+    return quote_indicators(silver, settings, per_hour).select(*published(), "event_date")
 
 
-def gold_by_days(silver: DataFrame, settings: IndicatorSettings = DEFAULT_SETTINGS) -> DataFrame:
+def gold_by_days(
+    silver: DataFrame,
+    settings: IndicatorSettings = DEFAULT_SETTINGS,
+    per_hour: DataFrame | None = None,
+) -> DataFrame:
     """``gold_features`` with a ``SHARD``, so that the tasks that compute them can store them too.
 
     A gold row is about five times as large as the quote behind it, so only the quote is shuffled.
     """
-    return indicators_by_days(silver, settings).select(*published(), "event_date", SHARD)
+    return indicators_by_days(silver, settings, per_hour).select(*published(), "event_date", SHARD)
 
 
 def rebuild_gold(

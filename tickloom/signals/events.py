@@ -91,11 +91,15 @@ def signal_transitions(
     )
 
 
-def signal_alerts(quotes: DataFrame, settings: IndicatorSettings = DEFAULT_SETTINGS) -> DataFrame:
+def signal_alerts(
+    quotes: DataFrame,
+    settings: IndicatorSettings = DEFAULT_SETTINGS,
+    per_hour: DataFrame | None = None,
+) -> DataFrame:
     """The quotes on which a symbol turns overbought or oversold, with their ``event_date``."""
     signal = F.col("decision_signal")
     return (
-        with_previous_signal(indicator_segments(quotes, settings))
+        with_previous_signal(indicator_segments(quotes, settings, per_hour=per_hour))
         .where(signal.isin(OVERBOUGHT, OVERSOLD) & (signal != F.col("previous_signal")))
         .select(
             "symbol",
@@ -186,8 +190,8 @@ def signal_revisions(
     merged = kept.unionByName(changes.drop("outcome"))
     scope = scope_of_changes(merged, changes, settings.signal_lookback)
 
-    def labelled(series: DataFrame, version: str) -> DataFrame:
-        return scope.stale(quote_indicators(scope.inputs(series), settings)).select(
+    def labelled(series: DataFrame, version: str, per_hour: DataFrame | None = None) -> DataFrame:
+        return scope.stale(quote_indicators(scope.inputs(series), settings, per_hour)).select(
             *key,
             F.col("decision_signal").alias(f"{version}_signal"),
             F.col("close").alias(f"{version}_close"),
@@ -196,7 +200,7 @@ def signal_revisions(
     repriced = F.col("old_close") != F.col("new_close")
     return (
         labelled(stored, "old")
-        .join(labelled(merged, "new"), key)
+        .join(labelled(merged, "new", scope.per_hour()), key)
         .where(F.col("old_signal") != F.col("new_signal"))
         .select(*key, "old_signal", "new_signal", "old_close", "new_close")
         .withColumn("cause", F.when(repriced, "own_price").otherwise("earlier_quote"))

@@ -92,10 +92,11 @@ def start_signal_alerts(
     """Keep the standing overbought and oversold alerts, withdrawing those that are overturned."""
     reach = settings.signal_lookback + 1
 
-    def alerts_of(series: DataFrame) -> DataFrame:
+    def alerts_of(series: DataFrame, per_hour: DataFrame) -> DataFrame:
         # The signal does not depend on the day's range, so that is not stored.
         unknown = F.lit(None).cast("double")
-        return signal_alerts(series.withColumns({"high": unknown, "low": unknown}), settings)
+        series = series.withColumns({"high": unknown, "low": unknown})
+        return signal_alerts(series, settings, per_hour)
 
     def write(batch: DataFrame, _: int) -> None:
         quotes = Table(batch.sparkSession, f"{target}_quotes", SILVER)
