@@ -15,6 +15,7 @@ from tests.support import (
     raw_frame,
     raw_row,
     records,
+    scanning_actions,
     setting,
     typed_frame,
     typed_rows,
@@ -188,6 +189,28 @@ def test_rows_that_no_change_is_near_are_rewritten_without_a_shuffle(stored, mon
     stored.assert_like_a_rebuild()
 
 
+@pytest.mark.parametrize("hourly", ["false", "true"])
+def test_a_rewrite_of_gold_is_sized_without_a_scan(spark, workspace, monkeypatch, capsys, hourly):
+    with setting(spark, tables.HOURLY_SETTING, hourly):
+        stored = Layers(spark, workspace, [*RAW[:60], *RAW[3360:3366], raw_row("DENSE", 10**15, 5)])
+    in_shards, sized = tables.in_shards, []
+
+    def comparing(rows, period, spread_by, sizes=None):
+        counted = records(rows.groupBy(period.alias("period")).count())
+        sized.append(sizes == {row["period"]: row["count"] for row in counted})
+        return in_shards(rows, period, spread_by, sizes)
+
+    monkeypatch.setattr(tables, "in_shards", comparing)
+    # With a single mark, the unchanged symbol is shuffled too and has to be counted.
+    monkeypatch.setattr(tables, "_CHANGE_MARKS", 1)
+    counting_scans = scanning_actions(monkeypatch, capsys, stored.gold)
+    corrections = [raw_row(name, at, 5, 11) for name in ("DENSE", None) for at in (3600, 10**15)]
+    stored.update(*corrections * 2)
+    stored.assert_like_a_rebuild()
+    assert not counting_scans
+    assert sized == [True, True]
+
+
 def test_quotes_without_a_usable_time_or_price_are_merged_too(stored):
     stored.update(raw_row("NEW", 9 * DAY, 5), raw_row("NEW", 10**15, 5), raw_row("NEW", 10**16, 5))
     stored.update(raw_row("NEW", 9 * DAY, float("inf"), 11), raw_row("NEW", 10**15, 6, 11))

@@ -62,6 +62,13 @@ class Scope:
         """The ``count`` of usable quotes among the ``inputs``, per ``symbol`` and ``hour``."""
         return _per_hour(self._pairs)
 
+    def census(self, days: Collection[date]) -> DataFrame | None:
+        """Every symbol's ``count`` of usable quotes in each hour of ``days``, if that is known."""
+        if not self._complete_days.issuperset(days):
+            return None
+        hours = _per_hour(self._ledger.where(on_days("event_date", days)))
+        return hours.withColumn("event_time", F.timestamp_seconds(F.col("hour") * HOUR))
+
     def first_changes(self) -> DataFrame:
         """Each changed symbol's ``first_change``, for a ``scope_of_changes``."""
         return self._pairs.groupBy("symbol").agg(F.min("first_change").alias("first_change"))

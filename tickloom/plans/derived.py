@@ -44,6 +44,7 @@ def refresh_derived(
     derive: Derive,
     reach: int,
     derive_new: Derive | None = None,
+    row_per_quote: bool = False,
 ) -> None:
     """Make ``table`` equal to ``derive`` of ``source`` again after ``changes`` went into that.
 
@@ -51,6 +52,7 @@ def refresh_derived(
     out differently are written. Days that a stopped run was changing are recomputed in full.
     Days that the table lacks have nothing to be compared with, and are appended whole;
     ``derive_new`` may give the rows of ``derive`` for them, already dealt to tasks by day.
+    A table with a ``row_per_quote`` is not counted before a rewrite, as its quotes already are.
     """
     quotes = source.read()
     if damaged := table.damaged_days():
@@ -68,7 +70,8 @@ def refresh_derived(
     with table.at_risk(scope.stale_days):
         if stored_days:
             revised = scope.within(stored_days) if new_days else scope
-            table.apply(_revisions(table, quotes, scope.first_changes(), derive, revised))
+            revisions = _revisions(table, quotes, scope.first_changes(), derive, revised)
+            table.apply(revisions, census=scope.census(stored_days) if row_per_quote else None)
         if new_days:
             table.append(new_rows)
 

@@ -104,7 +104,8 @@ def refresh_gold(
     silver, gold = Table(spark, source, SILVER), Table(spark, target, GOLD)
     features = partial(gold_features, settings=settings)
     whole_days = partial(gold_by_days, settings=settings)
-    refresh_derived(gold, silver, changes, features, settings.lookback, whole_days)
+    reach = settings.lookback
+    refresh_derived(gold, silver, changes, features, reach, whole_days, row_per_quote=True)
 
 
 @cache

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from tickloom.functions.clock import HOUR, on_days, period_number
 from tickloom.operators.flatten import quoted
 from tickloom.operators.shards import SHARD, in_shards
-from tickloom.scratch import scratch_folder, shared_folder, stage
+from tickloom.scratch import cut_lineage, scratch_folder, shared_folder, stage
 
 Day = date | None
 # A partition is known by its first hour since the epoch; that of the undated rows is None.
@@ -201,12 +201,21 @@ class Table:
         else:
             self.apply(self.differences(self.read_days(days), rows).where("outcome != 'deleted'"))
 
-    def apply(self, changes: DataFrame, then: Step | None = None, token: str | None = None) -> None:
+    def apply(
+        self,
+        changes: DataFrame,
+        then: Step | None = None,
+        token: str | None = None,
+        census: DataFrame | None = None,
+    ) -> None:
         """Store rows whose ``outcome`` is 'inserted' or 'updated', and remove 'deleted' ones.
 
         A partition that only gains rows is appended to, and one without changes is not read.
         ``then`` gets the changes once they are in the table; until it returns, they count as
         unfinished, and ``recover`` finishes them. A call with the last ``token`` does nothing.
+
+        A ``census`` saves the scan that sizes the tasks of a rewrite. Each of its rows stands for
+        about ``count`` stored rows with its day, hour and leading key column.
         """
         if token and self._property(_APPLIED) == token:
             return
@@ -220,7 +229,7 @@ class Table:
                 entry = _journal_entry(folder, revised, extended, dependents=bool(then))
                 self._set_properties({_REWRITE: entry | {"unmerged": True}, _APPLIED: token})
             if revised:
-                self._publish(self._revised(stored, changes, revised), revised)
+                self._publish(self._revised(stored, changes, revised, census), revised)
             if extended:
                 self._add(changes.where(self._within(extended)))
             if then:
@@ -315,7 +324,11 @@ class Table:
         return saved, revised, _unboxed(seen, "all") - revised
 
     def _revised(
-        self, stored: DataFrame, changes: DataFrame, partitions: Collection[Partition]
+        self,
+        stored: DataFrame,
+        changes: DataFrame,
+        partitions: Collection[Partition],
+        census: DataFrame | None = None,
     ) -> DataFrame:
         """The ``stored`` contents of some partitions once the changes are made, ready to write.
 
@@ -326,12 +339,21 @@ class Table:
         order = [*(name for name in self.layout.cluster_by if name in key), *key]
         changes = changes.where(self._within(partitions)).select(*stored.columns, "outcome")
         mark = F.pmod(F.hash(*self._partition_columns, order[0]), F.lit(_CHANGE_MARKS))
-        marks = F.broadcast(changes.select(mark.alias("_mark")).distinct())
-        near, far = (stored.join(marks, mark == F.col("_mark"), how) for how in ("semi", "anti"))
+        partition = F.expr(self._partition())
+        changed = cut_lineage(changes.groupBy(partition.alias("_at"), mark.alias("_mark")).count())
+        marks, marked = F.broadcast(changed.select("_mark").distinct()), mark == F.col("_mark")
+
+        census = stored.withColumn("count", F.lit(1)) if census is None else census
+        census = self._with_partition_columns(census).where(self._within(partitions))
+        met = census.join(marks, marked, "semi").select(partition.alias("_at"), "count")
+        counts = changed.drop("_mark").unionByName(met)
+        sizes = dict(counts.groupBy("_at").sum("count").collect())
+
+        near, far = (stored.join(marks, marked, how) for how in ("semi", "anti"))
         rows = near.unionByName(changes, allowMissingColumns=True)
         of_key = Window.partitionBy(*dict.fromkeys(self._partition_columns + order), SHARD)
         return (
-            in_shards(rows, F.expr(self._partition()), key)
+            in_shards(rows, partition, key, sizes)
             .withColumn("_changes", F.count("outcome").over(of_key))
             .where("_changes = 0 OR outcome != 'deleted'")
             .select(stored.columns)
